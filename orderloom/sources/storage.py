@@ -1,0 +1,58 @@
+"""The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, named by a path or URI."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self._spark = spark
+        self.uri = uri
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._hadoop_settings = spark._jsc.hadoopConfiguration()
+        self._files = self._path.getFileSystem(self._hadoop_settings)
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self.uri}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def make_folder(self) -> None:
+        if not self._files.mkdirs(self._path):
+            raise OSError(f"cannot create {self.uri}")
+
+    def create_marker(self) -> None:
+        """Create an empty file; fails if it exists."""
+        self._files.create(self._path, False).close()
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that is not taken yet."""
+        if target.exists():
+            raise FileExistsError(target.uri)
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.uri} to {target.uri}")
+
+    def copy_file_to(self, target: Location) -> None:
+        """Give `target` this file's content."""
+        source, sink = self._files.open(self._path), target._files.create(target._path, True)
+        self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, sink, self._hadoop_settings, True)
+
+    def new_temporary_folder(self, prefix: str) -> Location:
+        """Create a uniquely named folder in this one. It is removed when the application ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        self._files.deleteOnExit(folder._path)
+        return folder

@@ -1,0 +1,51 @@
+"""Working space on shared storage, below the folder that `spark.checkpoint.dir` names."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.sources.storage import Location
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session without one falls back on a temporary folder."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a fresh folder that lasts until the application ends."""
+    return Location(spark, shared_folder(spark)).new_temporary_folder(purpose).uri
+
+
+def write_counted(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
+    """Write Parquet and return the number of rows, counted by the writing tasks rather than by a second pass."""
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return written.get["rows"]
+
+
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows."""
+    spark = rows.sparkSession
+    path = f"{new_folder(spark, purpose)}/rows"
+    count = write_counted(rows, path)
+    return spark.read.schema(rows.schema).parquet(path), count
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into a written table, which cuts the lineage and outlives any executor.
+
+    Later plans see a plain scan of known size, so they can prune its columns and split skewed joins with it.
+    """
+    return materialize_counted(rows, purpose)[0]
