@@ -1,0 +1,54 @@
+"""Category sales that are kept current after each dated load, without reading old order lines again."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.plans.incremental import IncrementalZone
+from orderloom.reports.categories import add_up, category_totals, product_totals, totals_by_category
+from orderloom.schema import LINES, PRODUCTS
+from orderloom.sources.stored_table import StoredTable
+
+
+class CategoryLedger:
+    """Stored sales per product, and per load date the sales per category derived from them.
+
+    Totals are kept per product because a new catalogue refiles or drops a product's whole history.
+    Their commit label is the number of the last commit of order lines that they include.
+    """
+
+    def __init__(self, zone: IncrementalZone, root: str):
+        self._zone = zone
+        self._per_product = StoredTable(zone.spark, f"{root}/product_totals")
+        self._per_category = StoredTable(zone.spark, f"{root}/category_totals")
+
+    def refresh(self, load_date: date) -> None:
+        """Record the category sales of the zone as it stands after `load_date`. Repeating a date does nothing."""
+        if self._per_category.has_label(load_date):
+            return
+        totals = totals_by_category(self._current_product_totals(), self._zone.read(PRODUCTS))
+        self._per_category.append(totals.select(F.lit(load_date).alias("load_date"), "*"), load_date)
+
+    def _current_product_totals(self) -> DataFrame:
+        lines = self._zone.target(LINES)
+        stored = lines.current()
+        if not stored:
+            return product_totals(self._zone.read(LINES))
+        included = max((int(commit.label) for commit in self._per_product.current()), default=0)
+        fresh = [commit for commit in stored if commit.number > included]
+        if fresh == stored:
+            self._per_product.replace(product_totals(lines.read()), str(fresh[-1].number))
+        elif fresh:
+            both = self._per_product.read().unionByName(product_totals(lines.read_commits(fresh)))
+            self._per_product.replace(add_up(both, "product_id"), str(fresh[-1].number))
+        return self._per_product.read()
+
+    def read(self) -> DataFrame:
+        """`line_count` and `total_sales` per refreshed `load_date` and `category`."""
+        if self._per_category.exists():
+            return self._per_category.read()
+        shape = category_totals(self._zone.read(LINES), self._zone.read(PRODUCTS))
+        return shape.select(F.lit(None).cast("date").alias("load_date"), "*").where(F.lit(False))
