@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 _PROBES_PER_HOT_KEY = 100
+# Slices reach tasks by a hash, which is even only if they clearly outnumber the tasks.
+_MIN_SLICES = 256
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -37,7 +39,7 @@ def salted_join(
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(lookup, key, how)
-    slices = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(_MIN_SLICES, 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     # The partition id spreads identical copies too. Unlike a random salt, it is the same when a task runs again.
     slice_of_row = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.lit(slices)).cast("int")

@@ -41,7 +41,7 @@ def address_history(customers: DataFrame, records: DataFrame) -> DataFrame:
     An address from `customers` has no start, and the current one has no end. Records are reduced to one per
     customer and date first, so a customer's window is never longer than the list of load dates.
     """
-    observations = union_all([customers, last_record_per_file(records, CUSTOMERS)])
+    observations = union_all([customers.dropna(subset="customer_id"), last_record_per_file(records, CUSTOMERS)])
     in_time = Window.partitionBy("customer_id").orderBy(F.col("load_date").asc_nulls_first())
     address = F.struct(*ADDRESS)
     moves = observations.withColumn("moved", ~address.eqNullSafe(F.lag(address).over(in_time))).where("moved")
@@ -61,7 +61,7 @@ def catalogue_changes(products: DataFrame, records: DataFrame) -> DataFrame:
     full outer join per pair of catalogues: a gap before a row is an addition, and a gap after it a removal.
     """
     dates = records_for(records, PRODUCTS).agg(F.sort_array(F.collect_set("load_date"))).scalar()
-    listings = union_all([products, last_record_per_file(records, PRODUCTS)]).withColumn(
+    listings = union_all([products.dropna(subset="product_id"), last_record_per_file(records, PRODUCTS)]).withColumn(
         "edition", F.coalesce(F.array_position(dates, F.col("load_date")), F.lit(0)).cast("int")
     )
 

@@ -18,7 +18,7 @@ from orderloom.session import run_concurrently
 from orderloom.sources.batches import DatedFiles, land_records, records_for
 from orderloom.sources.database import embedded_database
 from orderloom.sources.stored_table import KeyedTable, StoredTable
-from orderloom.sources.tables import SourceTables, no_rows
+from orderloom.sources.tables import SourceTables, empty_text_as_null, no_rows
 from orderloom.sources.workspace import new_folder
 
 
@@ -220,7 +220,7 @@ def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each dated catalogue added, removed or changed."""
     source = SourceTables(spark, data_dir)
-    return changes.catalogue_changes(source.read_as_loaded(PRODUCTS), source.batch_records)
+    return changes.catalogue_changes(empty_text_as_null(source.products), source.batch_records)
 
 
 def order_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:

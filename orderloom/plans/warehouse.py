@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from orderloom.session import run_concurrently
 from orderloom.sources.tables import SourceTables
 from orderloom.sources.zones import ParquetZone
 
+# Spark replaces a table by dropping and creating it, which fails if two threads do it at once.
+_replacing_table = threading.Lock()
+
 
 def order_facts(
     orders: DataFrame, customers: DataFrame, lines: DataFrame, payments: DataFrame, reviews: DataFrame
@@ -58,8 +63,9 @@ def order_facts(
 def build_order_fact_table(source: SourceTables, name: str = "order_facts", path: str | None = None) -> DataFrame:
     """Create or replace the catalogue table `name`, stored at `path` or else in the session's warehouse."""
     facts = order_facts(source.orders, source.customers, source.lines, source.payments, source.reviews)
-    facts.write.saveAsTable(name, format="parquet", mode="overwrite", **({"path": path} if path else {}))
-    return source.spark.table(name)
+    with _replacing_table:
+        facts.write.saveAsTable(name, format="parquet", mode="overwrite", **({"path": path} if path else {}))
+        return source.spark.table(name)
 
 
 def is_sampled(order_id: str, share: float) -> Column:

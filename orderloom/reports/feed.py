@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import union_all
 from orderloom.operators.ordering import in_report_order
+from orderloom.reports.kpis import exact_kpis
 from orderloom.reports.orders import APPROVAL_STAGES, CARRIER_STAGES
+from orderloom.schema import CUSTOMERS, PRODUCTS, REVIEWS
 from orderloom.session import run_concurrently
 from orderloom.sources.csv_files import csv_path, read_header, read_text, write_single_file
+from orderloom.sources.zones import Zone
 
 _MEAN_COLUMNS = {*CARRIER_STAGES, *APPROVAL_STAGES}
 
@@ -68,6 +71,12 @@ def publish_feed(spark: SparkSession, presentation_root: str, feed_root: str, na
     return union_all(run_concurrently(spark, publish, names))
 
 
+def publish_kpis(zone: Zone, feed_root: str) -> None:
+    """Write the zone's four headline counts to `<feed_root>/kpis.json` as one object of numbers."""
+    counts = exact_kpis(zone.read(PRODUCTS), zone.read(CUSTOMERS), zone.read(REVIEWS))
+    write_single_file(counts, f"{feed_root}/kpis.json", "json")
+
+
 def chart_order(category_report: DataFrame) -> DataFrame:
     """Renumber the published category report by its totals read as numbers, so 'Others' takes the place it earns."""
     parsed = category_report.select(

@@ -23,11 +23,8 @@ class SourceTables:
 
     def read_as_loaded(self, table: Table) -> DataFrame:
         """The table as a load from CSV would see it: with the lake's types, and empty text as null."""
-        columns = [
-            F.nullif(F.col(field.name), F.lit("")) if field.type == TEXT else F.col(field.name).try_cast(field.stored_type)
-            for field in table.fields
-        ]
-        return self.read(table).select(*columns).toDF(*table.columns)
+        converted = {field.name: F.col(field.name).try_cast(field.lake_type) for field in table.fields if field.lake_type}
+        return empty_text_as_null(self.read(table)).withColumns(converted)
 
     @property
     def customers(self) -> DataFrame:
@@ -74,6 +71,10 @@ class SourceTables:
         return self.read(schema.BATCH_RECORDS)
 
 
+def empty_text_as_null(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.nullif(F.col(name), F.lit("")) for name, kind in rows.dtypes if kind == TEXT})
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty frame with the table's columns in the lake's types."""
     return empty_frame(spark, ", ".join(f"{field.name} {field.stored_type}" for field in table.fields))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from typing import Protocol
 
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.schema import ORDERS, PROCESSED_TABLES, Table
 from orderloom.session import run_concurrently
 
+# View names are shared by the whole session, so one zone must not take them while another's SQL is being bound.
+_view_names_lock = threading.RLock()
+
 
 class Zone(Protocol):
     """A set of processed tables."""
@@ -39,14 +43,16 @@ class ParquetZone:
 def register_views(zone: Zone, tables: Sequence[Table] = PROCESSED_TABLES) -> dict[Table, DataFrame]:
     """Expose the zone's tables to the session's SQL by name, and return them. `shop_orders` is also `orders`."""
     frames = dict(zip(tables, run_concurrently(zone.spark, zone.read, tables)))
-    for table, rows in frames.items():
-        rows.createOrReplaceTempView(table.name)
-    if ORDERS in frames:
-        frames[ORDERS].createOrReplaceTempView("orders")
+    with _view_names_lock:
+        for table, rows in frames.items():
+            rows.createOrReplaceTempView(table.name)
+        if ORDERS in frames:
+            frames[ORDERS].createOrReplaceTempView("orders")
     return frames
 
 
 def run_sql(zone: Zone, statement: str) -> DataFrame:
     """Answer any Spark SQL over the seven processed tables."""
-    register_views(zone)
-    return zone.spark.sql(statement)
+    with _view_names_lock:
+        register_views(zone)
+        return zone.spark.sql(statement)
