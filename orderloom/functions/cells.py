@@ -5,37 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.schema import BIGINT, INT, MONEY, TEXT, TIME
+from orderloom.schema import MONEY, TEXT, TIME
 
-# The accepted spellings. A bare cast is too lenient: it would read "2018" as a time and 1.239 as money.
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
 DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
-_SPELLINGS = {
-    INT: WHOLE_NUMBER,
-    BIGINT: WHOLE_NUMBER,
-    MONEY: r"\A-?[0-9]+(\.[0-9]{1,2})?\z",
-    TIME: r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z",
-}
+_AMOUNT = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
 
-# Possessive quantifiers never backtrack, so cells of any length match in linear time and constant stack.
-_CELL_THEN_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# One cell without its enclosing quotes, then a comma. Possessive quantifiers never backtrack,
+# so cells of any length match in linear time and constant stack.
+_CELL = r'\G"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
 
 
 def parse_cell(text: Column, data_type: str) -> Column:
-    """The cell as a value of `data_type`; null if it is malformed or too large."""
-    if data_type == TEXT:
-        return text
-    value = text.try_cast(data_type)
-    return F.when(text.rlike(_SPELLINGS[data_type]), value) if data_type in _SPELLINGS else value
+    """The cell as a value of `data_type`; null if it is malformed or too large.
+
+    A bare cast is too lenient for two types: it would round 1.239 to an amount, and read "2018" as a time.
+    """
+    if data_type == MONEY:
+        return F.when(text.rlike(_AMOUNT), text.try_cast(MONEY))
+    if data_type == TIME:
+        has_seconds = F.substring(text, len("yyyy-MM-dd HH:mm:"), 1) == ":"
+        return F.when(has_seconds, text.try_cast(TIME))
+    return text if data_type == TEXT else text.try_cast(data_type)
 
 
 def split_record(record: Column) -> Column:
-    """The cells of one record, still in their quotes. Records without quotes skip the pattern."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_THEN_COMMA), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    """The cells of one record, to be read with `cell_text`. Records without quotes skip the pattern."""
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
 
 
-def unquote(cell: Column) -> Column:
-    """The text of one cell from `split_record`; null if it is empty."""
-    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
+def cell_text(cell: Column) -> Column:
+    """One cell from `split_record` with its doubled quotes undone; null if it is empty."""
+    return F.when(cell != "", F.replace(cell, F.lit('""'), F.lit('"')))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.session import run_concurrently
 from orderloom.sources.storage import Location
+from orderloom.sources.workspace import materialize
 
 COORDINATES = ("recency_days", "order_count", "spend")
 
@@ -21,15 +22,24 @@ def _with_point(people: DataFrame) -> DataFrame:
 
 
 def train_segments(people: DataFrame, path: str, segments: int = 5, starts: int = 3) -> None:
-    """Fit and store the scaling and the k-means centres. Of several `starts`, the tightest clustering is kept."""
+    """Fit and store the scaling and the k-means centres. Of several `starts`, the tightest clustering is kept.
+
+    People are first counted on a fine grid, and k-means iterates over the weighted cells. Their number hardly
+    grows with the people, so the table is read twice however many iterations it takes.
+    """
     if people.isEmpty():
         return
     points = _with_point(people)
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
-    scaled = scaling.transform(points).select("features")
-    fits = run_concurrently(people.sparkSession, lambda seed: KMeans(k=segments, seed=seed, tol=0.01).fit(scaled), range(starts))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    Pipeline(stages=[scaling, best]).fit(points).write().overwrite().save(path)
+    cell = F.transform(vector_to_array(F.col("features")), lambda coordinate: F.round(coordinate, 1))
+    cells = scaling.transform(points).groupBy(cell.alias("cell")).count()
+    cells = materialize(cells.orderBy("cell").select(array_to_vector(F.col("cell")).alias("features"), "count"), "cells")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="count", seed=seed, maxIter=15, tol=0.02).fit(cells)
+
+    best = min(run_concurrently(people.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    PipelineModel([scaling, best]).write().overwrite().save(path)
 
 
 def assign_segments(people: DataFrame, path: str) -> DataFrame:

@@ -42,7 +42,7 @@ def _roots(edges: DataFrame) -> DataFrame:
     edges, remaining = materialize_counted(_simple(edges), "edges")
     while remaining:
         step, links = len(contractions), both_directions(edges)
-        hubs = hot_keys(links, "node")
+        hubs = hot_keys(links, "node", 2 * remaining)
         lowest = F.least(F.min(_priority("neighbour", step)), _priority("node", step))
         merges = materialize(links.groupBy("node").agg(lowest["node"].alias("root")), "merges")
         contractions.append((merges, hubs))
@@ -70,8 +70,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """`(node, neighbours, score)` after `steps` of weighted PageRank, from distinct edges `(a, b, weight)`."""
-    links = materialize(both_directions(edges), "links")
-    hubs = hot_keys(links, "node")
+    links, link_count = materialize_counted(both_directions(edges), "links")
+    hubs = hot_keys(links, "node", link_count)
     # The graph is undirected, so the links that reach a node also give its degree and its total weight.
     degree = [F.count("*").alias("neighbours"), F.sum("weight").alias("total_weight")]
     nodes, node_count = materialize_counted(links.groupBy("node").agg(*degree), "nodes")

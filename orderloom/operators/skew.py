@@ -18,11 +18,13 @@ _PROBES_PER_HOT_KEY = 100
 _MIN_SLICES = 256
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
     """The most frequent keys with about `HOT_KEY_ROWS` rows or more, estimated without shuffling the table.
 
-    The estimate only steers how work is spread. Results never depend on it.
+    The estimate only steers how work is spread. Results never depend on it. A known small `row_count` saves the scan.
     """
+    if row_count is not None and row_count < HOT_KEY_ROWS:
+        return []
     share = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
     probed = rows.select(key).sample(share, seed=0).groupBy(key).count()
     frequent = probed.where(F.col("count") >= share * HOT_KEY_ROWS).orderBy(F.desc("count"))

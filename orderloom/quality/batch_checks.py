@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.cells import DECIMAL_NUMBER, WHOLE_NUMBER, parse_cell, split_record, unquote
+from orderloom.functions.cells import DECIMAL_NUMBER, WHOLE_NUMBER, cell_text, parse_cell, split_record
 from orderloom.functions.rules import is_malformed, is_missing, is_too_long
 from orderloom.operators.frames import union_all
 from orderloom.schema import BATCH_RECORDS, RAW_TABLES, TIME, Table
@@ -35,7 +35,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
 
     def cells_of(rows: DataFrame, line: str) -> DataFrame:
         cells = rows.select(*file, F.posexplode(split_record(F.col(line))).alias("index", "cell"))
-        return cells.select(*file, (F.col("index") + 1).alias("position"), unquote(F.col("cell")).alias("text"))
+        return cells.select(*file, (F.col("index") + 1).alias("position"), cell_text(F.col("cell")).alias("text"))
 
     seen = cells_of(records, "record_text").groupBy(*file, "position").agg(F.bit_or(kind).alias("kinds"))
     headers = records.groupBy(*file).agg(F.min_by("header_line", "record_id").alias("header_line"))

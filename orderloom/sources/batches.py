@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.cells import split_record, unquote
+from orderloom.functions.cells import cell_text, split_record
 from orderloom.schema import RAW_TABLES, Table
 from orderloom.sources.csv_files import READ_OPTIONS, csv_path, read_typed, text_schema, with_types
 from orderloom.sources.storage import Location
@@ -27,14 +27,11 @@ def records_for(records: DataFrame, *tables: Table) -> DataFrame:
 def record_cells(records: DataFrame, table: Table) -> DataFrame:
     """The records of one table with `cell_count` and their cells as text, named by position."""
     cells = F.col("cells")
-    by_position = {name: unquote(F.get(cells, position)) for position, name in enumerate(table.columns)}
-    # Exploding a one-element array keeps later filters from inlining the split, which would repeat it per cell.
-    return (
-        records_for(records, table)
-        .withColumn("cells", F.explode(F.array(split_record(F.col("record_text")))))
-        .withColumns({"cell_count": F.size(cells), **by_position})
-        .drop("cells")
-    )
+    by_position = [cell_text(F.get(cells, position)).alias(name) for position, name in enumerate(table.columns)]
+    # Filters are not pushed through a generator, so they cannot inline the split and repeat it for every cell.
+    once_per_record = F.inline(F.array(F.struct(F.size(cells).alias("cell_count"), *by_position)))
+    split = records_for(records, table).withColumn("cells", split_record(F.col("record_text")))
+    return split.select(*records.columns, once_per_record)
 
 
 def typed_records(records: DataFrame, table: Table) -> DataFrame:
@@ -111,12 +108,10 @@ def land_records(
     spark = records.sparkSession
     files = DatedFiles(spark, root)
     wanted = F.col("table_name").isin([table.name for table in tables])
-    section = ["load_date", "table_name", "header_line"]
 
-    # One row per date, wanted table and header: this grows with the calendar, not with the records.
+    # At most one row per date and table, plus one per date for the other records: the calendar bounds it.
     index = (
-        records.select("load_date", *[F.when(wanted, F.col(name)).alias(name) for name in section[1:]])
-        .groupBy(*section)
+        records.groupBy("load_date", F.when(wanted, F.col("table_name")).alias("table_name"))
         .agg(F.ceil(F.count("*") / records_per_part).alias("parts"))
         .toArrow()
     )
@@ -126,7 +121,7 @@ def land_records(
     draft = Location(spark, root).new_temporary_folder("_landing")
     (
         records.where(wanted)
-        .join(spark.createDataFrame(index), section)
+        .join(F.broadcast(spark.createDataFrame(index)), ["load_date", "table_name"])
         .withColumns({"header": F.hex(F.xxhash64("header_line")), "part": F.pmod(F.xxhash64("record_id"), "parts")})
         .withColumn("text", F.concat_ws("\n", F.when(opens_part, F.col("header_line")), "record_text"))
         .sortWithinPartitions(*folders, "record_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -13,10 +14,13 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self._spark = spark
         self.uri = uri
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._path = self._java_class("org.apache.hadoop.fs.Path")(uri)
         self._hadoop_settings = spark._jsc.hadoopConfiguration()
         self._files = self._path.getFileSystem(self._hadoop_settings)
 
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, name)
+
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.uri}/{name}")
 
@@ -48,7 +52,7 @@ class Location:
     def copy_file_to(self, target: Location) -> None:
         """Give `target` this file's content."""
         source, sink = self._files.open(self._path), target._files.create(target._path, True)
-        self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, sink, self._hadoop_settings, True)
+        self._java_class("org.apache.hadoop.io.IOUtils").copyBytes(source, sink, self._hadoop_settings, True)
 
     def new_temporary_folder(self, prefix: str) -> Location:
         """Create a uniquely named folder in this one. It is removed when the application ends."""

@@ -62,15 +62,20 @@ class StoredTable:
         self._root = Location(spark, path)
         self._markers = self._root / "_commits"
         self._schema: StructType | None = None
+        self._known: list[Commit] = []
 
     def history(self) -> list[Commit]:
         """All commits, oldest first. Unexplained content is an error rather than a table that is not there yet."""
+        # A stream commits for months on end, so the folders are listed only if someone else has written since.
+        if self._known and not (self._root / _folder_name(len(self._known) + 1)).exists():
+            return list(self._known)
         folders = _visible(self._root.names())
         commits = [Commit.from_marker(name) for name in _visible(self._markers.names())]
         in_sequence = [commit.number for commit in commits] == list(range(1, len(commits) + 1))
         if not in_sequence or not set(folders) <= {_folder_name(number) for number in range(1, len(commits) + 2)}:
             raise UnreadableTable(f"the content of {self.path} does not match its commit markers")
-        return commits
+        self._known = commits
+        return list(commits)
 
     def current(self) -> list[Commit]:
         """The commits that make up the table now."""
@@ -113,6 +118,7 @@ class StoredTable:
 
     def commit(self, staged: Commit) -> Commit:
         (self._markers / staged.marker).create_marker()
+        self._known = [*self._known[: staged.number - 1], staged]
         return staged
 
     def append(self, rows: DataFrame, label: str | date) -> Commit:

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.lifecycle import RECEIVED, is_delivered
+from orderloom.operators.frames import union_all
+from orderloom.operators.skew import salted_join
 from orderloom.plans.curation import with_total_price
 from orderloom.reports.categories import add_up, category_totals
 from orderloom.reports.kpis import count_per_kpi, counted_ids
@@ -87,31 +89,36 @@ def track_order_status(records: DataFrame, path: str) -> StreamJob:
 def match_reviews(orders: DataFrame, reviews: DataFrame, path: str, within_days: int = 7) -> StreamJob:
     """Append each pair of a delivery and a review answered within `within_days` of it, whichever arrives first.
 
-    The join key includes the period of the answer, which spreads the reviews of a hot order over tasks and time.
-    A delivery waits in the two periods that its window touches.
+    Without a watermark, a stream-stream join would keep both tables in its state for ever, with all reviews of
+    an order in one task. So arrivals are stored as a table instead, and each micro-batch is joined, as a batch,
+    with the stored rows of the days around its own.
     """
+    target, arrivals = (StoredTable(orders.sparkSession, folder) for folder in (path, f"{path}/_arrivals"))
+    delivered_at, answered_at = F.col("delivered_at"), F.col("answered_at")
+    deliveries = orders.where(is_delivered()).select("order_id", F.col(RECEIVED).alias("delivered_at"))
+    answers = reviews.select("order_id", "review_id", "review_score", F.col("review_answer_timestamp").alias("answered_at"))
+    events = union_all([deliveries, answers]).withColumn("day", F.coalesce(delivered_at, answered_at).cast("date"))
+
+    def pairs(with_answers: DataFrame, with_deliveries: DataFrame) -> DataFrame:
+        answered = with_answers.where(answered_at.isNotNull()).select(*answers.columns)
+        delivered = with_deliveries.where(delivered_at.isNotNull()).select(*deliveries.columns)
+        in_time = answered_at.between(delivered_at, delivered_at + F.make_dt_interval(F.lit(within_days)))
+        matched = salted_join(answered, delivered, "order_id").where(in_time)
+        return matched.select("order_id", "review_id", "review_score", "delivered_at", "answered_at")
 
-    def period(time: str) -> Column:
-        return F.floor(F.unix_date(F.col(time).cast("date")) / within_days)
-
-    deliveries = orders.where(is_delivered() & F.col(RECEIVED).isNotNull()).select(
-        "order_id",
-        F.col(RECEIVED).alias("delivered_at"),
-        F.explode(F.array(period(RECEIVED), period(RECEIVED) + 1)).alias("period"),
-    )
-    answers = (
-        reviews.select("order_id", "review_id", "review_score", F.col("review_answer_timestamp").alias("answered_at"))
-        .where(F.col("answered_at").isNotNull())
-        .withColumn("period", period("answered_at"))
-    )
-    window_end = F.col("delivered_at") + F.make_dt_interval(F.lit(within_days))
-    matches = (
-        deliveries.join(answers, ["order_id", "period"])
-        .where(F.col("answered_at").between(F.col("delivered_at"), window_end))
-        .select("order_id", "review_id", "review_score", "delivered_at", "answered_at")
-    )
-    target = StoredTable(orders.sparkSession, path)
-    return StreamJob(matches, "append", target, target.append, large_state=True)
+    def store(batch: DataFrame, label: str) -> None:
+        if not arrivals.has_label(label):
+            arrivals.append(batch, label)
+        *earlier, latest = arrivals.history()
+        new = arrivals.read_commits([latest])
+        first_day, last_day = new.agg(F.date_sub(F.min("day"), within_days), F.date_add(F.max("day"), within_days)).first()
+        nearby = F.col("day").between(first_day, last_day)
+        matches = pairs(new, arrivals.read().where(nearby))
+        if earlier:
+            matches = matches.unionByName(pairs(arrivals.read_commits(earlier).where(nearby), new))
+        target.append(matches, label)
+
+    return StreamJob(events.where(F.col("day").isNotNull()), "append", target, store)
 
 
 def count_kpis(records: DataFrame, path: str) -> StreamJob:

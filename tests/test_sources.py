@@ -12,7 +12,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.functions.cells import split_record, unquote
+from orderloom.functions.cells import cell_text, split_record
 from orderloom.schema import BATCH_RECORDS, INT, LINES, PAYMENTS, REVIEWS, SELLERS, TEXT
 from orderloom.sources.batches import land_records, typed_records
 from orderloom.sources.csv_files import read_inferred, read_text, read_typed, write_csv, write_single_file
@@ -61,7 +61,7 @@ def test_records_split_as_the_csv_module_splits_them(spark):
         csv.writer(text := io.StringIO()).writerow(row)
         texts.append(text.getvalue().removesuffix("\r\n"))
     records = frame(spark, BATCH_RECORDS, batch_rows((DAY, REVIEWS, texts))).orderBy("record_id")
-    split = records.select(F.transform(split_record(F.col("record_text")), unquote))
+    split = records.select(F.transform(split_record(F.col("record_text")), cell_text))
     assert [cells for (cells,) in split.collect()] == [[cell or None for cell in row] for row in rows]
 
 
