@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.lifecycle import PURCHASED, month_of
+from orderloom.functions.lifecycle import HANDED_OVER, PROMISED, PURCHASED, RECEIVED, is_delivered, month_of
 from orderloom.functions.money import TOTAL, total_or_zero
+from orderloom.functions.text import plain_spelling
 from orderloom.operators.frames import union_all
 from orderloom.reports.categories import product_totals
 from orderloom.schema import CUSTOMERS, LINES, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Table
@@ -124,3 +127,47 @@ def late_arrivals(orders: DataFrame, records: DataFrame) -> DataFrame:
         F.count("*").alias("order_count"),
         F.count_if(F.col("known").isNull() & (F.col("load_date") == F.col("first_sent"))).alias("new_orders"),
     )
+
+
+def lifecycle_faults(orders: DataFrame) -> DataFrame:
+    """Per purchase month, the orders whose status or times distort the delivery reports, and how many there are.
+
+    One row per `finding` and the `column_name` it concerns. An order may count in several.
+    """
+    steps = [PURCHASED, "order_approved_at", HANDED_OVER, RECEIVED]
+    means_delivered = plain_spelling("order_status").eqNullSafe("delivered")
+    faults = {
+        ("misspelt_delivered", "order_status"): means_delivered & ~is_delivered(),
+        ("received_but_not_delivered", "order_status"): ~means_delivered & F.col(RECEIVED).isNotNull(),
+        **{("missing_time", time): is_delivered() & F.col(time).isNull() for time in (*steps, PROMISED)},
+        **{("before_previous_step", time): F.col(time) < F.col(previous) for previous, time in pairwise(steps)},
+    }
+    findings = [
+        F.struct(F.lit(finding).alias("finding"), F.lit(column).alias("column_name"), F.count_if(fault).alias("orders"))
+        for (finding, column), fault in faults.items()
+    ]
+    return (
+        orders.groupBy(month_of(PURCHASED).alias("year_month"))
+        .agg(F.array(*findings).alias("findings"), F.count("*").alias("month_orders"))
+        .select("year_month", F.inline("findings"), "month_orders")
+        .where(F.col("orders") > 0)
+    )
+
+
+def city_spellings(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The city names that the city reports split (several spellings) or merge (several states), with their orders.
+
+    Spellings are the same `plain_name` if they differ only in case, spacing or accents.
+    """
+    same_name = Window.partitionBy("plain_name")
+    return (
+        orders.groupBy("customer_id")
+        .count()
+        .join(customers.where(F.col("customer_city").isNotNull()), "customer_id")
+        .groupBy("customer_city", "customer_state")
+        .agg(F.sum("count").alias("order_count"))
+        .select(plain_spelling("customer_city").alias("plain_name"), "*")
+        .withColumn("is_split", F.min("customer_city").over(same_name) != F.max("customer_city").over(same_name))
+        .withColumn("is_merged", F.count("customer_state").over(Window.partitionBy("plain_name", "customer_city")) > 1)
+        .where(F.col("is_split") | F.col("is_merged"))
+    )

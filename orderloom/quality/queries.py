@@ -52,3 +52,14 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase months that each dated batch reaches back to, and how many of its orders are new."""
     source = SourceTables(spark, data_dir)
     return audits.late_arrivals(source.orders, source.batch_records)
+
+
+def order_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt statuses, missing times and impossible sequences, which distort the delivery reports."""
+    return audits.lifecycle_faults(SourceTables(spark, data_dir).orders)
+
+
+def city_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City names that the city reports split by spelling or merge across states."""
+    source = SourceTables(spark, data_dir)
+    return audits.city_spellings(source.delivered_orders, source.customers)

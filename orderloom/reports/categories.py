@@ -119,6 +119,11 @@ def pivot_by_pattern(monthly: DataFrame, columns: Mapping[str, str] = MONTHLY_CO
     return in_report_order(monthly.groupBy("year_month").agg(*cells), "year_month")
 
 
+def pivot_by_leader(monthly: DataFrame) -> DataFrame:
+    """Like `pivot_by_pattern`, but with one column for each category that leads, whatever its name."""
+    return in_report_order(monthly.groupBy("year_month").pivot("category").agg(total("total_sales")), "year_month")
+
+
 def highest_mean_price(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The `k` untranslated categories with the highest mean of price plus freight per line."""
     charged = F.col("price") + F.col("freight_value")

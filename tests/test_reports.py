@@ -49,6 +49,8 @@ def test_monthly_columns_follow_like_patterns_and_every_stored_copy_counts(spark
     leaders = categories.category_totals(lines, catalogue)
     monthly = categories.leaders_by_month(stored, lines, catalogue, leaders, k=2, repeated_keys=repeated_keys)
     assert rows_of(categories.pivot_by_pattern(monthly)) == [(date(2017, 1, 1), None, None, None, None, 20)]
+    by_leader = categories.pivot_by_leader(monthly).first().asDict()
+    assert by_leader == {"year_month": date(2017, 1, 1), "computer": 16, "computers_accessories": 20}
 
 
 def test_city_needs_the_minimum_of_orders_and_early_delivery_is_positive(spark):
