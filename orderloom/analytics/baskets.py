@@ -37,7 +37,8 @@ def families(lines: DataFrame, one_in: int = 10) -> DataFrame:
     """Group products through chains of pairs that share two orders or more, and one in `one_in` of each one's own."""
     contents = basket_contents(lines)
     strong = repeated_pairs(contents).where(F.col("shared") * one_in >= F.greatest("baskets_a", "baskets_b"))
-    groups = connected_components(contents.select(F.col("item").alias("node")), strong.select("item_a", "item_b").toDF("a", "b"))
+    products = contents.select(F.col("item").alias("node"))
+    groups = connected_components(products, strong.select("item_a", "item_b").toDF("a", "b"))
     return groups.toDF("product_id", "family_id", "family_size")
 
 
@@ -59,7 +60,7 @@ def frequent_category_sets(
     )
     baskets, basket_count = materialize_counted(per_order.select("items"), "category-baskets")
     needed = max(min_orders, math.ceil(min_support * basket_count))
-    # FP-Growth rounds support * count up, so half a basket less yields exactly `needed` despite floating point.
+    # FP-Growth takes the ceiling of support * count, so half a basket less gives `needed` despite floating point.
     support = (needed - 0.5) / max(basket_count, needed)
     sets = FPGrowth(minSupport=support).fit(baskets.where(F.lit(basket_count >= needed))).freqItemsets
     return sets.select(

@@ -20,7 +20,8 @@ def purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """For the people of each first-purchase month, how many bought 0, 1, 2, ... months later."""
     # The calendar bounds a person's set of months, however many orders they place.
-    months = purchases(orders, customers).groupBy("customer_unique_id").agg(F.collect_set(month_of(PURCHASED)).alias("months"))
+    active_months = F.collect_set(month_of(PURCHASED)).alias("months")
+    months = purchases(orders, customers).groupBy("customer_unique_id").agg(active_months)
     active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     return (
         active.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"))
@@ -58,7 +59,8 @@ def with_spend_quintile(people: DataFrame) -> DataFrame:
     upper_quintiles = range(2, 6)
     floors = spends.agg(F.array(*[F.min(F.when(quintile >= q, F.col("spend"))) for q in upper_quintiles])).scalar()
     reached = [F.when(F.col("spend") >= F.col("floors")[q - 2], q) for q in upper_quintiles]
-    return people.withColumn("floors", floors).withColumn("spend_quintile", F.greatest(F.lit(1), *reached)).drop("floors")
+    highest = F.greatest(F.lit(1), *reached).alias("spend_quintile")
+    return people.withColumn("floors", floors).select(*people.columns, highest)
 
 
 def monthly_buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -93,7 +93,12 @@ def with_destination(orders: DataFrame, customers: DataFrame, places: DataFrame)
 
 
 def by_distance(
-    orders: DataFrame, customers: DataFrame, lines: DataFrame, sellers: DataFrame, geolocation: DataFrame, band_km: int = 100
+    orders: DataFrame,
+    customers: DataFrame,
+    lines: DataFrame,
+    sellers: DataFrame,
+    geolocation: DataFrame,
+    band_km: int = 100,
 ) -> DataFrame:
     """Shipments, mean freight and mean days to delivery per band of distance between seller and customer."""
     places = zip_places(geolocation)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import union_all
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.skew import salted_join
 from orderloom.schema import CUSTOMERS
@@ -18,7 +17,8 @@ def identity_groups(customers: DataFrame, records: DataFrame) -> DataFrame:
 
     Each value is linked only to the first value of its customer, which connects the same groups as all pairs would.
     """
-    sightings = union_all(rows.select("customer_id", "customer_unique_id") for rows in (customers, typed_records(records, CUSTOMERS)))
+    ids = ["customer_id", "customer_unique_id"]
+    sightings = customers.select(*ids).unionByName(typed_records(records, CUSTOMERS).select(*ids))
     named = sightings.toDF("customer_id", "node").where((F.col("customer_id") != "") & (F.col("node") != ""))
     named = materialize(named, "sightings")
     reassigned = (

@@ -86,7 +86,9 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery time and freight by the distance between seller and customer."""
     source = SourceTables(spark, data_dir)
-    return delivery.by_distance(source.delivered_orders, source.customers, source.lines, source.sellers, source.geolocation)
+    return delivery.by_distance(
+        source.delivered_orders, source.customers, source.lines, source.sellers, source.geolocation
+    )
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 WITH places AS (
-    SELECT geolocation_zip_code_prefix AS zip, radians(median(geolocation_lat)) AS lat, radians(median(geolocation_lng)) AS lng
+    SELECT geolocation_zip_code_prefix AS zip,
+           radians(median(geolocation_lat)) AS lat,
+           radians(median(geolocation_lng)) AS lng
     FROM geolocation
     WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL
     GROUP BY ALL
@@ -11,7 +13,8 @@ WITH places AS (
 ), measured AS (
     SELECT freight,
            order_delivered_customer_date::DATE - order_purchase_timestamp::DATE AS days,
-           2 * 6371 * asin(sqrt(sin((b.lat - a.lat) / 2) ^ 2 + cos(a.lat) * cos(b.lat) * sin((b.lng - a.lng) / 2) ^ 2)) AS km
+           sin((b.lat - a.lat) / 2) ^ 2 + cos(a.lat) * cos(b.lat) * sin((b.lng - a.lng) / 2) ^ 2 AS haversine,
+           2 * 6371 * asin(sqrt(haversine)) AS km
     FROM shipments
     JOIN ${delivered_orders} USING (order_id)
     LEFT JOIN customers USING (customer_id)

@@ -5,7 +5,9 @@ SELECT customer_state,
 FROM (
     SELECT customer_state,
            order_estimated_delivery_date,
-           unnest(range(order_purchase_timestamp::DATE, order_delivered_customer_date::DATE, INTERVAL 1 DAY))::DATE AS day
+           unnest(
+               range(order_purchase_timestamp::DATE, order_delivered_customer_date::DATE, INTERVAL 1 DAY)
+           )::DATE AS day
     FROM ${purchases}
 )
 GROUP BY ALL

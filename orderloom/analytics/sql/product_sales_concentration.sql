@@ -1,5 +1,8 @@
 WITH sold AS (
-    SELECT product_id, sum(price) AS total_sales FROM order_items WHERE product_id IS NOT NULL AND price > 0 GROUP BY ALL
+    SELECT product_id, sum(price) AS total_sales
+    FROM order_items
+    WHERE product_id IS NOT NULL AND price > 0
+    GROUP BY ALL
 ), ranking AS (
     SELECT *, row_number() OVER best_first AS position, sum(total_sales) OVER best_first AS so_far,
            sum(total_sales) OVER () AS overall

@@ -1,5 +1,7 @@
 SELECT customer_unique_id,
-       ((max(max(order_purchase_timestamp)) OVER ())::DATE - max(order_purchase_timestamp)::DATE)::INTEGER AS recency_days,
+       date_diff(
+           'day', max(order_purchase_timestamp)::DATE, (max(max(order_purchase_timestamp)) OVER ())::DATE
+       )::INTEGER AS recency_days,
        count(DISTINCT order_id) AS order_count,
        coalesce(sum(price), 0) AS spend
 FROM ${purchases}

@@ -133,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument("--plain-match", action="store_true", help="null matches nothing, so such rows always append")
     command("compact", _compact, "processed")
 
-    publish, sql = command("publish", _publish, "processed", "presentation"), command("sql", _sql, "processed", "statement")
+    sql = command("sql", _sql, "processed", "statement")
+    publish = command("publish", _publish, "processed", "presentation")
     publish.add_argument("--feed", help="folder for the JSON documents")
     for with_zone in (publish, sql):
         with_zone.add_argument("--zone", choices=_PUBLISHERS, default="full", help="the kind of load that filled it")

@@ -19,7 +19,7 @@ _CELL = r'\G"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
 def parse_cell(text: Column, data_type: str) -> Column:
     """The cell as a value of `data_type`; null if it is malformed or too large.
 
-    A bare cast is too lenient for two types: it would round 1.239 to an amount, and read "2018" as a time.
+    A bare cast is too lenient for two types: it would take 1.239 for an amount and "2018" for a time.
     """
     if data_type == MONEY:
         return F.when(text.rlike(_AMOUNT), text.try_cast(MONEY))

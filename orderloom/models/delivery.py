@@ -105,7 +105,8 @@ class _StoredModel:
         stages = [
             FeatureHasher(inputCols=["customer_state", "month"], outputCol="x_hashed", numFeatures=1024),
             VectorAssembler(
-                inputCols=["x_hashed", *[name for name in examples.columns if name.startswith("x_")]], outputCol="features"
+                inputCols=["x_hashed", *[name for name in examples.columns if name.startswith("x_")]],
+                outputCol="features",
             ),
             estimator,
         ]
@@ -119,7 +120,8 @@ class _StoredModel:
         if not Location(features.sparkSession, f"{self.path}/pipeline").exists():
             return features.withColumn(name, untrained)
         model = PipelineModel.load(f"{self.path}/pipeline")
-        return model.transform(_model_inputs(self._with_seller_records(features))).select(*features.columns, value.alias(name))
+        scored = model.transform(_model_inputs(self._with_seller_records(features)))
+        return scored.select(*features.columns, value.alias(name))
 
 
 class DeliveryTimeModel(_StoredModel):

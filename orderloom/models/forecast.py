@@ -51,7 +51,8 @@ def forecast_by_state(orders: DataFrame, customers: DataFrame, first_day: date,
     shares = history.groupBy("customer_state").agg(recent.alias("recent"))
     share = F.coalesce(F.col("recent") / history.agg(recent).scalar(), F.lit(0.0))
     return (
-        shares.select("customer_state", share.alias("share"), F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))).alias("t"))
+        shares.withColumn("share", share)
+        .withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
         .join(_shop_forecast(history, horizon_days), "t")
         .join(daily, ["customer_state", "t"], "left")
         .select(

@@ -81,7 +81,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return ten suggested products for each person, learned from the earlier orders."""
     source = SourceTables(spark, data_dir)
-    owned = recommendations.owned_products(source.delivered_orders.where(_is_early(PURCHASED)), source.customers, source.lines)
+    early_orders = source.delivered_orders.where(_is_early(PURCHASED))
+    owned = recommendations.owned_products(early_orders, source.customers, source.lines)
     suggestions = StoredTable(spark, new_folder(spark, "suggestions"))
     suggestions.replace(recommendations.suggest(owned), "rebuild")
     return suggestions.read()

@@ -70,7 +70,8 @@ def suggest(owned_by_person: DataFrame, k: int = 10) -> DataFrame:
     )
     pages = entries.withColumn("page", F.concat(F.floor(F.col("place") / _PAGE_LENGTH), "list"))
 
-    offered = salted_join(pages_read, pages, "page").where(F.col("place") < F.col("depth")).select("basket", "item", "score")
+    read = salted_join(pages_read, pages, "page")
+    offered = read.where(F.col("place") < F.col("depth")).select("basket", "item", "score")
     best_first = Window.partitionBy("basket").orderBy(F.desc("score"), "item")
     return (
         offered.unionByName(owned, allowMissingColumns=True)

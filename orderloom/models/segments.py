@@ -33,10 +33,10 @@ def train_segments(people: DataFrame, path: str, segments: int = 5, starts: int
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
     cell = F.transform(vector_to_array(F.col("features")), lambda coordinate: F.round(coordinate, 1))
     cells = scaling.transform(points).groupBy(cell.alias("cell")).count()
-    cells = materialize(cells.orderBy("cell").select(array_to_vector(F.col("cell")).alias("features"), "count"), "cells")
+    cells = materialize(cells.orderBy("cell").withColumn("features", array_to_vector(F.col("cell"))), "cells")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", seed=seed, maxIter=15, tol=0.02).fit(cells)
+        return KMeans(k=segments, weightCol="count", seed=seed, maxIter=15, tol=0.02, solver="row").fit(cells)
 
     best = min(run_concurrently(people.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
     PipelineModel([scaling, best]).write().overwrite().save(path)

@@ -54,8 +54,10 @@ def _pair_anchors(members: DataFrame, block_size: int) -> DataFrame:
     """One row per basket and pair that includes an anchor. Large baskets are cut into blocks, each its own join key."""
     blocks = F.ceil(F.col("size") / block_size)
     item = F.struct("item", "baskets")
-    anchors = members.where("anchor").select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), item.alias("one"))
-    partners = members.select("basket", F.pmod(F.xxhash64("item"), blocks).alias("block"), item.alias("other"), "anchor")
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    own_block = F.pmod(F.xxhash64("item"), blocks).alias("block")
+    anchors = members.where("anchor").select("basket", every_block, item.alias("one"))
+    partners = members.select("basket", own_block, item.alias("other"), "anchor")
     return (
         anchors.join(partners, ["basket", "block"])
         .where(~F.col("anchor") | (F.col("one.item") < F.col("other.item")))

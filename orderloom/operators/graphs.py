@@ -79,7 +79,7 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
 
     scores = nodes.withColumn("score", F.lit(even_share))
     for step in range(1, steps + 1):
-        outflow = scores.select(F.col("node").alias("neighbour"), (F.col("score") / F.col("total_weight")).alias("flow"))
+        outflow = scores.select("node", F.col("score") / F.col("total_weight")).toDF("neighbour", "flow")
         score = (1 - damping) * even_share + damping * F.sum(F.col("flow") * F.col("weight"))
         scores = salted_join(links, outflow, "neighbour", hot=hubs).groupBy("node").agg(*degree, score.alias("score"))
         if step % _STEPS_PER_CHECKPOINT == 0:

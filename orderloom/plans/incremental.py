@@ -71,7 +71,9 @@ RULES = {
 class LoadOutcome:
     """What one date did to one table. `action` is 'skipped', 'first_load', 'appended' or 'replaced'."""
 
-    SCHEMA = "load_date date, table_name string, action string, rows_read bigint, rows_written bigint, rows_after bigint"
+    SCHEMA = (
+        "load_date date, table_name string, action string, rows_read bigint, rows_written bigint, rows_after bigint"
+    )
 
     load_date: date
     table_name: str

@@ -62,7 +62,7 @@ def mapped_load(
         ORDERS: curation.keep_delivered,
         LINES: curation.with_total_price,
         REVIEWS: curation.without_message,
-        PRODUCTS: lambda products: curation.with_translation(products.drop(*_UNUSED_PRODUCT_COLUMNS), mapped[TRANSLATION]),
+        PRODUCTS: lambda rows: curation.with_translation(rows.drop(*_UNUSED_PRODUCT_COLUMNS), mapped[TRANSLATION]),
     }
     zone = ParquetZone(spark, processed_root)
 

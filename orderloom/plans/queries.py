@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +15,40 @@ from orderloom.plans.category_ledger import CategoryLedger
 from orderloom.plans.full_load import full_load as run_full_load
 from orderloom.plans.incremental import RULES, IncrementalZone
 from orderloom.plans.mapped_load import mapped_load, mapped_order_files
-from orderloom.schema import CUSTOMERS, LINES, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, TRANSLATION, Table
+from orderloom.schema import (
+    CUSTOMERS,
+    LINES,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    RAW_TABLES,
+    REVIEWS,
+    SELLERS,
+    TRANSLATION,
+    Table,
+)
 from orderloom.session import run_concurrently
 from orderloom.sources.batches import DatedFiles, land_records, records_for
 from orderloom.sources.database import embedded_database
 from orderloom.sources.stored_table import KeyedTable, StoredTable
 from orderloom.sources.tables import SourceTables, empty_text_as_null, no_rows
-from orderloom.sources.workspace import new_folder
+from orderloom.sources.workspace import new_folder, scratch_folder
+
+
+@contextmanager
+def raw_zone_of(
+    source: SourceTables, tables: Sequence[Table] = RAW_TABLES, keep_empty_text: bool = False
+) -> Iterator[str]:
+    """The tables as headed CSV files, for the length of a block."""
+    with scratch_folder(source.spark, "raw") as raw_root:
+        migration.export_tables(source, raw_root, tables, keep_empty_text)
+        yield raw_root
 
 
 def source_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate eight tables from CSV into an embedded database, and tell for each whether it kept the rules."""
-    csv_root = new_folder(spark, "migration")
-    migration.export_tables(SourceTables(spark, data_dir), csv_root, keep_empty_text=True)
-    with embedded_database(spark) as database:
+    source = SourceTables(spark, data_dir)
+    with embedded_database(spark) as database, raw_zone_of(source, keep_empty_text=True) as csv_root:
         return outcomes_frame(spark, migration.load_database(database, csv_root), migration.MigrationOutcome.SCHEMA)
 
 
@@ -41,22 +63,19 @@ def source_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all processed tables from CSV read by position, and count the rows and nulls stored."""
-    root = new_folder(spark, "full-load")
-    migration.export_tables(SourceTables(spark, data_dir), f"{root}/raw")
-    return null_profile(run_full_load(spark, f"{root}/raw", f"{root}/processed"))
+    with raw_zone_of(SourceTables(spark, data_dir)) as raw_root:
+        return null_profile(run_full_load(spark, raw_root, new_folder(spark, "processed")))
 
 
 def full_load_by_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all processed tables from CSV read by header name, and count the rows and nulls stored."""
-    root = new_folder(spark, "mapped-load")
-    migration.export_tables(SourceTables(spark, data_dir), f"{root}/raw")
-    return null_profile(mapped_load(spark, f"{root}/raw", f"{root}/processed"))
+    with raw_zone_of(SourceTables(spark, data_dir)) as raw_root:
+        return null_profile(mapped_load(spark, raw_root, new_folder(spark, "processed")))
 
 
 def _load_one(spark: SparkSession, data_dir: str, table: Table, *companions: Table) -> DataFrame:
-    root = new_folder(spark, table.name)
-    migration.export_tables(SourceTables(spark, data_dir), f"{root}/raw", [table, *companions])
-    return run_full_load(spark, f"{root}/raw", f"{root}/processed", [table])[table.name]
+    with raw_zone_of(SourceTables(spark, data_dir), [table, *companions]) as raw_root:
+        return run_full_load(spark, raw_root, new_folder(spark, "processed"), [table])[table.name]
 
 
 def curate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +127,9 @@ def mapped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all dated files into an empty zone, and return what each date did to each table."""
-    root = new_folder(spark, "incremental")
-    files = land_records(SourceTables(spark, data_dir).batch_records, f"{root}/raw")
-    outcomes = incremental.incremental_load(spark, files.root, f"{root}/processed", files.load_dates())
+    with scratch_folder(spark, "raw") as raw_root:
+        files = land_records(SourceTables(spark, data_dir).batch_records, raw_root)
+        outcomes = incremental.incremental_load(spark, raw_root, new_folder(spark, "processed"), files.load_dates())
     return outcomes_frame(spark, outcomes, incremental.LoadOutcome.SCHEMA)
 
 
@@ -119,9 +138,9 @@ def _before_first_batch(source: SourceTables, tables: Sequence[Table]) -> tuple[
     root = new_folder(source.spark, "incremental")
     zone = IncrementalZone(source.spark, f"{root}/processed")
     with_files = [needed for table in tables for needed in (table, *RULES[table].companions)]
-    files = land_records(source.batch_records, f"{root}/raw", with_files)
-    insert_only = [table for table in tables if RULES[table].match_on]
-    run_concurrently(source.spark, lambda table: zone.seed(table, source.read_as_loaded(table)), insert_only)
+    landing = partial(land_records, source.batch_records, f"{root}/raw", with_files)
+    seeding = [partial(zone.seed, table, source.read_as_loaded(table)) for table in tables if RULES[table].match_on]
+    files, *_ = run_concurrently(source.spark, lambda step: step(), [landing, *seeding])
     return files, zone
 
 
@@ -186,7 +205,7 @@ def category_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     files, zone = _before_first_batch(SourceTables(spark, data_dir), [LINES, PRODUCTS])
     ledger = CategoryLedger(zone, new_folder(spark, "ledger"))
     for load_date in files.load_dates():
-        run_concurrently(spark, lambda table, day=load_date: zone.load(files, table, day), [LINES, PRODUCTS])
+        run_concurrently(spark, partial(zone.load, files, load_date=load_date), [LINES, PRODUCTS])
         ledger.refresh(load_date)
     return ledger.read()
 

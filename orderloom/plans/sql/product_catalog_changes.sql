@@ -21,14 +21,22 @@ WITH editions AS (
                 WHEN now.product_id IS NULL THEN 'removed'
                 ELSE 'changed' END AS change_type,
            concat_ws(',',
-               CASE WHEN was.product_category IS DISTINCT FROM now.product_category THEN 'product_category' END,
-               CASE WHEN was.product_name_length IS DISTINCT FROM now.product_name_length THEN 'product_name_length' END,
-               CASE WHEN was.product_description_length IS DISTINCT FROM now.product_description_length THEN 'product_description_length' END,
-               CASE WHEN was.product_photos_qty IS DISTINCT FROM now.product_photos_qty THEN 'product_photos_qty' END,
-               CASE WHEN was.product_weight_g IS DISTINCT FROM now.product_weight_g THEN 'product_weight_g' END,
-               CASE WHEN was.product_length_cm IS DISTINCT FROM now.product_length_cm THEN 'product_length_cm' END,
-               CASE WHEN was.product_height_cm IS DISTINCT FROM now.product_height_cm THEN 'product_height_cm' END,
-               CASE WHEN was.product_width_cm IS DISTINCT FROM now.product_width_cm THEN 'product_width_cm' END
+               CASE WHEN was.product_category IS DISTINCT FROM now.product_category
+                    THEN 'product_category' END,
+               CASE WHEN was.product_name_length IS DISTINCT FROM now.product_name_length
+                    THEN 'product_name_length' END,
+               CASE WHEN was.product_description_length IS DISTINCT FROM now.product_description_length
+                    THEN 'product_description_length' END,
+               CASE WHEN was.product_photos_qty IS DISTINCT FROM now.product_photos_qty
+                    THEN 'product_photos_qty' END,
+               CASE WHEN was.product_weight_g IS DISTINCT FROM now.product_weight_g
+                    THEN 'product_weight_g' END,
+               CASE WHEN was.product_length_cm IS DISTINCT FROM now.product_length_cm
+                    THEN 'product_length_cm' END,
+               CASE WHEN was.product_height_cm IS DISTINCT FROM now.product_height_cm
+                    THEN 'product_height_cm' END,
+               CASE WHEN was.product_width_cm IS DISTINCT FROM now.product_width_cm
+                    THEN 'product_width_cm' END
            ) AS differing
     FROM was FULL JOIN now USING (load_date, product_id)
 )

@@ -98,7 +98,8 @@ def quarantine(records: DataFrame, root: str) -> DataFrame:
 
     def accept(table: Table) -> DataFrame:
         judged = _with_first_fault(records, table)
-        sound = with_types(judged.where(F.col("fault").isNull()), table).select("record_id", "load_date", *table.columns)
+        typed = with_types(judged.where(F.col("fault").isNull()), table)
+        sound = typed.select("record_id", "load_date", *table.columns)
         sound.write.parquet(f"{root}/accepted/{table.name}", mode="overwrite")
         return judged.where(F.col("fault").isNotNull())
 

@@ -95,7 +95,8 @@ def leaders_by_month(
     Lines meet their orders first, because order ids spread far more evenly than product ids, and reach the
     catalogue summed per product and month. Set `repeated_keys` if `orders` may hold many copies of a row.
     """
-    recent = orders.where(F.col(PURCHASED) >= midnight(since)).select("order_id", month_of(PURCHASED).alias("year_month"))
+    month = month_of(PURCHASED).alias("year_month")
+    recent = orders.where(F.col(PURCHASED) >= midnight(since)).select("order_id", month)
     per_product = (
         lines.join(with_copies(recent, "copies", repeated_keys), "order_id")
         .groupBy("product_id", "year_month")

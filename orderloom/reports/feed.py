@@ -63,7 +63,7 @@ def publish_feed(spark: SparkSession, presentation_root: str, feed_root: str, na
         separator = F.when(F.col("position") > 1, ",").otherwise("")
         body = records.select(F.lit(1).alias("section"), "position", F.concat(separator, "record").alias("text"))
         frame = [(0, f'{{"file_name":{json.dumps(f"{name}.csv")},"data":['), (2, "]}")]
-        edges = [spark.range(1).select(F.lit(place).alias("section"), F.lit(text).alias("text")) for place, text in frame]
+        edges = [spark.range(1).select(F.lit(place), F.lit(text)).toDF("section", "text") for place, text in frame]
         document = in_report_order(union_all([body, *edges]), "section", "position")
         write_single_file(document.select("text"), f"{feed_root}/{name}.json", "text")
         return records.select(F.lit(name).alias("report"), "*")
@@ -80,6 +80,7 @@ def publish_kpis(zone: Zone, feed_root: str) -> None:
 def chart_order(category_report: DataFrame) -> DataFrame:
     """Renumber the published category report by its totals read as numbers, so 'Others' takes the place it earns."""
     parsed = category_report.select(
-        F.coalesce("category", F.lit("")).alias("category"), F.col("total_sales").try_cast("double").alias("total_sales")
+        F.coalesce("category", F.lit("")).alias("category"),
+        F.col("total_sales").try_cast("double").alias("total_sales"),
     )
     return in_report_order(parsed, F.desc_nulls_last("total_sales"), "category").select(_place_in_partition(), "*")

@@ -62,7 +62,9 @@ def publish(zone: Zone, presentation_root: str, edition: Edition, repeated_keys:
             edition.monthly: categories.pivot_by_pattern(monthly),
             edition.delivery: orders.stage_days_by_city(per_city, edition.min_city_orders),
         }
-        run_concurrently(zone.spark, lambda name: write_single_file(reports[name], csv_path(presentation_root, name)), reports)
+        run_concurrently(
+            zone.spark, lambda name: write_single_file(reports[name], csv_path(presentation_root, name)), reports
+        )
     finally:
         per_city.unpersist()
         per_category.unpersist()

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.plans.curation import english_catalogue, keep_delivered, with_total_price
 from orderloom.plans.full_load import curate
 from orderloom.plans.mapped_load import mapped_load
-from orderloom.plans.migration import export_tables
-from orderloom.plans.queries import zone_after_all_batches
+from orderloom.plans.queries import raw_zone_of, zone_after_all_batches
 from orderloom.reports import categories, feed, kpis, orders, publishing
 from orderloom.reports.publishing import DASHBOARD, REPORTED_TABLES
 from orderloom.schema import CUSTOMERS, PROCESSED_TABLES, PRODUCTS, REVIEWS, TRANSLATION, Table
@@ -172,9 +171,9 @@ def publish_incremental_reports(spark: SparkSession, data_dir: str) -> DataFrame
 
 def publish_analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the analyst's five CSV reports after a mapped load, and return the measures in the files."""
-    raw, processed, root = (new_folder(spark, zone) for zone in ("raw", "processed", "analysis"))
-    export_tables(SourceTables(spark, data_dir), raw, [*REPORTED_TABLES, TRANSLATION])
-    mapped_load(spark, raw, processed, REPORTED_TABLES)
+    processed, root = new_folder(spark, "processed"), new_folder(spark, "analysis")
+    with raw_zone_of(SourceTables(spark, data_dir), [*REPORTED_TABLES, TRANSLATION]) as raw_root:
+        mapped_load(spark, raw_root, processed, REPORTED_TABLES)
     return feed.published_measures(spark, root, publishing.publish_analysis_reports(spark, processed, root))
 
 

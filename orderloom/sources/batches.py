@@ -97,6 +97,18 @@ class DatedFiles:
         return with_types(reader.csv(csv_path(f"{self.root}/*", table.name)), table)
 
 
+def _write_parts(records: DataFrame, path: str) -> None:
+    """Write each file's records as its number of `parts`, every part opening with the header."""
+    folders = ["load_date", "table_name", "header", "part"]
+    placed = records.withColumns(
+        {"header": F.hex(F.xxhash64("header_line")), "part": F.pmod(F.xxhash64("record_id"), "parts")}
+    )
+    opens_part = F.row_number().over(Window.partitionBy(*folders).orderBy("record_id")) == 1
+    lines = placed.withColumn("text", F.concat_ws("\n", F.when(opens_part, F.col("header_line")), "record_text"))
+    in_order = lines.sortWithinPartitions(*folders, "record_id").select(*folders, "text")
+    in_order.write.partitionBy(*folders).option("maxRecordsPerFile", 0).text(path)
+
+
 def land_records(
     records: DataFrame, root: str, tables: Sequence[Table] = RAW_TABLES, records_per_part: int = RECORDS_PER_PART
 ) -> DatedFiles:
@@ -115,24 +127,12 @@ def land_records(
         .agg(F.ceil(F.count("*") / records_per_part).alias("parts"))
         .toArrow()
     )
-
-    folders = ["load_date", "table_name", "header", "part"]
-    opens_part = F.row_number().over(Window.partitionBy(*folders).orderBy("record_id")) == 1
-    draft = Location(spark, root).new_temporary_folder("_landing")
-    (
-        records.where(wanted)
-        .join(F.broadcast(spark.createDataFrame(index)), ["load_date", "table_name"])
-        .withColumns({"header": F.hex(F.xxhash64("header_line")), "part": F.pmod(F.xxhash64("record_id"), "parts")})
-        .withColumn("text", F.concat_ws("\n", F.when(opens_part, F.col("header_line")), "record_text"))
-        .sortWithinPartitions(*folders, "record_id")
-        .select(*folders, "text")
-        .write.partitionBy(*folders)
-        .option("maxRecordsPerFile", 0)
-        .text(f"{draft.uri}/files")
-    )
-
-    for load_date, name in {(row["load_date"], row["table_name"]) for row in index.to_pylist()}:
-        Location(spark, f"{root}/{load_date}").make_folder()
-        if name is not None:
-            (draft / f"files/load_date={load_date}/table_name={name}").move_to(files.file(load_date, name))
+    sized = records.where(wanted).join(F.broadcast(spark.createDataFrame(index)), ["load_date", "table_name"])
+
+    with Location(spark, root).scratch_folder("_landing") as draft:
+        _write_parts(sized, f"{draft.uri}/files")
+        for load_date, name in zip(index["load_date"].to_pylist(), index["table_name"].to_pylist()):
+            Location(spark, f"{root}/{load_date}").make_folder()
+            if name is not None:
+                (draft / f"files/load_date={load_date}/table_name={name}").move_to(files.file(load_date, name))
     return files

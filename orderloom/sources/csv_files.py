@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from orderloom.functions.cells import parse_cell
 from orderloom.schema import Table
 from orderloom.sources.storage import Location
-from orderloom.sources.workspace import new_folder
+from orderloom.sources.workspace import scratch_folder
 
 READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
 _WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -80,7 +80,9 @@ def write_single_file(rows: DataFrame, path: str, file_format: str = "csv") -> N
     The earlier file is touched only after the new content is complete.
     """
     spark = rows.sparkSession
-    draft = Location(spark, new_folder(spark, "draft")) / "content"
-    rows.coalesce(1).write.options(**_WRITE_OPTIONS, emptyValue="", maxRecordsPerFile=0).save(draft.uri, file_format)
-    (part,) = [name for name in draft.names() if name.startswith("part-")]
-    (draft / part).copy_file_to(Location(spark, path))
+    with scratch_folder(spark, "draft") as folder:
+        draft = Location(spark, f"{folder}/content")
+        writer = rows.coalesce(1).write.options(**_WRITE_OPTIONS, emptyValue="", maxRecordsPerFile=0)
+        writer.save(draft.uri, file_format)
+        (part,) = [name for name in draft.names() if name.startswith("part-")]
+        (draft / part).copy_file_to(Location(spark, path))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
@@ -60,3 +62,13 @@ class Location:
         folder.make_folder()
         self._files.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def scratch_folder(self, prefix: str) -> Iterator[Location]:
+        """Create a uniquely named folder in this one, and remove it when the block ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)

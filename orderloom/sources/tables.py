@@ -23,7 +23,7 @@ class SourceTables:
 
     def read_as_loaded(self, table: Table) -> DataFrame:
         """The table as a load from CSV would see it: with the lake's types, and empty text as null."""
-        converted = {field.name: F.col(field.name).try_cast(field.lake_type) for field in table.fields if field.lake_type}
+        converted = {field.name: F.col(field.name).try_cast(field.stored_type) for field in table.fields}
         return empty_text_as_null(self.read(table)).withColumns(converted)
 
     @property

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return Location(spark, shared_folder(spark)).new_temporary_folder(purpose).uri
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a fresh folder that lasts until the block ends."""
+    with Location(spark, shared_folder(spark)).scratch_folder(purpose) as folder:
+        yield folder.uri
+
+
 def write_counted(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
     """Write Parquet and return the number of rows, counted by the writing tasks rather than by a second pass."""
     written = Observation()

@@ -96,7 +96,9 @@ def match_reviews(orders: DataFrame, reviews: DataFrame, path: str, within_days:
     target, arrivals = (StoredTable(orders.sparkSession, folder) for folder in (path, f"{path}/_arrivals"))
     delivered_at, answered_at = F.col("delivered_at"), F.col("answered_at")
     deliveries = orders.where(is_delivered()).select("order_id", F.col(RECEIVED).alias("delivered_at"))
-    answers = reviews.select("order_id", "review_id", "review_score", F.col("review_answer_timestamp").alias("answered_at"))
+    answers = reviews.select(
+        "order_id", "review_id", "review_score", F.col("review_answer_timestamp").alias("answered_at")
+    )
     events = union_all([deliveries, answers]).withColumn("day", F.coalesce(delivered_at, answered_at).cast("date"))
 
     def pairs(with_answers: DataFrame, with_deliveries: DataFrame) -> DataFrame:
@@ -111,7 +113,8 @@ def match_reviews(orders: DataFrame, reviews: DataFrame, path: str, within_days:
             arrivals.append(batch, label)
         *earlier, latest = arrivals.history()
         new = arrivals.read_commits([latest])
-        first_day, last_day = new.agg(F.date_sub(F.min("day"), within_days), F.date_add(F.max("day"), within_days)).first()
+        reach = [F.date_sub(F.min("day"), within_days), F.date_add(F.max("day"), within_days)]
+        first_day, last_day = new.agg(*reach).first()
         nearby = F.col("day").between(first_day, last_day)
         matches = pairs(new, arrivals.read().where(nearby))
         if earlier:

@@ -21,13 +21,15 @@ from orderloom.schema import (
     Table,
 )
 
-TEXTS = [None, "", " ", "null", "\\N", "a,b", '"', 'say "hi"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "#1", "😀", " pad "]
+NEEDS_QUOTES = ["a,b", '"', 'say "hi"', '\\"', "two\nlines", "cr\r\nlf"]
+TEXTS = [None, "", " ", "null", "\\N", "back\\", "#1", "😀", " pad ", *NEEDS_QUOTES]
 CITIES = [None, "", "Alba", "alba", " Alba", "Alba, East", "Ünd", "Ａ", "😀", *[f"town {n}" for n in range(6)]]
 STATES = [None, "", "AA", "aa", "BB", "😀😀"]
 STATUSES = ["delivered"] * 10 + ["Delivered", " delivered", "shipped", "", None]
 AMOUNTS = [None, "0.00", "10.00", "10.00", "20.00", "58.90", "-5.00", "99999999.99"]
 MALFORMED = ["n/a", "12x", "2018-13-41 10:00:00", "2018-02-30 00:00:00", "9" * 20, "1.239", "2018", "1.5"]
-ENGLISH = ["health_x", "healthy", "watches_a", "bed-bath-table", "computers_b", "Others", "Games", "games", "straße", "", None]
+FITS_A_PATTERN = ["health_x", "healthy", "watches_a", "bed-bath-table", "computers_b"]
+ENGLISH = [*FITS_A_PATTERN, "Others", "Games", "games", "straße", "", None]
 CATEGORIES = [f"kind_{n}" for n in range(22)]
 LOAD_DATES = [date(2018, 9, 15), date(2018, 10, 1), date(2018, 10, 15), date(2018, 11, 1)]
 # Edges of days and of reporting periods, and hours that daylight saving skips in some zones.
@@ -39,6 +41,18 @@ EDGE_TIMES = [
     datetime(2018, 6, 1),
 ]
 
+# One person, and for each model one example to learn from and one to score.
+MINIMAL_TABLES = {
+    CUSTOMERS: [("c", "u", 1, "Alba", "AA")],
+    ORDERS: [
+        ("o1", "c", "delivered", "2018-05-30", None, None, "2018-06-03", "2018-06-09"),
+        ("o2", "c", "delivered", "2018-06-30", None, None, "2018-07-03", "2018-07-01"),
+    ],
+    LINES: [("o1", 1, "p", "s", None, "1.00")],
+    REVIEWS: [("r1", "o1", 5, None, "fine", "2018-01-01"), ("r2", "o2", 1, None, "bad", "2018-07-01")],
+    PRODUCTS: [("p", "tea"), ("p1", "kites"), ("q",)],
+}
+
 
 class _Generator:
     def __init__(self, seed: int):
@@ -74,7 +88,8 @@ class _Generator:
             return [f"o{number}", self.known_id("c", 120), pick(STATUSES), purchased, *later]
         if table == LINES:
             ids = [self.optional_id("p", 60), self.optional_id("s", 8)]
-            return [self.known_id("o", 200), pick([None, 0, 1, 1, 2, 3]), *ids, self.time(), pick(AMOUNTS), pick(AMOUNTS)]
+            line_number = pick([None, 0, 1, 1, 2, 3])
+            return [self.known_id("o", 200), line_number, *ids, self.time(), pick(AMOUNTS), pick(AMOUNTS)]
         if table == PAYMENTS:
             kind = pick([None, "", "card", "Card ", "wallet"])
             return [self.known_id("o", 200), pick([None, 1, 2]), kind, pick([None, 0, 3]), pick(AMOUNTS)]
@@ -112,7 +127,8 @@ class _Generator:
         elif damage < 0.25:
             cells.append(self.pick(["", "sur,plus"]))
         needs_quotes = [any(mark in cell for mark in ',"\r\n') or self.random.random() < 0.05 for cell in cells]
-        return ",".join('"' + cell.replace('"', '""') + '"' if quote else cell for cell, quote in zip(cells, needs_quotes))
+        escaped = [cell.replace('"', '""') for cell in cells]
+        return ",".join(f'"{cell}"' if quote else cell for cell, quote in zip(escaped, needs_quotes))
 
     def batches(self, tables: dict[Table, list[list]]) -> list[tuple]:
         """Files with new, corrected and resent rows. Some are absent, and some headers are unusual."""
@@ -132,7 +148,8 @@ class _Generator:
                     header = [name.replace("approved_at", "approved_timestamp") for name in header]
                 texts = [self.record(table, row) for row in rows]
                 sent += texts
-                records += [(load_date, table.name, ",".join(header), text) for text in texts + self.random.choices(sent, k=15)]
+                resent = self.random.choices(sent, k=15)
+                records += [(load_date, table.name, ",".join(header), text) for text in texts + resent]
         self.random.shuffle(records)
         return [(number, *record) for number, record in enumerate(records)]
 
@@ -140,5 +157,6 @@ class _Generator:
 def awkward_tables(seed: int = 0) -> dict[Table, list]:
     generator = _Generator(seed)
     sizes = {CUSTOMERS: 120, ORDERS: 200, LINES: 700, PAYMENTS: 260, REVIEWS: 240, PRODUCTS: 60, SELLERS: 16}
-    tables = {table: generator.table(table, count) for table, count in {**sizes, TRANSLATION: 26, GEOLOCATION: 40}.items()}
+    sizes |= {TRANSLATION: 26, GEOLOCATION: 40}
+    tables = {table: generator.table(table, count) for table, count in sizes.items()}
     return {**tables, BATCH_RECORDS: generator.batches(tables)}

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from orderloom.operators import skew
 from orderloom.session import build_session, scoped_settings
-from tests.awkward import awkward_tables
+from tests.awkward import MINIMAL_TABLES, awkward_tables
 from tests.support import write_tables
 
 
@@ -16,6 +16,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, for which the optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone whose daylight saving starts at midnight exposes any result that depends on the session's zone.
@@ -46,6 +48,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def minimal_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("minimal"), MINIMAL_TABLES)
+
+
 @pytest.fixture
 def as_at_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs take the routes of large ones: nothing is broadcast unasked, and few rows make a key hot."""

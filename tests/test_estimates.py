@@ -43,7 +43,8 @@ def test_active_buyers_are_within_five_percent(spark, data_dir):
 
 def test_percentiles_are_real_durations_near_their_rank(spark, data_dir):
     statement = """
-        SELECT customer_state, list_sort(list(date_sub('second', order_purchase_timestamp, order_delivered_customer_date)))
+        SELECT customer_state,
+               list_sort(list(date_sub('second', order_purchase_timestamp, order_delivered_customer_date)))
         FROM ${purchases}
         WHERE order_delivered_customer_date IS NOT NULL
         GROUP BY customer_state

@@ -32,6 +32,7 @@ from orderloom.schema import (
 )
 from orderloom.session import run_concurrently
 from orderloom.sources.batches import DatedFiles, land_records
+from orderloom.sources.csv_files import text_schema
 from orderloom.sources.mapped_files import MissingColumns
 from orderloom.sources.stored_table import APPEND, KeyedTable, UnreadableTable
 from orderloom.sources.tables import SourceTables
@@ -217,7 +218,7 @@ def test_merging_dates_out_of_order_or_again_changes_nothing(spark, tmp_path, aw
 def test_returning_to_an_old_address_opens_a_new_version(spark):
     files = [(DAYS[0], CUSTOMERS, ["c1,u1,1,Cair,AA", "c1,u2,1,Bree,AA"]), (DAYS[1], CUSTOMERS, ["c1,u3,1,Bree,AA"])]
     records = frame(spark, BATCH_RECORDS, batch_rows(*files, (DAYS[2], CUSTOMERS, ["c1,u1,,,"])))
-    customers = frame(spark, CUSTOMERS, [("c1", "u1")]).withColumn("customer_zip_code_prefix", F.lit(None).cast("string"))
+    customers = frame(spark, CUSTOMERS, [("c1", "u1")]).to(text_schema(CUSTOMERS.columns))
     assert_same_rows(
         address_history(customers, records).select("version", "customer_city", "valid_from", "valid_to"),
         [(1, None, None, DAYS[0]), (2, "Bree", DAYS[0], DAYS[2]), (3, None, DAYS[2], None)],
@@ -256,7 +257,7 @@ def test_adding_orders_does_not_change_the_sample_and_orphans_stay_out(spark, tm
         tables = {ORDERS: [(i, i) for i in ids[:count]], LINES: [(i,) for i in ids], CUSTOMERS: [(i, "u") for i in ids]}
         source = SourceTables(spark, write_tables(tmp_path / f"source{count}", tables))
         extract = extract_sample(source, str(tmp_path / f"extract{count}"))
-        orders, lines, customers = ({row[0] for row in extract[table].collect()} for table in (ORDERS, LINES, CUSTOMERS))
+        orders, lines, customers = ({row[0] for row in rows_of(extract[t])} for t in (ORDERS, LINES, CUSTOMERS))
         assert orders and orders == lines == customers
         return orders
 

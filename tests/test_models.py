@@ -42,10 +42,14 @@ GROUP BY ALL
 # For each model, the rows it must return without their last column, and the range of that column.
 SCORED_ROWS = {
     "delivery_time_model": (f"SELECT order_id, days FROM ({DELIVERIES}) WHERE is_scored", (0, 3650)),
-    "late_delivery_risk": (f"SELECT order_id, is_late FROM ({DELIVERIES}) WHERE is_scored AND is_late IS NOT NULL", (0, 1)),
+    "late_delivery_risk": (
+        f"SELECT order_id, is_late FROM ({DELIVERIES}) WHERE is_scored AND is_late IS NOT NULL",
+        (0, 1),
+    ),
     "review_sentiment_model": (
         """SELECT review_id, order_id, review_score <= 2 FROM order_reviews
-           WHERE review_score IN (1, 2, 4, 5) AND review_comment_message <> '' AND review_creation_date >= '2018-06-01'""",
+           WHERE review_score IN (1, 2, 4, 5) AND review_comment_message <> ''
+             AND review_creation_date >= '2018-06-01'""",
         (0, 1),
     ),
     "product_category_model": (
@@ -71,7 +75,7 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 
 
 @pytest.mark.parametrize("name", SCORED_ROWS)
-def test_every_due_row_gets_one_valid_score(spark, name, awkward_dir, empty_dir):
+def test_every_due_row_gets_one_valid_score(spark, name, awkward_dir, minimal_dir, empty_dir):
     statement, (lowest, highest) = SCORED_ROWS[name]
 
     def check(data_dir):
@@ -79,7 +83,7 @@ def test_every_due_row_gets_one_valid_score(spark, name, awkward_dir, empty_dir)
         assert_same_rows([row[:-1] for row in scored], sql_rows(data_dir, statement))
         assert all(lowest <= row[-1] <= highest for row in scored)
 
-    run_concurrently(spark, check, [awkward_dir, empty_dir])
+    run_concurrently(spark, check, [awkward_dir, minimal_dir, empty_dir])
 
 
 def test_delivery_time_beats_the_training_median(spark, large_dir):
@@ -145,7 +149,8 @@ def test_forecast_beats_repeating_the_last_week(spark, large_dir):
     counts = {(state, day): orders for state, day, orders in sql_rows(large_dir, DAILY_ORDERS)}
     last_week = [date(2018, 6, 24) + timedelta((day - date(2018, 7, 1)).days % 7) for day in forecast.day]
     repeated = np.array([counts.get(key, 0) for key in zip(forecast.customer_state, last_week)])
-    assert ((forecast.forecast_orders - forecast.actual_orders) ** 2).mean() < ((repeated - forecast.actual_orders) ** 2).mean()
+    actual = forecast.actual_orders
+    assert ((forecast.forecast_orders - actual) ** 2).mean() < ((repeated - actual) ** 2).mean()
 
 
 def test_forecast_follows_the_weekly_rhythm_and_overlooks_a_sale(spark):
@@ -168,7 +173,8 @@ def test_suggestions_are_varied_and_hit_about_as_often_as_best_sellers(spark, la
     buyers = Counter(product for products in owned.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     plain = {person: [p for p in best_sellers[: 10 + len(own)] if p not in own][:10] for person, own in owned.items()}
-    hits, plain_hits = (sum(len(later[person].intersection(lists[person])) for person in owned) for lists in (suggested, plain))
+    hits = sum(len(later[person] & suggested[person]) for person in owned)
+    plain_hits = sum(len(later[person].intersection(plain[person])) for person in owned)
     assert suggested.keys() == owned.keys()
     assert all(len(suggested[person]) == 10 and not suggested[person] & owned[person] for person in owned)
     assert len(set().union(*suggested.values())) >= 100
@@ -178,20 +184,20 @@ def test_suggestions_are_varied_and_hit_about_as_often_as_best_sellers(spark, la
 def test_suggestions_equal_scoring_every_product(spark, as_at_scale):
     chance = random.Random(1)
     products = ["", "1", *[f"p{number}" for number in range(48)]]
-    owned = {f"u{number}": set(chance.choices(products, range(50, 0, -1), k=chance.randint(1, 8))) for number in range(150)}
+    owned = {f"u{n}": set(chance.choices(products, range(50, 0, -1), k=chance.randint(1, 8))) for n in range(150)}
     owned |= {"owns most": set(products[3:]), "owns all": set(products)}
     buyers = {product: {person for person in owned if product in owned[person]} for product in products}
 
     def score(person, candidate):
         shared = {own: len(buyers[own] & buyers[candidate]) for own in owned[person]}
-        chances = [count / (len(buyers[own]) + recommendations.PRIOR_BUYERS) for own, count in shared.items() if count > 1]
+        chances = [n / (len(buyers[own]) + recommendations.PRIOR_BUYERS) for own, n in shared.items() if n > 1]
         return max([len(buyers[candidate]) / len(owned), *chances])
 
     expected = []
     for person, own in owned.items():
         best = sorted((-score(person, product), product) for product in products if product not in own)[:10]
         expected += [(person, position, product) for position, (_, product) in enumerate(best, start=1)]
-    pairs = pd.DataFrame([(person, product) for person in owned for product in owned[person]], columns=["person", "product"])
+    pairs = pd.DataFrame([{"person": person, "product": product} for person in owned for product in owned[person]])
     assert_same_rows(recommendations.suggest(spark.createDataFrame(pairs)), expected)
 
 
@@ -200,12 +206,13 @@ def test_topics_separate_planted_themes(spark):
     chance = random.Random(2)
     themes = {category: [f"{category}{number}" for number in range(30)] for category in ("tea", "kite")}
     bought = [chance.choice(list(themes)) for _ in range(600)]
-    reviews = [("r", f"o{n}", 5, None, " ".join(["the", *chance.sample(themes[kind], 5)])) for n, kind in enumerate(bought)]
+    messages = [" ".join(["the", *chance.sample(themes[kind], 5)]) for kind in bought]
+    reviews = [("r", f"o{number}", 5, None, message) for number, message in enumerate(messages)]
     reviews += [("r", "o0", 5, None, text) for text in (None, "", "!!", "unheard")]
     lines = [(f"o{number}", line, kind) for number, kind in enumerate(bought) for line in (1, 2)]
     products = frame(spark, PRODUCTS, [(kind, kind) for kind in themes])
 
-    found = topics_by_category(frame(spark, REVIEWS, reviews), frame(spark, LINES, lines), products, topics=2).toPandas()
+    found = topics_by_category(frame(spark, REVIEWS, reviews), frame(spark, LINES, lines), products, 2).toPandas()
     for category, topics in found.groupby("product_category"):
         main = topics.loc[topics.weight.idxmax()]
         assert topics.weight.sum() == pytest.approx(1)

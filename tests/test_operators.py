@@ -92,7 +92,8 @@ def test_components_join_long_chains_and_large_stars(spark, as_at_scale):
     names = [f"n{number:03d}" for number in range(400)]
     random.Random(0).shuffle(names)
     chain, star, pair, alone = names[:300], names[300:396], names[396:398], names[398:]
-    edges = [*pairwise(chain), *[(star[0], leaf) for leaf in star], pair, pair[::-1], (alone[0], alone[0]), (alone[1], None)]
+    edges = [*pairwise(chain), *[(star[0], leaf) for leaf in star], pair, pair[::-1]]
+    edges += [(alone[0], alone[0]), (alone[1], None)]
     found = connected_components(table(spark, "node string", names * 2), table(spark, "a string, b string", edges))
     groups = [chain, star, pair, alone[:1], alone[1:]]
     assert_same_rows(found, [(node, min(group), len(group)) for group in groups for node in group])
@@ -109,6 +110,7 @@ def test_page_rank_equals_plain_iteration(spark, as_at_scale):
     scores = dict.fromkeys(weights, 1 / 30)
     for _ in range(7):
         flow = {node: scores[node] / sum(weights[node].values()) for node in weights}
-        scores = {node: 0.15 / 30 + 0.85 * sum(flow[other] * w for other, w in weights[node].items()) for node in weights}
+        inflow = {node: sum(flow[other] * weight for other, weight in weights[node].items()) for node in weights}
+        scores = {node: 0.15 / 30 + 0.85 * inflow[node] for node in weights}
     ranked = page_rank(table(spark, "a int, b int, weight int", edges), steps=7)
     assert_same_rows(ranked, [(node, len(weights[node]), score) for node, score in scores.items()])

@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, frame, plan_of, rows_of
 def shop(spark, prices):
     """One line per price, for a product named like its category."""
     lines = frame(spark, LINES, [("o1", 2, name, "s", None, price, "1.00") for name, price in prices.items()])
-    catalogue = frame(spark, PRODUCTS, [(name, name) for name in prices]).withColumnRenamed("product_category", "category")
+    products = frame(spark, PRODUCTS, [(name, name) for name in prices])
+    catalogue = products.withColumnRenamed("product_category", "category")
     return with_total_price(lines), catalogue
 
 
@@ -45,7 +46,8 @@ def test_others_is_present_without_a_rest_and_collapses_only_on_the_dashboard(sp
 @pytest.mark.parametrize("repeated_keys", [False, True])
 def test_monthly_columns_follow_like_patterns_and_every_stored_copy_counts(spark, repeated_keys):
     lines, catalogue = shop(spark, {"computers_accessories": 4, "computer": 3, "health_foods": 1})
-    stored = frame(spark, ORDERS, [("o1", "c", "delivered", time) for time in ("2017-01-31", "2017-01-31", "2016-12-31")])
+    days = ["2017-01-31", "2017-01-31", "2016-12-31"]
+    stored = frame(spark, ORDERS, [("o1", "c", "delivered", day) for day in days])
     leaders = categories.category_totals(lines, catalogue)
     monthly = categories.leaders_by_month(stored, lines, catalogue, leaders, k=2, repeated_keys=repeated_keys)
     assert rows_of(categories.pivot_by_pattern(monthly)) == [(date(2017, 1, 1), None, None, None, None, 20)]
@@ -55,8 +57,10 @@ def test_monthly_columns_follow_like_patterns_and_every_stored_copy_counts(spark
 
 def test_city_needs_the_minimum_of_orders_and_early_delivery_is_positive(spark):
     times = ["2018-01-01 23:59:00", None, "2018-01-02 00:01:00", "2018-01-05 10:00:00", "2018-01-07 00:00:00"]
-    delivered = frame(spark, ORDERS, [("o1", "c1", "delivered", *times), ("o2", "c2"), ("o3", "c3", "delivered", *times)])
-    customers = frame(spark, CUSTOMERS, [("c1", "u", 1, "Alba", "AA"), ("c2", "u", 2, "Alba", "BB"), ("c3", "u", 1, "alba")])
+    timed = [("o1", "c1", "delivered", *times), ("o3", "c3", "delivered", *times)]
+    delivered = frame(spark, ORDERS, [*timed, ("o2", "c2", "delivered")])
+    homes = [("c1", "u", 1, "Alba", "AA"), ("c2", "u", 2, "Alba", "BB"), ("c3", "u", 1, "alba", "AA")]
+    customers = frame(spark, CUSTOMERS, homes)
     assert rows_of(orders.stage_days_by_city(orders.city_totals(delivered, customers), 2)) == [("Alba", 1.0, 3.0, 2.0)]
 
 
@@ -109,7 +113,12 @@ def test_feed_documents_hold_the_records_as_strings(spark, zone, tmp_path):
     assert documents[DASHBOARD.delivery]["data"] == [
         {"customer_city": 'Ünd, "East"\n😀', "carrier_days": "0.666667", "deliver_days": "", "delay_days": ""}
     ]
-    assert documents["kpis"] == {"number_of_products": 1, "number_of_customers": 1, "number_of_reviews": 0, "number_of_orders": 1}
+    assert documents["kpis"] == {
+        "number_of_products": 1,
+        "number_of_customers": 1,
+        "number_of_reviews": 0,
+        "number_of_orders": 1,
+    }
 
 
 def test_sql_sees_all_seven_tables(zone):

@@ -32,7 +32,8 @@ def test_text_survives_a_round_trip(spark, tmp_path, keep_empty_text):
     columns = ["review_id", "review_score", "review_comment_message"]
     write_csv(reviews.select(*columns), str(tmp_path / "t.csv"), keep_empty_text)
     expected = [text if keep_empty_text else text or None for text in AWKWARD_TEXTS]
-    assert_same_rows(read_text(spark, str(tmp_path / "t.csv"), columns, keep_empty_text), [(t, "1", t) for t in expected])
+    read_back = read_text(spark, str(tmp_path / "t.csv"), columns, keep_empty_text)
+    assert_same_rows(read_back, [(text, "1", text) for text in expected])
 
 
 def test_fractions_of_a_second_survive_a_round_trip(spark, tmp_path):
@@ -43,7 +44,12 @@ def test_fractions_of_a_second_survive_a_round_trip(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_cells_bind_by_position_and_malformed_ones_become_null(spark, tmp_path, line_end):
-    records = ["any,names", "o1,abc,p,s,2018-02-30 00:00:00,1.239,2", "o2,2", "o3,3,p,s,2018-01-02 03:04:05,100000000,0.5,surplus"]
+    records = [
+        "any,names",
+        "o1,abc,p,s,2018-02-30 00:00:00,1.239,2",
+        "o2,2",
+        "o3,3,p,s,2018-01-02 03:04:05,100000000,0.5,surplus",
+    ]
     (tmp_path / "t.csv").write_text(line_end.join(records) + line_end, newline="")
     assert rows_of(read_typed(spark, str(tmp_path / "t.csv"), LINES)) == [
         ("o1", None, "p", "s", None, None, Decimal("2.00")),
@@ -54,7 +60,8 @@ def test_cells_bind_by_position_and_malformed_ones_become_null(spark, tmp_path,
 
 def test_records_split_as_the_csv_module_splits_them(spark):
     chance = random.Random(0)
-    rows = [["".join(chance.choices('a ,"\\\r\n😀', k=chance.randrange(5))) for _ in range(chance.randint(2, 6))] for _ in range(500)]
+    cells = ["".join(chance.choices('a ,"\\\r\n😀', k=chance.randrange(5))) for _ in range(2000)]
+    rows = [chance.sample(cells, chance.randint(2, 6)) for _ in range(500)]
     rows.append(['",' * 50_000, ""])
     texts = []
     for row in rows:
