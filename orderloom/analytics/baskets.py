@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.analytics.sales import with_category
 from orderloom.operators.cooccurrence import repeated_pairs
 from orderloom.operators.graphs import connected_components, page_rank
 from orderloom.sources.workspace import materialize, materialize_counted
@@ -53,7 +54,7 @@ def frequent_category_sets(
 ) -> DataFrame:
     """The sets of untranslated categories, of any size, that enough orders hold in full."""
     per_order = (
-        lines.join(products.where(F.col("product_category").isNotNull()), "product_id")
+        with_category(lines.select("order_id", "product_id"), products)
         .groupBy("order_id")
         # The list of categories bounds this set, however many lines an order has.
         .agg(F.collect_set("product_category").alias("items"))

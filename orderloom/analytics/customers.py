@@ -13,7 +13,10 @@ from orderloom.sources.workspace import materialize
 
 
 def purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The orders that have a purchase time and a known customer, with that customer's columns."""
+    """The orders that have a purchase time and a known customer, with that customer's columns.
+
+    Both sides are plain scans, so adaptive execution splits the join if one customer holds many orders.
+    """
     return orders.where(F.col(PURCHASED).isNotNull()).join(customers, "customer_id")
 
 
@@ -34,17 +37,15 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def recency_frequency_spend(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per person: days from their last purchase to anyone's last, their orders, and the price of their lines."""
     per_order = lines.groupBy("order_id").agg(F.sum("price").alias("spend"))
-    people = (
-        purchases(orders, customers)
-        .join(per_order, "order_id", "left")
-        .groupBy("customer_unique_id")
-        .agg(
-            F.max(day_of(PURCHASED)).alias("last_purchase"),
-            F.count("*").alias("order_count"),
-            total_or_zero("spend").alias("spend"),
-        )
-    )
-    people = materialize(people, "people")
+    bought = orders.where(F.col(PURCHASED).isNotNull()).join(per_order, "order_id", "left")
+    bought = bought.withColumns({"last_purchase": day_of(PURCHASED), "order_count": F.lit(1)})
+    sums = [
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("order_count").alias("order_count"),
+        total_or_zero("spend").alias("spend"),
+    ]
+    per_customer = bought.groupBy("customer_id").agg(*sums).join(customers, "customer_id")
+    people = materialize(per_customer.groupBy("customer_unique_id").agg(*sums), "people")
     recency = F.datediff(people.agg(F.max("last_purchase")).scalar(), "last_purchase")
     return people.select("customer_unique_id", recency.alias("recency_days"), "order_count", "spend")
 

@@ -1,7 +1,8 @@
 """Joins in which one key may hold a large share of the rows.
 
-Adaptive execution splits a skewed join by itself when both sides come straight from a shuffle. It cannot when
-one side is an aggregate over the join key, and that is what `salted_join` is for.
+Adaptive execution splits a skewed join by itself when both sides come straight from a shuffle, at no cost when
+there is no skew. `salted_join` is for the other cases: a side that is an aggregate over the join key, which
+adaptive execution cannot split, and keys such as products and sellers that are skewed as a rule.
 """
 
 from __future__ import annotations
@@ -11,24 +12,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 100_000
+from orderloom.session import shuffle_partitions
+
+HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 _PROBES_PER_HOT_KEY = 100
 # Slices reach tasks by a hash, which is even only if they clearly outnumber the tasks.
 _MIN_SLICES = 256
 
 
+def _slices(rows: DataFrame) -> int:
+    return max(_MIN_SLICES, 4 * shuffle_partitions(rows.sparkSession))
+
+
 def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
-    """The most frequent keys with about `HOT_KEY_ROWS` rows or more, estimated without shuffling the table.
+    """The most frequent keys among those that fill more than one slice of the table and `HOT_KEY_ROWS` rows.
 
-    The estimate only steers how work is spread. Results never depend on it. A known small `row_count` saves the scan.
+    This is an estimate from a thin probe of the key column. It only steers how work is spread, and no result
+    depends on it. A known small `row_count` saves the probe.
     """
     if row_count is not None and row_count < HOT_KEY_ROWS:
         return []
     share = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
-    probed = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    frequent = probed.where(F.col("count") >= share * HOT_KEY_ROWS).orderBy(F.desc("count"))
-    return [row[key] for row in frequent.take(MAX_HOT_KEYS)]
+    probe = rows.select(key).sample(share, seed=0)
+    counts = probe.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("probes"))
+    frequent = counts.where(F.col("probes") >= share * HOT_KEY_ROWS).orderBy(F.desc("is_total"), F.desc("probes"))
+    total, *found = frequent.take(1 + MAX_HOT_KEYS) or [None]
+    slices = _slices(rows)
+    return [row[key] for row in found if row["probes"] * slices > total["probes"]]
 
 
 def salted_join(
@@ -41,7 +52,7 @@ def salted_join(
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(lookup, key, how)
-    slices = max(_MIN_SLICES, 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slices = _slices(facts)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     # The partition id spreads identical copies too. Unlike a random salt, it is the same when a task runs again.
     slice_of_row = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.lit(slices)).cast("int")

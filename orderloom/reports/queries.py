@@ -28,15 +28,19 @@ WITH details AS (
     SELECT order_id, sum(price) AS item_sales, sum(paid) AS paid, sum(reviews) AS reviews
     FROM details
     GROUP BY order_id
+), per_customer AS (
+    SELECT customer_id, count(*) AS orders, sum(item_sales) AS item_sales, sum(paid) AS paid, sum(reviews) AS reviews
+    FROM shop_orders
+    LEFT JOIN per_order USING (order_id)
+    GROUP BY customer_id
 )
 SELECT customer_state,
-       count(*) AS orders,
+       sum(orders) AS orders,
        CAST(coalesce(sum(item_sales), 0) AS DECIMAL(38, 2)) AS item_sales,
        CAST(coalesce(sum(paid), 0) AS DECIMAL(38, 2)) AS paid,
        coalesce(sum(reviews), 0) AS reviews
-FROM shop_orders
+FROM per_customer
 JOIN customers USING (customer_id)
-LEFT JOIN per_order USING (order_id)
 GROUP BY customer_state
 """
 

@@ -47,7 +47,8 @@ def write_tables(folder: Path, content: Mapping[Table, Iterable[Mapping | Sequen
     """Write a folder of source tables. Tables left out are empty."""
     folder.mkdir(exist_ok=True)
     for table in ALL_TABLES:
-        pq.write_table(arrow_table(table, content.get(table, ())), folder / f"{table.name}.parquet")
+        rows = arrow_table(table, content.get(table, ()))
+        pq.write_table(rows, folder / f"{table.name}.parquet", row_group_size=2_000)
     return str(folder)
 
 
