@@ -169,6 +169,8 @@ def incremental_load(
 
     The tables load side by side. Each snapshot is exported once, after the table's last date.
     """
+    if not Location(spark, raw_root).exists():
+        raise FileNotFoundError(f"there is no raw zone at {raw_root}")
     files, zone = DatedFiles(spark, raw_root), IncrementalZone(spark, processed_root)
     dates = [load_dates] if isinstance(load_dates, date) else sorted(load_dates)
 

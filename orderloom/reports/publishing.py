@@ -11,6 +11,7 @@ from orderloom.reports import categories, orders
 from orderloom.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS
 from orderloom.session import run_concurrently
 from orderloom.sources.csv_files import csv_path, write_single_file
+from orderloom.sources.storage import Location
 from orderloom.sources.zones import ParquetZone, Zone, register_views
 
 REPORTED_TABLES = (CUSTOMERS, ORDERS, LINES, PRODUCTS)
@@ -81,6 +82,8 @@ def publish_incremental_reports(spark: SparkSession, processed_root: str, presen
 
     The file names are those of `publish_reports`, so give these reports a presentation folder of their own.
     """
+    if not Location(spark, processed_root).exists():
+        raise FileNotFoundError(f"there is no incremental zone at {processed_root}")
     return publish(IncrementalZone(spark, processed_root), presentation_root, DASHBOARD, repeated_keys=True)
 
 

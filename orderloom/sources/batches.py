@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.cells import cell_text, split_record
 from orderloom.schema import RAW_TABLES, Table
-from orderloom.sources.csv_files import READ_OPTIONS, csv_path, read_typed, text_schema, with_types
+from orderloom.sources.csv_files import READ_OPTIONS, csv_path, read_typed, scan_cells, text_schema, with_types
 from orderloom.sources.storage import Location
 from orderloom.sources.tables import no_rows
 
@@ -88,8 +88,8 @@ class DatedFiles:
         paths = self.paths(table)
         if not paths:
             return no_rows(self.spark, table).select(F.lit(None).cast("date").alias("load_date"), "*")
-        load_date = load_date_of(F.col("_metadata.file_path")).alias("load_date")
-        return read_typed(self.spark, paths, table).select(load_date, "*")
+        typed = with_types(scan_cells(self.spark, paths, table.columns), table)
+        return typed.select(load_date_of(F.col("file_path")).alias("load_date"), *table.columns)
 
     def stream(self, table: Table) -> DataFrame:
         """The table's typed files as a stream. Move each file into place once it is complete."""

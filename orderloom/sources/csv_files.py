@@ -1,7 +1,7 @@
 """Headed UTF-8 CSV with doubled quotes, in which text is never trimmed and may span lines.
 
-Wherever a "file" is read, it may be one file or a folder of headed parts. Records that span lines make
-a single file unsplittable, so large tables are written, and should be delivered, as many parts.
+Wherever a "file" is read, it may be one file of any size or a folder of headed parts. Parts are the cheaper form
+for a large table, so that is how tables are written.
 """
 
 from __future__ import annotations
@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.functions.cells import parse_cell
+from orderloom.operators.frames import union_all
 from orderloom.schema import Table
+from orderloom.sources.large_csv import read_in_parallel
 from orderloom.sources.storage import Location
 from orderloom.sources.workspace import scratch_folder
 
+LARGE_FILE_BYTES = 512 * 2**20
+
 READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
 _WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -34,18 +38,24 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**READ_OPTIONS).csv(path).columns
 
 
-def read_text(
-    spark: SparkSession, paths: str | list[str], columns: Sequence[str], keep_empty_text: bool = False
-) -> DataFrame:
-    """Read cells as text, bound to `columns` by position. Surplus cells are ignored and missing ones are null.
+def scan_cells(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], **options: str | bool) -> DataFrame:
+    """Each record's `file_path` and its cells as text, bound to `columns` by position.
 
-    Empty cells are null too, unless `keep_empty_text` is set and they are written as a pair of quotes.
+    Surplus cells are ignored, and empty or missing ones are null. `options` go to the CSV parser.
     """
-    reader = spark.read.options(**READ_OPTIONS).schema(text_schema(columns))
-    if keep_empty_text:
-        # Bare empty cells always read as the null marker. A marker that no cell holds leaves "" as text.
-        reader = reader.option("nullValue", uuid.uuid4().hex)
-    return reader.csv(paths)
+    schema, options = text_schema(columns), {**READ_OPTIONS, **options}
+    large = [path for path in paths if Location(spark, path).file_size() > LARGE_FILE_BYTES]
+    scans = [read_in_parallel(spark, path, schema, options).withColumn("file_path", F.lit(path)) for path in large]
+    if others := [path for path in paths if path not in large]:
+        scans.append(spark.read.options(**options).csv(others, schema).select("*", "_metadata.file_path"))
+    return union_all(scans)
+
+
+def read_text(spark: SparkSession, path: str, columns: Sequence[str], keep_empty_text: bool = False) -> DataFrame:
+    """The cells of one file as text. With `keep_empty_text`, a pair of quotes is empty text rather than null."""
+    # Bare empty cells always read as the null marker. A marker that no cell holds leaves "" as text.
+    options = {"nullValue": uuid.uuid4().hex} if keep_empty_text else {}
+    return scan_cells(spark, [path], columns, **options).drop("file_path")
 
 
 def with_types(cells: DataFrame, table: Table) -> DataFrame:
@@ -53,9 +63,9 @@ def with_types(cells: DataFrame, table: Table) -> DataFrame:
     return cells.withColumns({field.name: parse_cell(F.col(field.name), field.stored_type) for field in table.fields})
 
 
-def read_typed(spark: SparkSession, paths: str | list[str], table: Table) -> DataFrame:
+def read_typed(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read by position with the table's fixed schema, whatever the header says."""
-    return with_types(read_text(spark, paths, table.columns), table)
+    return with_types(read_text(spark, path, table.columns), table)
 
 
 def read_inferred(spark: SparkSession, path: str, keep_as_text: Sequence[str] = ()) -> DataFrame:

@@ -1,0 +1,52 @@
+"""Reading one very large CSV file with many tasks.
+
+Spark reads a file whose records may span lines in a single task, because a task that starts in the middle cannot
+tell whether it is inside quotes. But quotes come in pairs, so that follows from the lines before: a line with an
+odd number of quotes opens a record that spans lines, and the next such line closes it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from orderloom.operators.ordering import running_totals
+
+_ENDS_IN_QUOTED_CELL = r'(\A|,)"(?:[^"]++|"")*+\z'
+
+
+def _has_odd_quotes() -> Column:
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each record after the header, as `value`."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place_in_block")
+    )
+    counts = {"line": F.lit(1), "odd_lines": _has_odd_quotes().cast("int")}
+    lines = running_totals(lines, ["file_block_start", "place_in_block"], counts).where(F.col("line") > 1)
+
+    spans_lines = _has_odd_quotes() | (F.col("odd_lines") % 2 == 1)
+    # A stray quote would swallow every line up to the next one, so it stops the job instead.
+    is_stray = _has_odd_quotes() & (F.col("odd_lines") % 2 == 1) & ~F.col("value").rlike(_ENDS_IN_QUOTED_CELL)
+    complaint = F.raise_error(F.concat(F.lit(f"stray quote in {path}, line "), F.col("line").cast("string")))
+    checked = F.when(is_stray, complaint).otherwise(F.col("value")).alias("value")
+    in_order = F.sort_array(F.collect_list(F.struct("line", checked)))
+    rejoined = (
+        lines.where(spans_lines)
+        .groupBy(F.ceil(F.col("odd_lines") / 2))
+        .agg(F.array_join(in_order["value"], "\n").alias("value"))
+    )
+    records = lines.where(~spans_lines).select("value").union(rejoined.select("value"))
+    return records.select(F.regexp_replace("value", r"\r\z", "").alias("value")).where(F.col("value") != "")
+
+
+def read_in_parallel(spark: SparkSession, path: str, schema: StructType, options: Mapping) -> DataFrame:
+    """The rows of a headed file. If no record spans lines, that costs one more scan and no shuffle."""
+    if spark.read.text(path).where(_has_odd_quotes()).isEmpty():
+        return spark.read.options(**options).csv(path, schema, multiLine=False)
+    return _records(spark, path).select(F.from_csv("value", schema.toDDL(), options).alias("cells")).select("cells.*")

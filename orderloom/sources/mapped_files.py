@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.cells import parse_cell
 from orderloom.operators.frames import empty_frame, union_all
 from orderloom.session import run_concurrently
-from orderloom.sources.csv_files import READ_OPTIONS, read_header, text_schema
+from orderloom.sources.csv_files import read_header, scan_cells
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,7 @@ def read_mapped(spark: SparkSession, paths: Sequence[str], mapping: Sequence[Col
 
     converted = [parse_cell(F.col(f"`{column.source}`"), column.type).alias(column.target) for column in mapping]
     scans = [
-        spark.read.options(**READ_OPTIONS)
-        .csv(group, text_schema(header), enforceSchema=False)
-        .select("_metadata.file_path", *converted)
+        scan_cells(spark, group, header, enforceSchema=False).select("file_path", *converted)
         for header, group in by_header.items()
     ]
     shape = ", ".join(["file_path string", *[f"`{column.target}` {column.type}" for column in mapping]])

@@ -99,7 +99,8 @@ def match_reviews(orders: DataFrame, reviews: DataFrame, path: str, within_days:
     answers = reviews.select(
         "order_id", "review_id", "review_score", F.col("review_answer_timestamp").alias("answered_at")
     )
-    events = union_all([deliveries, answers]).withColumn("day", F.coalesce(delivered_at, answered_at).cast("date"))
+    day_number = F.unix_date(F.coalesce(delivered_at, answered_at).cast("date"))
+    events = union_all([deliveries, answers]).withColumn("day", day_number)
 
     def pairs(with_answers: DataFrame, with_deliveries: DataFrame) -> DataFrame:
         answered = with_answers.where(answered_at.isNotNull()).select(*answers.columns)
@@ -113,8 +114,7 @@ def match_reviews(orders: DataFrame, reviews: DataFrame, path: str, within_days:
             arrivals.append(batch, label)
         *earlier, latest = arrivals.history()
         new = arrivals.read_commits([latest])
-        reach = [F.date_sub(F.min("day"), within_days), F.date_add(F.max("day"), within_days)]
-        first_day, last_day = new.agg(*reach).first()
+        first_day, last_day = new.agg(F.min("day") - within_days, F.max("day") + within_days).first()
         nearby = F.col("day").between(first_day, last_day)
         matches = pairs(new, arrivals.read().where(nearby))
         if earlier:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from orderloom.cli import main
 from orderloom.equivalent_sql import sql_for
 from orderloom.reports.feed import published_measures
@@ -44,6 +46,14 @@ def test_migration_fails_while_a_table_is_rejected(spark, tmp_path):
     assert_same_rows(read_typed(spark, str(tmp_path / "raw" / "sellers.csv"), SELLERS), [("s1", "1", "Alba", "AA")])
 
 
+def test_a_mistyped_zone_is_an_error_rather_than_an_empty_one(spark, tmp_path):
+    mistyped, target = str(tmp_path / "mistyped"), str(tmp_path / "target")
+    with pytest.raises(FileNotFoundError):
+        main(["incremental-load", mistyped, target, "2018-09-15"])
+    with pytest.raises(FileNotFoundError):
+        main(["publish", mistyped, target, "--zone", "incremental"])
+
+
 def test_query_writes_its_whole_result(spark, awkward_dir, tmp_path):
     main(["query", "orders_per_day", awkward_dir, "--output", str(tmp_path / "result")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), sql_rows(awkward_dir, sql_for("orders_per_day")))

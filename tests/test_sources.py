@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.cells import cell_text, split_record
 from orderloom.schema import BATCH_RECORDS, INT, LINES, PAYMENTS, REVIEWS, SELLERS, TEXT
+from orderloom.session import scoped_settings
+from orderloom.sources import csv_files
 from orderloom.sources.batches import land_records, typed_records
 from orderloom.sources.csv_files import read_inferred, read_text, read_typed, write_csv, write_single_file
 from orderloom.sources.mapped_files import ColumnMapping, MissingColumns, read_mapped
@@ -58,6 +60,29 @@ def test_cells_bind_by_position_and_malformed_ones_become_null(spark, tmp_path,
     ]
 
 
+@pytest.mark.parametrize(("line_end", "spanning"), [("\n", True), ("\r\n", True), ("\r\n", False)])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, line_end, spanning):
+    texts = [text for text in [*AWKWARD_TEXTS[:-1], 'a"\n\n' * 900] if spanning or not set(text or "") & set("\r\n")]
+    chance = random.Random(0)
+    rows = [(str(number), *chance.choices(texts, k=2)) for number in range(1500)]
+    with open(tmp_path / "t.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_ALL).writerows([("n", "a", "b"), *rows])
+
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
+    many_tasks = {"spark.sql.files.maxPartitionBytes": "3k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_settings(spark, many_tasks):
+        cells = read_text(spark, str(tmp_path / "t.csv"), ["n", "a", "b"], keep_empty_text=True)
+        assert cells.select(F.spark_partition_id()).distinct().count() > 4
+        assert_same_rows(cells, [tuple(cell or "" for cell in row) for row in rows])
+
+
+def test_stray_quote_in_a_large_file_is_an_error_rather_than_lost_rows(spark, tmp_path, monkeypatch):
+    (tmp_path / "t.csv").write_text('n,a\n1,5" disk\n2,plain\n3,8" disk\n')
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1)
+    with pytest.raises(Exception, match="stray quote in .*t.csv, line 2"):
+        read_text(spark, str(tmp_path / "t.csv"), ["n", "a"]).collect()
+
+
 def test_records_split_as_the_csv_module_splits_them(spark):
     chance = random.Random(0)
     cells = ["".join(chance.choices('a ,"\\\r\n😀', k=chance.randrange(5))) for _ in range(2000)]
