@@ -44,7 +44,8 @@ def scan_cells(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]
     Surplus cells are ignored, and empty or missing ones are null. `options` go to the CSV parser.
     """
     schema, options = text_schema(columns), {**READ_OPTIONS, **options}
-    large = [path for path in paths if Location(spark, path).file_size() > LARGE_FILE_BYTES]
+    files = [Location(spark, path) for path in paths]
+    large = [file.uri for file in files if file.is_file() and file.size() > LARGE_FILE_BYTES]
     scans = [read_in_parallel(spark, path, schema, options).withColumn("file_path", F.lit(path)) for path in large]
     if others := [path for path in paths if path not in large]:
         scans.append(spark.read.options(**options).csv(others, schema).select("*", "_metadata.file_path"))

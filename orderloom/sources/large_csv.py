@@ -42,7 +42,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.array_join(in_order["value"], "\n").alias("value"))
     )
     records = lines.where(~spans_lines).select("value").union(rejoined.select("value"))
-    return records.select(F.regexp_replace("value", r"\r\z", "").alias("value")).where(F.col("value") != "")
+    return records.select(F.rtrim("value", F.lit("\r")).alias("value")).where(F.col("value") != "")
 
 
 def read_in_parallel(spark: SparkSession, path: str, schema: StructType, options: Mapping) -> DataFrame:

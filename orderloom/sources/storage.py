@@ -29,9 +29,12 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def file_size(self) -> int:
-        """The size in bytes if this is a single file, otherwise 0."""
-        return self._files.getFileStatus(self._path).getLen() if self._files.isFile(self._path) else 0
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

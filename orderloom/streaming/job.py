@@ -28,6 +28,8 @@ class StreamJob:
 
     The checkpoint lives inside the target's folder, so the two cannot be paired wrongly. Commits are labelled
     with the micro-batch, so one that Spark runs again after a failure is not stored again.
+
+    `state_partitions` is fixed by the first start, and defaults to the session's shuffle partitions.
     """
 
     rows: DataFrame
@@ -35,6 +37,7 @@ class StreamJob:
     target: StoredTable
     store: Callable[[DataFrame, str], object]
     large_state: bool = False
+    state_partitions: int | None = None
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
@@ -48,7 +51,10 @@ class StreamJob:
         """Process what has arrived and stop, or with an `interval` such as "1 minute" keep looking for more."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._store_once).trigger(**trigger)
-        with scoped_settings(self.rows.sparkSession, _LARGE_STATE_SETTINGS if self.large_state else {}):
+        settings = dict(_LARGE_STATE_SETTINGS) if self.large_state else {}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with scoped_settings(self.rows.sparkSession, settings):
             return writer.start(checkpointLocation=f"{self.target.path}/_checkpoint")
 
     def catch_up(self) -> None:

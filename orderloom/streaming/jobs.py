@@ -49,9 +49,9 @@ def ingest_lines(lines: DataFrame, path: str) -> StreamJob:
 
 
 def count_daily_orders(orders: DataFrame, path: str) -> StreamJob:
-    """Keep the delivered orders per purchase day current. The state is one count per day."""
+    """Keep the delivered orders per purchase day current. The state is just one count per day."""
     target = StoredTable(orders.sparkSession, path)
-    return StreamJob(daily_counts(orders.where(is_delivered())), "complete", target, target.replace)
+    return StreamJob(daily_counts(orders.where(is_delivered())), "complete", target, target.replace, state_partitions=4)
 
 
 def total_category_sales(lines: DataFrame, catalogue: DataFrame, path: str) -> StreamJob:

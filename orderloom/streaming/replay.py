@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from orderloom.sources.workspace import new_folder
 from orderloom.streaming.job import StreamJob
 
 DELIVERIES = 3
+_BYTES_PER_STATE_PARTITION = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,9 @@ def dated_file_feed(records: DataFrame, table: Table, deliveries: int = DELIVERI
 
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Hand over one delivery at a time, let the job resume, catch up and stop, and return its final table."""
+    if job.large_state and not job.state_partitions:
+        by_size = sum(feed.waiting.size() for feed in feeds) // _BYTES_PER_STATE_PARTITION
+        job = replace(job, state_partitions=max(by_size, job.target.spark.sparkContext.defaultParallelism))
     for number in range(len(feeds[0].deliveries)):
         for feed in feeds:
             feed.deliver(number)
