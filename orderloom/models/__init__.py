@@ -1 +1,5 @@
 """Predictive models. Training and scoring are separate jobs that share only a folder with the stored model."""
+
+
+class NothingToLearn(ValueError):
+    """Training was given no usable example, so no model was stored."""

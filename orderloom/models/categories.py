@@ -8,8 +8,8 @@ from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, Vec
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.models import NothingToLearn
 from orderloom.schema import PRODUCTS, TEXT
-from orderloom.sources.storage import Location
 
 MEASURES = [field.name for field in PRODUCTS.fields if field.type != TEXT]
 
@@ -25,7 +25,7 @@ def train_categories(products: DataFrame, path: str) -> None:
     logarithms = [f"log1p(abs(double({name})))" for name in MEASURES]
     count, *means = labelled.agg(F.count("*"), *[F.avg(F.expr(value)) for value in logarithms]).first()
     if not count:
-        return
+        raise NothingToLearn("no product has a category")
     inputs = [f"x_{name}" for name in MEASURES]
     filled = [f"coalesce({value}, {mean or 0:.6f}D) AS {name}" for value, mean, name in zip(logarithms, means, inputs)]
     labels = StringIndexer(inputCol="product_category", outputCol="label").fit(labelled)
@@ -39,7 +39,5 @@ def train_categories(products: DataFrame, path: str) -> None:
 
 
 def predict_categories(products: DataFrame, path: str) -> DataFrame:
-    """Add the stored model's `predicted_category`; null if there was nothing to learn from."""
-    if not Location(products.sparkSession, path).exists():
-        return products.withColumn("predicted_category", F.lit(None).cast("string"))
+    """Add the stored model's `predicted_category`."""
     return PipelineModel.load(path).transform(products).select(*products.columns, "predicted_category")

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from orderloom.analytics.delivery import seller_places, with_destination, zip_places
 from orderloom.functions.geo import great_circle_km
 from orderloom.functions.lifecycle import PROMISED, PURCHASED, RECEIVED, day_of, days_between
-from orderloom.operators.skew import hot_keys, salted_join
-from orderloom.sources.storage import Location
+from orderloom.models import NothingToLearn
+from orderloom.operators.skew import salted_join
 
 _AMOUNTS = ("promised_days", "first_km", "mean_km", "line_count")
 # A seller's record counts half once it rests on this many orders.
@@ -89,7 +89,7 @@ class _StoredModel:
     def _train(self, features: DataFrame, label: Column, estimator: Estimator) -> None:
         count, usual_overrun = features.agg(F.count("*"), F.avg(_overrun())).first()
         if not count:
-            return
+            raise NothingToLearn("no order has a known outcome")
         features = features.withColumns({"label": label, "excess": _overrun() - (usual_overrun or 0.0)})
         records = features.groupBy("seller_id").agg(
             F.sum("excess").alias("seller_excess"), F.count("excess").alias("seller_orders")
@@ -114,11 +114,9 @@ class _StoredModel:
 
     def _with_seller_records(self, features: DataFrame) -> DataFrame:
         records = features.sparkSession.read.parquet(f"{self.path}/sellers")
-        return salted_join(features, records, "seller_id", "left", hot_keys(features, "seller_id"))
+        return salted_join(features, records, "seller_id", "left")
 
-    def _score(self, features: DataFrame, name: str, value: Column, untrained: Column) -> DataFrame:
-        if not Location(features.sparkSession, f"{self.path}/pipeline").exists():
-            return features.withColumn(name, untrained)
+    def _score(self, features: DataFrame, name: str, value: Column) -> DataFrame:
         model = PipelineModel.load(f"{self.path}/pipeline")
         scored = model.transform(_model_inputs(self._with_seller_records(features)))
         return scored.select(*features.columns, value.alias(name))
@@ -132,9 +130,9 @@ class DeliveryTimeModel(_StoredModel):
         self._train(features.dropna(subset="actual_days"), _logarithm("actual_days"), estimator)
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add `predicted_days`. If there was nothing to learn from, that is the promised days."""
+        """Add `predicted_days`."""
         days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(_LONGEST_PREDICTION_DAYS))
-        return self._score(features, "predicted_days", days, F.coalesce("promised_days", F.lit(0)).cast("double"))
+        return self._score(features, "predicted_days", days)
 
 
 class LateDeliveryModel(_StoredModel):
@@ -145,5 +143,5 @@ class LateDeliveryModel(_StoredModel):
         self._train(features.dropna(subset="is_late"), F.col("is_late").cast("double"), estimator)
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add the probability `risk`. If there was nothing to learn from, that is one half."""
-        return self._score(features, "risk", vector_to_array(F.col("probability"))[1], F.lit(0.5))
+        """Add the probability `risk`."""
+        return self._score(features, "risk", vector_to_array(F.col("probability"))[1])

@@ -1,4 +1,7 @@
-"""Each model trained on the earlier part of a folder of source tables, stored, and applied to the rest."""
+"""Each model trained on the earlier part of a folder of source tables, stored, and applied to the rest.
+
+Where the tables hold nothing to learn from, every row still gets a neutral score.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.analytics.customers import recency_frequency_spend
 from orderloom.functions.lifecycle import PROMISED, PURCHASED, RECEIVED, midnight
-from orderloom.models import categories, delivery, forecast, recommendations, reviews, segments
+from orderloom.models import NothingToLearn, categories, delivery, forecast, recommendations, reviews, segments
 from orderloom.sources.stored_table import StoredTable
 from orderloom.sources.tables import SourceTables
 from orderloom.sources.workspace import materialize, new_folder
@@ -36,16 +39,26 @@ def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual days to delivery for the later orders."""
     features = _delivery_features(SourceTables(spark, data_dir), PURCHASED, RECEIVED)
     model = delivery.DeliveryTimeModel(_model_path(spark))
-    model.train(features.where(_is_early(PURCHASED)))
-    return model.score(features.where(~_is_early(PURCHASED))).select("order_id", "actual_days", "predicted_days")
+    later = features.where(~_is_early(PURCHASED))
+    try:
+        model.train(features.where(_is_early(PURCHASED)))
+        scored = model.score(later)
+    except NothingToLearn:
+        scored = later.withColumn("predicted_days", F.coalesce("promised_days", F.lit(0)).cast("double"))
+    return scored.select("order_id", "actual_days", "predicted_days")
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of missing the promised date, and what happened, for the later orders."""
     features = _delivery_features(SourceTables(spark, data_dir), PURCHASED, RECEIVED, PROMISED)
     model = delivery.LateDeliveryModel(_model_path(spark))
-    model.train(features.where(_is_early(PURCHASED)))
-    return model.score(features.where(~_is_early(PURCHASED))).select("order_id", "is_late", "risk")
+    later = features.where(~_is_early(PURCHASED))
+    try:
+        model.train(features.where(_is_early(PURCHASED)))
+        scored = model.score(later)
+    except NothingToLearn:
+        scored = later.withColumn("risk", F.lit(0.5))
+    return scored.select("order_id", "is_late", "risk")
 
 
 def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +78,23 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category guessed from its measures for each product without one, and for the held-out products."""
     products, path = SourceTables(spark, data_dir).products, _model_path(spark)
-    categories.train_categories(products.where(~categories.is_held_out()), path)
     unknown = products.where(categories.is_held_out() | F.col("product_category").isNull())
-    return categories.predict_categories(unknown, path).select("product_id", "product_category", "predicted_category")
+    try:
+        categories.train_categories(products.where(~categories.is_held_out()), path)
+        scored = categories.predict_categories(unknown, path)
+    except NothingToLearn:
+        scored = unknown.withColumn("predicted_category", F.lit(None).cast("string"))
+    return scored.select("product_id", "product_category", "predicted_category")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person with their recency, number of orders, spend and one of five segments."""
     source, path = SourceTables(spark, data_dir), _model_path(spark)
     people = recency_frequency_spend(source.delivered_orders, source.customers, source.lines)
-    segments.train_segments(people, path)
+    try:
+        segments.train_segments(people, path)
+    except NothingToLearn:
+        return people.withColumn("segment", F.lit(0))
     return segments.assign_segments(people, path)
 
 

@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.models import NothingToLearn
 from orderloom.session import run_concurrently
-from orderloom.sources.storage import Location
 from orderloom.sources.workspace import materialize
 
 COORDINATES = ("recency_days", "order_count", "spend")
@@ -28,7 +28,7 @@ def train_segments(people: DataFrame, path: str, segments: int = 5, starts: int
     grows with the people, so the table is read twice however many iterations it takes.
     """
     if people.isEmpty():
-        return
+        raise NothingToLearn("there are no people to cluster")
     points = _with_point(people)
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
     cell = F.transform(vector_to_array(F.col("features")), lambda coordinate: F.round(coordinate, 1))
@@ -43,8 +43,6 @@ def train_segments(people: DataFrame, path: str, segments: int = 5, starts: int
 
 
 def assign_segments(people: DataFrame, path: str) -> DataFrame:
-    """Add the number of the nearest stored centre as `segment`; 0 if there was nothing to learn from."""
-    if not Location(people.sparkSession, path).exists():
-        return people.withColumn("segment", F.lit(0))
+    """Add the number of the nearest stored centre as `segment`."""
     assigned = PipelineModel.load(path).transform(_with_point(people))
     return assigned.select(*people.columns, F.col("prediction").alias("segment"))
