@@ -102,9 +102,9 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return ten suggested products for each person, learned from the earlier orders."""
     source = SourceTables(spark, data_dir)
     early_orders = source.delivered_orders.where(_is_early(PURCHASED))
-    owned = recommendations.owned_products(early_orders, source.customers, source.lines)
+    history = recommendations.purchase_history(early_orders, source.customers, source.lines)
     suggestions = StoredTable(spark, new_folder(spark, "suggestions"))
-    suggestions.replace(recommendations.suggest(owned), "rebuild")
+    suggestions.replace(recommendations.suggest(history), "rebuild")
     return suggestions.read()
 
 

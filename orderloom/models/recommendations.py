@@ -1,8 +1,8 @@
-"""Suggesting products to each person from what the buyers of their products also bought.
+"""Suggesting products to each person from what is ordered together with the products they own.
 
-A product's score for a person is the highest chance that any of their products gives it, or else its share of
-all buyers. People are never compared with the whole catalogue: each product keeps a ranked list, and for someone
-who owns n products only the first n + k entries of any list can reach their best k. That shortcut is exact.
+A product's score for a person is the highest chance that it shares an order with one of their products, or else its
+share of all orders. People are never compared with the whole catalogue: each product keeps a ranked list, and for
+someone who owns n products only the first n + k entries of any list can reach their best k. That shortcut is exact.
 """
 
 from __future__ import annotations
@@ -10,75 +10,80 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.analytics.baskets import basket_contents
 from orderloom.analytics.customers import purchases
 from orderloom.operators.cooccurrence import repeated_pairs
 from orderloom.operators.ordering import running_totals
 from orderloom.operators.skew import salted_join
-from orderloom.sources.workspace import materialize, materialize_counted
+from orderloom.sources.workspace import materialize
 
-# Added to a product's buyers, so that a few chance purchases of a rare product do not look like a rule.
-PRIOR_BUYERS = 50
+# Added to a product's orders, so that a few chance purchases of a rare product do not look like a rule.
+PRIOR_ORDERS = 25
+
+_BEST_SELLERS = "best-sellers"
 _PAGE_LENGTH = 16
 
 
-def owned_products(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct pairs of `customer_unique_id` and `product_id` in the given orders."""
+def purchase_history(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """`customer_unique_id`, `order_id` and `product_id` of every line with a product in the given orders."""
     bought = purchases(orders, customers).join(lines.where(F.col("product_id").isNotNull()), "order_id")
-    return bought.select("customer_unique_id", "product_id").distinct()
+    return bought.select("customer_unique_id", "order_id", "product_id")
 
 
 def _list_of(product: str) -> Column:
-    """The name of a product's list. The list of best-sellers has the empty name, which no product can take."""
-    return F.concat(F.lit("#"), product)
+    return F.concat(F.lit("with "), product).alias("list")
+
+
+def _page_of(number: str) -> Column:
+    return F.floor(F.col(number) / _PAGE_LENGTH)
 
 
-def _ranked_lists(owned: DataFrame, people: int) -> DataFrame:
-    """The entries `(list, place, item, score)` of all lists. Places count from 0, best first."""
+def _ranked_lists(history: DataFrame) -> DataFrame:
+    """The entries `(list, product_id, score)` of all lists, with a `number` that runs through them best first."""
+    contents = basket_contents(history)
     directions = [
         F.struct(
-            _list_of(f"item_{own}").alias("list"),
-            F.col(f"item_{other}").alias("item"),
-            (F.col("shared") / (F.col(f"baskets_{own}") + PRIOR_BUYERS)).alias("score"),
+            _list_of(f"item_{own}"),
+            F.col(f"item_{other}").alias("product_id"),
+            (F.col("shared") / (F.col(f"baskets_{own}") + PRIOR_ORDERS)).alias("score"),
         )
         for own, other in ("ab", "ba")
     ]
-    companions = repeated_pairs(owned).select(F.inline(F.array(*directions)))
-    best_sellers = owned.groupBy("item").agg(F.lit("").alias("list"), (F.count("*") / max(people, 1)).alias("score"))
+    companions = repeated_pairs(contents).select(F.inline(F.array(*directions)))
+    share = F.col("count") / contents.agg(F.count_distinct("basket")).scalar()
+    best_sellers = contents.groupBy("item").count().select(F.lit(_BEST_SELLERS), "item", share)
+    entries = materialize(companions.union(best_sellers), "entries")
     # One list can be as long as the catalogue, so all entries are numbered together instead of list by list.
-    entries = materialize(companions.unionByName(best_sellers), "entries")
-    numbered = materialize(running_totals(entries, ["list", F.desc("score"), "item"], {"number": F.lit(1)}), "numbered")
-    starts = numbered.groupBy("list").agg(F.min("number").alias("start"))
-    place = (F.col("number") - F.col("start")).alias("place")
-    return salted_join(numbered, starts, "list").select("list", place, "item", "score")
-
-
-def suggest(owned_by_person: DataFrame, k: int = 10) -> DataFrame:
-    """For each person of `owned_products`, the best `k` products that others own and they do not, by `position`."""
-    owned = materialize(owned_by_person.toDF("basket", "item"), "owned")
-    people, people_count = materialize_counted(owned.groupBy("basket").agg((F.count("*") + k).alias("depth")), "people")
-    entries = _ranked_lists(owned, people_count)
-
-    own_lists = salted_join(owned, people, "basket").select("basket", "depth", _list_of("item").alias("list"))
-    readers = own_lists.unionByName(people.withColumn("list", F.lit("")))
-    lengths = entries.groupBy("list").agg(F.count("*").alias("length"))
-    last_page = F.floor((F.least("depth", "length") - 1) / _PAGE_LENGTH)
+    numbered = running_totals(entries, ["list", F.desc("score"), "product_id"], {"number": F.lit(1)})
+    return materialize(numbered, "ranked-lists")
+
+
+def suggest(history: DataFrame, k: int = 10) -> DataFrame:
+    """For each person in `purchase_history`, the best `k` products that others own and they do not, by `position`."""
+    person = "customer_unique_id"
+    history = materialize(history, "purchase-history")
+    entries = _ranked_lists(history)
+    owned = materialize(history.select(person, "product_id").distinct(), "owned")
+
+    people = owned.groupBy(person).agg((F.count("*") + k).alias("depth"))
+    own_lists = salted_join(owned, people, person).select(person, "depth", _list_of("product_id"))
+    readers = own_lists.unionByName(people.withColumn("list", F.lit(_BEST_SELLERS)))
+    extents = entries.groupBy("list").agg(F.min("number").alias("first"), F.max("number").alias("end"))
     # Reading by pages turns "the first `depth` entries" into an equi-join that never touches the rest of a list.
     pages_read = (
-        salted_join(readers, lengths, "list")
-        .withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
-        .select("basket", "depth", F.concat("page", "list").alias("page"))
+        salted_join(readers, extents, "list")
+        .withColumn("last", F.least(F.col("first") + F.col("depth") - 1, "end"))
+        .select(person, "first", "last", F.explode(F.sequence(_page_of("first"), _page_of("last"))).alias("page"))
     )
-    pages = entries.withColumn("page", F.concat(F.floor(F.col("place") / _PAGE_LENGTH), "list"))
+    read = salted_join(pages_read, entries.withColumn("page", _page_of("number")), "page")
+    offered = read.where(F.col("number").between(F.col("first"), F.col("last"))).select(person, "product_id", "score")
 
-    read = salted_join(pages_read, pages, "page")
-    offered = read.where(F.col("place") < F.col("depth")).select("basket", "item", "score")
-    best_first = Window.partitionBy("basket").orderBy(F.desc("score"), "item")
+    best_first = Window.partitionBy(person).orderBy(F.desc("score"), "product_id")
     return (
         offered.unionByName(owned, allowMissingColumns=True)
-        .groupBy("basket", "item")
+        .groupBy(person, "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where(~F.col("is_owned"))
-        .withColumn("position", F.row_number().over(best_first))
+        .select(person, F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= k)
-        .select(F.col("basket").alias("customer_unique_id"), "position", F.col("item").alias("product_id"))
     )

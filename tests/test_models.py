@@ -183,22 +183,27 @@ def test_suggestions_are_varied_and_hit_about_as_often_as_best_sellers(spark, la
 
 def test_suggestions_equal_scoring_every_product(spark, as_at_scale):
     chance = random.Random(1)
-    products = ["", "1", *[f"p{number}" for number in range(48)]]
-    owned = {f"u{n}": set(chance.choices(products, range(50, 0, -1), k=chance.randint(1, 8))) for n in range(150)}
-    owned |= {"owns most": set(products[3:]), "owns all": set(products)}
-    buyers = {product: {person for person in owned if product in owned[person]} for product in products}
+    products = ["", "best-sellers", *[f"p{number}" for number in range(48)]]
+    baskets = [chance.choices(products, range(50, 0, -1), k=chance.randint(1, 6)) for _ in range(200)]
+    orders = [(f"u{chance.randrange(120)}", basket) for basket in baskets]
+    orders += [("owns most", products[3:]), ("owns all", products)]
+    history = [(person, f"o{n}", product) for n, (person, basket) in enumerate(orders) for product in basket]
+    owned, orders_of = defaultdict(set), defaultdict(set)
+    for person, order_id, product in history:
+        owned[person].add(product)
+        orders_of[product].add(order_id)
 
     def score(person, candidate):
-        shared = {own: len(buyers[own] & buyers[candidate]) for own in owned[person]}
-        chances = [n / (len(buyers[own]) + recommendations.PRIOR_BUYERS) for own, n in shared.items() if n > 1]
-        return max([len(buyers[candidate]) / len(owned), *chances])
+        shared = {own: len(orders_of[own] & orders_of[candidate]) for own in owned[person]}
+        chances = [n / (len(orders_of[own]) + recommendations.PRIOR_ORDERS) for own, n in shared.items() if n > 1]
+        return max([len(orders_of[candidate]) / len(orders), *chances])
 
     expected = []
     for person, own in owned.items():
         best = sorted((-score(person, product), product) for product in products if product not in own)[:10]
         expected += [(person, position, product) for position, (_, product) in enumerate(best, start=1)]
-    pairs = pd.DataFrame([{"person": person, "product": product} for person in owned for product in owned[person]])
-    assert_same_rows(recommendations.suggest(spark.createDataFrame(pairs)), expected)
+    lines = pd.DataFrame(history, columns=["customer_unique_id", "order_id", "product_id"])
+    assert_same_rows(recommendations.suggest(spark.createDataFrame(lines)), expected)
 
 
 def test_topics_separate_planted_themes(spark):
