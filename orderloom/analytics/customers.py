@@ -9,15 +9,14 @@ from orderloom.functions.lifecycle import PURCHASED, day_of, month_of
 from orderloom.functions.money import total_or_zero
 from orderloom.functions.sketches import id_sketch
 from orderloom.operators.ordering import running_totals
+from orderloom.operators.skew import salted_join
 from orderloom.sources.workspace import materialize
 
 
-def purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The orders that have a purchase time and a known customer, with that customer's columns.
-
-    Both sides are plain scans, so adaptive execution splits the join if one customer holds many orders.
-    """
-    return orders.where(F.col(PURCHASED).isNotNull()).join(customers, "customer_id")
+def purchases(orders: DataFrame, customers: DataFrame, *order_columns: str) -> DataFrame:
+    """The purchase time, `order_columns` and customer of each order that has a purchase time and a known customer."""
+    timed = orders.where(F.col(PURCHASED).isNotNull()).select("customer_id", PURCHASED, *order_columns)
+    return salted_join(timed, customers, "customer_id")
 
 
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:

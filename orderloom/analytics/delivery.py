@@ -10,6 +10,7 @@ from orderloom.functions.geo import great_circle_km
 from orderloom.functions.lifecycle import HANDED_OVER, PROMISED, PURCHASED, RECEIVED, day_of, days_between
 from orderloom.functions.money import or_zero, ratio, total_or_zero
 from orderloom.operators.skew import hot_keys, salted_join
+from orderloom.sources.workspace import materialize
 
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -77,7 +78,8 @@ def zip_places(geolocation: DataFrame) -> DataFrame:
     """The `place` of each `zip` prefix: the median of its points, which a stray point cannot drag away."""
     place = F.struct(F.median("geolocation_lat").alias("lat"), F.median("geolocation_lng").alias("lng"))
     points = geolocation.dropna(subset=["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"])
-    return points.groupBy(F.col("geolocation_zip_code_prefix").alias("zip")).agg(place.alias("place"))
+    places = points.groupBy(F.col("geolocation_zip_code_prefix").alias("zip")).agg(place.alias("place"))
+    return materialize(places, "places")
 
 
 def seller_places(sellers: DataFrame, places: DataFrame) -> DataFrame:
@@ -87,9 +89,10 @@ def seller_places(sellers: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def with_destination(orders: DataFrame, customers: DataFrame, places: DataFrame) -> DataFrame:
-    """Add the customer's columns and `destination`, null where unknown."""
-    located = orders.join(customers, "customer_id", "left")
-    return located.join(places.toDF("customer_zip_code_prefix", "destination"), "customer_zip_code_prefix", "left")
+    """Each order's id and dates with its customer's columns and `destination`, null where unknown."""
+    homes = customers.join(places.toDF("customer_zip_code_prefix", "destination"), "customer_zip_code_prefix", "left")
+    dated = orders.select("order_id", "customer_id", PURCHASED, RECEIVED, PROMISED)
+    return salted_join(dated, homes, "customer_id", "left")
 
 
 def by_distance(
@@ -130,8 +133,7 @@ def open_backlog(orders: DataFrame, customers: DataFrame) -> DataFrame:
         for day, opened, overdue in [(placed, 1, F.lit(0)), (overdue_from, 0, runs_late), (received, -1, -runs_late)]
     ]
     changes = (
-        orders.where(placed < received)
-        .join(customers, "customer_id")
+        purchases(orders.where(placed < received), customers, RECEIVED, PROMISED)
         .select("customer_state", F.inline(F.array(*steps)))
         .groupBy("customer_state", "since")
         .agg(F.sum("opened").alias("opened"), F.sum("overdue").alias("overdue"))
@@ -154,7 +156,7 @@ def duration_percentiles(orders: DataFrame, customers: DataFrame, accuracy: int
     seconds = (F.col(RECEIVED) - F.col(PURCHASED)).cast("bigint")
     estimates = F.percentile_approx(seconds, list(QUANTILES.values()), accuracy)
     return (
-        purchases(orders.where(F.col(RECEIVED).isNotNull()), customers)
+        purchases(orders.where(F.col(RECEIVED).isNotNull()), customers, RECEIVED)
         .groupBy("customer_state")
         .agg(F.count("*").alias("order_count"), *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)])
     )

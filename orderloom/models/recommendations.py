@@ -26,7 +26,8 @@ _PAGE_LENGTH = 16
 
 def purchase_history(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
     """`customer_unique_id`, `order_id` and `product_id` of every line with a product in the given orders."""
-    bought = purchases(orders, customers).join(lines.where(F.col("product_id").isNotNull()), "order_id")
+    buyers = purchases(orders, customers, "order_id")
+    bought = salted_join(lines.select("order_id", "product_id").dropna(), buyers, "order_id")
     return bought.select("customer_unique_id", "order_id", "product_id")
 
 

@@ -1,8 +1,7 @@
 """Joins in which one key may hold a large share of the rows.
 
-Adaptive execution splits a skewed join by itself when both sides come straight from a shuffle, at no cost when
-there is no skew. `salted_join` is for the other cases: a side that is an aggregate over the join key, which
-adaptive execution cannot split, and keys such as products and sellers that are skewed as a rule.
+Jobs sum their facts per key before a join wherever they can. `salted_join` is for the lookups that every row needs.
+Adaptive execution alone does not cover those: it cannot split a join with an aggregate over the join key.
 """
 
 from __future__ import annotations
@@ -45,9 +44,10 @@ def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
 ) -> DataFrame:
-    """`facts.join(lookup, key, how)` for an inner or left join, with the facts of hot keys spread over all tasks.
+    """`facts.join(lookup, key, how)` for an inner, left or semi join, with the facts of hot keys spread out.
 
     Only the lookup rows of hot keys are replicated. Pass `hot` if the keys are known, or cheaper to find elsewhere.
+    The salt hashes every column of `facts`, so select the needed ones first.
     """
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:

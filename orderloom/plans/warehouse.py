@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.lifecycle import PURCHASED, RECEIVED, day_of, days_between
 from orderloom.functions.money import or_zero
 from orderloom.operators.frames import union_all
+from orderloom.operators.skew import salted_join
 from orderloom.schema import CUSTOMERS, LINES, ORDERS, PAYMENTS, REVIEWS, Table
 from orderloom.session import run_concurrently
 from orderloom.sources.tables import SourceTables
@@ -42,8 +43,9 @@ def order_facts(
         F.sum("payment_value").alias("paid"),
         F.max("review").alias("review"),
     )
+    placed = orders.select("order_id", "customer_id", "order_status", PURCHASED, RECEIVED)
     return (
-        orders.join(customers, "customer_id", "left")
+        salted_join(placed, customers, "customer_id", "left")
         .join(per_order, "order_id", "left")
         .select(
             "order_id",
@@ -85,7 +87,7 @@ def extract_sample(source: SourceTables, root: str, share: float = 0.1) -> dict[
         if table == CUSTOMERS:
             rows = source.customers.join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
         else:
-            rows = source.read(table).where(sampled).join(orders, "order_id", "left_semi")
+            rows = salted_join(source.read(table).where(sampled), orders, "order_id", "left_semi")
         return table, zone.overwrite(table, rows.select(*table.columns))
 
     return {ORDERS: orders, **dict(run_concurrently(source.spark, related, (CUSTOMERS, LINES, PAYMENTS, REVIEWS)))}

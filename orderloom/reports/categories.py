@@ -97,8 +97,9 @@ def leaders_by_month(
     """
     month = month_of(PURCHASED).alias("year_month")
     recent = orders.where(F.col(PURCHASED) >= midnight(since)).select("order_id", month)
+    sold = lines.select("order_id", "product_id", "total_price")
     per_product = (
-        lines.join(with_copies(recent, "copies", repeated_keys), "order_id")
+        salted_join(sold, with_copies(recent, "copies", repeated_keys), "order_id")
         .groupBy("product_id", "year_month")
         .agg(total(F.col("total_price") * F.col("copies")).alias("total_sales"))
     )

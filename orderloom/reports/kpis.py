@@ -20,15 +20,15 @@ KPIS = {
 }
 
 
-def _columns_of(table: Table) -> dict[str, str]:
-    return {kpi: column for kpi, (source, column) in KPIS.items() if source == table}
+def _columns_of(table: Table, kpis: Sequence[str] = tuple(KPIS)) -> dict[str, str]:
+    return {kpi: column for kpi, (source, column) in KPIS.items() if source == table and kpi in kpis}
 
 
-def counted_ids(tables: Mapping[Table, DataFrame]) -> DataFrame:
+def counted_ids(tables: Mapping[Table, DataFrame], kpis: Sequence[str] = tuple(KPIS)) -> DataFrame:
     """One row `(kpi, id)` for every non-null id that counts, from one scan of each table. Works on streams too."""
 
     def ids(table: Table, rows: DataFrame) -> DataFrame:
-        named = rows.select(*[F.col(column).alias(kpi) for kpi, column in _columns_of(table).items()])
+        named = rows.select(*[F.col(column).alias(kpi) for kpi, column in _columns_of(table, kpis).items()])
         return named.unpivot([], named.columns, "kpi", "id")
 
     return union_all(ids(table, rows) for table, rows in tables.items()).where(F.col("id").isNotNull())
@@ -39,9 +39,13 @@ def count_per_kpi(distinct_ids: DataFrame, kpis: Sequence[str] = tuple(KPIS)) ->
     return distinct_ids.agg(*[F.count_if(F.col("kpi") == kpi).alias(kpi) for kpi in kpis])
 
 
-def exact_kpis(products: DataFrame, customers: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The four counts as one row. The ids of all tables share one shuffle."""
-    return count_per_kpi(counted_ids({PRODUCTS: products, CUSTOMERS: customers, REVIEWS: reviews}).distinct())
+def exact_kpis(products: DataFrame, customers: DataFrame, reviews: DataFrame, keyed: bool = False) -> DataFrame:
+    """The four counts as one row, from one shuffle. If `customers` is `keyed`, its ids are counted without it."""
+    tables = {PRODUCTS: products, CUSTOMERS: customers, REVIEWS: reviews}
+    if not keyed:
+        return count_per_kpi(counted_ids(tables).distinct())
+    repeating = counted_ids(tables, [kpi for kpi in KPIS if kpi != "number_of_orders"])
+    return count_per_kpi(repeating.distinct().union(counted_ids({CUSTOMERS: customers}, ["number_of_orders"])))
 
 
 def estimated_kpis(products: DataFrame, customers: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -139,7 +139,7 @@ def category_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline counts, exact."""
     source = SourceTables(spark, data_dir)
-    return kpis.exact_kpis(catalogue_of(source), source.customers, source.reviews)
+    return kpis.exact_kpis(catalogue_of(source), source.customers, source.reviews, keyed=True)
 
 
 def approx_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from orderloom.catalog import all_queries
 from orderloom.equivalent_sql import has_sql, sql_for
-from orderloom.session import run_concurrently
 from tests.support import assert_same_rows, plan_of, sql_engine
 
 QUERIES = all_queries()
@@ -30,7 +31,11 @@ ORDERED = {
 
 # Queries with an explicit route for hot keys.
 SALTED = [
+    "category_sales_by_month",
     "category_review_counts",
+    "order_fact_table",
+    "sales_cube",
+    "open_order_backlog",
     "seller_scorecard",
     "delivery_by_distance",
     "products_bought_together",
@@ -47,9 +52,25 @@ def check(spark, name, data_dir):
     assert_same_rows(result, expected.fetchall(), ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_sql(spark, name, sample_dir, awkward_dir, empty_dir):
-    run_concurrently(spark, lambda data_dir: check(spark, name, data_dir), [sample_dir, awkward_dir, empty_dir])
+class TestAgainstSql:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark):
+        """Start all selected comparisons at once, because one small query alone leaves most cores idle."""
+        selected = [item.callspec.params for item in request.session.items if item.cls is cls]
+        pool = ThreadPoolExecutor(6)
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                inheritable_thread_target(spark)(check), spark, case["name"], request.getfixturevalue(case["tables"])
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+    @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+    def test_same_rows(self, checks, name, tables):
+        checks[name, tables].result()
 
 
 @pytest.mark.parametrize("name", SALTED)

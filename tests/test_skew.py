@@ -1,4 +1,4 @@
-"""Joins that are neither pre-aggregated nor salted must keep a shape that adaptive execution can split."""
+"""A hot key is salted. If it is too small for that, the join keeps a shape that adaptive execution can split."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pytest
 
 from orderloom.catalog import all_queries
 from orderloom.equivalent_sql import sql_for
+from orderloom.operators import skew
 from orderloom.operators.unseen import unseen_rows
 from orderloom.plans.warehouse import order_facts
 from orderloom.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, TRANSLATION
@@ -45,10 +46,12 @@ def skewed(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     "name", ["category_sales_by_month", "sales_cube", "customer_cohort_retention", "open_order_backlog"]
 )
-def test_hot_key_is_split_and_the_result_stays_whole(spark, skewed, name):
+@pytest.mark.parametrize(("hot_key_rows", "remedy"), [(ROWS // 10, "salt"), (ROWS, "skew=true")])
+def test_hot_key_is_spread_and_the_result_stays_whole(spark, skewed, monkeypatch, name, hot_key_rows, remedy):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
     result = all_queries()[name](spark, skewed.folder)
     assert_same_rows(result, sql_rows(skewed.folder, sql_for(name)))
-    assert "skew=true" in plan_of(result)
+    assert remedy in plan_of(result)
 
 
 def test_fact_table_splits_a_hot_customer(skewed):
