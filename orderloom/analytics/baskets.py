@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.analytics.sales import with_category
 from orderloom.operators.cooccurrence import repeated_pairs
 from orderloom.operators.graphs import connected_components, page_rank
-from orderloom.sources.workspace import materialize, materialize_counted
+from orderloom.workspace import materialize, materialize_counted
 
 
 def basket_contents(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from orderloom.functions.money import total_or_zero
 from orderloom.functions.sketches import id_sketch
 from orderloom.operators.ordering import running_totals
 from orderloom.operators.skew import salted_join
-from orderloom.sources.workspace import materialize
+from orderloom.workspace import materialize
 
 
 def purchases(orders: DataFrame, customers: DataFrame, *order_columns: str) -> DataFrame:

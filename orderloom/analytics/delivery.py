@@ -10,7 +10,7 @@ from orderloom.functions.geo import great_circle_km
 from orderloom.functions.lifecycle import HANDED_OVER, PROMISED, PURCHASED, RECEIVED, day_of, days_between
 from orderloom.functions.money import or_zero, ratio, total_or_zero
 from orderloom.operators.skew import hot_keys, salted_join
-from orderloom.sources.workspace import materialize
+from orderloom.workspace import materialize
 
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 

@@ -9,7 +9,7 @@ from orderloom.operators.graphs import connected_components
 from orderloom.operators.skew import salted_join
 from orderloom.schema import CUSTOMERS
 from orderloom.sources.batches import typed_records
-from orderloom.sources.workspace import materialize
+from orderloom.workspace import materialize
 
 
 def identity_groups(customers: DataFrame, records: DataFrame) -> DataFrame:

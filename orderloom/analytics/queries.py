@@ -8,7 +8,7 @@ from orderloom.analytics import baskets, customers, delivery, identity, sales
 from orderloom.reports.queries import leaders_by_month_of
 from orderloom.sources.stored_table import StoredTable
 from orderloom.sources.tables import SourceTables
-from orderloom.sources.workspace import new_folder
+from orderloom.workspace import new_folder
 
 
 def daily_orders_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.analytics.customers import purchases
 from orderloom.functions.lifecycle import PURCHASED, day_of
-from orderloom.sources.workspace import materialize
+from orderloom.workspace import materialize
 
 HISTORY_DAYS = 26 * 7
 

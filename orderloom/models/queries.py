@@ -15,7 +15,7 @@ from orderloom.functions.lifecycle import PROMISED, PURCHASED, RECEIVED, midnigh
 from orderloom.models import NothingToLearn, categories, delivery, forecast, recommendations, reviews, segments
 from orderloom.sources.stored_table import StoredTable
 from orderloom.sources.tables import SourceTables
-from orderloom.sources.workspace import materialize, new_folder
+from orderloom.workspace import materialize, new_folder
 
 FIRST_SCORED_DAY = "2018-06-01"
 FIRST_FORECAST_DAY = date(2018, 7, 1)

@@ -15,7 +15,7 @@ from orderloom.analytics.customers import purchases
 from orderloom.operators.cooccurrence import repeated_pairs
 from orderloom.operators.ordering import running_totals
 from orderloom.operators.skew import salted_join
-from orderloom.sources.workspace import materialize
+from orderloom.workspace import materialize
 
 # Added to a product's orders, so that a few chance purchases of a rare product do not look like a rule.
 PRIOR_ORDERS = 25

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.models import NothingToLearn
 from orderloom.session import run_concurrently
-from orderloom.sources.workspace import materialize
+from orderloom.workspace import materialize
 
 COORDINATES = ("recency_days", "order_count", "spend")
 

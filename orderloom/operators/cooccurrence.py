@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import hot_keys, salted_join
-from orderloom.sources.workspace import materialize
+from orderloom.workspace import materialize
 
 SMALL_BASKET = 128
 

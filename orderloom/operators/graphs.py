@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import hot_keys, salted_join
-from orderloom.sources.workspace import materialize, materialize_counted
+from orderloom.workspace import materialize, materialize_counted
 
 _STEPS_PER_CHECKPOINT = 5
 

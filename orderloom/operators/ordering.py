@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.sources.workspace import materialize
+from orderloom.workspace import materialize
 
 
 def in_report_order(report: DataFrame, *order: Column | str) -> DataFrame:

@@ -6,7 +6,8 @@ Adaptive execution alone does not cover those: it cannot split a join with an ag
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Hashable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,45 +18,50 @@ HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 _PROBES_PER_HOT_KEY = 100
 # Slices reach tasks by a hash, which is even only if they clearly outnumber the tasks.
-_MIN_SLICES = 256
+_SLICES_PER_TASK = 16
+_MIN_SLICES = 1_024
 
 
-def _slices(rows: DataFrame) -> int:
-    return max(_MIN_SLICES, 4 * shuffle_partitions(rows.sparkSession))
-
-
-def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
-    """The most frequent keys among those that fill more than one slice of the table and `HOT_KEY_ROWS` rows.
+def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> dict[Hashable, int]:
+    """The most frequent keys with `HOT_KEY_ROWS` rows or more, each with the number of slices that its share earns.
 
     This is an estimate from a thin probe of the key column. It only steers how work is spread, and no result
     depends on it. A known small `row_count` saves the probe.
     """
     if row_count is not None and row_count < HOT_KEY_ROWS:
-        return []
-    share = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
-    probe = rows.select(key).sample(share, seed=0)
+        return {}
+    probed_share = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
+    probe = rows.select(key).sample(probed_share, seed=0)
     counts = probe.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("probes"))
-    frequent = counts.where(F.col("probes") >= share * HOT_KEY_ROWS).orderBy(F.desc("is_total"), F.desc("probes"))
-    total, *found = frequent.take(1 + MAX_HOT_KEYS) or [None]
-    slices = _slices(rows)
-    return [row[key] for row in found if row["probes"] * slices > total["probes"]]
+    frequent = counts.where(F.col("probes") >= probed_share * HOT_KEY_ROWS)
+    total, *found = frequent.orderBy(F.desc("is_total"), F.desc("probes")).take(1 + MAX_HOT_KEYS) or [None]
+
+    all_slices = max(_MIN_SLICES, _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    earned = {row[key]: math.ceil(all_slices * row["probes"] / total["probes"]) for row in found}
+    return {value: slices for value, slices in earned.items() if slices > 1}
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Mapping[Hashable, int] | None = None
 ) -> DataFrame:
     """`facts.join(lookup, key, how)` for an inner, left or semi join, with the facts of hot keys spread out.
 
-    Only the lookup rows of hot keys are replicated. Pass `hot` if the keys are known, or cheaper to find elsewhere.
+    Only the lookup rows of hot keys are replicated, by a number that follows the tasks and not the data.
+    Pass `hot` from `hot_keys` if it is known already, or cheaper to find on another table.
     The salt hashes every column of `facts`, so select the needed ones first.
     """
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(lookup, key, how)
-    slices = _slices(facts)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
+    values = [value for value in hot if value is not None]
+    slices = F.when(F.col(key).isNull(), hot.get(None, 1))
+    if values:
+        slices_by_key = F.create_map(*[F.lit(cell) for value in values for cell in (value, hot[value])])
+        slices = slices.when(F.col(key).isin(values), F.element_at(slices_by_key, F.col(key)))
+    slices = slices.otherwise(1)
+
     # The partition id spreads identical copies too. Unlike a random salt, it is the same when a task runs again.
-    slice_of_row = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.lit(slices)).cast("int")
-    every_slice = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
-    salted = facts.withColumn("salt", F.when(is_hot | F.col(key).isNull(), slice_of_row).otherwise(0))
-    return salted.join(lookup.withColumn("salt", F.explode(every_slice)), [key, "salt"], how).drop("salt")
+    own_slice = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), slices)
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    joined = facts.withColumn("salt", own_slice).join(lookup.withColumn("salt", every_slice), [key, "salt"], how)
+    return joined.drop("salt")

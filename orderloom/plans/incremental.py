@@ -32,9 +32,9 @@ from orderloom.schema import (
 from orderloom.session import run_concurrently
 from orderloom.sources.batches import DatedFiles
 from orderloom.sources.csv_files import csv_path, read_text, text_schema, write_csv
-from orderloom.sources.storage import Location
 from orderloom.sources.stored_table import StoredTable
 from orderloom.sources.tables import no_rows
+from orderloom.storage import Location
 
 log = logging.getLogger(__name__)
 

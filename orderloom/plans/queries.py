@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import null_profile, outcomes_frame, union_all
 from orderloom.plans import changes, compaction, incremental, migration, warehouse
-from orderloom.plans.category_ledger import CategoryLedger
 from orderloom.plans.full_load import full_load as run_full_load
 from orderloom.plans.incremental import RULES, IncrementalZone
 from orderloom.plans.mapped_load import mapped_load, mapped_order_files
@@ -32,7 +31,7 @@ from orderloom.sources.batches import DatedFiles, land_records, records_for
 from orderloom.sources.database import embedded_database
 from orderloom.sources.stored_table import KeyedTable, StoredTable
 from orderloom.sources.tables import SourceTables, empty_text_as_null, no_rows
-from orderloom.sources.workspace import new_folder, scratch_folder
+from orderloom.workspace import new_folder, scratch_folder
 
 
 @contextmanager
@@ -133,7 +132,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes_frame(spark, outcomes, incremental.LoadOutcome.SCHEMA)
 
 
-def _before_first_batch(source: SourceTables, tables: Sequence[Table]) -> tuple[DatedFiles, IncrementalZone]:
+def zone_before_first_batch(source: SourceTables, tables: Sequence[Table]) -> tuple[DatedFiles, IncrementalZone]:
     """The dated files of `tables`, and a zone in which their insert-only targets hold the source tables."""
     root = new_folder(source.spark, "incremental")
     zone = IncrementalZone(source.spark, f"{root}/processed")
@@ -148,7 +147,7 @@ def zone_after_all_batches(
     source: SourceTables, tables: Sequence[Table], null_safe: bool = True, snapshots: bool = False
 ) -> IncrementalZone:
     """Start a zone from the source tables and load every dated file of `tables` into it."""
-    files, zone = _before_first_batch(source, tables)
+    files, zone = zone_before_first_batch(source, tables)
     incremental.incremental_load(source.spark, files.root, zone.root, files.load_dates(), tables, null_safe, snapshots)
     return zone
 
@@ -200,16 +199,6 @@ def incremental_reviews_plain_match(spark: SparkSession, data_dir: str) -> DataF
     return union_all(rows.select(F.lit(label).cast("date").alias("load_date"), "*") for label, rows in dated)
 
 
-def category_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales per category after each load date, maintained from stored totals."""
-    files, zone = _before_first_batch(SourceTables(spark, data_dir), [LINES, PRODUCTS])
-    ledger = CategoryLedger(zone, new_folder(spark, "ledger"))
-    for load_date in files.load_dates():
-        run_concurrently(spark, partial(zone.load, files, load_date=load_date), [LINES, PRODUCTS])
-        ledger.refresh(load_date)
-    return ledger.read()
-
-
 def compact_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the incrementally loaded orders into monthly folders, and describe each folder."""
     zone = zone_after_all_batches(SourceTables(spark, data_dir), [ORDERS])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.plans.queries import zone_after_all_batches
 from orderloom.quality import audits, batch_checks
 from orderloom.sources.tables import SourceTables
-from orderloom.sources.workspace import new_folder
+from orderloom.workspace import new_folder
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,18 +61,19 @@ def with_others(totals: DataFrame, leaders: int = 15, upper_case: bool = False)
     The dashboard's version collapses identical rows. The analyst's `upper_case` version keeps them, because
     names that differ only in case are different categories.
     """
-    ranking = ranked(totals)
-    head = ranking.where(F.col("rank") <= leaders).select("category", "total_sales", F.lit(False).alias("is_rest"))
-    rest = ranking.where(F.col("rank") > leaders).agg(
-        F.lit("Others").alias("category"), total("total_sales").alias("total_sales"), F.lit(True).alias("is_rest")
+    leads = F.col("rank") <= leaders
+    head = F.collect_list(F.when(leads, F.struct("category", "total_sales", F.lit(False).alias("is_rest"))))
+    rest = F.struct(
+        F.lit("Others").alias("category"),
+        total(F.when(~leads, F.col("total_sales"))).alias("total_sales"),
+        F.lit(True).alias("is_rest"),
     )
-    rows = head.unionByName(rest)
+    rows = ranked(totals).agg(F.concat(head, F.array(rest)).alias("rows")).select(F.inline("rows"))
     if upper_case:
         rows = rows.withColumn("category", F.upper("category"))
     else:
         rows = rows.groupBy("category", "total_sales").agg(F.max("is_rest").alias("is_rest"))
-    order = ["is_rest", F.desc_nulls_last("total_sales"), F.asc_nulls_last("category")]
-    return in_report_order(rows, *order).drop("is_rest")
+    return rows.orderBy("is_rest", F.desc_nulls_last("total_sales"), F.asc_nulls_last("category")).drop("is_rest")
 
 
 def leading(totals: DataFrame, k: int = 5) -> DataFrame:

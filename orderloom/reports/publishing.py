@@ -11,8 +11,8 @@ from orderloom.reports import categories, orders
 from orderloom.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS
 from orderloom.session import run_concurrently
 from orderloom.sources.csv_files import csv_path, write_single_file
-from orderloom.sources.storage import Location
 from orderloom.sources.zones import ParquetZone, Zone, register_views
+from orderloom.storage import Location
 
 REPORTED_TABLES = (CUSTOMERS, ORDERS, LINES, PRODUCTS)
 

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.curation import english_catalogue, keep_delivered, with_total_price
 from orderloom.plans.full_load import curate
 from orderloom.plans.mapped_load import mapped_load
-from orderloom.plans.queries import raw_zone_of, zone_after_all_batches
+from orderloom.plans.queries import raw_zone_of, zone_after_all_batches, zone_before_first_batch
 from orderloom.reports import categories, feed, kpis, orders, publishing
+from orderloom.reports.category_ledger import CategoryLedger
 from orderloom.reports.publishing import DASHBOARD, REPORTED_TABLES
-from orderloom.schema import CUSTOMERS, PROCESSED_TABLES, PRODUCTS, REVIEWS, TRANSLATION, Table
+from orderloom.schema import CUSTOMERS, LINES, PROCESSED_TABLES, PRODUCTS, REVIEWS, TRANSLATION, Table
 from orderloom.session import run_concurrently
 from orderloom.sources.csv_files import csv_path, write_single_file
 from orderloom.sources.tables import SourceTables
-from orderloom.sources.workspace import new_folder
 from orderloom.sources.zones import ParquetZone, run_sql
+from orderloom.workspace import new_folder
 
 STATE_TOTALS_SQL = """
 WITH details AS (
@@ -136,6 +138,16 @@ def category_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.most_reviewed(source.reviews, source.lines, catalogue_of(source))
 
 
+def category_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales per category after each load date, maintained from stored totals."""
+    files, zone = zone_before_first_batch(SourceTables(spark, data_dir), [LINES, PRODUCTS])
+    ledger = CategoryLedger(zone, new_folder(spark, "ledger"))
+    for load_date in files.load_dates():
+        run_concurrently(spark, partial(zone.load, files, load_date=load_date), [LINES, PRODUCTS])
+        ledger.refresh(load_date)
+    return ledger.read()
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline counts, exact."""
     source = SourceTables(spark, data_dir)

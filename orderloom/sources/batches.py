@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.cells import cell_text, split_record
 from orderloom.schema import RAW_TABLES, Table
 from orderloom.sources.csv_files import READ_OPTIONS, csv_path, read_typed, scan_cells, text_schema, with_types
-from orderloom.sources.storage import Location
 from orderloom.sources.tables import no_rows
+from orderloom.storage import Location
 
 RECORDS_PER_PART = 250_000
 

@@ -17,8 +17,8 @@ from orderloom.functions.cells import parse_cell
 from orderloom.operators.frames import union_all
 from orderloom.schema import Table
 from orderloom.sources.large_csv import read_in_parallel
-from orderloom.sources.storage import Location
-from orderloom.sources.workspace import scratch_folder
+from orderloom.storage import Location
+from orderloom.workspace import scratch_folder
 
 LARGE_FILE_BYTES = 512 * 2**20
 

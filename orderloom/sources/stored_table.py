@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.sources.storage import Location
-from orderloom.sources.workspace import write_counted
+from orderloom.storage import Location
+from orderloom.workspace import write_counted
 
 APPEND = "append"
 REPLACE = "replace"

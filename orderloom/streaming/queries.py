@@ -8,9 +8,9 @@ from orderloom.reports.queries import catalogue_of
 from orderloom.schema import CUSTOMERS, LINES, ORDERS, REVIEWS
 from orderloom.sources.batches import records_for
 from orderloom.sources.tables import SourceTables
-from orderloom.sources.workspace import new_folder
 from orderloom.streaming import jobs
 from orderloom.streaming.replay import dated_file_feed, replay, table_feed
+from orderloom.workspace import new_folder
 
 
 def stream_item_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from orderloom.schema import Table
 from orderloom.sources.batches import DatedFiles, land_records
-from orderloom.sources.storage import Location
-from orderloom.sources.workspace import new_folder
+from orderloom.storage import Location
 from orderloom.streaming.job import StreamJob
+from orderloom.workspace import new_folder
 
 DELIVERIES = 3
 _BYTES_PER_STATE_PARTITION = 256 * 2**20

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.session import is_local
-from orderloom.sources.storage import Location
+from orderloom.storage import Location
 
 
 def shared_folder(spark: SparkSession) -> str:

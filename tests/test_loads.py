@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from orderloom.equivalent_sql import sql_for
 from orderloom.plans import queries
-from orderloom.plans.category_ledger import CategoryLedger
 from orderloom.plans.changes import address_history, merge_orders, seed_current_orders
 from orderloom.plans.compaction import compact_by_month, purchased_since
 from orderloom.plans.full_load import full_load
 from orderloom.plans.incremental import IncrementalZone, incremental_load
 from orderloom.plans.mapped_load import mapped_load, mapped_order_files
 from orderloom.plans.warehouse import build_order_fact_table, extract_sample
+from orderloom.reports.category_ledger import CategoryLedger
 from orderloom.schema import (
     BATCH_RECORDS,
     CUSTOMERS,

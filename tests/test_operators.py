@@ -31,7 +31,7 @@ def test_salted_join_equals_the_plain_join_and_spreads_hot_keys(spark, as_at_sca
     keys = ["hot"] * 400 + [None] * 300 + ["hot but unknown"] * 20 + [f"k{number}" for number in range(200)]
     facts = table(spark, "key string, fact int", zip(keys, range(1000)))
     lookup = table(spark, "key string, value int", [("hot", 1), ("hot", 2), ("k1", 3), (None, 4), ("unused", 5)])
-    assert hot_keys(facts, "key") == ["hot", None, "hot but unknown"]
+    assert hot_keys(facts, "key") == {"hot": 446, None: 334, "hot but unknown": 23}
     joined = salted_join(facts, lookup, "key", how)
     assert_same_rows(joined, rows_of(facts.join(lookup, "key", how)))
     with scoped_settings(spark, KEEP_PARTITIONS):

@@ -20,7 +20,7 @@ from orderloom.sources.batches import land_records, typed_records
 from orderloom.sources.csv_files import read_inferred, read_text, read_typed, write_csv, write_single_file
 from orderloom.sources.mapped_files import ColumnMapping, MissingColumns, read_mapped
 from orderloom.sources.tables import SourceTables
-from orderloom.sources.workspace import materialize, shared_folder
+from orderloom.workspace import materialize, shared_folder
 from tests.awkward import TEXTS
 from tests.support import assert_same_rows, batch_rows, frame, rows_of
 
