@@ -2,6 +2,8 @@
 
 Lines are summed per product before they meet the catalogue, so a best-seller reaches the join as one row.
 The rankings then work on one row per English category, which the translation table bounds.
+
+Set `repeated_keys` where the orders or the catalogue may hold many copies of a row. It changes plans, not results.
 """
 
 from __future__ import annotations
@@ -39,14 +41,20 @@ def add_up(totals: DataFrame, key: str) -> DataFrame:
     return totals.groupBy(key).agg(F.sum("line_count").alias("line_count"), total("total_sales").alias("total_sales"))
 
 
-def totals_by_category(per_product: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _listings(catalogue: DataFrame, repeated_keys: bool) -> DataFrame:
+    return with_copies(catalogue.select("product_id", "category"), "listings", repeated_keys)
+
+
+def totals_by_category(per_product: DataFrame, catalogue: DataFrame, repeated_keys: bool = False) -> DataFrame:
     """Roll `product_totals` up to categories. A product listed twice counts twice; an unlisted one drops out."""
-    return add_up(per_product.join(catalogue.select("product_id", "category"), "product_id"), "category")
+    listed = per_product.join(_listings(catalogue, repeated_keys), "product_id")
+    weighted = {measure: F.col(measure) * F.col("listings") for measure in ("line_count", "total_sales")}
+    return add_up(listed.withColumns(weighted), "category")
 
 
-def category_totals(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+def category_totals(lines: DataFrame, catalogue: DataFrame, repeated_keys: bool = False) -> DataFrame:
     """`line_count` and `total_sales` per category, over orders of every status."""
-    return totals_by_category(product_totals(lines), catalogue)
+    return totals_by_category(product_totals(lines), catalogue, repeated_keys)
 
 
 def ranked(totals: DataFrame) -> DataFrame:
@@ -94,7 +102,7 @@ def leaders_by_month(
     """The sum of the lines' `total_price` per purchase month, for each of the `k` leaders of `totals`.
 
     Lines meet their orders first, because order ids spread far more evenly than product ids, and reach the
-    catalogue summed per product and month. Set `repeated_keys` if `orders` may hold many copies of a row.
+    catalogue summed per product and month.
     """
     month = month_of(PURCHASED).alias("year_month")
     recent = orders.where(F.col(PURCHASED) >= midnight(since)).select("order_id", month)
@@ -105,11 +113,11 @@ def leaders_by_month(
         .agg(total(F.col("total_price") * F.col("copies")).alias("total_sales"))
     )
     leaders = F.broadcast(top_k(totals, "total_sales", "category", k))
-    leading_products = catalogue.select("product_id", "category").join(leaders, "category", "left_semi")
+    leading_products = _listings(catalogue, repeated_keys).join(leaders, "category", "left_semi")
     return (
         per_product.join(leading_products, "product_id")
         .groupBy("category", "year_month")
-        .agg(total("total_sales").alias("total_sales"))
+        .agg(total(F.col("total_sales") * F.col("listings")).alias("total_sales"))
     )
 
 

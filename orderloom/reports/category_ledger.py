@@ -29,7 +29,7 @@ class CategoryLedger:
         """Record the category sales of the zone as it stands after `load_date`. Repeating a date does nothing."""
         if self._per_category.has_label(load_date):
             return
-        totals = totals_by_category(self._current_product_totals(), self._zone.read(PRODUCTS))
+        totals = totals_by_category(self._current_product_totals(), self._zone.read(PRODUCTS), repeated_keys=True)
         self._per_category.append(totals.select(F.lit(load_date).alias("load_date"), "*"), load_date)
 
     def _current_product_totals(self) -> DataFrame:

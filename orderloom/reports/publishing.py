@@ -51,7 +51,7 @@ def publish(zone: Zone, presentation_root: str, edition: Edition, repeated_keys:
     stages = orders.APPROVAL_STAGES if edition.from_approval else orders.CARRIER_STAGES
 
     per_city = orders.city_totals(delivered, tables[CUSTOMERS], stages, repeated_keys).persist()
-    per_category = categories.category_totals(lines, catalogue).persist()
+    per_category = categories.category_totals(lines, catalogue, repeated_keys).persist()
     try:
         monthly = categories.leaders_by_month(
             delivered, lines, catalogue, per_category, since=edition.since, repeated_keys=repeated_keys
