@@ -9,7 +9,6 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -26,9 +25,9 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def outcomes_frame(spark: SparkSession, outcomes: Sequence, ddl: str) -> DataFrame:
     """A job's outcome records (dataclasses) as a DataFrame."""
-    schema = StructType.fromDDL(ddl)
-    rows = pa.Table.from_pylist([asdict(outcome) for outcome in outcomes], to_arrow_schema(schema))
-    return spark.createDataFrame(rows, schema)
+    if not outcomes:
+        return empty_frame(spark, ddl)
+    return spark.createDataFrame(pa.Table.from_pylist([asdict(outcome) for outcome in outcomes]), ddl)
 
 
 def with_copies(rows: DataFrame, name: str, collapse: bool) -> DataFrame:

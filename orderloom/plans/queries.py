@@ -51,15 +51,6 @@ def source_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return outcomes_frame(spark, migration.load_database(database, csv_root), migration.MigrationOutcome.SCHEMA)
 
 
-def source_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export nine tables from an embedded database to a raw zone, and return control totals of the files."""
-    raw_root = new_folder(spark, "raw")
-    with embedded_database(spark) as database:
-        migration.mirror_tables(SourceTables(spark, data_dir), database)
-        migration.export_database(database, raw_root)
-    return migration.export_profile(spark, raw_root)
-
-
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all processed tables from CSV read by position, and count the rows and nulls stored."""
     with raw_zone_of(SourceTables(spark, data_dir)) as raw_root:

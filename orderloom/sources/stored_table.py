@@ -98,6 +98,7 @@ class StoredTable:
         return [self.folder(commit) for commit in commits if commit.number < current[0].number]
 
     def read_commits(self, commits: list[Commit]) -> DataFrame:
+        """The rows that the given commits wrote. Partition columns are not part of them."""
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         reader = self.spark.read.option("recursiveFileLookup", True)
@@ -117,14 +118,17 @@ class StoredTable:
         return Commit(number, kind, count, str(label))
 
     def commit(self, staged: Commit) -> Commit:
+        """Make a staged write visible."""
         (self._markers / staged.marker).create_marker()
         self._known = [*self._known[: staged.number - 1], staged]
         return staged
 
     def append(self, rows: DataFrame, label: str | date) -> Commit:
+        """Add rows, all or none of them. They may be computed from this table."""
         return self.commit(self.stage(rows, APPEND, label))
 
     def replace(self, rows: DataFrame, label: str | date, partition_by: str | None = None) -> Commit:
+        """Make `rows` the whole table. They may be computed from it, and its earlier version stays readable."""
         return self.commit(self.stage(rows, REPLACE, label, partition_by))
 
 
