@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.catalog import all_queries
 from orderloom.plans.compaction import compact_by_month
 from orderloom.plans.full_load import full_load
-from orderloom.plans.incremental import IncrementalZone, incremental_load
+from orderloom.plans.incremental import IncrementalZone, incremental_load, seed_from_raw_zone
 from orderloom.plans.mapped_load import mapped_load
 from orderloom.plans.migration import export_database, export_tables, load_database
+from orderloom.quality.batch_checks import quarantine
 from orderloom.reports import feed, publishing
-from orderloom.schema import ORDERS
+from orderloom.schema import LINES, ORDERS
 from orderloom.session import build_session
-from orderloom.sources.batches import land_records
+from orderloom.sources.batches import DatedFiles, land_records
 from orderloom.sources.database import Database
 from orderloom.sources.tables import SourceTables
 from orderloom.sources.zones import ParquetZone, Zone, run_sql
+from orderloom.streaming.jobs import ingest_lines
 
 PASSWORD_VARIABLE = "ORDERLOOM_DATABASE_PASSWORD"
 
@@ -77,11 +79,26 @@ def _mapped_load(spark: SparkSession, args: argparse.Namespace) -> None:
     mapped_load(spark, args.raw, args.processed)
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split a folder's batch records into accepted rows and a quarantine, and count the reasons."""
+    quarantine(SourceTables(spark, args.tables).batch_records, args.screened).groupBy("reason").count().show()
+
+
+def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start the incremental zone from the history in the raw zone."""
+    seed_from_raw_zone(spark, args.raw, args.processed)
+
+
 def _incremental_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load dated folders into the incremental zone. After a failure, run the same command again."""
     print(*incremental_load(spark, args.dated, args.processed, args.dates, null_safe=not args.plain_match), sep="\n")
 
 
+def _stream_lines(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store each distinct order line of the dated files once, resuming where the last run stopped."""
+    ingest_lines(DatedFiles(spark, args.dated).stream(LINES), args.target).start(args.every).awaitTermination()
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the incremental zone's orders into monthly folders, and list the folders that may now be expired."""
     orders = IncrementalZone(spark, args.processed).target(ORDERS)
@@ -127,11 +144,15 @@ def _parser() -> argparse.ArgumentParser:
     command("land", _land, "tables", "raw", "dated")
     command("full-load", _full_load, "raw", "processed")
     command("mapped-load", _mapped_load, "raw", "processed")
+    command("screen", _screen, "tables", "screened")
 
+    command("seed", _seed, "raw", "processed")
     dated = command("incremental-load", _incremental_load, "dated", "processed")
     dated.add_argument("dates", nargs="+", type=date.fromisoformat)
     dated.add_argument("--plain-match", action="store_true", help="null matches nothing, so such rows always append")
     command("compact", _compact, "processed")
+    stream = command("stream-lines", _stream_lines, "dated", "target")
+    stream.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
 
     sql = command("sql", _sql, "processed", "statement")
     publish = command("publish", _publish, "processed", "presentation")

@@ -31,7 +31,7 @@ from orderloom.schema import (
 )
 from orderloom.session import run_concurrently
 from orderloom.sources.batches import DatedFiles
-from orderloom.sources.csv_files import csv_path, read_text, text_schema, write_csv
+from orderloom.sources.csv_files import csv_path, read_text, read_typed, text_schema, write_csv
 from orderloom.sources.stored_table import StoredTable
 from orderloom.sources.tables import no_rows
 from orderloom.storage import Location
@@ -185,3 +185,19 @@ def incremental_load(
 
     per_table = run_concurrently(spark, load_table, tables)
     return [outcome for same_date in zip(*per_table) for outcome in same_date]
+
+
+def seed_from_raw_zone(
+    spark: SparkSession, raw_root: str, processed_root: str, tables: Sequence[Table] = PROCESSED_TABLES
+) -> None:
+    """Start the incremental zone from a full export `<raw_root>/<table>.csv`, for the dated files to continue.
+
+    Tables that exist already are left alone, so an interrupted run can be repeated.
+    """
+    zone = IncrementalZone(spark, processed_root)
+
+    def seed(table: Table) -> None:
+        sources = (table, *RULES[table].companions)
+        zone.seed(table, *[read_typed(spark, csv_path(raw_root, source.name), source) for source in sources])
+
+    run_concurrently(spark, seed, [table for table in tables if not zone.target(table).exists()])

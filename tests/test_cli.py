@@ -8,12 +8,17 @@ import pytest
 
 from orderloom.cli import main
 from orderloom.equivalent_sql import sql_for
+from orderloom.plans.incremental import IncrementalZone
 from orderloom.reports.feed import published_measures
 from orderloom.reports.publishing import DASHBOARD
-from orderloom.schema import GEOLOCATION, RAW_TABLES, SELLERS
+from orderloom.schema import GEOLOCATION, LINES, ORDERS, RAW_TABLES, SELLERS
+from orderloom.sources.batches import land_records
 from orderloom.sources.csv_files import read_typed
 from orderloom.sources.database import embedded_database
-from tests.support import assert_same_rows, sql_rows
+from orderloom.sources.stored_table import StoredTable
+from orderloom.sources.tables import SourceTables
+from tests.awkward import LOAD_DATES
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 
 def test_from_raw_files_to_the_dashboard(spark, awkward_dir, tmp_path, capsys):
@@ -27,11 +32,34 @@ def test_from_raw_files_to_the_dashboard(spark, awkward_dir, tmp_path, capsys):
     assert_same_rows(published, sql_rows(awkward_dir, sql_for("publish_reports")))
     assert json.loads((tmp_path / "feed" / "kpis.json").read_text())["number_of_orders"] == 120
 
-    main(["incremental-load", dated, growing, "2018-09-15"])
+    main(["seed", raw, growing])
+    main(["incremental-load", dated, growing, *map(str, LOAD_DATES)])
+    main(["seed", raw, growing])
     main(["compact", growing])
+    assert_same_rows(IncrementalZone(spark, growing).read(ORDERS), sql_rows(awkward_dir, sql_for("incremental_orders")))
     main(["sql", growing, "SELECT DISTINCT upper(order_status) FROM orders", "--zone", "incremental"])
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("first_load", "shop_orders/commit=000000001", "DELIVERED"))
+    assert all(text in printed for text in ("appended", "shop_orders/commit=000000001", "DELIVERED"))
+
+
+def test_screening_accepts_or_quarantines_every_record_once(spark, awkward_dir, tmp_path):
+    main(["screen", awkward_dir, str(tmp_path)])
+    accepted = {table: spark.read.parquet(str(tmp_path / "accepted" / table.name)) for table in RAW_TABLES}
+    refused = dict(rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("record_id", "record_text")))
+    texts = dict(sql_rows(awkward_dir, "SELECT record_id, record_text FROM batch_records"))
+
+    accepted_ids = [row["record_id"] for rows in accepted.values() for row in rows.collect()]
+    assert sorted([*accepted_ids, *refused]) == sorted(texts) and refused.items() <= texts.items()
+    typed_lines = sql_rows(awkward_dir, sql_for("line_records"))
+    assert_same_rows(accepted[LINES], [row for row in typed_lines if row[0] not in refused])
+
+
+def test_streaming_lines_twice_stores_them_once(spark, awkward_dir, tmp_path):
+    dated = land_records(SourceTables(spark, awkward_dir).batch_records, str(tmp_path / "dated"), [LINES])
+    lines = StoredTable(spark, str(tmp_path / "lines"))
+    for _ in range(2):
+        main(["stream-lines", dated.root, lines.path])
+    assert_same_rows(lines.read(), sql_rows(awkward_dir, sql_for("stream_item_ingest")))
 
 
 def test_migration_fails_while_a_table_is_rejected(spark, tmp_path):
