@@ -9,8 +9,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 40 MB of 64-bit fingerprints.
-MAX_BROADCAST_FINGERPRINTS = 5_000_000
+# A hash table of this many 64-bit fingerprints takes roughly 250 MB.
+MAX_BROADCAST_FINGERPRINTS = 4_000_000
+
+
+def _sifted_by_fingerprint(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The distinct stored rows that may equal an offered one. The rest of `stored` is scanned but not shuffled."""
+    fingerprint = F.xxhash64(*stored.columns)
+    fingerprints = F.broadcast(offered.select(fingerprint.alias("offered")))
+    return stored.join(fingerprints, fingerprint == F.col("offered"), "left_semi").distinct()
+
+
+def _in_both(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The distinct rows that both sides hold. Unlike `intersect`, this merges copies before its one shuffle."""
+    tagged = stored.withColumn("is_stored", F.lit(True)).union(offered.withColumn("is_stored", F.lit(False)))
+    on_both_sides = (F.bool_or("is_stored") & ~F.bool_and("is_stored")).alias("on_both_sides")
+    return tagged.groupBy(*stored.columns).agg(on_both_sides).where("on_both_sides")
 
 
 def unseen_rows(
@@ -21,15 +35,12 @@ def unseen_rows(
     With `null_safe`, null equals null, which makes loading a batch again harmless. Without it, a row with
     a null in `match_on` is always unseen.
 
-    `batch_rows` is an upper bound on the size of the batch. If it is small enough, the batch's fingerprints
-    are broadcast to sift the stored table as it is scanned, so the history is not shuffled. Either way the
-    final comparison is on the values themselves, after stored copies have been collapsed.
+    The stored table is first cut down to the rows that the batch may repeat: by a broadcast if `batch_rows`, an
+    upper bound on the batch, allows it, and otherwise by one shuffle. The values themselves are compared last.
     """
-    known = stored.select(*match_on)
-    if batch_rows is not None and batch_rows <= MAX_BROADCAST_FINGERPRINTS:
-        fingerprint = F.xxhash64(*match_on)
-        offered = batch.select(fingerprint.alias("offered"))
-        known = known.join(F.broadcast(offered), fingerprint == F.col("offered"), "left_semi")
+    is_small = batch_rows is not None and batch_rows <= MAX_BROADCAST_FINGERPRINTS
+    cut_down = _sifted_by_fingerprint if is_small else _in_both
+    known = cut_down(stored.select(*match_on), batch.select(*match_on))
     equals = Column.eqNullSafe if null_safe else operator.eq
     matches = reduce(operator.and_, [equals(F.col(f"batch.{name}"), F.col(f"known.{name}")) for name in match_on])
-    return batch.alias("batch").join(known.distinct().alias("known"), matches, "left_anti")
+    return batch.alias("batch").join(known.alias("known"), matches, "left_anti")

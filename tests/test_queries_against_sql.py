@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 
 from orderloom.catalog import all_queries
 from orderloom.equivalent_sql import has_sql, sql_for
+from orderloom.operators import unseen
 from tests.support import assert_same_rows, plan_of, sql_engine
 
 QUERIES = all_queries()
@@ -78,5 +79,11 @@ def test_salting_changes_no_result(spark, name, awkward_dir, as_at_scale):
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["incremental_load", "incremental_reviews_plain_match"])
+def test_route_for_large_batches_changes_no_result(spark, name, awkward_dir, monkeypatch):
+    monkeypatch.setattr(unseen, "MAX_BROADCAST_FINGERPRINTS", 0)
+    check(spark, name, awkward_dir)
+
+
 def test_every_query_says_what_it_does():
     assert all(inspect.getdoc(query) for query in QUERIES.values())
