@@ -10,7 +10,7 @@ from orderloom.functions.lifecycle import APPROVED
 from orderloom.plans import curation
 from orderloom.schema import LINES, ORDERS, PROCESSED_TABLES, PRODUCTS, REVIEWS, TRANSLATION, Table
 from orderloom.session import run_concurrently
-from orderloom.sources.csv_files import csv_path, read_inferred, read_typed
+from orderloom.sources.csv_files import input_path, read_inferred, read_typed
 from orderloom.sources.zones import ParquetZone
 
 
@@ -35,10 +35,10 @@ def full_load(
     zone = ParquetZone(spark, processed_root)
 
     def load(table: Table) -> tuple[str, DataFrame]:
-        raw = read_typed(spark, csv_path(raw_root, table.name), table)
+        raw = read_typed(spark, input_path(spark, raw_root, table), table)
         translation = None
         if table == PRODUCTS:
-            translation = read_inferred(spark, csv_path(raw_root, TRANSLATION.name), keep_as_text=TRANSLATION.columns)
+            translation = read_inferred(spark, input_path(spark, raw_root, TRANSLATION), TRANSLATION.columns)
         return table.name, zone.overwrite(table, curate(table, raw, translation))
 
     return dict(run_concurrently(spark, load, tables))

@@ -31,7 +31,7 @@ from orderloom.schema import (
 )
 from orderloom.session import run_concurrently
 from orderloom.sources.batches import DatedFiles
-from orderloom.sources.csv_files import csv_path, read_text, read_typed, text_schema, write_csv
+from orderloom.sources.csv_files import csv_path, input_path, read_text, read_typed, text_schema, write_csv
 from orderloom.sources.stored_table import StoredTable
 from orderloom.sources.tables import no_rows
 from orderloom.storage import Location
@@ -198,6 +198,6 @@ def seed_from_raw_zone(
 
     def seed(table: Table) -> None:
         sources = (table, *RULES[table].companions)
-        zone.seed(table, *[read_typed(spark, csv_path(raw_root, source.name), source) for source in sources])
+        zone.seed(table, *[read_typed(spark, input_path(spark, raw_root, source), source) for source in sources])
 
     run_concurrently(spark, seed, [table for table in tables if not zone.target(table).exists()])

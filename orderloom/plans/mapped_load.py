@@ -16,7 +16,7 @@ from orderloom.plans import curation
 from orderloom.schema import LINES, ORDERS, PROCESSED_TABLES, PRODUCTS, RAW_TABLES, REVIEWS, TEXT, TRANSLATION, Table
 from orderloom.session import run_concurrently
 from orderloom.sources.batches import DatedFiles, load_date_of
-from orderloom.sources.csv_files import csv_path
+from orderloom.sources.csv_files import input_path
 from orderloom.sources.mapped_files import ColumnMapping, MappedFiles, read_mapped
 from orderloom.sources.zones import ParquetZone
 
@@ -53,7 +53,7 @@ def mapped_load(
     """
 
     def read(table: Table) -> DataFrame:
-        paths = [csv_path(raw, table.name)] if isinstance(raw, str) else raw[table.name]
+        paths = [input_path(spark, raw, table)] if isinstance(raw, str) else raw[table.name]
         return read_mapped(spark, paths, MAPPINGS[table]).all_rows()
 
     needed = [*tables, TRANSLATION] if PRODUCTS in tables else tables

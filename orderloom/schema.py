@@ -33,11 +33,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """One table. The order of `fields` is the order of the cells in its CSV files."""
+    """One table. The order of `fields` is the order of the cells in its CSV files.
+
+    Input files, database tables and SQL may also call it by its `alias`.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: str | None = None
+    alias: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -74,6 +78,7 @@ ORDERS = Table(
         Field("order_estimated_delivery_date", TIME),
     ),
     key="order_id",
+    alias="orders",
 )
 
 LINES = Table(
@@ -145,6 +150,7 @@ TRANSLATION = Table(
         Field("product_category_name", TEXT, 100),
         Field("product_category_name_english", TEXT, 100),
     ),
+    alias="product_category_name_translation",
 )
 
 GEOLOCATION = Table(

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.cells import cell_text, split_record
 from orderloom.schema import RAW_TABLES, Table
-from orderloom.sources.csv_files import READ_OPTIONS, csv_path, read_typed, scan_cells, text_schema, with_types
+from orderloom.sources.csv_files import (
+    READ_OPTIONS,
+    csv_path,
+    input_path,
+    read_typed,
+    scan_cells,
+    text_schema,
+    with_types,
+)
 from orderloom.sources.tables import no_rows
 from orderloom.storage import Location
 
@@ -67,18 +75,18 @@ class DatedFiles:
         names = Location(self.spark, self.root).names()
         return [date.fromisoformat(name) for name in names if re.fullmatch(_DATE, name)]
 
-    def file(self, load_date: date, table_name: str) -> Location:
-        return Location(self.spark, csv_path(f"{self.root}/{load_date}", table_name))
+    def file(self, load_date: date, table: Table) -> Location:
+        return Location(self.spark, input_path(self.spark, f"{self.root}/{load_date}", table))
 
     def read(self, load_date: date, table: Table) -> DataFrame | None:
         """One typed file, or None if it is absent. Every other failure to read it is raised."""
-        file = self.file(load_date, table.name)
+        file = self.file(load_date, table)
         return read_typed(self.spark, file.uri, table) if file.exists() else None
 
     def paths(self, table: Table) -> list[str]:
         """The table's files of all dates, cut so that all parts below one path have the same header."""
         paths = []
-        for file in (self.file(load_date, table.name) for load_date in self.load_dates()):
+        for file in (self.file(load_date, table) for load_date in self.load_dates()):
             if file.exists():
                 paths += [f"{file.uri}/{name}" for name in file.names() if name.startswith("header=")] or [file.uri]
         return paths
@@ -118,7 +126,6 @@ def land_records(
     that holds most of the records is written, and later read, by many tasks.
     """
     spark = records.sparkSession
-    files = DatedFiles(spark, root)
     wanted = F.col("table_name").isin([table.name for table in tables])
 
     # At most one row per date and table, plus one per date for the other records: the calendar bounds it.
@@ -132,7 +139,8 @@ def land_records(
     with Location(spark, root).scratch_folder("_landing") as draft:
         _write_parts(sized, f"{draft.uri}/files")
         for load_date, name in zip(index["load_date"].to_pylist(), index["table_name"].to_pylist()):
-            Location(spark, f"{root}/{load_date}").make_folder()
+            folder = Location(spark, f"{root}/{load_date}")
+            folder.make_folder()
             if name is not None:
-                (draft / f"files/load_date={load_date}/table_name={name}").move_to(files.file(load_date, name))
-    return files
+                (draft / f"files/load_date={load_date}/table_name={name}").move_to(folder / f"{name}.csv")
+    return DatedFiles(spark, root)

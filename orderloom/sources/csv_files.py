@@ -30,6 +30,13 @@ def csv_path(root: str, name: str) -> str:
     return f"{root}/{name}.csv"
 
 
+def input_path(spark: SparkSession, root: str, table: Table) -> str:
+    """Where to read the table's file in `root`: under its name, or under its alias if only that file exists."""
+    path, by_alias = csv_path(root, table.name), csv_path(root, table.alias or table.name)
+    only_by_alias = table.alias and not Location(spark, path).exists() and Location(spark, by_alias).exists()
+    return by_alias if only_by_alias else path
+
+
 def text_schema(columns: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 

@@ -8,7 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.schema import ORDERS, PROCESSED_TABLES, Table
+from orderloom.schema import PROCESSED_TABLES, Table
 from orderloom.session import run_concurrently
 
 # View names are shared by the whole session, so one zone must not take them while another's SQL is being bound.
@@ -41,13 +41,13 @@ class ParquetZone:
 
 
 def register_views(zone: Zone, tables: Sequence[Table] = PROCESSED_TABLES) -> dict[Table, DataFrame]:
-    """Expose the zone's tables to the session's SQL by name, and return them. `shop_orders` is also `orders`."""
+    """Expose the zone's tables to the session's SQL by name and alias, and return them."""
     frames = dict(zip(tables, run_concurrently(zone.spark, zone.read, tables)))
     with _view_names_lock:
         for table, rows in frames.items():
             rows.createOrReplaceTempView(table.name)
-        if ORDERS in frames:
-            frames[ORDERS].createOrReplaceTempView("orders")
+            if table.alias:
+                rows.createOrReplaceTempView(table.alias)
     return frames
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -100,6 +101,17 @@ def test_mapped_load_takes_several_paths_in_any_column_order(spark, tmp_path):
     assert_same_rows(stored, [("s1", "007", "Alba", "AA"), ("s2", "8", "Bree", "BB")])
 
 
+def test_files_may_be_named_by_a_tables_alias(spark, tmp_path):
+    folder = tmp_path / "raw" / str(DAYS[0])
+    for table, record in {ORDERS: "o1,c1,delivered", PRODUCTS: "p1,cha", TRANSLATION: "cha,tea"}.items():
+        write_file(folder, replace(table, name=table.alias or table.name), record)
+    for load in (full_load, mapped_load):
+        stored = load(spark, str(folder), str(tmp_path / load.__name__), [ORDERS, PRODUCTS])
+        assert [rows.count() for rows in stored.values()] == [1, 1]
+    outcomes = incremental_load(spark, str(folder.parent), str(tmp_path / "growing"), DAYS[0], [ORDERS, PRODUCTS])
+    assert [outcome.rows_after for outcome in outcomes] == [1, 1]
+
+
 def test_refused_order_files_are_reported(spark, tmp_path, caplog):
     refused = write_file(tmp_path / str(DAYS[0]), ORDERS, "o1,c1,delivered", header=",".join(ORDERS.columns[:6]))
     mapped = mapped_order_files(DatedFiles(spark, str(tmp_path)))
