@@ -28,7 +28,9 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _priority(node: str, step: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(step)).alias("lot"), F.col(node).alias("node"))
+    # In the first step the smallest node wins, which ends cliques and stars around their smallest node at once.
+    lot = F.xxhash64(node, F.lit(step)) if step else F.lit(0)
+    return F.struct(lot.alias("lot"), F.col(node).alias("node"))
 
 
 def _roots(edges: DataFrame) -> DataFrame:

@@ -26,6 +26,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.uri}/{name}")
 
+    def qualified_uri(self) -> str:
+        """The absolute, escaped URI with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
