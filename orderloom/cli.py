@@ -11,14 +11,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import all_queries
-from orderloom.plans.compaction import compact_by_month
 from orderloom.plans.full_load import full_load
-from orderloom.plans.incremental import IncrementalZone, incremental_load, seed_from_raw_zone
+from orderloom.plans.incremental import RULES, IncrementalZone, incremental_load, seed_from_raw_zone
 from orderloom.plans.mapped_load import mapped_load
 from orderloom.plans.migration import export_database, export_tables, load_database
 from orderloom.quality.batch_checks import quarantine
+from orderloom.quality.profiling import catalog_zone
 from orderloom.reports import feed, publishing
-from orderloom.schema import LINES, ORDERS
+from orderloom.reports.publishing import ShopSettings
+from orderloom.reports.refresh import refresh_dashboard
+from orderloom.schema import LINES, RAW_TABLES, Table
 from orderloom.session import build_session
 from orderloom.sources.batches import DatedFiles, land_records
 from orderloom.sources.database import Database
@@ -43,6 +45,14 @@ def _zone(spark: SparkSession, args: argparse.Namespace) -> Zone:
     return (IncrementalZone if args.zone == "incremental" else ParquetZone)(spark, args.processed)
 
 
+def _single_line(args: argparse.Namespace) -> list[Table]:
+    return [table for table in RAW_TABLES if table.name in args.single_line]
+
+
+def _shop_settings(args: argparse.Namespace) -> ShopSettings:
+    return ShopSettings(args.min_city_orders, args.first_month, args.by_leader)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -71,12 +81,12 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _full_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the processed zone from the raw zone, binding columns by position."""
-    full_load(spark, args.raw, args.processed)
+    full_load(spark, args.raw, args.processed, single_line=_single_line(args))
 
 
 def _mapped_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the processed zone from the raw zone, binding columns by header name."""
-    mapped_load(spark, args.raw, args.processed)
+    mapped_load(spark, args.raw, args.processed, single_line=_single_line(args))
 
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,27 +101,41 @@ def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _incremental_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load dated folders into the incremental zone. After a failure, run the same command again."""
-    print(*incremental_load(spark, args.dated, args.processed, args.dates, null_safe=not args.plain_match), sep="\n")
+    settings = {"null_safe": not args.plain_match, "single_line": _single_line(args)}
+    print(*incremental_load(spark, args.dated, args.processed, args.dates, **settings), sep="\n")
 
 
 def _stream_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store each distinct order line of the dated files once, resuming where the last run stopped."""
-    ingest_lines(DatedFiles(spark, args.dated).stream(LINES), args.target).start(args.every).awaitTermination()
+    files = DatedFiles(spark, args.dated, _single_line(args))
+    ingest_lines(files.stream(LINES), args.target).start(args.every).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the incremental zone's orders into monthly folders, and list the folders that may now be expired."""
-    orders = IncrementalZone(spark, args.processed).target(ORDERS)
-    compact_by_month(orders)
-    print(*orders.superseded_folders(), sep="\n")
+    """Merge the small files in the incremental zone's monthly folders, and list the folders that may be expired."""
+    for target in map(IncrementalZone(spark, args.processed).target, RULES):
+        if target.dated_by:
+            target.compact()
+        for folder in target.superseded_folders():
+            print(folder)
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Profile every column of a zone's Parquet folders into a SQL table."""
+    _deliver(catalog_zone(spark, args.processed, args.table), args)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a zone's five CSV reports, and optionally the dashboard's JSON documents."""
-    names = _PUBLISHERS[args.zone](spark, args.processed, args.presentation)
+    names = _PUBLISHERS[args.zone](spark, args.processed, args.presentation, _shop_settings(args))
     if args.feed:
         feed.publish_feed(spark, args.presentation, args.feed, names)
-        feed.publish_kpis(_zone(spark, args), args.feed)
+        feed.publish_kpis(_zone(spark, args).read, args.feed)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load one dated folder, and republish the dashboard's reports and JSON documents."""
+    refresh_dashboard(spark, args.date, args.dated, args.processed, args.presentation, args.feed, _shop_settings(args))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,8 +166,8 @@ def _parser() -> argparse.ArgumentParser:
         with_database.add_argument("--user", help=f"its password is read from ${PASSWORD_VARIABLE}")
         with_database.add_argument("--connections", type=int, default=Database.connections, help="per table")
     command("land", _land, "tables", "raw", "dated")
-    command("full-load", _full_load, "raw", "processed")
-    command("mapped-load", _mapped_load, "raw", "processed")
+    full = command("full-load", _full_load, "raw", "processed")
+    mapped = command("mapped-load", _mapped_load, "raw", "processed")
     command("screen", _screen, "tables", "screened")
 
     command("seed", _seed, "raw", "processed")
@@ -153,18 +177,35 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "processed")
     stream = command("stream-lines", _stream_lines, "dated", "target")
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
+    for reading_csv in (full, mapped, dated, stream):
+        reading_csv.add_argument(
+            "--single-line",
+            nargs="+",
+            default=(),
+            choices=[table.name for table in RAW_TABLES],
+            metavar="table",
+            help="tables in whose files no record spans lines, so that many tasks can share one file",
+        )
 
     sql = command("sql", _sql, "processed", "statement")
     publish = command("publish", _publish, "processed", "presentation")
     publish.add_argument("--feed", help="folder for the JSON documents")
     for with_zone in (publish, sql):
         with_zone.add_argument("--zone", choices=_PUBLISHERS, default="full", help="the kind of load that filled it")
+    refresh = command("refresh", _refresh, "dated", "processed", "presentation", "feed")
+    refresh.add_argument("date", type=date.fromisoformat)
+    for reporting in (publish, refresh):
+        reporting.add_argument("--min-city-orders", type=int, default=ShopSettings.min_city_orders)
+        reporting.add_argument("--first-month", default=ShopSettings.first_month, help="of the monthly report")
+        reporting.add_argument("--by-leader", action="store_true", help="name monthly columns after the top categories")
+    catalog = command("catalog", _catalog, "processed")
+    catalog.add_argument("--table", default="processed_catalog", help="the SQL table to create or replace")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("tables")
     query.epilog = "\n".join(f"{name:34}{inspect.getdoc(function)}" for name, function in all_queries().items())
-    for with_result in (sql, query):
+    for with_result in (sql, catalog, query):
         with_result.add_argument("--output", help="a new folder for the whole result as Parquet, instead of a preview")
     return parser
 

@@ -54,3 +54,10 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         return measured.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
     return union_all(profile(name, rows) for name, rows in tables.items())
+
+
+def content_totals(rows: DataFrame) -> DataFrame:
+    """One row with `row_count`, `distinct_rows`, where null equals null, and `null_cells`."""
+    copies, nulls = F.col("copies"), sum(F.col(name).isNull().cast("int") for name in rows.columns)
+    totals = [F.sum(copies).alias("row_count"), F.count("*").alias("distinct_rows")]
+    return with_copies(rows, "copies", True).agg(*totals, F.sum(copies * nulls).alias("null_cells")).fillna(0)

@@ -7,9 +7,9 @@ Adaptive execution alone does not cover those: it cannot split a join with an ag
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.session import shuffle_partitions
@@ -21,24 +21,39 @@ _PROBES_PER_HOT_KEY = 100
 _SLICES_PER_TASK = 16
 _MIN_SLICES = 1_024
 
+HotKeys = dict[Hashable, int]
 
-def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> dict[Hashable, int]:
-    """The most frequent keys with `HOT_KEY_ROWS` rows or more, each with the number of slices that its share earns.
 
-    This is an estimate from a thin probe of the key column. It only steers how work is spread, and no result
+def hot_keys_by_column(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> dict[str, HotKeys]:
+    """For each column of `keys`, its most frequent values with `HOT_KEY_ROWS` rows or more, and the slices they earn.
+
+    This is an estimate from one thin probe of those columns. It only steers how work is spread, and no result
     depends on it. A known small `row_count` saves the probe.
     """
+    hot = {key: {} for key in keys}
     if row_count is not None and row_count < HOT_KEY_ROWS:
-        return {}
+        return hot
     probed_share = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
-    probe = rows.select(key).sample(probed_share, seed=0)
-    counts = probe.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("probes"))
+    probe = rows.select(*keys).sample(probed_share, seed=0).groupingSets([[], *[[key] for key in keys]], *keys)
+    column = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys])
+    counts = probe.agg(column.alias("column"), F.count("*").alias("probes"))
     frequent = counts.where(F.col("probes") >= probed_share * HOT_KEY_ROWS)
-    total, *found = frequent.orderBy(F.desc("is_total"), F.desc("probes")).take(1 + MAX_HOT_KEYS) or [None]
+    total, *found = frequent.orderBy(F.isnotnull("column"), F.desc("probes")).take(1 + MAX_HOT_KEYS) or [None]
+
+    for row in found:
+        if (slices := slices_for(rows.sparkSession, row["probes"] / total["probes"])) > 1:
+            hot[row["column"]][row[row["column"]]] = slices
+    return hot
+
+
+def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys:
+    """`hot_keys_by_column` for one column."""
+    return hot_keys_by_column(rows, [key], row_count)[key]
+
 
-    all_slices = max(_MIN_SLICES, _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
-    earned = {row[key]: math.ceil(all_slices * row["probes"] / total["probes"]) for row in found}
-    return {value: slices for value, slices in earned.items() if slices > 1}
+def slices_for(spark: SparkSession, share: float) -> int:
+    """The number of slices that a key with this share of the rows earns."""
+    return math.ceil(share * max(_MIN_SLICES, _SLICES_PER_TASK * shuffle_partitions(spark)))
 
 
 def salted_join(

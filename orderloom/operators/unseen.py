@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -9,8 +10,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A hash table of this many 64-bit fingerprints takes roughly 250 MB.
-MAX_BROADCAST_FINGERPRINTS = 4_000_000
+# A hash table of this many 64-bit fingerprints takes roughly 16 MB.
+MAX_BROADCAST_FINGERPRINTS = 250_000
+# A Bloom filter takes about 3 bytes per batch row, up to 130 MB. Past 128 rows per block it would let most rows pass.
+MAX_FILTER_BLOCKS = 1_400_000
+_ROWS_PER_BLOCK, _MOST_ROWS_PER_BLOCK = 32, 128
+_WORDS_PER_BLOCK = 8
 
 
 def _sifted_by_fingerprint(stored: DataFrame, offered: DataFrame) -> DataFrame:
@@ -20,6 +25,23 @@ def _sifted_by_fingerprint(stored: DataFrame, offered: DataFrame) -> DataFrame:
     return stored.join(fingerprints, fingerprint == F.col("offered"), "left_semi").distinct()
 
 
+def sifted_by_bloom_filter(stored: DataFrame, offered: DataFrame, blocks: int) -> DataFrame:
+    """All stored rows that equal an offered one, and a few others. `stored` is not shuffled.
+
+    The filter is a broadcast table of `blocks` rows. A row of data picks one of them, and one bit in each of its words.
+    """
+    fingerprint = F.xxhash64(*stored.columns)
+    lots = {"block": F.pmod(fingerprint, F.lit(blocks)), "bits": F.xxhash64(fingerprint)}
+    bit_in = {
+        f"word_{n}": F.expr(f"shiftleft(1L, int(shiftright(bits, {6 * n}) & 63))") for n in range(_WORDS_PER_BLOCK)
+    }
+    bloom_filter = offered.withColumns(lots).groupBy(F.col("block").alias("place"))
+    bloom_filter = bloom_filter.agg(*[F.bit_or(bit).alias(word) for word, bit in bit_in.items()])
+    are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bit_in.items()]
+    passes = reduce(operator.and_, are_set, F.col("block") == F.col("place"))
+    return stored.withColumns(lots).join(F.broadcast(bloom_filter), passes, "left_semi").select(*stored.columns)
+
+
 def _in_both(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The distinct rows that both sides hold. Unlike `intersect`, this merges copies before its one shuffle."""
     tagged = stored.withColumn("is_stored", F.lit(True)).union(offered.withColumn("is_stored", F.lit(False)))
@@ -35,12 +57,19 @@ def unseen_rows(
     With `null_safe`, null equals null, which makes loading a batch again harmless. Without it, a row with
     a null in `match_on` is always unseen.
 
-    The stored table is first cut down to the rows that the batch may repeat: by a broadcast if `batch_rows`, an
-    upper bound on the batch, allows it, and otherwise by one shuffle. The values themselves are compared last.
+    The stored table is first cut down to the rows that the batch may repeat. `batch_rows`, an upper bound on the
+    batch, chooses how: by its fingerprints, by a Bloom filter of bounded size, or, beyond some 180 million rows,
+    by one shuffle alone. The values themselves are compared last.
     """
-    is_small = batch_rows is not None and batch_rows <= MAX_BROADCAST_FINGERPRINTS
-    cut_down = _sifted_by_fingerprint if is_small else _in_both
-    known = cut_down(stored.select(*match_on), batch.select(*match_on))
+    stored, offered = stored.select(*match_on), batch.select(*match_on)
+    batch_rows = math.inf if batch_rows is None else batch_rows
+    if batch_rows <= MAX_BROADCAST_FINGERPRINTS:
+        known = _sifted_by_fingerprint(stored, offered)
+    elif batch_rows <= MAX_FILTER_BLOCKS * _MOST_ROWS_PER_BLOCK:
+        blocks = min(math.ceil(batch_rows / _ROWS_PER_BLOCK), MAX_FILTER_BLOCKS)
+        known = _in_both(sifted_by_bloom_filter(stored, offered, blocks), offered)
+    else:
+        known = _in_both(stored, offered)
     equals = Column.eqNullSafe if null_safe else operator.eq
     matches = reduce(operator.and_, [equals(F.col(f"batch.{name}"), F.col(f"known.{name}")) for name in match_on])
     return batch.alias("batch").join(known.alias("known"), matches, "left_anti")

@@ -1,47 +1,11 @@
-"""Rewriting the appended order files into monthly folders, so that reads bounded by month skip the rest."""
+"""Describing the monthly folders of the stored orders. `PlainTable.compact` keeps their files few and large."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
-
-from orderloom.functions.lifecycle import PURCHASED, midnight, month_of
-from orderloom.operators.frames import union_all
-from orderloom.sources.stored_table import Commit, StoredTable
-
-COMPACTION = "compaction"
-
-
-def compact_by_month(orders: StoredTable) -> None:
-    """Replace the table with the same rows in one folder per purchase month.
-
-    Readers see the old files until the new ones are complete, and later loads append as before. Rebalancing
-    merges small months into one file each and splits a large month between several writers.
-    """
-    current = orders.current()
-    if not any(commit.rows for commit in current if commit.label != COMPACTION):
-        return
-    by_month = orders.read().withColumn("year_month", month_of(PURCHASED)).hint("rebalance", "year_month")
-    orders.replace(by_month, COMPACTION, partition_by="year_month")
-
-
-def _monthly_folders(orders: StoredTable, compaction: Commit) -> DataFrame:
-    schema = StructType([*orders.read().schema, StructField("year_month", DateType())])
-    return orders.spark.read.schema(schema).parquet(orders.folder(compaction))
-
 
-def purchased_since(orders: StoredTable, first_day: date) -> DataFrame:
-    """The stored orders purchased from `first_day` on. Folders of earlier months are not opened."""
-    base, *appended = orders.current()
-    if base.label == COMPACTION:
-        months = _monthly_folders(orders, base).where(F.col("year_month") >= first_day.replace(day=1))
-        parts = [months.drop("year_month"), *([orders.read_commits(appended)] if appended else [])]
-    else:
-        parts = [orders.read()]
-    return union_all(parts).where(F.col(PURCHASED) >= midnight(str(first_day)))
+from orderloom.functions.lifecycle import PURCHASED, month_of
 
 
 def monthly_layout(orders: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,16 +26,21 @@ def curate(table: Table, raw: DataFrame, translation: DataFrame | None = None) -
 
 
 def full_load(
-    spark: SparkSession, raw_root: str, processed_root: str, tables: Sequence[Table] = PROCESSED_TABLES
+    spark: SparkSession,
+    raw_root: str,
+    processed_root: str,
+    tables: Sequence[Table] = PROCESSED_TABLES,
+    single_line: Collection[Table] = (),
 ) -> dict[str, DataFrame]:
     """Overwrite `<processed_root>/<table>` from `<raw_root>/<table>.csv`, and return the stored tables by name.
 
-    The tables load side by side, each in one pass without a shuffle.
+    The tables load side by side, each in one pass without a shuffle. `single_line` names the tables in whose files
+    no record spans lines, so that many tasks can share one file.
     """
     zone = ParquetZone(spark, processed_root)
 
     def load(table: Table) -> tuple[str, DataFrame]:
-        raw = read_typed(spark, input_path(spark, raw_root, table), table)
+        raw = read_typed(spark, input_path(spark, raw_root, table), table, table in single_line)
         translation = None
         if table == PRODUCTS:
             translation = read_inferred(spark, input_path(spark, raw_root, TRANSLATION), TRANSLATION.columns)

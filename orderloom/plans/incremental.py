@@ -1,20 +1,21 @@
 """Loading dated folders of CSV files into a processed zone that grows batch by batch.
 
 Facts are insert-only: a row is appended unless an equal one was stored before its file, and stored rows
-never change. Catalogues are replaced whole. Every write is a commit of a `StoredTable`, so after a failure
-the same date is simply loaded again.
+never change. Catalogues are replaced whole. Every target is a `PlainTable`: other tools can read it, a zone
+that they wrote can be continued, and after a failure the same date is simply loaded again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.lifecycle import APPROVED, PROMISED, PURCHASED, RECEIVED
+from orderloom.functions.lifecycle import APPROVED, PROMISED, PURCHASED, RECEIVED, day_of
 from orderloom.operators.unseen import unseen_rows
 from orderloom.plans import curation
 from orderloom.schema import (
@@ -32,7 +33,8 @@ from orderloom.schema import (
 from orderloom.session import run_concurrently
 from orderloom.sources.batches import DatedFiles
 from orderloom.sources.csv_files import csv_path, input_path, read_text, read_typed, text_schema, write_csv
-from orderloom.sources.stored_table import StoredTable
+from orderloom.sources.plain_table import Period, PlainTable
+from orderloom.sources.stored_table import REPLACE
 from orderloom.sources.tables import no_rows
 from orderloom.storage import Location
 
@@ -45,23 +47,30 @@ class LoadRule:
 
     `prepare` turns the file's rows, and those of the same date's `companions`, into rows to store.
     They are appended if unseen in `match_on`; without `match_on` they replace the table.
+    `dated_by` is a time in `match_on` by whose month the table is stored. Equal rows have equal times, so a batch
+    need only be compared with the months that it touches, however old those are.
     """
 
     prepare: Callable[..., DataFrame] = curation.unchanged
     match_on: Sequence[str] = ()
     companions: Sequence[Table] = ()
+    dated_by: str | None = None
 
 
 RULES = {
     CUSTOMERS: LoadRule(match_on=["customer_id"]),
     # A corrected carrier time alone does not make a new order row.
     ORDERS: LoadRule(
-        curation.keep_delivered, ["order_id", "customer_id", "order_status", PURCHASED, APPROVED, RECEIVED, PROMISED]
+        curation.keep_delivered,
+        ["order_id", "customer_id", "order_status", PURCHASED, APPROVED, RECEIVED, PROMISED],
+        dated_by=PURCHASED,
     ),
-    LINES: LoadRule(curation.with_total_price, LINES.columns),
+    LINES: LoadRule(curation.with_total_price, LINES.columns, dated_by="shipping_limit_date"),
     PAYMENTS: LoadRule(match_on=PAYMENTS.columns),
     # An edited message alone does not make a new review row.
-    REVIEWS: LoadRule(match_on=[name for name in REVIEWS.columns if name != "review_comment_message"]),
+    REVIEWS: LoadRule(
+        match_on=[name for name in REVIEWS.columns if name != "review_comment_message"], dated_by="review_creation_date"
+    ),
     PRODUCTS: LoadRule(curation.english_catalogue, companions=[TRANSLATION]),
     SELLERS: LoadRule(),
 }
@@ -89,17 +98,20 @@ class IncrementalZone:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._targets: dict[Table, StoredTable] = {}
+        self._targets: dict[Table, PlainTable] = {}
 
-    def target(self, table: Table) -> StoredTable:
+    def target(self, table: Table) -> PlainTable:
+        """The table under its name, or under its alias if only that one exists."""
         if table not in self._targets:
-            self._targets[table] = StoredTable(self.spark, f"{self.root}/{table.name}")
+            names = filter(None, (table.name, table.alias))
+            named, *others = [PlainTable(self.spark, f"{self.root}/{name}", RULES[table].dated_by) for name in names]
+            self._targets[table] = next((other for other in others if not named.exists() and other.exists()), named)
         return self._targets[table]
 
-    def read(self, table: Table) -> DataFrame:
-        """The stored rows; none if the table has not been created yet."""
-        target = self.target(table)
-        return target.read() if target.exists() else self._no_rows(table)
+    def read(self, table: Table, since: date | None = None) -> DataFrame:
+        """The stored rows; none if the table has not been created yet. `since` skips a dated table's earlier months."""
+        target, period = self.target(table), Period([(since, date.max)]) if since else None
+        return target.read(period) if target.exists() else self._no_rows(table)
 
     def _no_rows(self, table: Table) -> DataFrame:
         rule = RULES[table]
@@ -114,42 +126,53 @@ class IncrementalZone:
     def load(self, files: DatedFiles, table: Table, load_date: date, null_safe: bool = True) -> LoadOutcome:
         """Apply one date's file to one table. See `unseen_rows` for `null_safe`."""
         rule, target = RULES[table], self.target(table)
-        stored = target.current()
-        rows_before = sum(commit.rows for commit in stored)
+        existed, rows_before = target.exists(), target.row_count()
         batch, *companions = [files.read(load_date, source) for source in (table, *rule.companions)]
-        outdated_catalogue = not rule.match_on and stored and stored[-1].label > str(load_date)
+        outdated_catalogue = not rule.match_on and any(write.label > str(load_date) for write in target.history())
         if outdated_catalogue or any(file is None for file in (batch, *companions)):
             return LoadOutcome(load_date, table.name, "skipped", 0, 0, rows_before)
 
         batch.persist()
         try:
-            rows_read = batch.count()
+            # The calendar bounds the set of days.
+            day = day_of(rule.dated_by) if rule.dated_by else F.lit(None).cast("date")
+            rows_read, dated_rows, days = batch.agg(F.count("*"), F.count(day), F.collect_set(day)).first()
             rows = rule.prepare(batch, *companions)
             if not rule.match_on:
                 written = target.replace(rows, load_date).rows
                 return LoadOutcome(load_date, table.name, "replaced", rows_read, written, written)
-            if stored:
-                rows = unseen_rows(rows, target.read_commits(stored), rule.match_on, null_safe, rows_read)
+            if existed:
+                period = Period.around(days + [None] * (dated_rows < rows_read)) if rule.dated_by else None
+                rows = unseen_rows(rows, target.read(period), rule.match_on, null_safe, rows_read)
             written = target.append(rows, load_date).rows
-            action = "appended" if stored else "first_load"
+            action = "appended" if existed else "first_load"
             return LoadOutcome(load_date, table.name, action, rows_read, written, rows_before + written)
         finally:
             batch.unpersist()
 
     def export_snapshot(self, table: Table) -> None:
-        """Write the whole table as headed CSV, unless the snapshot already shows its latest change."""
-        commits = self.target(table).current()
-        if not commits:
+        """Write the whole table as headed CSV, unless the snapshot already shows its latest change.
+
+        The earlier snapshot is moved aside only when the new one is complete.
+        """
+        target = self.target(table)
+        if not target.exists():
             return
-        latest_change = max((commit.number for commit in commits if commit.rows), default=commits[0].number)
-        path = csv_path(self.root, table.name)
-        up_to_date = Location(self.spark, f"{path}/_commit-{latest_change}")
-        if not up_to_date.exists():
-            write_csv(self.target(table).read_commits(commits), path)
-            up_to_date.create_marker()
+        changes = [write.draft for write in target.history() if write.rows or write.kind == REPLACE]
+        # A folder without a log has no other sign of change than its size.
+        marker = f"_shows-{changes[-1] if changes else Location(self.spark, target.path).size()}"
+        snapshot = Location(self.spark, csv_path(self.root, table.name))
+        if not (snapshot / marker).exists():
+            draft = target.new_side_folder()
+            write_csv(target.read().select(*self._no_rows(table).columns), draft.uri)
+            (draft / marker).create_marker()
+            if snapshot.exists():
+                snapshot.move_to(target.new_side_folder())
+            draft.move_to(snapshot)
 
     def read_snapshot(self, table: Table) -> DataFrame:
-        """The snapshot's cells as text; no rows if the table has not been created yet."""
+        """The snapshot's cells as text, after renewing it if it is stale; no rows if there is no table yet."""
+        self.export_snapshot(table)
         nothing = self._no_rows(table)
         if not self.target(table).exists():
             return nothing.to(text_schema(nothing.columns))
@@ -164,14 +187,17 @@ def incremental_load(
     tables: Sequence[Table] = PROCESSED_TABLES,
     null_safe: bool = True,
     snapshots: bool = True,
+    single_line: Collection[Table] = (),
 ) -> list[LoadOutcome]:
     """Load `<raw_root>/<load_date>/<table>.csv` for one date, or for several in ascending order.
 
     The tables load side by side. Each snapshot is exported once, after the table's last date.
+    See `DatedFiles` for `single_line`.
     """
     if not Location(spark, raw_root).exists():
         raise FileNotFoundError(f"there is no raw zone at {raw_root}")
-    files, zone = DatedFiles(spark, raw_root), IncrementalZone(spark, processed_root)
+    Location(spark, processed_root).make_folder()
+    files, zone = DatedFiles(spark, raw_root, single_line), IncrementalZone(spark, processed_root)
     dates = [load_dates] if isinstance(load_dates, date) else sorted(load_dates)
 
     def load_table(table: Table) -> list[LoadOutcome]:

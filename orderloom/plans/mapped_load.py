@@ -6,7 +6,7 @@ Unlike the positional load, this one keeps times of day, the approval time and m
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,16 +45,17 @@ def mapped_load(
     raw: str | Mapping[str, Sequence[str]],
     processed_root: str,
     tables: Sequence[Table] = PROCESSED_TABLES,
+    single_line: Collection[Table] = (),
 ) -> dict[str, DataFrame]:
     """Overwrite the processed tables and return them by name.
 
     `raw` is the raw zone, or a list of paths for each table name. All headers are checked first: if one lacks
-    a mapped name, `MissingColumns` is raised and no table is touched.
+    a mapped name, `MissingColumns` is raised and no table is touched. See `full_load` for `single_line`.
     """
 
     def read(table: Table) -> DataFrame:
         paths = [input_path(spark, raw, table)] if isinstance(raw, str) else raw[table.name]
-        return read_mapped(spark, paths, MAPPINGS[table]).all_rows()
+        return read_mapped(spark, paths, MAPPINGS[table], table in single_line).all_rows()
 
     needed = [*tables, TRANSLATION] if PRODUCTS in tables else tables
     mapped = dict(zip(needed, run_concurrently(spark, read, needed)))

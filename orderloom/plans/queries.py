@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import null_profile, outcomes_frame, union_all
+from orderloom.operators.frames import content_totals, null_profile, outcomes_frame, union_all
 from orderloom.plans import changes, compaction, incremental, migration, warehouse
+from orderloom.plans.full_load import curate
 from orderloom.plans.full_load import full_load as run_full_load
 from orderloom.plans.incremental import RULES, IncrementalZone
 from orderloom.plans.mapped_load import mapped_load, mapped_order_files
@@ -19,6 +20,7 @@ from orderloom.schema import (
     LINES,
     ORDERS,
     PAYMENTS,
+    PROCESSED_TABLES,
     PRODUCTS,
     RAW_TABLES,
     REVIEWS,
@@ -31,7 +33,8 @@ from orderloom.sources.batches import DatedFiles, land_records, records_for
 from orderloom.sources.database import embedded_database
 from orderloom.sources.stored_table import KeyedTable, StoredTable
 from orderloom.sources.tables import SourceTables, empty_text_as_null, no_rows
-from orderloom.workspace import new_folder, scratch_folder
+from orderloom.sources.zones import ParquetZone
+from orderloom.workspace import new_folder, scratch_folder, write_counted
 
 
 @contextmanager
@@ -44,6 +47,18 @@ def raw_zone_of(
         yield raw_root
 
 
+def curated_zone(source: SourceTables, tables: Sequence[Table]) -> ParquetZone:
+    """The processed tables of a full load, without its detour through CSV."""
+    zone = ParquetZone(source.spark, new_folder(source.spark, "processed"))
+    translation = source.read_as_loaded(TRANSLATION)
+
+    def store(table: Table) -> None:
+        zone.overwrite(table, curate(table, source.read_as_loaded(table), translation))
+
+    run_concurrently(source.spark, store, tables)
+    return zone
+
+
 def source_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate eight tables from CSV into an embedded database, and tell for each whether it kept the rules."""
     source = SourceTables(spark, data_dir)
@@ -186,14 +201,36 @@ def incremental_reviews_plain_match(spark: SparkSession, data_dir: str) -> DataF
     """The reviews that each batch appends when null matches nothing, so that incomplete rows are stored again."""
     target = zone_after_all_batches(SourceTables(spark, data_dir), [REVIEWS], null_safe=False).target(REVIEWS)
     _, *appends = target.history()
-    dated = [(commit.label, target.read_commits([commit])) for commit in appends] or [(None, no_rows(spark, REVIEWS))]
+    dated = [(write.label, target.read_appended([write])) for write in appends] or [(None, no_rows(spark, REVIEWS))]
     return union_all(rows.select(F.lit(label).cast("date").alias("load_date"), "*") for label, rows in dated)
 
 
+def continue_existing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all dated files into plain Parquet folders without a log, and count what an ordinary reader then sees."""
+    source, root = SourceTables(spark, data_dir), new_folder(spark, "inherited")
+    folders = {table: table.alias or table.name for table in PROCESSED_TABLES}
+
+    def lay_out(table: Table) -> tuple[list[str], int]:
+        rows = RULES[table].prepare(*map(source.read_as_loaded, (table, *RULES[table].companions)))
+        return rows.columns, write_counted(rows, f"{root}/{folders[table]}")
+
+    inherited = dict(zip(folders.values(), run_concurrently(spark, lay_out, folders)))
+    with scratch_folder(spark, "raw") as raw_root:
+        incremental.incremental_load(spark, raw_root, root, land_records(source.batch_records, raw_root).load_dates())
+
+    def measure(folder: str) -> DataFrame:
+        columns, rows_before = inherited[folder]
+        totals = content_totals(spark.read.parquet(f"{root}/{folder}").select(*columns))
+        named = [F.lit(folder).alias("table_name"), F.lit(rows_before).cast("bigint").alias("rows_before")]
+        return totals.select(*named, "*").withColumnRenamed("row_count", "rows_after")
+
+    return union_all(run_concurrently(spark, measure, inherited))
+
+
 def compact_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the incrementally loaded orders into monthly folders, and describe each folder."""
     zone = zone_after_all_batches(SourceTables(spark, data_dir), [ORDERS])
-    compaction.compact_by_month(zone.target(ORDERS))
+    zone.target(ORDERS).compact()
     return compaction.monthly_layout(zone.read(ORDERS))
 
 

@@ -62,12 +62,17 @@ def order_facts(
     )
 
 
-def build_order_fact_table(source: SourceTables, name: str = "order_facts", path: str | None = None) -> DataFrame:
+def replace_named_table(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Create or replace the catalogue table `name`, stored at `path` or else in the session's warehouse."""
-    facts = order_facts(source.orders, source.customers, source.lines, source.payments, source.reviews)
     with _replacing_table:
-        facts.write.saveAsTable(name, format="parquet", mode="overwrite", **({"path": path} if path else {}))
-        return source.spark.table(name)
+        rows.write.saveAsTable(name, format="parquet", mode="overwrite", **({"path": path} if path else {}))
+        return rows.sparkSession.table(name)
+
+
+def build_order_fact_table(source: SourceTables, name: str = "order_facts", path: str | None = None) -> DataFrame:
+    """Store `order_facts` of the source tables with `replace_named_table`."""
+    facts = order_facts(source.orders, source.customers, source.lines, source.payments, source.reviews)
+    return replace_named_table(facts, name, path)
 
 
 def is_sampled(order_id: str, share: float) -> Column:

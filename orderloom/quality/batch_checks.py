@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.cells import DECIMAL_NUMBER, WHOLE_NUMBER, cell_text, parse_cell, split_record
 from orderloom.functions.rules import is_malformed, is_missing, is_too_long
-from orderloom.operators.frames import union_all
-from orderloom.schema import BATCH_RECORDS, RAW_TABLES, TIME, Table
+from orderloom.schema import BATCH_RECORDS, RAW_TABLES, TIME, Field, Table
 from orderloom.session import run_concurrently
-from orderloom.sources.batches import record_cells
-from orderloom.sources.csv_files import with_types
+from orderloom.sources.batches import with_cells
+from orderloom.sources.csv_files import numbered_names, with_types
+from orderloom.workspace import scratch_folder
 
 # Reasons for quarantining a record because of one cell, the most serious first.
 _CELL_FAULTS = {"missing_required": is_missing, "malformed_value": is_malformed, "too_long": is_too_long}
+# All tables' records are split in one pass, so their cells are named by position.
+_CELLS = numbered_names(max(len(table.fields) for table in RAW_TABLES))
+_QUARANTINE = "quarantine"
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:
@@ -53,40 +59,76 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     )
 
 
-def rule_violations(cells: DataFrame, table: Table, *by: str) -> DataFrame:
-    """Count the rows of `cells` that break the table's key, not-null and length rules, within each group `by`."""
-    counts = {(field.name, "not_null"): F.count_if(is_missing(field)) for field in table.fields if field.required}
-    counts |= {(field.name, "too_long"): F.count_if(is_too_long(field)) for field in table.fields if field.max_length}
-    if table.key:
-        counts[table.key, "repeated_key"] = F.count(table.key) - F.count_distinct(table.key)
-    findings = [
-        F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), count.alias("violations"))
-        for (column, rule), count in counts.items()
-    ]
-    return (
-        cells.groupBy(*by)
-        .agg(F.array(*findings).alias("findings"))
-        .select(*by, F.lit(table.name).alias("table_name"), F.inline("findings"))
-        .where(F.col("violations") > 0)
-    )
+def _placed_fields(table: Table) -> Iterator[tuple[str, Field]]:
+    """Each column's name, and its rules under the name of its cell."""
+    return ((field.name, replace(field, name=cell)) for field, cell in zip(table.fields, _CELLS))
+
+
+def _by_table(rule: Callable[[Table], Column]) -> Column:
+    """The `rule` of each record's own table; null for an unknown one."""
+    chosen = F
+    for table in RAW_TABLES:
+        chosen = chosen.when(F.col("table_name") == table.name, rule(table))
+    return chosen
+
+
+def _breaches(table: Table) -> Column:
+    """`column_name rule` for each rule of the table that a record breaks by itself, separated by commas."""
+    tests = [("not_null", is_missing), ("too_long", is_too_long)]
+    found = [F.when(test(cell), f"{name} {rule}") for name, cell in _placed_fields(table) for rule, test in tests]
+    return F.concat_ws(",", *found)
 
 
 def file_violations(records: DataFrame) -> DataFrame:
-    """`rule_violations` of every dated file, each judged on its own."""
-    return union_all(rule_violations(record_cells(records, table), table, "load_date") for table in RAW_TABLES)
+    """Count the records that break their table's key, not-null and length rules, each dated file on its own.
+
+    The records are scanned and split once, and only their keys are shuffled.
+    """
+    file = ["load_date", "table_name"]
+    key = _by_table(lambda table: F.col(_CELLS[table.columns.index(table.key)]) if table.key else F.lit(None))
+    keyed = F.struct(_by_table(lambda table: F.lit(f"{table.key} repeated_key")).alias("breaches"), key.alias("key"))
+    alone = F.struct(_by_table(_breaches).alias("breaches"), F.lit(None).cast("string").alias("key"))
+    findings = F.array(F.when(key.isNotNull(), keyed), alone)
+    counts = with_cells(records, _CELLS).select(*file, F.inline(findings)).where(F.col("breaches") != "")
+    counts = counts.groupBy(*counts.columns).count()
+    # The first record of a key is no violation.
+    violations = F.col("count") - F.col("key").isNotNull().cast("int")
+    column, rule = (F.split("breach", " ")[place] for place in (0, 1))
+    return (
+        counts.where(violations > 0)
+        .withColumn("breach", F.explode(F.split("breaches", ",")))
+        .groupBy(*file, column.alias("column_name"), rule.alias("rule"))
+        .agg(F.sum(violations).alias("violations"))
+    )
 
 
 def _fault(reason: str, column: str | None = None) -> Column:
     return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("column_name"))
 
 
-def _with_first_fault(records: DataFrame, table: Table) -> DataFrame:
-    """The table's records with their cells and their most serious, leftmost `fault`; null if they have none."""
+def _first_fault(table: Table) -> Column:
+    """A record's most serious, leftmost fault; null if it has none."""
     fault = F.when(F.col("cell_count") != len(table.fields), _fault("cell_count"))
     for reason, applies in _CELL_FAULTS.items():
-        for field in table.fields:
-            fault = fault.when(applies(field), _fault(reason, field.name))
-    return record_cells(records, table).withColumn("fault", fault)
+        for name, cell in _placed_fields(table):
+            fault = fault.when(applies(cell), _fault(reason, name))
+    return fault
+
+
+def judge_records(records: DataFrame) -> DataFrame:
+    """Each record's `destination`, from one scan: its table, with its `cells`, or the quarantine, with its `fault`."""
+    fault = _by_table(_first_fault).otherwise(_fault("unknown_table"))
+    is_sound = F.col("fault").isNull()
+    return (
+        with_cells(records, _CELLS)
+        .withColumn("fault", fault)
+        .select(
+            *["record_id", "load_date", "table_name", "fault"],
+            *[F.when(~is_sound, F.col(name)).alias(name) for name in ("header_line", "record_text")],
+            F.when(is_sound, F.struct(*_CELLS)).alias("cells"),
+            F.when(is_sound, F.col("table_name")).otherwise(_QUARANTINE).alias("destination"),
+        )
+    )
 
 
 def quarantine(records: DataFrame, root: str) -> DataFrame:
@@ -94,17 +136,15 @@ def quarantine(records: DataFrame, root: str) -> DataFrame:
 
     Returns the stored quarantine: the original records with their `reason` and `column_name`.
     """
-    spark = records.sparkSession
-
-    def accept(table: Table) -> DataFrame:
-        judged = _with_first_fault(records, table)
-        typed = with_types(judged.where(F.col("fault").isNull()), table)
-        sound = typed.select("record_id", "load_date", *table.columns)
-        sound.write.parquet(f"{root}/accepted/{table.name}", mode="overwrite")
-        return judged.where(F.col("fault").isNotNull())
-
-    unknown = records.where(~F.col("table_name").isin([table.name for table in RAW_TABLES]))
-    faulty = [unknown.withColumn("fault", _fault("unknown_table")), *run_concurrently(spark, accept, RAW_TABLES)]
-    refused = union_all(rows.select(*BATCH_RECORDS.columns, "fault.*") for rows in faulty)
-    refused.write.parquet(f"{root}/quarantine", mode="overwrite")
-    return spark.read.schema(refused.schema).parquet(f"{root}/quarantine")
+    spark, judged = records.sparkSession, judge_records(records)
+    with scratch_folder(spark, "judged") as folder:
+        judged.write.parquet(f"{folder}/records", partitionBy="destination")
+        stored = spark.read.schema(judged.schema).parquet(f"{folder}/records")
+        refused = stored.where(F.col("destination") == _QUARANTINE).select(*BATCH_RECORDS.columns, "fault.*")
+        outputs = {_QUARANTINE: refused}
+        for table in RAW_TABLES:
+            named = [F.col("cells")[cell.name].alias(name) for name, cell in _placed_fields(table)]
+            sound = stored.where(F.col("destination") == table.name).select("record_id", "load_date", *named)
+            outputs[f"accepted/{table.name}"] = with_types(sound, table)
+        run_concurrently(spark, lambda name: outputs[name].write.parquet(f"{root}/{name}", mode="overwrite"), outputs)
+    return spark.read.schema(refused.schema).parquet(f"{root}/{_QUARANTINE}")

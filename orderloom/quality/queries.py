@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.queries import zone_after_all_batches
-from orderloom.quality import audits, batch_checks
+from orderloom.plans.queries import curated_zone, zone_after_all_batches
+from orderloom.quality import audits, batch_checks, profiling
+from orderloom.schema import PROCESSED_TABLES
 from orderloom.sources.tables import SourceTables
 from orderloom.workspace import new_folder
 
@@ -63,3 +64,9 @@ def city_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """City names that the city reports split by spelling or merge across states."""
     source = SourceTables(spark, data_dir)
     return audits.city_spellings(source.delivered_orders, source.customers)
+
+
+def processed_zone_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create or replace the SQL table `processed_catalog`, which profiles every column of the processed zone."""
+    zone = curated_zone(SourceTables(spark, data_dir), PROCESSED_TABLES)
+    return profiling.catalog_zone(spark, zone.root, path=f"{new_folder(spark, 'warehouse')}/processed_catalog")

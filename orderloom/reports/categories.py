@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.lifecycle import PURCHASED, midnight, month_of
 from orderloom.functions.money import ratio, total
 from orderloom.operators.frames import with_copies
 from orderloom.operators.ordering import in_report_order, top_k
-from orderloom.operators.skew import salted_join
+from orderloom.operators.skew import hot_keys_by_column, salted_join
 
 FIRST_REPORTED_DAY = "2017-01-01"
 
@@ -101,38 +101,39 @@ def leaders_by_month(
 ) -> DataFrame:
     """The sum of the lines' `total_price` per purchase month, for each of the `k` leaders of `totals`.
 
-    Lines meet their orders first, because order ids spread far more evenly than product ids, and reach the
-    catalogue summed per product and month.
+    Lines are cut down to the leading products first, so only those meet their orders.
     """
     month = month_of(PURCHASED).alias("year_month")
     recent = orders.where(F.col(PURCHASED) >= midnight(since)).select("order_id", month)
-    sold = lines.select("order_id", "product_id", "total_price")
-    per_product = (
-        salted_join(sold, with_copies(recent, "copies", repeated_keys), "order_id")
-        .groupBy("product_id", "year_month")
-        .agg(total(F.col("total_price") * F.col("copies")).alias("total_sales"))
-    )
     leaders = F.broadcast(top_k(totals, "total_sales", "category", k))
     leading_products = _listings(catalogue, repeated_keys).join(leaders, "category", "left_semi")
+
+    hot = hot_keys_by_column(lines, ["product_id", "order_id"])
+    sold = lines.select("order_id", "product_id", "total_price")
+    kept = salted_join(sold, leading_products, "product_id", hot=hot["product_id"])
     return (
-        per_product.join(leading_products, "product_id")
+        salted_join(kept, with_copies(recent, "copies", repeated_keys), "order_id", hot=hot["order_id"])
         .groupBy("category", "year_month")
-        .agg(total(F.col("total_sales") * F.col("listings")).alias("total_sales"))
+        .agg(total(F.col("total_price") * (F.col("copies") * F.col("listings"))).alias("total_sales"))
     )
 
 
+def _pivot(monthly: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    cells = [total(F.when(belongs, F.col("total_sales"))) for belongs in columns.values()]
+    months = monthly.groupBy("year_month").agg(*cells) if cells else monthly.select("year_month").distinct()
+    # The names come last, since a category may be called anything, and two may differ only in case.
+    return in_report_order(months, "year_month").toDF("year_month", *columns)
+
+
 def pivot_by_pattern(monthly: DataFrame, columns: Mapping[str, str] = MONTHLY_COLUMNS) -> DataFrame:
     """One row per month of `leaders_by_month`, one column per category pattern. A cell without sales is null."""
-    cells = [
-        total(F.when(F.col("category").like(pattern), F.col("total_sales"))).alias(name)
-        for name, pattern in columns.items()
-    ]
-    return in_report_order(monthly.groupBy("year_month").agg(*cells), "year_month")
+    return _pivot(monthly, {name: F.col("category").like(pattern) for name, pattern in columns.items()})
 
 
-def pivot_by_leader(monthly: DataFrame) -> DataFrame:
-    """Like `pivot_by_pattern`, but with one column for each category that leads, whatever its name."""
-    return in_report_order(monthly.groupBy("year_month").pivot("category").agg(total("total_sales")), "year_month")
+def pivot_by_leader(monthly: DataFrame, totals: DataFrame, k: int = 5) -> DataFrame:
+    """Like `pivot_by_pattern`, but with one column for each of the `k` leaders that has a name, best first."""
+    names = [row["category"] for row in top_k(totals, "total_sales", "category", k).collect()]
+    return _pivot(monthly, {name: F.col("category") == name for name in names if name is not None})
 
 
 def highest_mean_price(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:

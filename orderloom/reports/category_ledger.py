@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from orderloom.plans.incremental import IncrementalZone
 from orderloom.reports.categories import add_up, category_totals, product_totals, totals_by_category
 from orderloom.schema import LINES, PRODUCTS
-from orderloom.sources.stored_table import StoredTable
+from orderloom.sources.stored_table import APPEND, StoredTable
 
 
 class CategoryLedger:
     """Stored sales per product, and per load date the sales per category derived from them.
 
     Totals are kept per product because a new catalogue refiles or drops a product's whole history.
-    Their commit label is the number of the last commit of order lines that they include.
+    Their commit label is the number of the last write of order lines that they include.
     """
 
     def __init__(self, zone: IncrementalZone, root: str):
@@ -34,15 +34,14 @@ class CategoryLedger:
 
     def _current_product_totals(self) -> DataFrame:
         lines = self._zone.target(LINES)
-        stored = lines.current()
-        if not stored:
+        if not lines.history():
             return product_totals(self._zone.read(LINES))
         included = max((int(commit.label) for commit in self._per_product.current()), default=0)
-        fresh = [commit for commit in stored if commit.number > included]
-        if fresh == stored:
+        fresh = lines.history()[included:]
+        if not included or any(write.kind != APPEND for write in fresh):
             self._per_product.replace(product_totals(lines.read()), str(fresh[-1].number))
         elif fresh:
-            both = self._per_product.read().unionByName(product_totals(lines.read_commits(fresh)))
+            both = self._per_product.read().unionByName(product_totals(lines.read_appended(fresh)))
             self._per_product.replace(add_up(both, "product_id"), str(fresh[-1].number))
         return self._per_product.read()
 

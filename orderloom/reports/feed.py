@@ -6,7 +6,7 @@ A report is one small file, of days, months, categories or busy cities, and is r
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,11 @@ from orderloom.operators.frames import union_all
 from orderloom.operators.ordering import in_report_order
 from orderloom.reports.kpis import exact_kpis
 from orderloom.reports.orders import APPROVAL_STAGES, CARRIER_STAGES
-from orderloom.schema import CUSTOMERS, PRODUCTS, REVIEWS
+from orderloom.schema import CUSTOMERS, PRODUCTS, REVIEWS, Table
 from orderloom.session import run_concurrently
-from orderloom.sources.csv_files import csv_path, read_header, read_text, write_single_file
-from orderloom.sources.zones import Zone
+from orderloom.sources.csv_files import csv_path, numbered_names, read_header, read_text, write_single_file
+
+KPIS = "kpis"
 
 _MEAN_COLUMNS = {*CARRIER_STAGES, *APPROVAL_STAGES}
 
@@ -30,29 +31,45 @@ def _place_in_partition() -> Column:
 def read_report(spark: SparkSession, presentation_root: str, name: str) -> DataFrame:
     """Each row's `position` from 1, then the report's cells as text."""
     path = csv_path(presentation_root, name)
-    return read_text(spark, path, read_header(spark, path)).select(_place_in_partition(), "*")
+    header = read_header(spark, path)
+    cells = read_text(spark, path, numbered_names(len(header)))
+    return cells.select(_place_in_partition(), "*").toDF("position", *header)
 
 
-def published_measures(spark: SparkSession, presentation_root: str, names: Sequence[str]) -> DataFrame:
+def _by_place(report: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """The report under safe column names, and each header name with its column."""
+    _, *header = report.columns
+    names = numbered_names(len(header))
+    return report.toDF("position", *names), list(zip(header, map(F.col, names)))
+
+
+def published_cells(spark: SparkSession, presentation_root: str, names: Sequence[str]) -> DataFrame:
     """The reports in one long table: a row per report row and numeric column, labelled by the first column."""
 
     def unfold(name: str) -> DataFrame:
-        report = read_report(spark, presentation_root, name)
-        _, label, *measures = report.columns
-        cells = report.unpivot(["position", F.col(label).alias("label")], measures, "measure", "value")
-        return cells.withColumn("value", F.col("value").cast("double")).select(F.lit(name).alias("report"), "*")
+        report, ((_, label), *measures) = _by_place(read_report(spark, presentation_root, name))
+        cells = [F.struct(F.lit(place), F.lit(measure), cell) for place, (measure, cell) in enumerate(measures, 2)]
+        shape = "struct<column_position: int, measure: string, value: double>"
+        typed = F.array(*[cell.cast(shape) for cell in cells]).cast(f"array<{shape}>")
+        return report.select(F.lit(name).alias("report"), "position", label.alias("label"), F.inline(typed))
 
     return union_all(run_concurrently(spark, unfold, names))
 
 
+def published_measures(spark: SparkSession, presentation_root: str, names: Sequence[str]) -> DataFrame:
+    """`published_cells` of reports whose columns are told apart by name alone."""
+    return published_cells(spark, presentation_root, names).drop("column_position")
+
+
 def json_records(report: DataFrame) -> DataFrame:
     """Each row of `read_report` as a JSON object of strings. Means get six decimals, and null is empty text."""
 
-    def member(name: str) -> Column:
-        text = F.col(name).cast("decimal(38,6)").cast("string") if name in _MEAN_COLUMNS else F.col(name)
+    def member(name: str, cell: Column) -> Column:
+        text = cell.cast("decimal(38,6)").cast("string") if name in _MEAN_COLUMNS else cell
         return F.coalesce(text, F.lit("")).alias(name)
 
-    return report.select("position", F.to_json(F.struct(*map(member, report.columns[1:]))).alias("record"))
+    report, columns = _by_place(report)
+    return report.select("position", F.to_json(F.struct(*[member(*column) for column in columns])).alias("record"))
 
 
 def publish_feed(spark: SparkSession, presentation_root: str, feed_root: str, names: Sequence[str]) -> DataFrame:
@@ -71,10 +88,19 @@ def publish_feed(spark: SparkSession, presentation_root: str, feed_root: str, na
     return union_all(run_concurrently(spark, publish, names))
 
 
-def publish_kpis(zone: Zone, feed_root: str) -> None:
-    """Write the zone's four headline counts to `<feed_root>/kpis.json` as one object of numbers."""
-    counts = exact_kpis(zone.read(PRODUCTS), zone.read(CUSTOMERS), zone.read(REVIEWS))
-    write_single_file(counts, f"{feed_root}/kpis.json", "json")
+def publish_kpis(read: Callable[[Table], DataFrame], feed_root: str) -> None:
+    """Write the four headline counts to `<feed_root>/kpis.json`. `read` gives a zone's tables, or their snapshots."""
+    write_single_file(exact_kpis(*map(read, (PRODUCTS, CUSTOMERS, REVIEWS))), f"{feed_root}/{KPIS}.json", "json")
+
+
+def published_records(spark: SparkSession, feed_root: str, names: Sequence[str]) -> DataFrame:
+    """`document`, `position` and `record` of the written documents, which hold one record per line."""
+    documents = spark.read.text([f"{feed_root}/{name}.json" for name in names], wholetext=True)
+    name, lines = F.regexp_replace("_metadata.file_name", r"\.json\z", ""), F.split(F.btrim("value", F.lit("\n")), "\n")
+    records = F.when(name == KPIS, lines).otherwise(F.slice(lines, 2, F.size(lines) - 2))
+    return documents.select(name.alias("document"), F.posexplode(records)).select(
+        "document", (F.col("pos") + 1).alias("position"), F.ltrim("col", F.lit(",")).alias("record")
+    )
 
 
 def chart_order(category_report: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from orderloom.plans.incremental import IncrementalZone
 from orderloom.reports import categories, orders
-from orderloom.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS
+from orderloom.schema import CUSTOMERS, LINES, ORDERS, PROCESSED_TABLES, PRODUCTS, Table
 from orderloom.session import run_concurrently
 from orderloom.sources.csv_files import csv_path, write_single_file
 from orderloom.sources.zones import ParquetZone, Zone, register_views
@@ -17,6 +19,23 @@ from orderloom.storage import Location
 REPORTED_TABLES = (CUSTOMERS, ORDERS, LINES, PRODUCTS)
 
 
+@dataclass(frozen=True)
+class ShopSettings:
+    """What differs from shop to shop.
+
+    A city needs `min_city_orders` to appear in the delivery report. The monthly report starts at `first_month`, given
+    as yyyy-MM. With `by_leader` its columns are the leading categories themselves, instead of five fixed patterns.
+    """
+
+    min_city_orders: int = orders.BUSY_CITY_ORDERS
+    first_month: str = categories.FIRST_REPORTED_DAY.removesuffix("-01")
+    by_leader: bool = False
+
+    @property
+    def first_day(self) -> date:
+        return date.fromisoformat(f"{self.first_month}-01")
+
+
 @dataclass(frozen=True)
 class Edition:
     """One set of five reports: their file names, and the choices in which the sets differ."""
@@ -28,8 +47,6 @@ class Edition:
     delivery: str = "city_by_delivery_time_stats"
     upper_case: bool = False
     from_approval: bool = False
-    min_city_orders: int = orders.BUSY_CITY_ORDERS
-    since: str = categories.FIRST_REPORTED_DAY
 
     @property
     def names(self) -> list[str]:
@@ -40,13 +57,23 @@ DASHBOARD = Edition()
 ANALYSIS = Edition(cities="orders_per_city", category_sales="category_wise_sales", upper_case=True, from_approval=True)
 
 
-def publish(zone: Zone, presentation_root: str, edition: Edition, repeated_keys: bool = False) -> list[str]:
+def publish(
+    zone: Zone,
+    presentation_root: str,
+    edition: Edition = DASHBOARD,
+    settings: ShopSettings = ShopSettings(),
+    exposed: Sequence[Table] = REPORTED_TABLES,
+) -> list[str]:
     """Replace `<presentation_root>/<report>.csv` for the five reports, and return their names.
 
-    The two city reports share one aggregation, and so do the two category reports.
+    The two city reports share one aggregation, and so do the two category reports. The `exposed` tables stay
+    open to the session's SQL by name.
     """
-    tables = register_views(zone, REPORTED_TABLES)
+    tables, since = register_views(zone, exposed), settings.first_day
     delivered, lines = tables[ORDERS], tables[LINES]
+    # Only the incremental zone repeats keys, and only it has monthly folders to pass over.
+    repeated_keys = isinstance(zone, IncrementalZone)
+    recent = zone.read(ORDERS, since) if repeated_keys else delivered
     catalogue = tables[PRODUCTS].withColumnRenamed("product_category_name_english", "category")
     stages = orders.APPROVAL_STAGES if edition.from_approval else orders.CARRIER_STAGES
 
@@ -54,14 +81,18 @@ def publish(zone: Zone, presentation_root: str, edition: Edition, repeated_keys:
     per_category = categories.category_totals(lines, catalogue, repeated_keys).persist()
     try:
         monthly = categories.leaders_by_month(
-            delivered, lines, catalogue, per_category, since=edition.since, repeated_keys=repeated_keys
+            recent, lines, catalogue, per_category, since=str(since), repeated_keys=repeated_keys
         )
+        if settings.by_leader:
+            monthly = categories.pivot_by_leader(monthly, per_category)
+        else:
+            monthly = categories.pivot_by_pattern(monthly)
         reports = {
             edition.daily: orders.per_day(delivered),
             edition.cities: orders.per_city(per_city),
             edition.category_sales: categories.with_others(per_category, upper_case=edition.upper_case),
-            edition.monthly: categories.pivot_by_pattern(monthly),
-            edition.delivery: orders.stage_days_by_city(per_city, edition.min_city_orders),
+            edition.monthly: monthly,
+            edition.delivery: orders.stage_days_by_city(per_city, settings.min_city_orders),
         }
         run_concurrently(
             zone.spark, lambda name: write_single_file(reports[name], csv_path(presentation_root, name)), reports
@@ -72,21 +103,27 @@ def publish(zone: Zone, presentation_root: str, edition: Edition, repeated_keys:
     return edition.names
 
 
-def publish_reports(spark: SparkSession, processed_root: str, presentation_root: str) -> list[str]:
-    """Publish the dashboard's reports from the zone of a full load."""
-    return publish(ParquetZone(spark, processed_root), presentation_root, DASHBOARD)
+def publish_reports(
+    spark: SparkSession, processed_root: str, presentation_root: str, settings: ShopSettings = ShopSettings()
+) -> list[str]:
+    """Publish the dashboard's reports from the zone of a full load, and expose its seven tables."""
+    return publish(ParquetZone(spark, processed_root), presentation_root, DASHBOARD, settings, PROCESSED_TABLES)
 
 
-def publish_incremental_reports(spark: SparkSession, processed_root: str, presentation_root: str) -> list[str]:
+def publish_incremental_reports(
+    spark: SparkSession, processed_root: str, presentation_root: str, settings: ShopSettings = ShopSettings()
+) -> list[str]:
     """Publish the dashboard's reports from the incremental zone, where every stored version of a row counts.
 
     The file names are those of `publish_reports`, so give these reports a presentation folder of their own.
     """
     if not Location(spark, processed_root).exists():
         raise FileNotFoundError(f"there is no incremental zone at {processed_root}")
-    return publish(IncrementalZone(spark, processed_root), presentation_root, DASHBOARD, repeated_keys=True)
+    return publish(IncrementalZone(spark, processed_root), presentation_root, DASHBOARD, settings)
 
 
-def publish_analysis_reports(spark: SparkSession, processed_root: str, presentation_root: str) -> list[str]:
+def publish_analysis_reports(
+    spark: SparkSession, processed_root: str, presentation_root: str, settings: ShopSettings = ShopSettings()
+) -> list[str]:
     """Publish the analyst's reports from the zone of a mapped load, which has the approval times."""
-    return publish(ParquetZone(spark, processed_root), presentation_root, ANALYSIS)
+    return publish(ParquetZone(spark, processed_root), presentation_root, ANALYSIS, settings)

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.operators.frames import empty_frame, union_all
 from orderloom.plans.curation import english_catalogue, keep_delivered, with_total_price
-from orderloom.plans.full_load import curate
 from orderloom.plans.mapped_load import mapped_load
-from orderloom.plans.queries import raw_zone_of, zone_after_all_batches, zone_before_first_batch
+from orderloom.plans.queries import curated_zone, raw_zone_of, zone_after_all_batches, zone_before_first_batch
 from orderloom.reports import categories, feed, kpis, orders, publishing
 from orderloom.reports.category_ledger import CategoryLedger
-from orderloom.reports.publishing import DASHBOARD, REPORTED_TABLES
-from orderloom.schema import CUSTOMERS, LINES, PROCESSED_TABLES, PRODUCTS, REVIEWS, TRANSLATION, Table
+from orderloom.reports.publishing import DASHBOARD, REPORTED_TABLES, ShopSettings
+from orderloom.reports.refresh import DASHBOARD_TABLES, refresh_dashboard
+from orderloom.schema import CUSTOMERS, LINES, PROCESSED_TABLES, PRODUCTS, REVIEWS, TRANSLATION
 from orderloom.session import run_concurrently
 from orderloom.sources.csv_files import csv_path, write_single_file
 from orderloom.sources.tables import SourceTables
-from orderloom.sources.zones import ParquetZone, run_sql
-from orderloom.workspace import new_folder
+from orderloom.sources.zones import run_sql
+from orderloom.workspace import materialize, new_folder
 
 STATE_TOTALS_SQL = """
 WITH details AS (
@@ -64,18 +65,6 @@ def _city_totals(source: SourceTables, stages: orders.Stages = orders.CARRIER_ST
     return orders.city_totals(keep_delivered(source.orders), source.customers, stages)
 
 
-def _curated_zone(source: SourceTables, tables: Sequence[Table]) -> ParquetZone:
-    """The processed tables of a full load, without its detour through CSV."""
-    zone = ParquetZone(source.spark, new_folder(source.spark, "processed"))
-    translation = source.read_as_loaded(TRANSLATION)
-
-    def store(table: Table) -> None:
-        zone.overwrite(table, curate(table, source.read_as_loaded(table), translation))
-
-    run_concurrently(source.spark, store, tables)
-    return zone
-
-
 def orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders per purchase day."""
     return orders.per_day(SourceTables(spark, data_dir).delivered_orders)
@@ -169,15 +158,22 @@ def snapshot_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, sales, payments and reviews per state, asked as SQL text over the processed tables."""
-    return run_sql(_curated_zone(SourceTables(spark, data_dir), PROCESSED_TABLES), STATE_TOTALS_SQL)
+    return run_sql(curated_zone(SourceTables(spark, data_dir), PROCESSED_TABLES), STATE_TOTALS_SQL)
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's five CSV reports, and return the measures in the files."""
-    zone, root = _curated_zone(SourceTables(spark, data_dir), REPORTED_TABLES), new_folder(spark, "presentation")
+    zone, root = curated_zone(SourceTables(spark, data_dir), PROCESSED_TABLES), new_folder(spark, "presentation")
     return feed.published_measures(spark, root, publishing.publish_reports(spark, zone.root, root))
 
 
+def publish_shop_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five CSV reports with a smaller shop's settings, and return the cells in the files."""
+    zone, root = curated_zone(SourceTables(spark, data_dir), PROCESSED_TABLES), new_folder(spark, "presentation")
+    settings = ShopSettings(min_city_orders=100, first_month="2016-10", by_leader=True)
+    return feed.published_cells(spark, root, publishing.publish_reports(spark, zone.root, root, settings))
+
+
 def publish_incremental_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's five CSV reports after the latest batch, and return the measures in the files."""
     zone = zone_after_all_batches(SourceTables(spark, data_dir), REPORTED_TABLES)
@@ -195,8 +191,20 @@ def publish_analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's reports, turn them into JSON documents, and return the records."""
-    zone, root = _curated_zone(SourceTables(spark, data_dir), REPORTED_TABLES), new_folder(spark, "presentation")
-    return feed.publish_feed(spark, root, f"{root}/feed", publishing.publish_reports(spark, zone.root, root))
+    zone, root = curated_zone(SourceTables(spark, data_dir), REPORTED_TABLES), new_folder(spark, "presentation")
+    return feed.publish_feed(spark, root, f"{root}/feed", publishing.publish(zone, root))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the dashboard with each dated batch in turn, and return the records that its documents held each time."""
+    files, zone = zone_before_first_batch(SourceTables(spark, data_dir), DASHBOARD_TABLES)
+    reports_root, feed_root = new_folder(spark, "presentation-incremental"), new_folder(spark, "feed")
+    shown = [empty_frame(spark, "load_date date, document string, position int, record string")]
+    for load_date in files.load_dates():
+        names = refresh_dashboard(spark, load_date, files.root, zone.root, reports_root, feed_root)
+        records = feed.published_records(spark, feed_root, names)
+        shown.append(materialize(records.withColumn("load_date", F.lit(load_date)), "documents"))
+    return union_all(shown)
 
 
 def chart_category_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,6 +176,19 @@ BATCH_RECORDS = Table(
     key="record_id",
 )
 
+# A separate survey: it is not in the source database and has no dated files.
+FOLLOWUP_REVIEWS = Table(
+    "followup_reviews",
+    (
+        Field("followup_id", BIGINT, required=True),
+        Field("order_id", TEXT, required=True),
+        Field("review_score", INT),
+        Field("review_answer_timestamp", TIME),
+        Field("review_comment_message", TEXT),
+    ),
+    key="followup_id",
+)
+
 PROCESSED_TABLES = (CUSTOMERS, ORDERS, LINES, PAYMENTS, REVIEWS, PRODUCTS, SELLERS)
 RAW_TABLES = (*PROCESSED_TABLES, TRANSLATION)
 SOURCE_TABLES = (*RAW_TABLES, GEOLOCATION)

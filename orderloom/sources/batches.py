@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.cells import cell_text, split_record
 from orderloom.schema import RAW_TABLES, Table
 from orderloom.sources.csv_files import (
-    READ_OPTIONS,
     csv_path,
     input_path,
+    read_options,
     read_typed,
     scan_cells,
     text_schema,
@@ -32,14 +32,18 @@ def records_for(records: DataFrame, *tables: Table) -> DataFrame:
     return records.where(F.col("table_name").isin([table.name for table in tables]))
 
 
-def record_cells(records: DataFrame, table: Table) -> DataFrame:
-    """The records of one table with `cell_count` and their cells as text, named by position."""
+def with_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records with `cell_count` and their leading cells as text, under `names`."""
     cells = F.col("cells")
-    by_position = [cell_text(F.get(cells, position)).alias(name) for position, name in enumerate(table.columns)]
+    by_position = [cell_text(F.get(cells, position)).alias(name) for position, name in enumerate(names)]
     # Filters are not pushed through a generator, so they cannot inline the split and repeat it for every cell.
     once_per_record = F.inline(F.array(F.struct(F.size(cells).alias("cell_count"), *by_position)))
-    split = records_for(records, table).withColumn("cells", split_record(F.col("record_text")))
-    return split.select(*records.columns, once_per_record)
+    return records.withColumn("cells", split_record(F.col("record_text"))).select(*records.columns, once_per_record)
+
+
+def record_cells(records: DataFrame, table: Table) -> DataFrame:
+    """The records of one table `with_cells` named by its columns."""
+    return with_cells(records_for(records, table), table.columns)
 
 
 def typed_records(records: DataFrame, table: Table) -> DataFrame:
@@ -65,11 +69,15 @@ def load_date_of(file_path: Column) -> Column:
 
 
 class DatedFiles:
-    """A raw zone with one folder per load date. Any file may be absent on any date."""
+    """A raw zone with one folder per load date. Any file may be absent on any date.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `single_line` names the tables in whose files no record spans lines.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, single_line: Collection[Table] = ()):
         self.spark = spark
         self.root = root
+        self.single_line = single_line
 
     def load_dates(self) -> list[date]:
         names = Location(self.spark, self.root).names()
@@ -81,7 +89,7 @@ class DatedFiles:
     def read(self, load_date: date, table: Table) -> DataFrame | None:
         """One typed file, or None if it is absent. Every other failure to read it is raised."""
         file = self.file(load_date, table)
-        return read_typed(self.spark, file.uri, table) if file.exists() else None
+        return read_typed(self.spark, file.uri, table, table in self.single_line) if file.exists() else None
 
     def paths(self, table: Table) -> list[str]:
         """The table's files of all dates, cut so that all parts below one path have the same header."""
@@ -96,13 +104,16 @@ class DatedFiles:
         paths = self.paths(table)
         if not paths:
             return no_rows(self.spark, table).select(F.lit(None).cast("date").alias("load_date"), "*")
-        typed = with_types(scan_cells(self.spark, paths, table.columns), table)
+        typed = with_types(scan_cells(self.spark, paths, table.columns, table in self.single_line), table)
         return typed.select(load_date_of(F.col("file_path")).alias("load_date"), *table.columns)
 
-    def stream(self, table: Table) -> DataFrame:
-        """The table's typed files as a stream. Move each file into place once it is complete."""
-        reader = self.spark.readStream.options(**READ_OPTIONS).schema(text_schema(table.columns))
-        return with_types(reader.csv(csv_path(f"{self.root}/*", table.name)), table)
+    def stream(self, table: Table, crlf: bool = False) -> DataFrame:
+        """The table's typed files as a stream. Move each file into place once it is complete.
+
+        Future headers cannot be looked at, so say `crlf` if records end in CRLF and those inside cells must be kept.
+        """
+        reader = self.spark.readStream.options(**read_options(table in self.single_line, crlf))
+        return with_types(reader.csv(csv_path(f"{self.root}/*", table.name), text_schema(table.columns)), table)
 
 
 def _write_parts(records: DataFrame, path: str) -> None:

@@ -1,13 +1,17 @@
 """Headed UTF-8 CSV with doubled quotes, in which text is never trimmed and may span lines.
 
-Wherever a "file" is read, it may be one file of any size or a folder of headed parts. Parts are the cheaper form
-for a large table, so that is how tables are written.
+Wherever a "file" is read, it may be one file or a folder of headed parts, and it means the same at every size. Where
+records may span lines, one task reads each part, so tables are written in parts. A caller who knows that no record of
+a table spans lines can say `single_line`, and any number of tasks then share a file.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +20,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 from orderloom.functions.cells import parse_cell
 from orderloom.operators.frames import union_all
 from orderloom.schema import Table
-from orderloom.sources.large_csv import read_in_parallel
 from orderloom.storage import Location
 from orderloom.workspace import scratch_folder
 
-LARGE_FILE_BYTES = 512 * 2**20
-
-READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
+_HEADER_BYTES = 4_096
 _WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def read_options(single_line: bool = False, crlf: bool = False) -> dict[str, str | bool]:
+    """With `crlf`, records must end in CRLF. Left to find that out, the parser would turn those in cells into LF."""
+    line_end = {"lineSep": "\r\n"} if crlf and not single_line else {}
+    return {"header": True, "escape": '"', "recursiveFileLookup": True, "multiLine": not single_line, **line_end}
+
+
 def csv_path(root: str, name: str) -> str:
     return f"{root}/{name}.csv"
 
@@ -37,33 +44,78 @@ def input_path(spark: SparkSession, root: str, table: Table) -> str:
     return by_alias if only_by_alias else path
 
 
+def numbered_names(count: int) -> list[str]:
+    """Column names that are safe to use, whatever a header says."""
+    return [f"cell_{place}" for place in range(count)]
+
+
 def text_schema(columns: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
+def parts_of(spark: SparkSession, path: str) -> Iterator[Location]:
+    """The file itself, or the parts of a folder that are not empty."""
+    file = Location(spark, path)
+    if not file.exists():
+        raise FileNotFoundError(path)
+    return iter([file]) if file.is_file() else (file / name for name, size in file.data_files() if size)
+
+
+def _opening(part: Location) -> tuple[list[str], bool]:
+    """The cells of a part's header, and whether it ends in CRLF."""
+    wanted = _HEADER_BYTES
+    while True:
+        start = part.first_bytes(wanted)
+        text = io.StringIO(start.decode("utf-8-sig", "replace"), newline="")
+        header, end = next(filter(None, csv.reader(text)), []), text.tell()
+        if text.read(1) or len(start) < wanted:
+            return header, text.getvalue()[:end].endswith("\r\n")
+        wanted *= 2
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**READ_OPTIONS).csv(path).columns
+    """The header's cells exactly as written, blank and repeated ones included. Of a folder, those of one part."""
+    return next((_opening(part)[0] for part in parts_of(spark, path)), [])
+
+
+def _by_line_end(spark: SparkSession, paths: Sequence[str]) -> dict[bool, list[str]]:
+    """Paths by whether their records end in CRLF. A folder is looked at part by part only if its first one does."""
+    grouped = defaultdict(list)
+    for path in paths:
+        endings = ((part.uri, _opening(part)[1]) for part in parts_of(spark, path))
+        first, is_crlf = next(endings, (path, False))
+        for uri, crlf in [(first, True), *endings] if is_crlf else [(path, False)]:
+            grouped[crlf].append(uri)
+    return grouped
+
+
+def _scans(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, single_line: bool = False, **options: str | bool
+) -> Iterator[DataFrame]:
+    for crlf, group in _by_line_end(spark, paths).items():
+        yield spark.read.options(**read_options(single_line, crlf), **options).csv(group, schema)
 
 
-def scan_cells(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], **options: str | bool) -> DataFrame:
-    """Each record's `file_path` and its cells as text, bound to `columns` by position.
+def scan_cells(
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], single_line: bool = False, **options: str | bool
+) -> DataFrame:
+    """Each record's cells as text, bound to `columns` by position, and last its `file_path`.
 
     Surplus cells are ignored, and empty or missing ones are null. `options` go to the CSV parser.
     """
-    schema, options = text_schema(columns), {**READ_OPTIONS, **options}
-    files = [Location(spark, path) for path in paths]
-    large = [file.uri for file in files if file.is_file() and file.size() > LARGE_FILE_BYTES]
-    scans = [read_in_parallel(spark, path, schema, options).withColumn("file_path", F.lit(path)) for path in large]
-    if others := [path for path in paths if path not in large]:
-        scans.append(spark.read.options(**options).csv(others, schema).select("*", "_metadata.file_path"))
-    return union_all(scans)
+    return union_all(
+        cells.select("*", cells.metadataColumn("_metadata")["file_path"]).toDF(*numbered_names(len(columns) + 1))
+        for cells in _scans(spark, paths, text_schema(columns), single_line, **options)
+    ).toDF(*columns, "file_path")
 
 
-def read_text(spark: SparkSession, path: str, columns: Sequence[str], keep_empty_text: bool = False) -> DataFrame:
+def read_text(
+    spark: SparkSession, path: str, columns: Sequence[str], keep_empty_text: bool = False, single_line: bool = False
+) -> DataFrame:
     """The cells of one file as text. With `keep_empty_text`, a pair of quotes is empty text rather than null."""
     # Bare empty cells always read as the null marker. A marker that no cell holds leaves "" as text.
     options = {"nullValue": uuid.uuid4().hex} if keep_empty_text else {}
-    return scan_cells(spark, [path], columns, **options).drop("file_path")
+    return union_all(_scans(spark, [path], text_schema(columns), single_line, **options))
 
 
 def with_types(cells: DataFrame, table: Table) -> DataFrame:
@@ -71,16 +123,16 @@ def with_types(cells: DataFrame, table: Table) -> DataFrame:
     return cells.withColumns({field.name: parse_cell(F.col(field.name), field.stored_type) for field in table.fields})
 
 
-def read_typed(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_typed(spark: SparkSession, path: str, table: Table, single_line: bool = False) -> DataFrame:
     """Read by position with the table's fixed schema, whatever the header says."""
-    return with_types(read_text(spark, path, table.columns), table)
+    return with_types(read_text(spark, path, table.columns, single_line=single_line), table)
 
 
 def read_inferred(spark: SparkSession, path: str, keep_as_text: Sequence[str] = ()) -> DataFrame:
     """Read by header with inferred types. `keep_as_text` protects names such as "007" from becoming numbers."""
-    inferred = spark.read.options(**READ_OPTIONS).csv(path, inferSchema=True).schema
+    inferred = spark.read.options(**read_options()).csv(path, inferSchema=True).schema
     fields = [StructField(field.name, StringType()) if field.name in keep_as_text else field for field in inferred]
-    return spark.read.options(**READ_OPTIONS).schema(StructType(fields)).csv(path)
+    return union_all(_scans(spark, [path], StructType(fields)))
 
 
 def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = False) -> None:
@@ -97,10 +149,14 @@ def write_single_file(rows: DataFrame, path: str, file_format: str = "csv") -> N
 
     The earlier file is touched only after the new content is complete.
     """
-    spark = rows.sparkSession
+    spark, header = rows.sparkSession, ""
+    if file_format == "csv":
+        # Spark's writer would refuse names that differ only in case.
+        csv.writer(line := io.StringIO()).writerow(rows.columns)
+        rows, header = rows.toDF(*numbered_names(len(rows.columns))), line.getvalue().removesuffix("\r\n") + "\n"
     with scratch_folder(spark, "draft") as folder:
         draft = Location(spark, f"{folder}/content")
         writer = rows.coalesce(1).write.options(**_WRITE_OPTIONS, emptyValue="", maxRecordsPerFile=0)
-        writer.save(draft.uri, file_format)
+        writer.save(draft.uri, file_format, header=False)
         (part,) = [name for name in draft.names() if name.startswith("part-")]
-        (draft / part).copy_file_to(Location(spark, path))
+        (draft / part).copy_file_to(Location(spark, path), header.encode())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.cells import parse_cell
 from orderloom.operators.frames import empty_frame, union_all
 from orderloom.session import run_concurrently
-from orderloom.sources.csv_files import read_header, scan_cells
+from orderloom.sources.csv_files import numbered_names, parts_of, read_header, scan_cells
 
 
 @dataclass(frozen=True)
@@ -46,23 +47,40 @@ class MappedFiles:
         return self.rows.drop("file_path")
 
 
-def read_mapped(spark: SparkSession, paths: Sequence[str], mapping: Sequence[ColumnMapping]) -> MappedFiles:
+def _can_name_columns(header: Sequence[str]) -> bool:
+    return all(header) and len({name.lower() for name in header}) == len(header)
+
+
+def read_mapped(
+    spark: SparkSession, paths: Sequence[str], mapping: Sequence[ColumnMapping], single_line: bool = False
+) -> MappedFiles:
     """Select, rename and convert columns by exact header name. Each path may have its own column order.
 
-    Paths with the same header share one scan. A part whose header differs from that of its path fails the scan.
+    Other names may be blank or repeated, and of a repeated mapped name the first counts. Paths with the same header
+    share one scan. A part is never read under another part's header: it is bound on its own, or fails the scan.
     """
+
+    def headers(path: str) -> list[tuple[str, list[str]]]:
+        header = read_header(spark, path)
+        if _can_name_columns(header):
+            return [(path, header)]
+        # The scan can compare the parts only with a header that could be a schema.
+        return [(part.uri, read_header(spark, part.uri)) for part in parts_of(spark, path)]
+
     by_header, refused = defaultdict(list), {}
-    for path, header in zip(paths, run_concurrently(spark, lambda path: read_header(spark, path), paths)):
+    for path, header in chain.from_iterable(run_concurrently(spark, headers, paths)):
         missing = [column.source for column in mapping if column.source not in header]
         if missing:
             refused[path] = missing
         else:
             by_header[tuple(header)].append(path)
 
-    converted = [parse_cell(F.col(f"`{column.source}`"), column.type).alias(column.target) for column in mapping]
-    scans = [
-        scan_cells(spark, group, header, enforceSchema=False).select("file_path", *converted)
-        for header, group in by_header.items()
-    ]
+    def scan(header: Sequence[str], group: Sequence[str]) -> DataFrame:
+        names, checked = numbered_names(len(header)), _can_name_columns(header)
+        cells = scan_cells(spark, group, header if checked else names, single_line, enforceSchema=not checked)
+        converted = [parse_cell(F.col(names[header.index(c.source)]), c.type).alias(c.target) for c in mapping]
+        return cells.toDF(*names, "file_path").select("file_path", *converted)
+
+    scans = [scan(header, group) for header, group in by_header.items()]
     shape = ", ".join(["file_path string", *[f"`{column.target}` {column.type}" for column in mapping]])
     return MappedFiles(union_all(scans) if scans else empty_frame(spark, shape), refused)

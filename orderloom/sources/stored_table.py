@@ -1,9 +1,9 @@
-"""Parquet tables whose writes count only once they are complete.
+"""Versioned Parquet tables for state that jobs and streams keep, whose writes count only once they are complete.
 
-Every write goes to a folder of its own, `commit=<number>`, and is then recorded by an empty marker file in
-`_commits`. Readers follow the markers, so a write that stops halfway is never seen, and the next write takes
-its place. Committed data is never changed, and nothing relies on an atomic rename, which object stores lack.
-A table has one writer at a time.
+Every write is announced by an empty marker file in `_commits`, goes to a folder of its own, `commit=<number>`, and is
+then recorded by renaming the marker. Readers follow the markers, so a write that stops halfway is never seen, and the
+next write takes its place. Committed data is never changed or moved, so it can be read while a stream goes on
+writing. A table has one writer at a time. For folders that other tools read too, see `plain_table`.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from orderloom.workspace import write_counted
 
 APPEND = "append"
 REPLACE = "replace"
+# Takes the place of the commits from the number in its label on.
+FOLD = "fold"
 
 
 class UnreadableTable(RuntimeError):
@@ -49,10 +51,6 @@ def _folder_name(number: int) -> str:
     return f"commit={number:09d}"
 
 
-def _visible(names: list[str]) -> list[str]:
-    return [name for name in names if not name.startswith(("_", "."))]
-
-
 class StoredTable:
     """The rows of the latest replacing write and of all appends after it."""
 
@@ -64,24 +62,36 @@ class StoredTable:
         self._schema: StructType | None = None
         self._known: list[Commit] = []
 
+    def _intent(self, number: int) -> Location:
+        return self._markers / f"_writing-{number:09d}"
+
     def history(self) -> list[Commit]:
         """All commits, oldest first. Unexplained content is an error rather than a table that is not there yet."""
         # A stream commits for months on end, so the folders are listed only if someone else has written since.
         if self._known and not (self._root / _folder_name(len(self._known) + 1)).exists():
             return list(self._known)
-        folders = _visible(self._root.names())
-        commits = [Commit.from_marker(name) for name in _visible(self._markers.names())]
-        in_sequence = [commit.number for commit in commits] == list(range(1, len(commits) + 1))
-        if not in_sequence or not set(folders) <= {_folder_name(number) for number in range(1, len(commits) + 2)}:
+        folders = self._root.visible_names()
+        commits = [Commit.from_marker(name) for name in self._markers.visible_names()]
+        numbers = [commit.number for commit in commits]
+        in_sequence = numbers == list(range(1, len(commits) + 1))
+        if self._intent(len(commits) + 1).exists():
+            numbers.append(len(commits) + 1)
+        if not in_sequence or not set(folders) <= set(map(_folder_name, numbers)):
+            if len(self._markers.visible_names()) > len(commits):
+                # The writer recorded a commit between the two looks.
+                return self.history()
             raise UnreadableTable(f"the content of {self.path} does not match its commit markers")
         self._known = commits
         return list(commits)
 
     def current(self) -> list[Commit]:
         """The commits that make up the table now."""
-        commits = self.history()
-        start = max((place for place, commit in enumerate(commits) if commit.kind == REPLACE), default=0)
-        return commits[start:]
+        current = []
+        for commit in self.history():
+            if commit.kind != APPEND:
+                current = [kept for kept in current if commit.kind == FOLD and kept.number < int(commit.label)]
+            current.append(commit)
+        return current
 
     def exists(self) -> bool:
         return bool(self.history())
@@ -94,11 +104,11 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions. They may be expired once no reader is using them."""
-        commits, current = self.history(), self.current()
-        return [self.folder(commit) for commit in commits if commit.number < current[0].number]
+        current = set(self.current())
+        return [self.folder(commit) for commit in self.history() if commit not in current]
 
     def read_commits(self, commits: list[Commit]) -> DataFrame:
-        """The rows that the given commits wrote. Partition columns are not part of them."""
+        """The rows that the given commits wrote."""
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         reader = self.spark.read.option("recursiveFileLookup", True)
@@ -109,17 +119,19 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self.read_commits(self.current())
 
-    def stage(self, rows: DataFrame, kind: str, label: str | date, partition_by: str | None = None) -> Commit:
+    def stage(self, rows: DataFrame, kind: str, label: str | date) -> Commit:
         """Write the data of the next commit. Readers see it only after `commit`."""
         number = len(self.history()) + 1
-        count = write_counted(rows, f"{self.path}/{_folder_name(number)}", partition_by)
+        if not self._intent(number).exists():
+            self._intent(number).create_marker()
+        count = write_counted(rows, f"{self.path}/{_folder_name(number)}")
         if number == 1 or kind == REPLACE:
-            self._schema = StructType([field for field in rows.schema if field.name != partition_by])
+            self._schema = rows.schema
         return Commit(number, kind, count, str(label))
 
     def commit(self, staged: Commit) -> Commit:
         """Make a staged write visible."""
-        (self._markers / staged.marker).create_marker()
+        self._intent(staged.number).move_to(self._markers / staged.marker)
         self._known = [*self._known[: staged.number - 1], staged]
         return staged
 
@@ -127,16 +139,17 @@ class StoredTable:
         """Add rows, all or none of them. They may be computed from this table."""
         return self.commit(self.stage(rows, APPEND, label))
 
-    def replace(self, rows: DataFrame, label: str | date, partition_by: str | None = None) -> Commit:
+    def replace(self, rows: DataFrame, label: str | date) -> Commit:
         """Make `rows` the whole table. They may be computed from it, and its earlier version stays readable."""
-        return self.commit(self.stage(rows, REPLACE, label, partition_by))
+        return self.commit(self.stage(rows, REPLACE, label))
 
 
 class KeyedTable(StoredTable):
     """A stored table with one current row per non-null key.
 
-    An upsert writes only the changed rows, and `read` lays them over the older ones. The table is rewritten
-    only when changes have piled up, so the cost of an upsert follows the size of the change, not of the table.
+    An upsert writes only the changed rows, and `read` lays them over the older ones. Many small commits are
+    folded into one, and the table is rewritten only once a good share of it has changed. So the cost of an upsert
+    follows the size of the change, not of the table.
     """
 
     MAX_CHANGED_SHARE = 0.2
@@ -146,22 +159,29 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path)
         self.key = key
 
+    def _latest_of(self, commits: list[Commit]) -> DataFrame:
+        changes = self.read_commits(commits)
+        # Commit numbers are padded, so the greatest file path belongs to the latest commit.
+        latest = F.max_by(F.struct(*changes.columns), F.col("_metadata.file_path")).alias("latest")
+        return changes.groupBy(self.key).agg(latest).select("latest.*")
+
     def read(self) -> DataFrame:
         current = self.current()
         base = self.read_commits(current[:1])
         if len(current) == 1:
             return base
-        changes = self.read_commits(current[1:])
-        # Commit numbers are padded, so the greatest file path belongs to the latest commit.
-        latest = F.max_by(F.struct(*base.columns), F.col("_metadata.file_path")).alias("latest")
-        unchanged = base.join(changes.select(self.key), self.key, "left_anti").select(*base.columns)
-        return unchanged.unionByName(changes.groupBy(self.key).agg(latest).select("latest.*"))
+        unchanged = base.join(self.read_commits(current[1:]).select(self.key), self.key, "left_anti")
+        return unchanged.select(*base.columns).unionByName(self._latest_of(current[1:]))
 
     def upsert(self, changes: DataFrame, label: str | date) -> Commit:
         """Insert or replace rows by key. `changes` holds at most one row per key."""
         written = self.append(changes, label)
         base, *pending = self.current()
-        changed_rows = sum(commit.rows for commit in pending)
-        if changed_rows > self.MAX_CHANGED_SHARE * base.rows or len(pending) > self.MAX_PENDING_COMMITS:
+        sizes = [commit.rows for commit in pending]
+        if sum(sizes) > self.MAX_CHANGED_SHARE * base.rows:
             self.replace(self.read(), label)
+        elif len(pending) > self.MAX_PENDING_COMMITS:
+            # A commit that outweighs all later ones is left alone, so a row is folded only a few times.
+            first = next((place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :])), -2)
+            self.commit(self.stage(self._latest_of(pending[first:]), FOLD, f"{pending[first].number:09d}"))
         return written

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.schema import PROCESSED_TABLES, Table
 from orderloom.session import run_concurrently
+from orderloom.storage import Location
 
 # View names are shared by the whole session, so one zone must not take them while another's SQL is being bound.
 _view_names_lock = threading.RLock()
@@ -23,6 +24,13 @@ class Zone(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
+def table_folder(spark: SparkSession, root: str, table: Table) -> str:
+    """The table's folder in a zone: under its name, or under its alias if only that folder exists."""
+    zone = Location(spark, root)
+    only_by_alias = table.alias and not (zone / table.name).exists() and (zone / table.alias).exists()
+    return f"{root}/{table.alias if only_by_alias else table.name}"
+
+
 class ParquetZone:
     """One plain Parquet folder per table, rebuilt as a whole."""
 
@@ -31,11 +39,11 @@ class ParquetZone:
         self.root = root
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table.name}")
+        return self.spark.read.parquet(table_folder(self.spark, self.root, table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table and return it as stored."""
-        path = f"{self.root}/{table.name}"
+        path = table_folder(self.spark, self.root, table)
         rows.write.parquet(path, mode="overwrite", compression="snappy")
         return self.spark.read.schema(rows.schema).parquet(path)
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Location:
     """A file or folder, named by a path or URI."""
@@ -16,7 +19,8 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self._spark = spark
         self.uri = uri
-        self._path = self._java_class("org.apache.hadoop.fs.Path")(uri)
+        self._path_class = self._java_class("org.apache.hadoop.fs.Path")
+        self._path = self._path_class(uri)
         self._hadoop_settings = spark._jsc.hadoopConfiguration()
         self._files = self._path.getFileSystem(self._hadoop_settings)
 
@@ -24,7 +28,10 @@ class Location:
         return getattr(self._spark._jvm, name)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.uri}/{name}")
+        child = copy.copy(self)
+        child.uri = f"{self.uri}/{name}"
+        child._path = self._path_class(child.uri)
+        return child
 
     def qualified_uri(self) -> str:
         """The absolute, escaped URI with its scheme, which means the same on every machine."""
@@ -46,6 +53,28 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def visible_names(self) -> list[str]:
+        """The `names` that Spark's readers do not pass over."""
+        return [name for name in self.names() if not name.startswith(_HIDDEN)]
+
+    def data_files(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of each visible file below this folder."""
+        for status in self._files.listStatus(self._path) if self.exists() else ():
+            name = status.getPath().getName()
+            if name.startswith(_HIDDEN):
+                continue
+            if status.isDirectory():
+                yield from ((f"{name}/{below}", size) for below, size in (self / name).data_files())
+            else:
+                yield name, status.getLen()
+
+    def first_bytes(self, count: int) -> bytes:
+        """The start of this file, unpacked if its name says that it is compressed."""
+        codecs = self._java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._hadoop_settings)
+        codec, stream = codecs.getCodec(self._path), self._files.open(self._path)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return bytes(content.readNBytes(count))
+
     def make_folder(self) -> None:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.uri}")
@@ -62,9 +91,10 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
-    def copy_file_to(self, target: Location) -> None:
-        """Give `target` this file's content."""
+    def copy_file_to(self, target: Location, opening: bytes = b"") -> None:
+        """Give `target` this file's content, after `opening`."""
         source, sink = self._files.open(self._path), target._files.create(target._path, True)
+        sink.write(opening)
         self._java_class("org.apache.hadoop.io.IOUtils").copyBytes(source, sink, self._hadoop_settings, True)
 
     def new_temporary_folder(self, prefix: str) -> Location:

@@ -8,22 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.lifecycle import RECEIVED, is_delivered
+from orderloom.functions.lifecycle import RECEIVED, day_of, is_delivered
 from orderloom.operators.frames import union_all
-from orderloom.operators.skew import salted_join
+from orderloom.operators.skew import hot_keys, salted_join
 from orderloom.plans.curation import with_total_price
 from orderloom.reports.categories import add_up, category_totals
 from orderloom.reports.kpis import count_per_kpi, counted_ids
 from orderloom.reports.orders import daily_counts
 from orderloom.schema import CUSTOMERS, ORDERS, REVIEWS
 from orderloom.sources.batches import typed_records
+from orderloom.sources.plain_table import Period, PlainTable
 from orderloom.sources.stored_table import KeyedTable, StoredTable
 from orderloom.streaming.job import StreamJob
 
 STREAMED_KPIS = ("number_of_customers", "number_of_orders", "number_of_reviews")
+# A month of arrivals is compacted once it has more small files than this.
+ARRIVAL_FILES_PER_MONTH = 16
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -91,37 +94,38 @@ def match_reviews(orders: DataFrame, reviews: DataFrame, path: str, within_days:
 
     Without a watermark, a stream-stream join would keep both tables in its state for ever, with all reviews of
     an order in one task. So arrivals are stored as a table instead, and each micro-batch is joined, as a batch,
-    with the stored rows of the days around its own.
+    with the stored rows of the days around its own. The table has a folder per month and files sorted by time, so
+    the work of a micro-batch does not grow with the history, however late its rows are.
     """
-    target, arrivals = (StoredTable(orders.sparkSession, folder) for folder in (path, f"{path}/_arrivals"))
+    target = StoredTable(orders.sparkSession, path)
+    arrivals = PlainTable(orders.sparkSession, f"{path}/_state/arrivals", dated_by="time")
     delivered_at, answered_at = F.col("delivered_at"), F.col("answered_at")
     deliveries = orders.where(is_delivered()).select("order_id", F.col(RECEIVED).alias("delivered_at"))
     answers = reviews.select(
         "order_id", "review_id", "review_score", F.col("review_answer_timestamp").alias("answered_at")
     )
-    day_number = F.unix_date(F.coalesce(delivered_at, answered_at).cast("date"))
-    events = union_all([deliveries, answers]).withColumn("day", day_number)
-
-    def pairs(with_answers: DataFrame, with_deliveries: DataFrame) -> DataFrame:
-        answered = with_answers.where(answered_at.isNotNull()).select(*answers.columns)
-        delivered = with_deliveries.where(delivered_at.isNotNull()).select(*deliveries.columns)
+    events = union_all([deliveries, answers]).withColumn("time", F.coalesce(delivered_at, answered_at))
+
+    def new_pairs(nearby: DataFrame, is_new: Column) -> DataFrame:
+        answered, delivered = nearby.where(answered_at.isNotNull()), nearby.where(delivered_at.isNotNull())
+        hot = hot_keys(answered, "order_id")
+        sides = [(answered.where(is_new), delivered), (answered.where(~is_new), delivered.where(is_new))]
+        matched = union_all(
+            salted_join(left.select(*answers.columns), right.select(*deliveries.columns), "order_id", hot=hot)
+            for left, right in sides
+        )
         in_time = answered_at.between(delivered_at, delivered_at + F.make_dt_interval(F.lit(within_days)))
-        matched = salted_join(answered, delivered, "order_id").where(in_time)
-        return matched.select("order_id", "review_id", "review_score", "delivered_at", "answered_at")
+        return matched.where(in_time).select("order_id", "review_id", "review_score", "delivered_at", "answered_at")
 
     def store(batch: DataFrame, label: str) -> None:
+        # The calendar bounds the set of days.
+        period = Period.around(batch.agg(F.collect_set(day_of("time"))).first()[0], within_days)
         if not arrivals.has_label(label):
-            arrivals.append(batch, label)
-        *earlier, latest = arrivals.history()
-        new = arrivals.read_commits([latest])
-        first_day, last_day = new.agg(F.min("day") - within_days, F.max("day") + within_days).first()
-        nearby = F.col("day").between(first_day, last_day)
-        matches = pairs(new, arrivals.read().where(nearby))
-        if earlier:
-            matches = matches.unionByName(pairs(arrivals.read_commits(earlier).where(nearby), new))
-        target.append(matches, label)
-
-    return StreamJob(events.where(F.col("day").isNotNull()), "append", target, store)
+            arrivals.append(batch.withColumn("batch", F.lit(label)), label)
+        arrivals.compact(period, ARRIVAL_FILES_PER_MONTH)
+        target.append(new_pairs(arrivals.read(period), F.col("batch") == label), label)
+
+    return StreamJob(events.where(F.col("time").isNotNull()), "append", target, store)
 
 
 def count_kpis(records: DataFrame, path: str) -> StreamJob:

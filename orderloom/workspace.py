@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,11 +37,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield folder.uri
 
 
-def write_counted(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
+def write_counted(rows: DataFrame, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> int:
     """Write Parquet and return the number of rows, counted by the writing tasks rather than by a second pass."""
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    in_order = counted.sortWithinPartitions(*sort_by) if sort_by else counted
+    in_order.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return written.get["rows"]
 
 

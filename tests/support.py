@@ -13,9 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schema
-from orderloom.schema import BATCH_RECORDS, SOURCE_TABLES, Table
+from orderloom.schema import BATCH_RECORDS, FOLLOWUP_REVIEWS, SOURCE_TABLES, Table
 
-ALL_TABLES = (*SOURCE_TABLES, BATCH_RECORDS)
+ALL_TABLES = (*SOURCE_TABLES, BATCH_RECORDS, FOLLOWUP_REVIEWS)
 
 _ARROW_TYPES = {
     schema.TEXT: pa.string(),
@@ -96,3 +96,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 
 def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def scans_of(result: DataFrame, table: Table) -> int:
+    return plan_of(result).count(f"/{table.name}.parquet]")

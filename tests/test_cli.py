@@ -39,7 +39,23 @@ def test_from_raw_files_to_the_dashboard(spark, awkward_dir, tmp_path, capsys):
     assert_same_rows(IncrementalZone(spark, growing).read(ORDERS), sql_rows(awkward_dir, sql_for("incremental_orders")))
     main(["sql", growing, "SELECT DISTINCT upper(order_status) FROM orders", "--zone", "incremental"])
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("appended", "shop_orders/commit=000000001", "DELIVERED"))
+    assert all(text in printed for text in ("appended", "_log/shop_orders/superseded", "DELIVERED"))
+
+
+def test_refresh_takes_the_shop_settings_and_can_be_repeated(spark, tmp_path):
+    files = {"customers": "c,u,1,Alba,AA", "orders": "o,c,delivered,2016-11-05 10:00:00"}
+    (tmp_path / "dated/2018-09-15").mkdir(parents=True)
+    for name, record in files.items():
+        (tmp_path / f"dated/2018-09-15/{name}.csv").write_text(f"header\n{record}\n")
+    zones, versions = [str(tmp_path / name) for name in ("dated", "processed", "presentation", "feed")], []
+    for _ in range(2):
+        main(["refresh", *zones, "2018-09-15", "--min-city-orders", "1", "--first-month", "2016-10", "--by-leader"])
+        versions.append({path.stem: json.loads(path.read_text()) for path in (tmp_path / "feed").glob("*.json")})
+    assert versions[0] == versions[1] and versions[0]["kpis"]["number_of_orders"] == 1
+    assert [record["customer_city"] for record in versions[0][DASHBOARD.delivery]["data"]] == ["Alba"]
+
+    main(["catalog", zones[1], "--table", "catalog_under_test"])
+    assert {row["table_name"] for row in spark.table("catalog_under_test").collect()} == {"customers", "shop_orders"}
 
 
 def test_screening_accepts_or_quarantines_every_record_once(spark, awkward_dir, tmp_path):

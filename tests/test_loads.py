@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.equivalent_sql import sql_for
 from orderloom.plans import queries
 from orderloom.plans.changes import address_history, merge_orders, seed_current_orders
-from orderloom.plans.compaction import compact_by_month, purchased_since
+from orderloom.plans.curation import keep_delivered
 from orderloom.plans.full_load import full_load
 from orderloom.plans.incremental import IncrementalZone, incremental_load
 from orderloom.plans.mapped_load import mapped_load, mapped_order_files
@@ -37,6 +38,8 @@ from orderloom.sources.csv_files import text_schema
 from orderloom.sources.mapped_files import MissingColumns
 from orderloom.sources.stored_table import APPEND, KeyedTable, UnreadableTable
 from orderloom.sources.tables import SourceTables
+from orderloom.sources.zones import ParquetZone
+from orderloom.storage import Location
 from tests.support import assert_same_rows, batch_rows, frame, rows_of, sql_rows, write_tables
 
 DAYS = [date(2018, 9, 15), date(2018, 10, 1), date(2018, 10, 15)]
@@ -155,7 +158,7 @@ def test_catalogue_needs_the_same_days_translation_and_never_goes_back(lake):
 
 def test_unreadable_target_is_an_error_and_stays_untouched(lake):
     lake.load(0, PAYMENTS, "o1,1,card,1,5.00")
-    (data_file,) = Path(lake.zone.target(PAYMENTS).path).glob("commit=*/part-*")
+    (data_file,) = Path(lake.zone.target(PAYMENTS).path).glob("part-*")
     data_file.write_bytes(b"not parquet")
     with pytest.raises(Exception, match="(?i)footer|checksum"):
         lake.load(1, PAYMENTS, "o2,1,card,1,5.00")
@@ -196,21 +199,110 @@ def test_ledger_moves_a_refiled_products_history_and_ignores_a_repeated_date(lak
     assert_same_rows(CategoryLedger(lake.zone, str(tmp_path / "ledger")).read(), expected)
 
 
-def test_compaction_keeps_the_rows_and_lets_reads_skip_earlier_months(lake):
-    lake.load(0, ORDERS, "o1,c,delivered,2016-12-31 23:59:59", "o2,c,delivered,", "o2,c,delivered,")
-    lake.load(1, ORDERS, "o3,c,delivered,2017-01-01 00:00:00")
+def files_of(target) -> set[Path]:
+    return set(Path(target.path).rglob("*.parquet"))
+
+
+def test_compaction_keeps_the_rows_and_rewrites_only_touched_months(spark, lake):
+    lake.load(0, ORDERS, "o1,c,delivered,2016-12-31 23:59:59", "o2,c,delivered,", f"o3,c,delivered,{NOON}")
+    lake.load(1, ORDERS, f"o4,c,delivered,{NOON}", f"o4,c,delivered,{NOON}")
     orders = lake.zone.target(ORDERS)
-    before = rows_of(orders.read())
+    before, files = rows_of(orders.read()), files_of(orders)
     for _ in range(2):
-        compact_by_month(orders)
-        assert_same_rows(IncrementalZone(orders.spark, lake.zone.root).read(ORDERS), before)
-    assert len(orders.history()) == 3
+        orders.compact()
+        assert_same_rows(spark.read.parquet(orders.path).drop("year_month"), before)
+    assert len(orders.history()) == len(files_of(orders)) == 3
+    assert {file.parent.name for file in files - files_of(orders)} == {"year_month=2018-01-01"}
+
 
-    assert lake.load(2, ORDERS, "o3,c,delivered,2017-01-01 00:00:00", f"o4,c,delivered,{NOON}") == ("appended", 2, 1, 5)
-    # The read would fail on this broken file if it opened the folder.
-    (december,) = Path(orders.path).glob("*/year_month=2016-12-01/part-*")
+def test_loads_and_reads_open_only_the_months_that_they_need(lake):
+    old, undated = "o1,c,delivered,2016-11-30 23:59:59", "o3,c,delivered,"
+    lake.load(0, ORDERS, old, "o2,c,delivered,2016-12-01 00:00:00", undated, snapshots=False)
+    # Whatever opened this broken file would fail.
+    (december,) = Path(lake.zone.target(ORDERS).path).glob("year_month=2016-12-01/part-*")
     december.write_bytes(b"not parquet")
-    assert_same_rows(purchased_since(orders, date(2017, 1, 1)).select("order_id"), [("o3",), ("o4",)])
+    records = [old, old.replace(",c,", ",corrected,"), undated, f"o4,c,delivered,{NOON}"]
+    assert lake.load(1, ORDERS, *records, snapshots=False) == ("appended", 4, 2, 5)
+    assert_same_rows(lake.zone.read(ORDERS, since=date(2017, 1, 1)).select("order_id"), [("o4",)])
+
+
+def test_other_readers_see_no_replaced_or_unfinished_rows(spark, lake):
+    lake.load(0, SELLERS, "s1,1,Alba,AA")
+    lake.load(1, SELLERS, "s2,1,Alba,AA")
+    sellers = lake.zone.target(SELLERS)
+    sellers.stage(sellers.read(), APPEND, DAYS[2])
+    assert rows_of(spark.read.parquet(sellers.path)) == [("s2", "1", "Alba", "AA")]
+    lake.load(0, ORDERS, "o1,c,shipped")
+    assert spark.read.parquet(lake.zone.target(ORDERS).path).count() == 0
+
+
+@pytest.mark.parametrize("table", [ORDERS, SELLERS])
+def test_moves_that_stop_halfway_are_finished_by_the_next_run(lake, monkeypatch, table):
+    lake.load(0, table, "a,1,delivered,")
+    moves, move_to = [], Location.move_to
+
+    def only_one_move(source, target):
+        if moves:
+            raise OSError("stopped on purpose")
+        moves.append(move_to(source, target))
+
+    with monkeypatch.context() as failing, pytest.raises(OSError, match="on purpose"):
+        failing.setattr(Location, "move_to", only_one_move)
+        lake.load(1, table, "b,1,delivered,", f"c,1,delivered,{NOON}")
+    lake.load(1, table)
+    assert lake.column(table, table.columns[0]) == (["a", "b", "c"] if table == ORDERS else ["b", "c"])
+
+
+def test_a_copy_without_its_log_is_continued_and_a_lost_folder_is_an_error(spark, lake, tmp_path):
+    lake.load(0, PAYMENTS, "o1,1,card,1,5.00", "o2,1,card,1,5.00")
+    without_log, without_rows = Lake(spark, tmp_path / "a"), Lake(spark, tmp_path / "b")
+    shutil.copytree(lake.zone.root, without_log.zone.root, ignore=shutil.ignore_patterns("_log"))
+    assert without_log.load(1, PAYMENTS, "o1,1,card,1,5.00", "o3,1,card,1,5.00") == ("appended", 2, 1, 3)
+    shutil.copytree(f"{lake.zone.root}/_log", f"{without_rows.zone.root}/_log")
+    with pytest.raises(UnreadableTable):
+        without_rows.load(1, PAYMENTS, "o3,1,card,1,5.00")
+
+
+def test_a_zone_with_other_types_is_not_appended_to(spark, lake, tmp_path):
+    write_file(tmp_path / "export", LINES, f"o1,1,p,s,{NOON},1.00,0")
+    full_load(spark, str(tmp_path / "export"), lake.zone.root, [LINES])
+    with pytest.raises(UnreadableTable, match="other columns or types"):
+        lake.load(0, LINES, f"o2,1,p,s,{NOON},1.00,0")
+
+
+def test_inherited_orders_are_found_by_their_alias_and_compacted_into_months(spark, lake):
+    inherited = keep_delivered(frame(spark, ORDERS, [("o1", "c", "delivered", NOON)]))
+    inherited.write.parquet(f"{lake.zone.root}/orders")
+    assert lake.load(0, ORDERS, f"o1,c,delivered,{NOON}", "o2,c,delivered") == ("appended", 2, 1, 2)
+    lake.zone.target(ORDERS).compact()
+    stored = ParquetZone(spark, lake.zone.root).read(ORDERS)
+    assert_same_rows(stored.select("order_id", "year_month"), [("o1", date(2018, 1, 1)), ("o2", None)])
+
+
+def test_continued_zone_holds_what_the_loads_define(spark, awkward_dir):
+    def expected(folder: str, at_start: str, at_end: str) -> tuple:
+        rows = sql_rows(awkward_dir, sql_for(at_end))
+        nulls = sum(cell is None for row in rows for cell in row)
+        return folder, len(sql_rows(awkward_dir, sql_for(at_start))), len(rows), len(set(rows)), nulls
+
+    facts = ("customers", "orders", "order_items", "order_payments", "order_reviews")
+    assert_same_rows(
+        queries.continue_existing_zone(spark, awkward_dir),
+        [expected(name, f"curate_{name}", f"incremental_{name}") for name in facts]
+        + [expected(name, f"curate_{name}", f"refresh_{name}") for name in ("products", "sellers")],
+    )
+
+
+def test_a_stale_snapshot_is_renewed_before_it_is_read(lake):
+    lake.load(0, PAYMENTS, "o1,1,card,1,5.00")
+    lake.load(1, PAYMENTS, "o2,1,card,1,5.00", snapshots=False)
+    assert lake.zone.read_snapshot(PAYMENTS).count() == 2
+
+
+def test_a_review_sent_with_either_line_end_is_stored_once(lake):
+    for day, line_end in enumerate(["", "\r"]):
+        lake.load(day, REVIEWS, f'r1,o1,5,"x\r\ny\nz",,{NOON},{NOON}{line_end}')
+    assert lake.column(REVIEWS, "review_comment_title") == ["x\r\ny\nz"]
 
 
 def test_compacted_folders_hold_the_loaded_orders(spark, awkward_dir, empty_dir):

@@ -15,7 +15,7 @@ from orderloom.operators.cooccurrence import repeated_pairs
 from orderloom.operators.graphs import connected_components, page_rank
 from orderloom.operators.ordering import running_totals
 from orderloom.operators.skew import hot_keys, salted_join
-from orderloom.operators.unseen import MAX_BROADCAST_FINGERPRINTS, unseen_rows
+from orderloom.operators.unseen import MAX_BROADCAST_FINGERPRINTS, sifted_by_bloom_filter, unseen_rows
 from orderloom.session import scoped_settings
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -39,18 +39,26 @@ def test_salted_join_equals_the_plain_join_and_spreads_hot_keys(spark, as_at_sca
     assert max(per_task.values()) < 0.3 * per_task.total()
 
 
-@pytest.mark.parametrize("batch_rows", [5, MAX_BROADCAST_FINGERPRINTS + 1, None])
-def test_unseen_rows_broadcasts_only_a_batch_known_to_be_small(spark, as_at_scale, batch_rows):
+@pytest.mark.parametrize("batch_rows", [5, MAX_BROADCAST_FINGERPRINTS + 1, 10**9, None])
+def test_unseen_rows_broadcasts_only_what_is_known_to_be_small(spark, as_at_scale, batch_rows):
     stored = table(spark, "a string, b string", [("x", None), ("x", "y"), ("x", "y")])
     # Hashing skips nulls, so (None, "x") has the fingerprint of the stored ("x", None).
     new = [(None, "x"), ("x", ""), ("x", "")]
     batch = table(spark, "a string, b string", [("x", None), ("x", "y"), *new])
     unseen = unseen_rows(batch, stored, ["a", "b"], batch_rows=batch_rows)
-    assert ("Broadcast" in plan_of(unseen)) == (batch_rows == 5)
+    assert ("Broadcast" in plan_of(unseen)) == (batch_rows not in (10**9, None))
     assert_same_rows(unseen, new)
     assert_same_rows(unseen_rows(batch, stored, ["a", "b"], False, batch_rows), [("x", None), *new])
 
 
+def test_bloom_filter_keeps_every_match_and_little_else_out_of_the_shuffle(spark, as_at_scale):
+    stored, offered = spark.range(200_000), spark.range(190_000, 222_000)
+    sifted = sifted_by_bloom_filter(stored, offered, blocks=1_000)
+    matches, others = sifted.agg(F.count_if(F.col("id") >= 190_000), F.count_if(F.col("id") < 190_000)).first()
+    assert matches == 10_000 and others < 1_000
+    assert plan_of(sifted).count("hashpartitioning") == 1
+
+
 def test_running_totals_carry_over_from_range_to_range(spark):
     amounts = random.Random(0).choices(range(-5, 50), k=500)
     in_order = sorted(enumerate(amounts), key=lambda row: (-row[1], row[0]))

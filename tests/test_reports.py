@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import json
-from dataclasses import replace
 from datetime import date
 
 import pytest
 
+from orderloom.equivalent_sql import sql_for
 from orderloom.plans.curation import with_total_price
 from orderloom.plans.full_load import curate
 from orderloom.reports import categories, feed, orders, queries
-from orderloom.reports.publishing import DASHBOARD, publish
+from orderloom.reports.publishing import DASHBOARD, ShopSettings, publish, publish_reports
 from orderloom.schema import CUSTOMERS, LINES, ORDERS, PROCESSED_TABLES, PRODUCTS, REVIEWS, TRANSLATION
+from orderloom.sources.csv_files import write_single_file
+from orderloom.sources.tables import SourceTables
 from orderloom.sources.zones import ParquetZone, run_sql
-from tests.support import assert_same_rows, frame, plan_of, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of, sql_engine, sql_rows
 
 
 def shop(spark, prices):
@@ -51,7 +53,7 @@ def test_monthly_columns_follow_like_patterns_and_every_stored_copy_counts(spark
     leaders = categories.category_totals(lines, catalogue)
     monthly = categories.leaders_by_month(stored, lines, catalogue, leaders, k=2, repeated_keys=repeated_keys)
     assert rows_of(categories.pivot_by_pattern(monthly)) == [(date(2017, 1, 1), None, None, None, None, 20)]
-    by_leader = categories.pivot_by_leader(monthly).first().asDict()
+    by_leader = categories.pivot_by_leader(monthly, leaders, k=2).first().asDict()
     assert by_leader == {"year_month": date(2017, 1, 1), "computer": 16, "computers_accessories": 20}
 
 
@@ -87,7 +89,7 @@ def zone(spark, tmp_path_factory):
 
 
 def test_publishing_again_replaces_each_single_file(zone, tmp_path):
-    publish(zone, str(tmp_path), replace(DASHBOARD, min_city_orders=1))
+    publish(zone, str(tmp_path), settings=ShopSettings(min_city_orders=1))
     publish(zone, str(tmp_path), DASHBOARD)
     assert {path.stem: path.read_text().partition("\n")[2] for path in tmp_path.glob("*.csv")} == {
         "orders_per_day": "2017-03-01,3\n",
@@ -99,9 +101,9 @@ def test_publishing_again_replaces_each_single_file(zone, tmp_path):
 
 
 def test_feed_documents_hold_the_records_as_strings(spark, zone, tmp_path):
-    names = publish(zone, str(tmp_path), replace(DASHBOARD, min_city_orders=1, since="2018-01-01"))
+    names = publish(zone, str(tmp_path), settings=ShopSettings(min_city_orders=1, first_month="2018-01"))
     feed.publish_feed(spark, str(tmp_path), str(tmp_path / "feed"), names)
-    feed.publish_kpis(zone, str(tmp_path / "feed"))
+    feed.publish_kpis(zone.read, str(tmp_path / "feed"))
     documents = {path.stem: json.loads(path.read_text()) for path in (tmp_path / "feed").glob("*.json")}
 
     assert [documents[name]["file_name"] for name in names] == [f"{name}.csv" for name in names]
@@ -127,6 +129,56 @@ def test_sql_sees_all_seven_tables(zone):
     assert_same_rows(counts, zip(names, [1, 3, 1, 0, 0, 1, 0, 3]))
 
 
+def test_publishing_exposes_all_seven_tables(spark, zone, tmp_path):
+    session = spark.newSession()
+    publish_reports(session, zone.root, str(tmp_path))
+    assert all(session.catalog.tableExists(table.name) for table in PROCESSED_TABLES)
+
+
+def test_leader_columns_keep_their_exact_names_and_order(spark, tmp_path):
+    lines, catalogue = shop(spark, {"games": 5, "Games": 4, 'a.`b`,"%"': 3, "position": 2, "year_month": 1})
+    leaders = categories.category_totals(lines, catalogue)
+    stored = frame(spark, ORDERS, [("o1", "c", "", "2017-01-31")])
+    monthly = categories.leaders_by_month(stored, lines.where("price > 1"), catalogue, leaders)
+    write_single_file(categories.pivot_by_leader(monthly, leaders), str(tmp_path / "monthly.csv"))
+    assert_same_rows(
+        feed.published_cells(spark, str(tmp_path), ["monthly"]).select("column_position", "measure", "value"),
+        [(2, "games", 12.0), (3, "Games", 10.0), (4, 'a.`b`,"%"', 8.0), (5, "position", 6.0), (6, "year_month", None)],
+    )
+
+
+def test_shop_reports_follow_their_settings(spark, sample_dir, empty_dir):
+    def rows(name: str) -> list[tuple]:
+        return sql_rows(sample_dir, sql_for(name).replace(">= 911", ">= 100").replace("2017-01-01", "2016-10-01"))
+
+    sales = {(str(month), category): float(amount) for category, month, amount in rows("leaders_by_month")}
+    expected = [row for row in rows("publish_reports") if row[0] != DASHBOARD.monthly] + [
+        (DASHBOARD.monthly, position, month, category, sales.get((month, category)))
+        for position, month in enumerate(sorted({month for month, _ in sales}), 1)
+        for _, category in rows("top_categories")
+    ]
+    assert_same_rows(queries.publish_shop_reports(spark, sample_dir).drop("column_position"), expected)
+    assert queries.publish_shop_reports(spark, empty_dir).select("label").collect() == [("Others",)]
+
+
+def test_each_refresh_shows_everything_stored_by_its_date(spark, awkward_dir):
+    engine, expected = sql_engine(awkward_dir), []
+    engine.execute("ALTER VIEW batch_records RENAME TO all_records")
+    for (day,) in engine.execute("SELECT DISTINCT load_date FROM all_records").fetchall():
+        engine.execute(f"CREATE OR REPLACE VIEW batch_records AS FROM all_records WHERE load_date <= '{day}'")
+        expected += [(day, *row) for row in engine.execute(sql_for("incremental_dashboard_records")).fetchall()]
+        (kpis,) = engine.execute(f"SELECT to_json(counts)::VARCHAR FROM ({sql_for('snapshot_kpis')}) counts").fetchone()
+        expected.append((day, "kpis", 1, kpis))
+    assert_same_rows(queries.dashboard_refresh(spark, awkward_dir), expected)
+
+
+def test_only_the_leaders_lines_are_joined_to_orders(spark, sample_dir):
+    monthly = queries.leaders_by_month_of(SourceTables(spark, sample_dir))
+    steps = str(monthly._jdf.queryExecution().optimizedPlan()).splitlines()
+    last, before, *_ = [step for step in steps if "Join" in step]
+    assert "order_id" in last and "product_id" in before
+
+
 def test_monthly_report_pushes_its_filters_into_a_narrow_scan(spark, sample_dir):
     plan = plan_of(queries.category_sales_by_month(spark, sample_dir))
     assert "EqualTo(order_status,delivered)" in plan

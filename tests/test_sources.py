@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import random
 from datetime import date, datetime
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from orderloom.functions.cells import cell_text, split_record
 from orderloom.schema import BATCH_RECORDS, INT, LINES, PAYMENTS, REVIEWS, SELLERS, TEXT
 from orderloom.session import scoped_settings
-from orderloom.sources import csv_files
 from orderloom.sources.batches import land_records, typed_records
 from orderloom.sources.csv_files import read_inferred, read_text, read_typed, write_csv, write_single_file
 from orderloom.sources.mapped_files import ColumnMapping, MissingColumns, read_mapped
@@ -60,27 +60,28 @@ def test_cells_bind_by_position_and_malformed_ones_become_null(spark, tmp_path,
     ]
 
 
-@pytest.mark.parametrize(("line_end", "spanning"), [("\n", True), ("\r\n", True), ("\r\n", False)])
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, line_end, spanning):
-    texts = [text for text in [*AWKWARD_TEXTS[:-1], 'a"\n\n' * 900] if spanning or not set(text or "") & set("\r\n")]
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+@pytest.mark.parametrize("single_line", [False, True])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_of_the_csv_module_comes_back_unchanged(spark, tmp_path, line_end, single_line, quoting):
     chance = random.Random(0)
-    rows = [(str(number), *chance.choices(texts, k=2)) for number in range(1500)]
+    letters = 'a ,"\\😀' + "\r\n" * (not single_line)
+    texts = ["".join(chance.choices(letters, k=chance.choice([0, 1, 2, 3, 4, 300]))) for _ in range(3_000)]
+    rows = [(str(number), *chance.choices(texts, k=2)) for number in range(12_000)]
     with open(tmp_path / "t.csv", "w", newline="") as file:
-        csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_ALL).writerows([("n", "a", "b"), *rows])
+        csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([("n", "a", "b"), *rows])
 
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
-    many_tasks = {"spark.sql.files.maxPartitionBytes": "3k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with scoped_settings(spark, many_tasks):
-        cells = read_text(spark, str(tmp_path / "t.csv"), ["n", "a", "b"], keep_empty_text=True)
-        assert cells.select(F.spark_partition_id()).distinct().count() > 4
-        assert_same_rows(cells, [tuple(cell or "" for cell in row) for row in rows])
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        cells = read_text(spark, str(tmp_path / "t.csv"), ["n", "a", "b"], single_line=single_line)
+        assert (cells.select(F.spark_partition_id()).distinct().count() > 4) == single_line
+        assert_same_rows(cells, [tuple(cell or None for cell in row) for row in rows])
 
 
-def test_stray_quote_in_a_large_file_is_an_error_rather_than_lost_rows(spark, tmp_path, monkeypatch):
-    (tmp_path / "t.csv").write_text('n,a\n1,5" disk\n2,plain\n3,8" disk\n')
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1)
-    with pytest.raises(Exception, match="stray quote in .*t.csv, line 2"):
-        read_text(spark, str(tmp_path / "t.csv"), ["n", "a"]).collect()
+@pytest.mark.parametrize("single_line", [False, True])
+def test_stray_quotes_and_a_blank_first_line_mean_the_same_either_way(spark, tmp_path, single_line):
+    (tmp_path / "t.csv").write_text('\nn,a\n1,5" disk\n2,plain\n3,8" disk\n')
+    cells = read_text(spark, str(tmp_path / "t.csv"), ["n", "a"], single_line=single_line)
+    assert rows_of(cells) == [("1", '5" disk'), ("2", "plain"), ("3", '8" disk')]
 
 
 def test_records_split_as_the_csv_module_splits_them(spark):
@@ -140,6 +141,24 @@ def test_mapping_binds_each_file_by_its_own_header(spark, tmp_path):
         mapped.all_rows()
 
 
+def test_blank_repeated_and_case_variant_extra_names_do_not_stop_a_mapping(spark, tmp_path):
+    contents = {
+        "blank.csv": "id,n,\na,1,\n",
+        "repeated.csv": "\ufeffid,note,note,n\r\nb,x,y,2\r\n",
+        "parts.csv/0": "ID,id,n,file_path\nX,c,3,\n",
+        "parts.csv/1": "id,ID,n,file_path\nd,X,4,\n",
+        "long.csv": f'"{"two lines" * 1_000}\n",_metadata,file_path,id,n\n,,,e,5\n',
+        "lacking.csv": "ID,ID,n\nz,z,9\n",
+    }
+    (tmp_path / "parts.csv").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"n,id\n6,f\n"))
+    mapped = read_mapped(spark, [str(path) for path in tmp_path.iterdir()], MAPPING)
+    assert_same_rows(mapped.rows.drop("file_path"), zip("abcdef", range(1, 7)))
+    assert mapped.refused == {str(tmp_path / "lacking.csv"): ["id"]}
+
+
 def test_mapping_fails_when_the_parts_of_one_file_disagree(spark, tmp_path):
     (tmp_path / "part-0.csv").write_text("id,n\nx,1\n")
     (tmp_path / "part-1.csv").write_text("n,id\n2,y\n")

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from orderloom.equivalent_sql import sql_for
 from orderloom.reports.queries import catalogue_of
-from orderloom.schema import LINES, ORDERS
+from orderloom.schema import LINES, ORDERS, REVIEWS
 from orderloom.sources.batches import DatedFiles
 from orderloom.sources.tables import SourceTables
 from orderloom.streaming import jobs
@@ -82,3 +82,27 @@ def test_plain_dated_files_are_ingested_and_session_settings_left_alone(spark, t
     job.catch_up()
     assert_same_rows(job.result().select("order_id", "total_price"), [("o1", 5)])
     assert spark.conf.getAll == settings
+
+
+def test_matching_reads_only_nearby_arrivals_and_keeps_their_files_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "ARRIVAL_FILES_PER_MONTH", 2)
+    inboxes = {table: tmp_path / table.name for table in (ORDERS, REVIEWS)}
+    for inbox in inboxes.values():
+        inbox.mkdir()
+    streams = [spark.readStream.schema(table.ddl).parquet(str(inbox)) for table, inbox in inboxes.items()]
+    job = jobs.match_reviews(*streams, str(tmp_path / "matches"))
+
+    def deliver(name, table, rows):
+        pq.write_table(arrow_table(table, rows), inboxes[table] / f"{name}.parquet")
+        job.catch_up()
+
+    days = {"old": "2016-01-31", "between": "2017-01-15", "new": "2018-01-15"}
+    deliver("first", ORDERS, [(name, "c", "delivered", None, None, None, day) for name, day in days.items()])
+    # A micro-batch that opened this deliberately broken file would fail.
+    (between,) = tmp_path.glob("matches/_state/arrivals/year_month=2017-01-01/*.parquet")
+    between.write_bytes(b"not parquet")
+    answers = {"old": "2016-02-02", "new": "2018-01-16"}
+    for review in "ab":
+        deliver(review, REVIEWS, [(review, name, 5, None, None, None, day) for name, day in answers.items()])
+    assert_same_rows(job.result().select("order_id", "review_id"), [(name, r) for name in answers for r in "ab"])
+    assert len(list(tmp_path.glob("matches/_state/arrivals/year_month=2018-01-01/*.parquet"))) == 1
