@@ -25,7 +25,6 @@ from orderloom.operators.skew import salted_join
 _AMOUNTS = ("promised_days", "first_km", "mean_km", "line_count")
 # A seller's record counts half once it rests on this many orders.
 _SELLER_PRIOR_ORDERS = 10
-_LONGEST_PREDICTION_DAYS = 3650
 
 
 def order_features(
@@ -131,8 +130,7 @@ class DeliveryTimeModel(_StoredModel):
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add `predicted_days`."""
-        days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(_LONGEST_PREDICTION_DAYS))
-        return self._score(features, "predicted_days", days)
+        return self._score(features, "predicted_days", F.greatest(F.expm1("prediction"), F.lit(0.0)))
 
 
 class LateDeliveryModel(_StoredModel):

@@ -2,40 +2,60 @@
 
 Most states have too few orders to show a trend or a weekly rhythm of their own. So both are learned from the
 whole shop, and each state gets its recent share. After the first aggregation, all tables are states by days.
+Every past day counts, the recent ones most.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.analytics.customers import purchases
 from orderloom.functions.lifecycle import PURCHASED, day_of
 from orderloom.workspace import materialize
 
-HISTORY_DAYS = 26 * 7
+# The days after which a day counts half: for the current level, and for the slower trend, rhythm and shares.
+LEVEL_HALF_LIFE, PATTERN_HALF_LIFE = 14, 120
+
+
+def _recency(half_life: int) -> Column:
+    return F.pow(2.0, F.col("t") / half_life)
+
+
+def _weighted_mean(value: Column, half_life: int, days: WindowSpec) -> Column:
+    weight = F.when(value.isNotNull(), F.col("credence") * _recency(half_life))
+    return F.try_divide(F.sum(weight * value).over(days), F.sum(weight).over(days))
 
 
 def _shop_forecast(history: DataFrame, horizon_days: int) -> DataFrame:
-    """The shop's `expected` orders on the days `t` from 0 on: a linear trend times a weekday factor."""
-    t, orders = F.col("t"), F.col("orders")
+    """The shop's `expected` orders on the days `t` from 0 on: a level with a linear trend, times a weekday factor."""
+    t, orders, level = F.col("t"), F.col("orders"), F.col("level")
     calendar = history.agg(F.min(t).alias("first")).select(
-        F.explode(F.sequence(F.greatest("first", F.lit(-HISTORY_DAYS)), F.lit(horizon_days - 1))).alias("t")
+        F.explode(F.sequence("first", F.lit(horizon_days - 1))).alias("t")
     )
     totals = history.groupBy("t").agg(F.sum("orders").alias("orders"))
     days = calendar.join(totals, "t", "left").withColumn("orders", F.when(t < 0, F.coalesce(orders, F.lit(0))))
 
     weekday, all_days = Window.partitionBy(F.pmod(t, F.lit(7))), Window.partitionBy()
-    # Sales and outages are left out: days further from their weekday's median than growth and chance explain.
-    usual = F.median(orders).over(weekday)
-    ordinary = days.withColumn("orders", F.when(F.abs(orders - usual) <= 0.3 * usual + 3 * F.sqrt(usual + 1), orders))
-    adjusted = ordinary.withColumn("factor", F.try_divide(F.avg(orders).over(weekday), F.avg(orders).over(all_days)))
-    level = F.try_divide(orders, "factor")
-    trend = F.regr_intercept(level, t).over(all_days) + F.regr_slope(level, t).over(all_days) * t
-    expected = F.coalesce(trend, F.avg(level).over(all_days)) * F.coalesce("factor", F.lit(1.0))
-    return adjusted.select("t", F.greatest(expected, F.lit(0.0)).alias("expected")).where(t >= 0)
+    # A sale or an outage is far from the same weekday of the weeks around it, and counts less. Lasting growth is not.
+    usual = F.percentile(orders, 0.5).over(weekday.orderBy(t).rowsBetween(-2, 2))
+    surprise = (orders - usual) / (0.3 * usual + 3 * F.sqrt(usual + 1))
+    days = (
+        days.withColumn("credence", F.exp(-(surprise**2)))
+        .withColumn("factor", _weighted_mean(orders, PATTERN_HALF_LIFE, weekday))
+        .withColumn("level", F.try_divide(orders, "factor"))
+    )
+
+    time = F.when(level.isNotNull(), t.cast("double"))
+    slow, quick = (partial(_weighted_mean, half_life=n, days=all_days) for n in (PATTERN_HALF_LIFE, LEVEL_HALF_LIFE))
+    # The added spread keeps a history of a few days from showing a steep trend.
+    spread = slow(time**2) - slow(time) ** 2 + LEVEL_HALF_LIFE**2
+    slope = (slow(time * level) - slow(time) * slow(level)) / spread
+    expected = (quick(level) + slope * (t - quick(time))) * F.coalesce("factor", slow(orders))
+    return days.select("t", F.greatest(expected, F.lit(0.0)).alias("expected")).where(t >= 0)
 
 
 def forecast_by_state(orders: DataFrame, customers: DataFrame, first_day: date, horizon_days: int = 28) -> DataFrame:
@@ -47,9 +67,9 @@ def forecast_by_state(orders: DataFrame, customers: DataFrame, first_day: date,
         "daily-orders",
     )
     history = daily.where(F.col("t") < 0)
-    recent = F.sum(F.when(F.col("t") >= -HISTORY_DAYS, F.col("orders")))
+    recent = F.sum(F.col("orders") * _recency(PATTERN_HALF_LIFE))
     shares = history.groupBy("customer_state").agg(recent.alias("recent"))
-    share = F.coalesce(F.col("recent") / history.agg(recent).scalar(), F.lit(0.0))
+    share = F.coalesce(F.try_divide("recent", history.agg(recent).scalar()), F.lit(0.0))
     return (
         shares.withColumn("share", share)
         .withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.analytics.customers import recency_frequency_spend
 from orderloom.functions.lifecycle import PROMISED, PURCHASED, RECEIVED, midnight
 from orderloom.models import NothingToLearn, categories, delivery, forecast, recommendations, reviews, segments
+from orderloom.schema import FOLLOWUP_REVIEWS
 from orderloom.sources.stored_table import StoredTable
 from orderloom.sources.tables import SourceTables
 from orderloom.workspace import materialize, new_folder
@@ -75,6 +76,12 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.topics_by_category(source.reviews, source.lines, source.products)
 
 
+def followup_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring themes in the answers to the survey on the goods, and their weight in each product category."""
+    source = SourceTables(spark, data_dir)
+    return reviews.topics_by_category(source.read(FOLLOWUP_REVIEWS), source.lines, source.products)
+
+
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category guessed from its measures for each product without one, and for the held-out products."""
     products, path = SourceTables(spark, data_dir).products, _model_path(spark)

@@ -14,8 +14,8 @@ from orderloom.analytics.baskets import basket_contents
 from orderloom.analytics.customers import purchases
 from orderloom.operators.cooccurrence import repeated_pairs
 from orderloom.operators.ordering import running_totals
-from orderloom.operators.skew import salted_join
-from orderloom.workspace import materialize
+from orderloom.operators.skew import HotKeys, hot_keys_by_column, salted_join
+from orderloom.workspace import materialize, materialize_counted
 
 # Added to a product's orders, so that a few chance purchases of a rare product do not look like a rule.
 PRIOR_ORDERS = 25
@@ -59,24 +59,34 @@ def _ranked_lists(history: DataFrame) -> DataFrame:
     return materialize(numbered, "ranked-lists")
 
 
+def _hot_lists(owned: DataFrame, row_count: int) -> tuple[HotKeys, HotKeys]:
+    """The hot people and the hot lists, from one probe. A list is as hot as its product; all read the best-sellers."""
+    lists = owned.select("customer_unique_id", _list_of("product_id"), F.lit(_BEST_SELLERS).alias("common_list"))
+    hot = hot_keys_by_column(lists, lists.columns, row_count)
+    return hot["customer_unique_id"], hot["list"] | hot["common_list"]
+
+
 def suggest(history: DataFrame, k: int = 10) -> DataFrame:
     """For each person in `purchase_history`, the best `k` products that others own and they do not, by `position`."""
     person = "customer_unique_id"
     history = materialize(history, "purchase-history")
     entries = _ranked_lists(history)
-    owned = materialize(history.select(person, "product_id").distinct(), "owned")
+    owned, owned_rows = materialize_counted(history.select(person, "product_id").distinct(), "owned")
+    hot_people, hot_lists = _hot_lists(owned, owned_rows)
 
     people = owned.groupBy(person).agg((F.count("*") + k).alias("depth"))
-    own_lists = salted_join(owned, people, person).select(person, "depth", _list_of("product_id"))
+    own_lists = salted_join(owned, people, person, hot=hot_people).select(person, "depth", _list_of("product_id"))
     readers = own_lists.unionByName(people.withColumn("list", F.lit(_BEST_SELLERS)))
     extents = entries.groupBy("list").agg(F.min("number").alias("first"), F.max("number").alias("end"))
+    openings = extents.where(F.col("list").isin(list(hot_lists))).select("list", _page_of("first"))
+    hot_pages = {page: hot_lists[name] for name, page in sorted(openings.collect(), key=lambda row: hot_lists[row[0]])}
     # Reading by pages turns "the first `depth` entries" into an equi-join that never touches the rest of a list.
     pages_read = (
-        salted_join(readers, extents, "list")
+        salted_join(readers, extents, "list", hot=hot_lists)
         .withColumn("last", F.least(F.col("first") + F.col("depth") - 1, "end"))
         .select(person, "first", "last", F.explode(F.sequence(_page_of("first"), _page_of("last"))).alias("page"))
     )
-    read = salted_join(pages_read, entries.withColumn("page", _page_of("number")), "page")
+    read = salted_join(pages_read, entries.withColumn("page", _page_of("number")), "page", hot=hot_pages)
     offered = read.where(F.col("number").between(F.col("first"), F.col("last"))).select(person, "product_id", "score")
 
     best_first = Window.partitionBy(person).orderBy(F.desc("score"), "product_id")

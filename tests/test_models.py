@@ -98,7 +98,8 @@ def test_late_deliveries_get_higher_risks(spark, large_dir):
     assert area_under_curve(scored.is_late, scored.risk) >= 0.65
 
 
-def test_what_happens_after_purchase_does_not_reach_the_prediction(spark, tmp_path, awkward_dir):
+@pytest.mark.parametrize("model", [queries.delivery_time_model, queries.late_delivery_risk])
+def test_what_happens_after_purchase_does_not_reach_the_prediction(spark, tmp_path, awkward_dir, model):
     tables = awkward_tables()
     for order in tables[ORDERS]:
         order[4:6] = [None, None]
@@ -108,7 +109,7 @@ def test_what_happens_after_purchase_does_not_reach_the_prediction(spark, tmp_pa
         line[4] = None
 
     def predictions(data_dir):
-        return rows_of(queries.delivery_time_model(spark, data_dir).drop("actual_days").orderBy("order_id"))
+        return rows_of(model(spark, data_dir).drop("actual_days", "is_late").orderBy("order_id"))
 
     original, altered = run_concurrently(spark, predictions, [awkward_dir, write_tables(tmp_path, tables)])
     assert original and dict(altered) == pytest.approx(dict(original))
@@ -130,6 +131,30 @@ def test_sentiment_ignores_case_and_reads_to_the_end(spark, tmp_path):
     assert scores["last"] > scores["wordless"] == pytest.approx(0.5)
 
 
+def test_a_rare_word_among_very_many_moves_the_score(spark, tmp_path):
+    common = " ".join(f"w{number}" for number in range(110_000))
+    examples = [(1, common), (5, common), (1, "rare"), (5, "other")]
+    training = [("r", "o", score, None, text, "2018-01-01") for score, text in examples]
+    train_sentiment(sentiment_examples(frame(spark, REVIEWS, training)), str(tmp_path / "model"))
+    scored = score_sentiment(frame(spark, REVIEWS, [("r", "o", None, None, "rare unseen")]), str(tmp_path / "model"))
+    assert scored.first()["unhappy_score"] == pytest.approx(2 / 3)
+
+
+def test_later_reviews_and_held_out_categories_do_not_reach_their_models(spark, tmp_path):
+    def predictions(outcome):
+        score, category = outcome
+        reviews = [("r", "o", mark, None, text, "2018-01-01") for mark, text in [(1, "bad"), (5, "fine"), (5, "good")]]
+        reviews += [("later", "o", score, None, "bad novel", "2018-06-01")] * score
+        products = [(f"p{n}9", ["tea", "kites"][n % 2], *[1 + n % 2 * 50 + n] * 7) for n in range(8)]
+        products += [(f"p{n}0", category, *[3] * 7) for n in range(20)]
+        data_dir = write_tables(tmp_path / category, {REVIEWS: reviews, PRODUCTS: products})
+        models = (queries.review_sentiment_model, queries.product_category_model)
+        return [{row[-1] for row in model(spark, data_dir).collect()} for model in models]
+
+    one, other = run_concurrently(spark, predictions, [(1, "tea"), (5, "unheard")])
+    assert one == other and one[1] == {"tea"}
+
+
 def test_held_out_products_often_get_their_own_category(spark, large_dir):
     held_out = queries.product_category_model(spark, large_dir).toPandas().dropna(subset="product_category")
     assert (held_out.product_category == held_out.predicted_category).mean() >= 0.35
@@ -162,6 +187,19 @@ def test_forecast_follows_the_weekly_rhythm_and_overlooks_a_sale(spark):
     assert [row.forecast_orders for row in forecast.orderBy("day").collect()] == pytest.approx([4, 2, 2, 2, 2, 2, 2])
 
 
+@pytest.mark.parametrize("daily", [2, 200])
+def test_forecast_follows_a_doubling_and_forgets_no_state(spark, daily):
+    first_day = date(2018, 7, 1)
+    recent = spark.range(-300, 0).selectExpr("id", f"explode(array_repeat('AA', if(id < -42, 1, 2) * {daily}))")
+    orders = recent.union(spark.sql("SELECT -290, 'BB'")).selectExpr(
+        "uuid() AS order_id", "col AS customer_id", f"DATE '{first_day}' + int(id) AS order_purchase_timestamp"
+    )
+    customers = frame(spark, CUSTOMERS, [(state, "u", 1, "Alba", state) for state in ("AA", "BB")])
+    by_state = forecast_by_state(orders, customers, first_day).groupBy("customer_state")
+    forecast = dict(rows_of(by_state.avg("forecast_orders")))
+    assert forecast["AA"] == pytest.approx(2 * daily, rel=0.1) and forecast["BB"] > 0
+
+
 def test_suggestions_are_varied_and_hit_about_as_often_as_best_sellers(spark, large_dir):
     owned, later = defaultdict(set), defaultdict(set)
     for person, product, is_early in sql_rows(large_dir, BOUGHT):
@@ -226,6 +264,12 @@ def test_topics_separate_planted_themes(spark):
     assert set(found.product_category) == set(themes)
 
 
+def test_followup_topics_differ_between_categories(spark, sample_dir):
+    topics = queries.followup_review_topics(spark, sample_dir).where("review_count >= 20").toPandas()
+    main_topics = topics.loc[topics.groupby("product_category").weight.idxmax()]
+    assert main_topics.topic.nunique() >= 3
+
+
 def test_topics_and_suggestions_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir):
     weights = queries.review_topics(spark, awkward_dir).toPandas().groupby("product_category").weight.sum()
     assert len(weights) and weights.to_numpy() == pytest.approx(1)
