@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from orderloom.catalog import all_queries
 from orderloom.equivalent_sql import has_sql, sql_for
 from orderloom.operators import unseen
+from orderloom.session import run_concurrently
+from tests.result_columns import RESULT_COLUMNS
 from tests.support import assert_same_rows, plan_of, sql_engine
 
 QUERIES = all_queries()
@@ -44,10 +46,15 @@ SALTED = [
 ]
 
 
+def columns_of(result):
+    return ", ".join(f"{column} {data_type}" for column, data_type in result.dtypes)
+
+
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     expected = sql_engine(data_dir).execute(sql_for(name))
     assert result.columns == [column[0] for column in expected.description]
+    assert columns_of(result) == RESULT_COLUMNS[name]
     plan = plan_of(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
     assert_same_rows(result, expected.fetchall(), ordered=name in ORDERED)
@@ -79,11 +86,19 @@ def test_salting_changes_no_result(spark, name, awkward_dir, as_at_scale):
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("filter_blocks", [unseen.MAX_FILTER_BLOCKS, 0])
 @pytest.mark.parametrize("name", ["incremental_load", "incremental_reviews_plain_match"])
-def test_route_for_large_batches_changes_no_result(spark, name, awkward_dir, monkeypatch):
+def test_route_for_large_batches_changes_no_result(spark, name, awkward_dir, monkeypatch, filter_blocks):
+    monkeypatch.setattr(unseen, "MAX_FILTER_BLOCKS", filter_blocks)
     monkeypatch.setattr(unseen, "MAX_BROADCAST_FINGERPRINTS", 0)
     check(spark, name, awkward_dir)
 
 
+def test_queries_without_sql_have_their_declared_columns(spark, minimal_dir):
+    names = [name for name in QUERIES if not has_sql(name)]
+    found = run_concurrently(spark, lambda name: columns_of(QUERIES[name](spark, minimal_dir)), names)
+    assert dict(zip(names, found)) == {name: RESULT_COLUMNS[name] for name in names}
+
+
 def test_every_query_says_what_it_does():
     assert all(inspect.getdoc(query) for query in QUERIES.values())
