@@ -106,9 +106,10 @@ def _without_overlaps(spans: Column) -> Column:
     def add(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
         longer = last.withField("end_word", span["end_word"]).withField("end", span["end"])
+        earlier = F.slice(merged, 1, F.size(merged) - 1)
         return (
             F.when(span["end_word"] <= last["end_word"], merged)
-            .when(span["first_word"] <= last["end_word"], F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer))
+            .when(span["first_word"] <= last["end_word"], F.array_append(earlier, longer))
             .otherwise(F.array_append(merged, span))
         )
 

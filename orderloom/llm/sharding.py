@@ -61,7 +61,7 @@ def communication_matrix(partition_rows: Sequence[int], shards: int, seed: int)
 def _cuts_passed(cuts: Column, rank: Column, shards: int) -> Column:
     """How many of the ascending `cuts` are at most `rank`, by binary search."""
     steps = F.lit([2**power for power in reversed(range(shards.bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) <= rank, n + step).otherwise(n))
+    return F.aggregate(steps, F.lit(0), lambda n, by: F.when(F.get(cuts, n + by - 1) <= rank, n + by).otherwise(n))
 
 
 def _dealt(rows: DataFrame, shards: int, seed: int) -> DataFrame:

@@ -16,6 +16,7 @@ from tests.support import assert_same_rows
 
 PAGES = "page_id bigint, url string, html string"
 SMALL_PRINT = prose(-1, 120)
+MARKUP = "<p> </p> <div> </div> <h1> <main> <article> <a href=x> <![x < & a b".split()
 
 
 def article(page: int) -> list[str]:
@@ -104,14 +105,15 @@ def test_very_deep_and_very_wide_pages_keep_all_their_text():
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <main> <article> <a href=x> <![x < & a b".split()))))
+@given(st.lists(st.lists(st.sampled_from(MARKUP))))
 def test_no_markup_raises(pages):
     assert len(extract_articles([" ".join(page) for page in pages])) == len(pages)
 
 
 def test_odd_rows(spark):
     long_text, repeated = prose(1, 100_000), (4, "http://a.test/", "<p>twice")
-    rows = [(1, None, "<p>no host"), (2, "http://b.test", None), (None, "x", ""), repeated, repeated, (5, "", long_text)]
+    rows = [(1, None, "<p>no host"), (2, "http://b.test", None), (None, "x", ""), repeated, repeated]
+    rows.append((5, "", long_text))
     result = extract_main_text(with_clashing_columns(table(spark, rows, PAGES))).select("page_id", "text")
     assert_same_rows(result, [(1, "no host"), (2, ""), (None, ""), (4, "twice"), (4, "twice"), (5, long_text)])
     assert extract_main_text(table(spark, [], PAGES)).count() == 0

@@ -80,7 +80,8 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 def test_pairs_at_the_threshold_are_found_as_often_as_proven(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(chosen_path, "_PLANNED_DEPTH", 1)
-    settings, members = PathSettings(recall=0.95), np.random.default_rng(1).integers(2**64, size=(2_000, 100), dtype="u8")
+    settings = PathSettings(recall=0.95)
+    members = np.random.default_rng(1).integers(2**64, size=(2_000, 100), dtype="u8")
     signed = signatures([own for pair in members for own in (pair[:90], pair[10:])], seed=0)
     sets = table(spark, enumerate(row.tobytes() for row in signed), "id bigint, signature binary")
     found = {(row["leader"], row["id"]) for row in candidate_groups(sets, settings, str(tmp_path)).collect()}

@@ -37,7 +37,8 @@ def test_matches_equal_brute_force_containment_of_edited_notices(spark):
 
     result = scan_licenses(table(spark, docs), {name: [" ".join(text)] for name, text in templates.items()})
     assert 100 < len(expected) < 280
-    assert_same_rows(result.selectExpr("doc_id", "inline(matches)").select("doc_id", "license", "containment"), expected)
+    matches = result.selectExpr("doc_id", "inline(matches)")
+    assert_same_rows(matches.select("doc_id", "license", "containment"), expected)
 
 
 @pytest.mark.parametrize("size, window", [(1, 1), (3, 12), (33, 192)])

@@ -39,11 +39,14 @@ def test_excess_is_reshared_until_no_target_is_above_its_cap():
 
 
 def test_every_shard_is_a_fair_mix_whatever_the_partitioning(spark):
-    docs = spark.range(9_000).selectExpr("id AS doc_id", "'a b c d' AS text", "elt(least(id % 9, 3) + 1, 'x', 'y', 'z', 'hot') AS source")
+    docs = spark.range(9_000).selectExpr(
+        "id AS doc_id", "'a b c d' AS text", "elt(least(id % 9, 3) + 1, 'x', 'y', 'z', 'hot') AS source"
+    )
     recipe = Recipe(named_weights({"hot": 2, "x": 1, "y": 1}), budget=2 / 3, max_epochs=2, shards=3)
     planned = rows_of(plan_mix(docs, recipe))
     copies = Counter((source, shard) for _, source, *_, shards in planned for shard in shards)
-    expected = {(source, shard): rows for source, rows in [("hot", 1_000), ("x", 500), ("y", 500)] for shard in range(3)}
+    per_shard = {"hot": 1_000, "x": 500, "y": 500}
+    expected = {(source, shard): rows for source, rows in per_shard.items() for shard in range(3)}
     assert copies == pytest.approx(expected, abs=10)
     assert {(source, len(shards)) for _, source, *_, shards in planned if source != "y"} == {
         *[("hot", 0), ("hot", 1), ("x", 1), ("x", 2), ("z", 0)]
@@ -76,6 +79,7 @@ def test_sources_are_weighted_by_code_point_with_null_last(spark):
 def test_query_meets_every_target_within_half_a_document(spark, sample_dir):
     rows = queries.source_mix(spark, sample_dir).toPandas()
     assert (rows["taken"] <= 2 * rows["size"]).all()
-    sources = rows.groupby(["source_size", "target"], as_index=False).agg(taken=("taken", "sum"), longest=("size", "max"))
+    by_source = rows.groupby(["source_size", "target"], as_index=False)
+    sources = by_source.agg(taken=("taken", "sum"), longest=("size", "max"))
     assert sources["target"].sum() == pytest.approx(1.5 * rows["size"].sum())
     assert ((sources["taken"] - sources["target"]).abs() <= sources["longest"] / 2 + sources["target"] / 200).all()

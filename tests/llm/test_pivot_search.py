@@ -21,7 +21,8 @@ def brute_force(vectors: list[tuple], asked: list[tuple], k: int) -> list[tuple]
 
 def test_blocks_ties_and_huge_components_give_the_brute_force_result(spark):
     draw = np.random.default_rng(0)
-    points = [*draw.integers(-3, 4, (500, 3)).tolist(), *[[2, 2, 2]] * 250, [2**30 + 1, 3, 0], [2**30 + 1, 2, 1], [0] * 3]
+    points = [*draw.integers(-3, 4, (500, 3)).tolist(), *[[2, 2, 2]] * 250]
+    points += [[2**30 + 1, 3, 0], [2**30 + 1, 2, 1], [0] * 3]
     vectors = list(zip(draw.permutation(len(points)).tolist(), points))
     asked = vectors[::25] + vectors[-2:]
     index = build_index(table(spark, vectors, VECTORS))
@@ -46,7 +47,8 @@ def test_odd_rows(spark):
     embeddings = table(spark, rows, "vec_id bigint, embedding array<float>")
     vectors = with_clashing_columns(embeddings.withColumn("vector", quantised("embedding", 64)))
     usable = [(1, [64, -1]), (2, [32]), (3, [])]
-    assert_same_rows(search(build_index(vectors), vectors, 5, skip_own=True), brute_force([*usable, usable[1]], usable, 5))
+    result = search(build_index(vectors), vectors, 5, skip_own=True)
+    assert_same_rows(result, brute_force([*usable, usable[1]], usable, 5))
 
 
 def test_no_vectors_or_no_queries(spark):
@@ -55,4 +57,5 @@ def test_no_vectors_or_no_queries(spark):
 
 
 def test_query_equals_its_sql(spark, sample_dir):
-    assert_same_rows(queries.nearest_vectors(spark, sample_dir), corpus_sql_rows(sample_dir, sql_for("nearest_vectors")))
+    expected = corpus_sql_rows(sample_dir, sql_for("nearest_vectors"))
+    assert_same_rows(queries.nearest_vectors(spark, sample_dir), expected)

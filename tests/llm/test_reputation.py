@@ -11,7 +11,8 @@ from orderloom.llm.urls import domain_and_suffix
 from tests.llm.corpus import corpus_sql_rows, table, with_clashing_columns
 from tests.support import assert_same_rows
 
-PAGES, OUTCOMES, RULES = "page_id bigint, url string", "url string, is_bad boolean", "host string, path string, verdict string"
+PAGES, OUTCOMES = "page_id bigint, url string", "url string, is_bad boolean"
+RULES = "host string, path string, verdict string"
 
 
 def outcomes(host: str, bad: int, pages: int) -> list[tuple]:
