@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import re
 from array import array
 from itertools import islice
 
@@ -20,10 +22,13 @@ _CHARACTERS_PER_CALL = 2**16
 # A common split pattern, none of whose matches holds white space or looks beyond it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# The tokenizer steps that drop white space, and those that treat a word the same whatever surrounds it.
+# An added token of this form is neither cut nor brought about by `_cut_into_words`.
+_UNAFFECTED_TOKEN = re.compile(r"[^A-Za-z\s,.][^\s,.]*")
+
+# The tokenizer steps that drop white space and part letters from marks, and all that treat a word the same whatever
+# surrounds it.
 _DROPPING_STEPS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 )
 _WORD_STEPS = (
@@ -37,7 +42,7 @@ _WORD_STEPS = (
 
 
 def encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer's settings prove that a text's ids are those of its words, one word after another."""
+    """Whether the tokenizer's settings prove that a text's ids are those of its words in turn, in either case."""
     settings = json.loads(tokenizer.to_str())
 
     def steps(section: str, members: str) -> list[dict]:
@@ -46,17 +51,38 @@ def encodes_words_alone(tokenizer: Tokenizer) -> bool:
     def among(step: dict, known: tuple[dict, ...]) -> bool:
         return any(all(step.get(name) == value for name, value in kind.items()) for kind in known)
 
-    splitting = steps("pre_tokenizer", "pretokenizers")
+    normalising, splitting = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
     return (
         bool(splitting)
         and among(splitting[0], _DROPPING_STEPS)
-        and all(among(step, _WORD_STEPS) for step in steps("normalizer", "normalizers") + splitting)
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        and {"type": "Lowercase"} in normalising
+        and all(among(step, _WORD_STEPS) for step in normalising + splitting)
+        and all(_UNAFFECTED_TOKEN.fullmatch(token["content"]) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts in pieces, and the first piece of each. "Word", "word," and "word." give the same piece.
+
+    Cuts fall before ASCII white space, and between a small ASCII letter and a comma or full stop. A capital after white
+    space is lowered, unless what follows might be an accent that combines with only one of the two cases.
+    """
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    data = np.frombuffer(bytearray(b" ").join([b"", *encoded, b""]), np.uint8)
+    cuts = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+    capitals = 1 + np.flatnonzero(cuts[:-2] & (data[1:-1] - ord("A") < 26) & (data[2:] < 0x80))
+    data[capitals] += ord("a") - ord("A")
+    data[data == ord("\n")] = ord(" ")
+    cuts[1:] |= (data[:-1] - ord("a") < 26) & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    offsets = np.flatnonzero(cuts)
+    pieces = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    return pieces, np.searchsorted(offsets, offsets_of([len(text) + 1 for text in encoded]))
+
+
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    # A task owns one core, so threads of the library's own would only compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return [
         array("I", encoding.ids).tobytes()
         for start, stop in stretches(np.fromiter(map(len, texts), np.int64), _CHARACTERS_PER_CALL)
@@ -72,8 +98,8 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array, memory: dict[str, bytes]
     """
     if memory is None:
         return [np.frombuffer(ids, np.uint32) for ids in _encode_each(tokenizer, texts.to_pylist())]
-    split = pc.ascii_split_whitespace(texts)
-    coded = split.flatten().dictionary_encode()
+    pieces, first_pieces = _cut_into_words(texts)
+    coded = pieces.dictionary_encode()
     words = coded.dictionary.to_numpy(zero_copy_only=False)
 
     known = pa.array(list(map(memory.get, words)), pa.binary())
@@ -82,5 +108,5 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array, memory: dict[str, bytes]
     memory.update(islice(zip(new_words, new_ids), MAX_REMEMBERED_WORDS - len(memory)))
 
     per_word = pc.replace_with_mask(known, known.is_null(), pa.array(new_ids, pa.binary())).take(coded.indices)
-    per_text = pa.ListArray.from_arrays(offsets_of(split.value_lengths().to_numpy()).astype(np.int32), per_word)
+    per_text = pa.ListArray.from_arrays(first_pieces.astype(np.int32), per_word)
     return [np.frombuffer(ids, np.uint32) for ids in pc.binary_join(per_text, b"").to_pylist()]

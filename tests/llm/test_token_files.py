@@ -7,7 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -21,6 +21,7 @@ from tests.support import assert_same_rows
 
 BY_WORD, BY_BYTE = (os.path.join(os.environ["TOKENIZER_DIR"], f"{n}.json") for n in ("word_bpe_49k", "byte_bpe_50k"))
 WORD_TOKENIZER = Tokenizer.from_file(BY_WORD)
+TRICKY_PIECES = [*" \n\t\x0b\x1c\xa0'sSΣİe\u03011.,!", "J\u030c", "It's,", "a.'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def plainly_encoded(docs: list[tuple], tokenizer: Tokenizer) -> list[tuple]:
@@ -34,7 +35,7 @@ def plainly_encoded(docs: list[tuple], tokenizer: Tokenizer) -> list[tuple]:
 @given(st.integers(0, 2**32), st.integers(1, 700), st.integers(0, 32), st.sampled_from([0, 50, 90, 100]))
 def test_blocks_round_trip(seed, count, usual_bits, percentile):
     draw = np.random.default_rng(seed)
-    values = np.where(draw.random(count) < 0.07, draw.integers(2**32, size=count), draw.integers(2**usual_bits, size=count))
+    values = draw.integers(np.where(draw.random(count) < 0.07, 2**32, 2**usual_bits))
     payload, sizes = encode_blocks(values, percentile)
     assert decode_blocks(payload, offsets_of(sizes)[:-1])[:count].tolist() == values.tolist()
 
@@ -49,7 +50,8 @@ def test_an_outlier_is_patched_instead_of_widening_its_block():
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([*" \n\t\x0b\x1c\xa0'sΣİe\u03011.", "<|endoftext|>"]) | st.text()), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(TRICKY_PIECES) | st.text()), min_size=1))
+@example([[one, other, " "] for one in TRICKY_PIECES for other in TRICKY_PIECES])
 def test_remembering_words_changes_no_id(pieces):
     texts, memory = pa.array(["".join(text) for text in pieces]), {}
     whole = [ids.tolist() for ids in encode_texts(WORD_TOKENIZER, texts)]
