@@ -144,7 +144,7 @@ class IncrementalZone:
             if existed:
                 period = Period.around(days + [None] * (dated_rows < rows_read)) if rule.dated_by else None
                 rows = unseen_rows(rows, target.read(period), rule.match_on, null_safe, rows_read)
-            written = target.append(rows, load_date).rows
+            written = target.append(rows, load_date, rows_read).rows
             action = "appended" if existed else "first_load"
             return LoadOutcome(load_date, table.name, action, rows_read, written, rows_before + written)
         finally:

@@ -10,12 +10,10 @@ overwritten or deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
-import operator
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.functions.lifecycle import midnight, month_of
+from orderloom.functions.lifecycle import month_of
 from orderloom.operators.frames import empty_frame
+from orderloom.session import shuffle_partitions
 from orderloom.sources.stored_table import APPEND, REPLACE, UnreadableTable
 from orderloom.storage import Location
 from orderloom.workspace import write_counted
@@ -34,6 +33,7 @@ MONTH = "year_month"
 # Compaction leaves larger files alone.
 SMALL_FILE_BYTES = 32 * 2**20
 
+_ROWS_PER_WRITER = 1_000_000
 _UNDATED = f"{MONTH}=__HIVE_DEFAULT_PARTITION__"
 
 
@@ -65,14 +65,14 @@ class Period:
 
     def holds(self, time: str) -> Column:
         """A condition that reaches the scan, which then skips row groups by their statistics."""
-        tests = [F.col(time).isNull() if self.undated else F.lit(False)]
-        tests += [
-            F.col(time).between(midnight(str(first)), F.lit(f"{last} 23:59:59.999999").cast("timestamp_ntz"))
+        tests = [f"`{time}` IS NULL" if self.undated else "false"] + [
+            f"`{time}` >= TIMESTAMP_NTZ '{first}' AND `{time}` <= TIMESTAMP_NTZ '{last} 23:59:59.999999'"
             for first, last in self.ranges
         ]
+        # Joining them in pairs keeps the expression shallow, however many months there are.
         while len(tests) > 1:
-            tests = [reduce(operator.or_, tests[place : place + 2]) for place in range(0, len(tests), 2)]
-        return tests[0]
+            tests = [f"({' OR '.join(tests[place : place + 2])})" for place in range(0, len(tests), 2)]
+        return F.expr(tests[0])
 
 
 @dataclass(frozen=True)
@@ -189,8 +189,8 @@ class PlainTable:
             expired += [f"{drafts}/{name}" for name in (self._log / drafts).names() if name != write.draft]
         return [f"{self._log.uri}/{name}" for name in expired]
 
-    def stage(self, rows: DataFrame, kind: str, label: str | date) -> Write:
-        """Draft the next write. Readers see it only after `commit`."""
+    def stage(self, rows: DataFrame, kind: str, label: str | date, max_rows: int | None = None) -> Write:
+        """Draft the next write. Readers see it only after `commit`. A known `max_rows` only steers the plan."""
         entries, rows_before = self._entries(), self.row_count()
         kind = kind if entries else REPLACE
         if kind != REPLACE and dict(rows.dtypes) != dict(self._scan([]).dtypes):
@@ -199,8 +199,7 @@ class PlainTable:
         number, draft = len(self._known) + 1, uuid.uuid4().hex
         folder = f"{self._log.uri}/drafts/{number}/{draft}/rows"
         if self.dated_by and (kind == REPLACE or _monthly(entries)):
-            # Rebalancing gives a small month one file, and splits a large one between several writers.
-            by_month = rows.withColumn(MONTH, month_of(self.dated_by)).hint("rebalance", MONTH)
+            by_month = _dealt_to_writers(rows.withColumn(MONTH, month_of(self.dated_by)), max_rows)
             count = write_counted(by_month, folder, MONTH, sort_by=[MONTH, self.dated_by])
             if not count and kind == REPLACE:
                 # Readers need one file to learn the columns from.
@@ -236,14 +235,14 @@ class PlainTable:
                 (new / name).move_to(self._root / f"{month}{slash}{write.number}-{file}")
         (draft / "moved").create_marker()
 
-    def _write(self, rows: DataFrame, kind: str, label: str | date) -> Write:
-        written = self.commit(self.stage(rows, kind, label))
+    def _write(self, rows: DataFrame, kind: str, label: str | date, max_rows: int | None = None) -> Write:
+        written = self.commit(self.stage(rows, kind, label, max_rows))
         self._schema = rows.schema
         return written
 
-    def append(self, rows: DataFrame, label: str | date) -> Write:
+    def append(self, rows: DataFrame, label: str | date, max_rows: int | None = None) -> Write:
         """Add rows, all or none of them. They may be computed from this table."""
-        return self._write(rows, APPEND, label)
+        return self._write(rows, APPEND, label, max_rows)
 
     def replace(self, rows: DataFrame, label: str | date) -> Write:
         """Make `rows` the whole table. They may be computed from it."""
@@ -274,3 +273,11 @@ class PlainTable:
 
 def _monthly(entries: Sequence[str]) -> bool:
     return entries[0].startswith(f"{MONTH}=")
+
+
+def _dealt_to_writers(rows: DataFrame, max_rows: int | None) -> DataFrame:
+    """One file for a small month, several for a large one."""
+    if max_rows is not None and max_rows <= _ROWS_PER_WRITER:
+        # Rebalancing would leave so few rows to one task, which would write all their months one after another.
+        return rows.repartition(min(shuffle_partitions(rows.sparkSession), 16), MONTH)
+    return rows.hint("rebalance", MONTH)

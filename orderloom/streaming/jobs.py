@@ -119,9 +119,10 @@ def match_reviews(orders: DataFrame, reviews: DataFrame, path: str, within_days:
 
     def store(batch: DataFrame, label: str) -> None:
         # The calendar bounds the set of days.
-        period = Period.around(batch.agg(F.collect_set(day_of("time"))).first()[0], within_days)
+        days, row_count = batch.agg(F.collect_set(day_of("time")), F.count("*")).first()
+        period = Period.around(days, within_days)
         if not arrivals.has_label(label):
-            arrivals.append(batch.withColumn("batch", F.lit(label)), label)
+            arrivals.append(batch.withColumn("batch", F.lit(label)), label, row_count)
         arrivals.compact(period, ARRIVAL_FILES_PER_MONTH)
         target.append(new_pairs(arrivals.read(period), F.col("batch") == label), label)
 
