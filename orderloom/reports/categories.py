@@ -90,6 +90,10 @@ def leading(totals: DataFrame, k: int = 5) -> DataFrame:
     return top_k(totals, "total_sales", "category", k).select(position.alias("position"), "category")
 
 
+def _purchase_months(orders: DataFrame, since: str) -> DataFrame:
+    return orders.where(F.col(PURCHASED) >= midnight(since)).select("order_id", month_of(PURCHASED).alias("year_month"))
+
+
 def leaders_by_month(
     orders: DataFrame,
     lines: DataFrame,
@@ -103,8 +107,7 @@ def leaders_by_month(
 
     Lines are cut down to the leading products first, so only those meet their orders.
     """
-    month = month_of(PURCHASED).alias("year_month")
-    recent = orders.where(F.col(PURCHASED) >= midnight(since)).select("order_id", month)
+    recent = _purchase_months(orders, since)
     leaders = F.broadcast(top_k(totals, "total_sales", "category", k))
     leading_products = _listings(catalogue, repeated_keys).join(leaders, "category", "left_semi")
 
@@ -118,6 +121,30 @@ def leaders_by_month(
     )
 
 
+def leaders_by_month_in_one_scan(
+    orders: DataFrame, lines: DataFrame, catalogue: DataFrame, k: int = 5, since: str = FIRST_REPORTED_DAY
+) -> DataFrame:
+    """`leaders_by_month` where no totals are at hand and no order id repeats. One aggregate gives both."""
+    recent = _purchase_months(orders, since)
+    sums = [total("price").alias("price"), total("total_price").alias("total_price")]
+    per_category = (
+        salted_join(lines.select("order_id", "product_id", "price", "total_price"), recent, "order_id", "left")
+        .groupBy("product_id", "year_month")
+        .agg(*sums)
+        .join(catalogue, "product_id")
+        .groupBy("category", "year_month")
+        .agg(*sums)
+    )
+    position = F.dense_rank().over(Window.orderBy(F.desc_nulls_last("all_sales"), F.asc_nulls_last("category")))
+    return (
+        per_category.repartition(1)
+        .withColumn("all_sales", F.sum("price").over(Window.partitionBy("category")))
+        .withColumn("position", position)
+        .where((F.col("position") <= k) & F.col("category").isNotNull() & F.col("year_month").isNotNull())
+        .select("category", "year_month", F.col("total_price").alias("total_sales"))
+    )
+
+
 def _pivot(monthly: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     cells = [total(F.when(belongs, F.col("total_sales"))) for belongs in columns.values()]
     months = monthly.groupBy("year_month").agg(*cells) if cells else monthly.select("year_month").distinct()

@@ -58,7 +58,7 @@ def _category_totals(source: SourceTables) -> DataFrame:
 
 def leaders_by_month_of(source: SourceTables) -> DataFrame:
     lines = with_total_price(source.lines)
-    return categories.leaders_by_month(source.delivered_orders, lines, catalogue_of(source), _category_totals(source))
+    return categories.leaders_by_month_in_one_scan(source.delivered_orders, lines, catalogue_of(source))
 
 
 def _city_totals(source: SourceTables, stages: orders.Stages = orders.CARRIER_STAGES) -> DataFrame:

@@ -16,7 +16,7 @@ from orderloom.schema import CUSTOMERS, LINES, ORDERS, PROCESSED_TABLES, PRODUCT
 from orderloom.sources.csv_files import write_single_file
 from orderloom.sources.tables import SourceTables
 from orderloom.sources.zones import ParquetZone, run_sql
-from tests.support import assert_same_rows, frame, plan_of, rows_of, sql_engine, sql_rows
+from tests.support import assert_same_rows, frame, plan_of, rows_of, scans_of, sql_engine, sql_rows
 
 
 def shop(spark, prices):
@@ -172,8 +172,11 @@ def test_each_refresh_shows_everything_stored_by_its_date(spark, awkward_dir):
     assert_same_rows(queries.dashboard_refresh(spark, awkward_dir), expected)
 
 
-def test_only_the_leaders_lines_are_joined_to_orders(spark, sample_dir):
-    monthly = queries.leaders_by_month_of(SourceTables(spark, sample_dir))
+def test_lines_are_scanned_once_or_only_the_leaders_lines_meet_orders(spark, sample_dir):
+    assert scans_of(queries.category_sales_by_month(spark, sample_dir), LINES) == 1
+    source = SourceTables(spark, sample_dir)
+    lines, catalogue = with_total_price(source.lines), queries.catalogue_of(source)
+    monthly = categories.leaders_by_month(source.orders, lines, catalogue, categories.category_totals(lines, catalogue))
     steps = str(monthly._jdf.queryExecution().optimizedPlan()).splitlines()
     last, before, *_ = [step for step in steps if "Join" in step]
     assert "order_id" in last and "product_id" in before
