@@ -4,6 +4,10 @@ Documents with the same words are one set. `chosen_path` proposes groups of cand
 their whole shingle sets, so no link is false. To verify without listing pairs, sets that tend to meet are put into
 one block of bounded size, and a set is sent to the pair of its own block and each block that it has a candidate in.
 Every pair of sets thus belongs to one pair of blocks, which counts its links and reports what they connect.
+
+A crowd of near copies that fills several blocks is first measured against one of its members. Jaccard distance is a
+metric, so all sets within half the allowed distance of that member are linked with each other. They are the crowd's
+core, whose links are counted without comparing its pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from orderloom.llm.batches import group_starts, map_texts, readable, stretches,
 from orderloom.llm.chosen_path import PathSettings, candidate_groups, merge_pieces, signatures
 from orderloom.llm.staging import Staged, join_skewed, packed, stage
 from orderloom.llm.words import hashed_shingles, sorted_distinct
+from orderloom.operators.frames import union_all
 from orderloom.operators.graphs import connected_components
 from orderloom.session import shuffle_partitions
 from orderloom.workspace import scratch_folder
@@ -95,46 +100,86 @@ def _verify(rows: pa.RecordBatch, width: int, threshold: float) -> pa.RecordBatc
     return pa.record_batch({"id": ids, "root": ids[roots], "links": links}).filter(pa.array(links > 0))
 
 
-def _blocked(sets: DataFrame, settings: JoinSettings, folder: str) -> Staged:
-    """The sets that have candidates, each with its `block` and the `partners`: all blocks that it must meet."""
-    # A set is at home in its largest group. It has few leaders: at most one for each bucket that it ended in.
-    home = F.max_by("leader", F.struct("size", F.bitwise_not("leader"))).alias("home")
+def _verified(sent: DataFrame, width: int, threshold: float) -> DataFrame:
+    """`_verify` rows of `id`, `copies` and `text`, each in the pair of its own `block` and a `partner` block."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["low", "high"]):
+            starts = np.append(group_starts(rows, ["low", "high"]), len(rows))
+            for first, last in stretches(np.add.reduceat(rows["size"].to_numpy(), starts[:-1]), _TEXT_BYTES_AT_ONCE):
+                yield _verify(rows[starts[first] : starts[last]], width, threshold)
+
+    pair = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
+    return (
+        sent.select("id", "copies", "text", "block", *pair)
+        .repartition(shuffle_partitions(sent.sparkSession), "low", "high")
+        .sortWithinPartitions("low", "high", "id")
+        .withColumn("size", F.octet_length("text"))
+        .mapInArrow(verify, "id bigint, root bigint, links bigint")
+    )
+
+
+def _candidates(docs: DataFrame, sets: DataFrame, settings: JoinSettings, folder: str) -> DataFrame:
+    """The sets that have candidates, with their `text`, the `leaders` of their groups, and the largest as `home`."""
+    # A set has few leaders: at most one for each bucket that it ended in.
+    home, keys = F.max_by("leader", F.struct("size", F.bitwise_not("leader"))).alias("home"), ["id", "digest"]
     grouped = candidate_groups(sets, settings, folder).groupBy("id").agg(home, F.collect_set("leader").alias("leaders"))
-    candidates = stage(grouped.join(sets.select("id", "digest", "copies", "shingles"), "id"), folder).rows
+    found = stage(grouped.join(sets.select(*keys, "copies", "shingles"), "id"), folder)
+    texts = docs.select(*_identity("id"), readable("text").alias("text"))
+    return stage(texts.join(found.join_side, keys).dropDuplicates(["id"]), folder).rows
+
 
+def _in_blocks(candidates: DataFrame, settings: JoinSettings, folder: str) -> tuple[DataFrame, bool]:
+    """Add each set's `block`, and `blocks` where its home needs several. Says too whether any does."""
+    placed = candidates.withColumn("place", F.xxhash64("home", F.isnull("core")))
     blocks = F.ceil(F.sum(F.col("shingles") + _SET_OVERHEAD) / settings.block_shingles).alias("blocks")
-    crowded = stage(candidates.groupBy("home").agg(blocks).where(F.col("blocks") > 1), folder)
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1)))).alias("block")
-    members = join_skewed(candidates, crowded, "home", "left").select(
-        "id", "digest", "copies", block, F.explode("leaders").alias("leader")
+    crowded = stage(placed.groupBy("place").agg(blocks).where(F.col("blocks") > 1), folder)
+    block = F.xxhash64("place", F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))))
+    return join_skewed(placed, crowded, "place", "left").withColumn("block", block), crowded.count > 0
+
+
+def _core_members(blocked: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The ids of the sets in crowded homes that have this similarity to their home's leader."""
+    crowds = blocked.where(F.col("blocks").isNotNull())
+    visits = crowds.select("home", F.col("block").alias("partner")).distinct()
+    # A leader visits each block as a block of its own. Only it counts as a link, so only members are reported.
+    leaders = visits.join(blocked.select(F.col("id").alias("home"), "id", "text"), "home")
+    sent = union_all(
+        [
+            leaders.withColumns({"block": F.col("home"), "copies": F.lit(1)}),
+            crowds.withColumns({"partner": F.col("home"), "copies": F.lit(0)}),
+        ]
     )
-    present = stage(members.select("leader", F.col("block").alias("partner")).distinct(), folder)
-    meetings = join_skewed(members, present, "leader").groupBy("id", "digest", "copies", "block")
-    return stage(meetings.agg(F.collect_set("partner").alias("partners")), folder)
+    return _verified(sent, width, similarity).select("id")
 
 
-def _links(docs: DataFrame, blocked: Staged, settings: JoinSettings) -> DataFrame:
-    """Each linked set's number of `links` to documents of other sets, and the `roots` that it is connected with."""
-    keys, width, threshold = ["id", "digest"], settings.shingle_words, settings.threshold
-    texts = docs.select(*_identity("id"), "text")
-    wanted = texts.join(blocked.select(*keys).join_side, keys, "left_semi").dropDuplicates(keys)
-    sent = (
-        wanted.join(blocked.rows, keys)
-        .select("id", "copies", "block", readable("text").alias("text"), F.explode("partners").alias("partner"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .repartition(shuffle_partitions(docs.sparkSession), "low", "high")
-        .sortWithinPartitions("low", "high", "id")
-        .withColumn("size", F.octet_length("text"))
-    )
+def _partners(blocked: DataFrame, folder: str) -> DataFrame:
+    """For each set, all blocks that hold a candidate of it, but for those of its own core."""
+    members = blocked.select("id", "block", "core", F.explode("leaders").alias("leader"))
+    present = stage(members.select("leader", "core", "block").distinct(), folder).rows
+    others = present.toDF("leader", "other_core", "partner")
+    meeting = F.xxhash64("leader", "core").alias("meeting")
+    offered = present.drop("block").distinct().join(others, "leader")
+    wanted = offered.where(F.coalesce(F.col("core") != F.col("other_core"), F.lit(True))).select(meeting, "partner")
+    met = join_skewed(members.select("id", meeting), stage(wanted, folder), "meeting")
+    return met.groupBy("id").agg(F.collect_set("partner").alias("partners"))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, ["low", "high"]):
-            starts = np.append(group_starts(rows, ["low", "high"]), len(rows))
-            for first, last in stretches(np.add.reduceat(rows["size"].to_numpy(), starts[:-1]), _TEXT_BYTES_AT_ONCE):
-                yield _verify(rows[starts[first] : starts[last]], width, threshold)
 
-    found = sent.mapInArrow(verify, "id bigint, root bigint, links bigint")
-    return found.groupBy("id").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
+def _links(candidates: DataFrame, settings: JoinSettings, core_similarity: float, folder: str) -> DataFrame:
+    """Each linked set's number of `links` to documents of other sets, and the `roots` that it is connected with."""
+    blocked, is_crowded = _in_blocks(candidates.withColumn("core", F.lit(None).cast("bigint")), settings, folder)
+    found = []
+    if is_crowded:
+        close = _core_members(blocked, settings.shingle_words, core_similarity).join(candidates, "id")
+        cores = stage(close.select("id", "copies", F.col("home").alias("core")), folder).rows
+        totals = stage(cores.groupBy("core").agg(F.min("id").alias("root"), F.sum("copies").alias("all")), folder)
+        within = join_skewed(cores, totals, "core").withColumn("links", F.col("all") - F.col("copies"))
+        found.append(within.select("id", "root", "links"))
+        blocked, _ = _in_blocks(candidates.join(cores.drop("copies"), "id", "left"), settings, folder)
+
+    sent = blocked.join(_partners(blocked, folder), "id").withColumn("partner", F.explode("partners"))
+    found.append(_verified(sent, settings.shingle_words, settings.threshold))
+    return union_all(found).groupBy("id").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
 
 
 def _classes(links: DataFrame, folder: str) -> DataFrame:
@@ -148,8 +193,11 @@ def _classes(links: DataFrame, folder: str) -> DataFrame:
     return merged.select("id", "links", F.coalesce("component", "node").alias("class_id"))
 
 
-def _joined(docs: DataFrame, settings: JoinSettings, folder: str) -> DataFrame:
-    """Per id: `class_id`, `n_links`, its number of `rows`, and the `digest` of the text that stands for them."""
+def _joined(docs: DataFrame, settings: JoinSettings, core_similarity: float, folder: str) -> DataFrame:
+    """Per id: `class_id`, `n_links`, its number of `rows`, and the `digest` of the text that stands for them.
+
+    Sets with `core_similarity` to their crowd's leader count as all linked with each other.
+    """
     described = docs.select(*_identity(), _summary(settings).alias("set"))
     per_id = described.groupBy("doc_id").agg(
         F.count("*").alias("rows"), F.min("digest").alias("digest"), F.min_by("set", "digest").alias("set")
@@ -161,7 +209,7 @@ def _joined(docs: DataFrame, settings: JoinSettings, folder: str) -> DataFrame:
     distinct = documents.dropna(subset="fingerprint").groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
     sets = stage(distinct.select("fingerprint", "copies", "first.*"), folder).rows
 
-    classes = _classes(_links(docs, _blocked(sets, settings, folder), settings), folder)
+    classes = _classes(_links(_candidates(docs, sets, settings, folder), settings, core_similarity, folder), folder)
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     per_set = sets.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
     not_alone = stage(per_set.select("fingerprint", "class_id", n_links).where(F.col("n_links") > 0), folder)
@@ -180,17 +228,20 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     Null and blank texts link to nothing. Rows that share an id are one document, with the text whose hash is lowest.
     Rows without an id take no part, and give one row with a null class. Other columns are ignored.
 
-    Exact copies cost nothing. Counting the links among `n` near copies of one text compares all of them, in tasks
-    of bounded size, and sends each text to about `n / 1000` of those.
+    The cost of exact copies and of a crowd's core follows their number. Only where `n` sets are neither very close to
+    nor clearly apart from one another are all compared, in tasks of bounded size that send each text `n / 1000` times.
     """
     with scratch_folder(docs.sparkSession, "jaccard-join") as folder:
-        return stage(_joined(docs, settings, folder).select("doc_id", "class_id", "n_links")).rows
+        joined = _joined(docs, settings, (1 + settings.threshold) / 2, folder)
+        return stage(joined.select("doc_id", "class_id", "n_links")).rows
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row, with all its columns, for each class of `jaccard_join`: that of the smallest id. Null ids all stay."""
     with scratch_folder(docs.sparkSession, "jaccard-join") as folder:
-        judged = _joined(docs, settings, folder).withColumn("stays", F.col("class_id") == F.col("doc_id"))
+        # Links need not be counted here, so every set that is linked with its crowd's leader can join the core.
+        joined = _joined(docs, settings, settings.threshold, folder)
+        judged = joined.withColumn("stays", F.col("class_id") == F.col("doc_id"))
         affected = judged.where(F.col("doc_id").isNotNull() & (~F.col("stays") | (F.col("rows") > 1)))
         affected = stage(affected.select("doc_id", "digest", "stays"), repeated=F.count_if("stays"))
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from orderloom.llm import chosen_path, queries, staging
+from orderloom.llm import jaccard_join as join_module
 from orderloom.llm.chosen_path import PathSettings, candidate_groups, signatures
 from orderloom.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
 from tests.llm.corpus import corpus_sql_rows, prose, table, with_clashing_columns, words
@@ -60,6 +61,21 @@ def test_small_buckets_and_blocks_lose_no_link(spark, monkeypatch, as_at_scale):
     assert_same_rows(result, brute_force(docs))
 
 
+def test_classes_alone_are_found_through_wider_cores(spark):
+    docs = hard_corpus()
+    kept = drop_near_duplicates(table(spark, docs), JoinSettings(block_shingles=5_000))
+    assert_same_rows(kept.select("doc_id"), {(class_id,) for _, class_id, _ in brute_force(docs)})
+
+
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    sent, verified = [], join_module._verified
+    monkeypatch.setattr(join_module, "_verified", lambda rows, *how: sent.append(rows.count()) or verified(rows, *how))
+    docs = spark.range(6_000).selectExpr("id AS doc_id", f"'{prose(0, 100)} ' || id AS text")
+    result = jaccard_join(docs, JoinSettings(block_shingles=100_000))
+    assert_same_rows(result.groupBy("class_id", "n_links").count(), [(0, 5_999, 6_000)])
+    assert sum(sent) < 6_100
+
+
 def test_query_equals_brute_force(spark, sample_dir):
     docs = corpus_sql_rows(sample_dir, "SELECT doc_id, text FROM documents")
     assert_same_rows(queries.near_duplicate_classes(spark, sample_dir), brute_force(docs))
