@@ -103,7 +103,12 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, rules: DataFrame, max_bad_rate: float = 0.5, confidence: float = 0.95
+    pages: DataFrame,
+    outcomes: DataFrame,
+    rules: DataFrame,
+    max_bad_rate: float = 0.5,
+    confidence: float = 0.95,
+    suffixes: Collection[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
     """For every row of `pages`: `page_id`, `host`, `path`, `rule`, `verdict`, and the host's `bad_rate` and `at_least`.
 
@@ -116,7 +121,7 @@ def judge_urls(
     other columns are ignored. All work but one lookup is done per host rather than per page.
     """
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("is_bad"))
-    standing = host_reputation(unlabelled.union(outcomes.select("url", "is_bad")), confidence)
+    standing = host_reputation(unlabelled.union(outcomes.select("url", "is_bad")), confidence, suffixes)
     per_host = standing.select("host", "bad_rate", "at_least").join(_rules_by_host(standing, rules), "host", "left")
 
     located = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
