@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderloom.llm.batches import offsets_of, readable, stretches
+from orderloom.llm.batches import SLICE_BYTES, offsets_of, readable, stretches
 from orderloom.llm.pfor import BLOCK, decode_blocks, encode_blocks
-from orderloom.llm.tokenizing import encode_texts, encodes_words_alone
+from orderloom.llm.tokenizing import WordMemory, encode_texts, word_memory
 from orderloom.session import shuffle_partitions
 from orderloom.storage import Location
 
@@ -35,7 +35,6 @@ TOKENS_PER_FILE = 2**26
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<i8")])
 _FOOTER = np.dtype([("blocks", "<i8"), ("documents", "<i8"), ("magic", "S8")])
 _MANIFEST = "file string, documents bigint, tokens bigint, bytes bigint"
-_TEXT_BYTES_AT_ONCE = 2**22
 _TOKENS_AT_ONCE = 2**19
 
 # Some consecutive documents: their `_DOCUMENT` records, and all their ids.
@@ -97,10 +96,12 @@ def _write_file(sink: pa.NativeFile, runs: Iterable[_Run], max_tokens: int, perc
     return {"documents": len(documents), "tokens": tokens, "bytes": sink.tell()}
 
 
-def _runs(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, memory: dict | None, end_id: int) -> Iterator[_Run]:
+def _runs(
+    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, memory: WordMemory | None, end_id: int
+) -> Iterator[_Run]:
     ending = np.array([end_id], np.uint32)
     for batch in batches:
-        for start, stop in stretches(batch["size"].to_numpy(), _TEXT_BYTES_AT_ONCE):
+        for start, stop in stretches(batch["size"].to_numpy(), SLICE_BYTES):
             doc_ids, encoded = batch["doc_id"][start:stop], encode_texts(tokenizer, batch["text"][start:stop], memory)
             records = np.empty(len(encoded), _DOCUMENT)
             records["doc_id"] = doc_ids.fill_null(0).to_numpy()
@@ -136,7 +137,7 @@ def write_token_files(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    encoder = spark.sparkContext.broadcast((tokenizer, {} if encodes_words_alone(tokenizer) else None))
+    encoder = spark.sparkContext.broadcast((tokenizer, word_memory(tokenizer)))
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, (files, root) = TaskContext.get(), _file_system(uri)

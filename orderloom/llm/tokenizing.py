@@ -6,7 +6,7 @@ import json
 import os
 import re
 from array import array
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,16 @@ from tokenizers import Tokenizer
 
 from orderloom.llm.batches import offsets_of, stretches
 
-MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_WORDS = 300_000
 
 # The library keeps about a hundred bytes per token until a call's results are dropped.
 _CHARACTERS_PER_CALL = 2**16
 # A common split pattern, none of whose matches holds white space or looks beyond it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# Small Latin letters, which no split pattern parts.
+_PLAIN_WORD = re.compile(" [a-zß-öø-ÿ]{1,50}")
+_WORDS_PER_TEXT = 200
 # An added token of this form is neither cut nor brought about by `_cut_into_words`.
 _UNAFFECTED_TOKEN = re.compile(r"[^A-Za-z\s,.][^\s,.]*")
 
@@ -40,6 +43,9 @@ _WORD_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False},
 )
 
+# The ids of words met so far, and for each id whether its token ends a word.
+WordMemory = tuple[dict[str, bytes], np.ndarray]
+
 
 def encodes_words_alone(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer's settings prove that a text's ids are those of its words in turn, in either case."""
@@ -62,6 +68,16 @@ def encodes_words_alone(tokenizer: Tokenizer) -> bool:
     )
 
 
+def word_memory(tokenizer: Tokenizer) -> WordMemory | None:
+    """An empty memory for `encode_texts`, or None for a tokenizer that must see whole texts."""
+    if not encodes_words_alone(tokenizer):
+        return None
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return {}, ends_word
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All texts in pieces, and the first piece of each. "Word", "word," and "word." give the same piece.
 
@@ -90,10 +106,23 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     ]
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, memory: dict[str, bytes] | None = None) -> list[np.ndarray]:
+def _encode_words(tokenizer: Tokenizer, words: list[str], ends_word: np.ndarray) -> list[bytes]:
+    """`_encode_each`, but plain words share a text if the ids show where each ends. That spares a cost per text."""
+    plain, ids_of = list(filter(_PLAIN_WORD.fullmatch, words)) if ends_word.any() else [], {}
+    texts = ["".join(plain[start : start + _WORDS_PER_TEXT]) for start in range(0, len(plain), _WORDS_PER_TEXT)]
+    ids = b"".join(_encode_each(tokenizer, texts))
+    ends = 4 * (np.flatnonzero(ends_word[np.frombuffer(ids, np.uint32)]) + 1)
+    if len(ends) == len(plain):
+        ids_of = {word: ids[start:stop] for word, (start, stop) in zip(plain, pairwise([0, *ends.tolist()]))}
+    others = [word for word in words if word not in ids_of]
+    ids_of.update(zip(others, _encode_each(tokenizer, others)))
+    return [ids_of[word] for word in words]
+
+
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array, memory: WordMemory | None = None) -> list[np.ndarray]:
     """The ids of each whole text, without special tokens.
 
-    Where `encodes_words_alone` holds, pass the same `memory` to every call. The library then sees a frequent word
+    Pass the same `word_memory` to every call. The library then sees a frequent word
     once instead of at every occurrence, which gives the same ids several times faster.
     """
     if memory is None:
@@ -102,10 +131,11 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array, memory: dict[str, bytes]
     coded = pieces.dictionary_encode()
     words = coded.dictionary.to_numpy(zero_copy_only=False)
 
-    known = pa.array(list(map(memory.get, words)), pa.binary())
+    remembered, ends_word = memory
+    known = pa.array(list(map(remembered.get, words)), pa.binary())
     new_words = words[known.is_null().to_numpy(zero_copy_only=False)].tolist()
-    new_ids = _encode_each(tokenizer, new_words)
-    memory.update(islice(zip(new_words, new_ids), MAX_REMEMBERED_WORDS - len(memory)))
+    new_ids = _encode_words(tokenizer, new_words, ends_word)
+    remembered.update(islice(zip(new_words, new_ids), MAX_REMEMBERED_WORDS - len(remembered)))
 
     per_word = pc.replace_with_mask(known, known.is_null(), pa.array(new_ids, pa.binary())).take(coded.indices)
     per_text = pa.ListArray.from_arrays(first_pieces.astype(np.int32), per_word)

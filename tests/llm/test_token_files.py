@@ -15,12 +15,13 @@ from orderloom.llm import queries
 from orderloom.llm.batches import offsets_of
 from orderloom.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from orderloom.llm.token_files import TokenFile, read_manifest, read_token_files, write_token_files
-from orderloom.llm.tokenizing import encode_texts, encodes_words_alone
+from orderloom.llm.tokenizing import encode_texts, encodes_words_alone, word_memory
 from tests.llm.corpus import corpus_sql_rows, prose, table, with_clashing_columns
 from tests.support import assert_same_rows
 
 BY_WORD, BY_BYTE = (os.path.join(os.environ["TOKENIZER_DIR"], f"{n}.json") for n in ("word_bpe_49k", "byte_bpe_50k"))
 WORD_TOKENIZER = Tokenizer.from_file(BY_WORD)
+_, WORD_ENDS = word_memory(WORD_TOKENIZER)
 TRICKY_PIECES = [*" \n\t\x0b\x1c\xa0'sSΣİe\u03011.,!", "J\u030c", "It's,", "a.'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
@@ -53,7 +54,7 @@ def test_an_outlier_is_patched_instead_of_widening_its_block():
 @given(st.lists(st.lists(st.sampled_from(TRICKY_PIECES) | st.text()), min_size=1))
 @example([[one, other, " "] for one in TRICKY_PIECES for other in TRICKY_PIECES])
 def test_remembering_words_changes_no_id(pieces):
-    texts, memory = pa.array(["".join(text) for text in pieces]), {}
+    texts, memory = pa.array(["".join(text) for text in pieces]), ({}, WORD_ENDS)
     whole = [ids.tolist() for ids in encode_texts(WORD_TOKENIZER, texts)]
     for _ in range(2):
         assert [ids.tolist() for ids in encode_texts(WORD_TOKENIZER, texts, memory)] == whole
