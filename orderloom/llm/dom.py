@@ -142,6 +142,6 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str) -> Node:
     """The whole page's visible blocks. Character references are decoded, and white space is cut to single spaces."""
     builder = _TreeBuilder()
-    builder.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+    builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     return builder.root
