@@ -7,7 +7,7 @@ telling word can earn a large weight while the penalty holds the others near zer
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ MIN_EVIDENCE = 15.0
 _MAX_STEPS = 60
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-4
+_ENTRIES_AT_ONCE = 2**18
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -33,6 +34,11 @@ class Presence:
     row_count: int
     word_count: int
 
+    def pieces(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """`rows` and `words` in slices, which keeps temporary arrays far smaller than the matrix."""
+        for start in range(0, max(len(self.rows), 1), _ENTRIES_AT_ONCE):
+            yield self.rows[start : start + _ENTRIES_AT_ONCE], self.words[start : start + _ENTRIES_AT_ONCE]
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -73,7 +79,10 @@ def _log_ratios(presence: Presence, positive: np.ndarray, negative: np.ndarray)
     sides = [side for side in (positive, negative) if side.any()]
     if len(sides) < 2:
         return np.zeros(presence.word_count)
-    holding = [np.bincount(presence.words[side[presence.rows]], minlength=presence.word_count) for side in sides]
+    holding = np.zeros((2, presence.word_count), np.int32)
+    for rows, words in presence.pieces():
+        for count, side in zip(holding, sides):
+            np.add.at(count, words[side[rows]], np.int32(1))
     totals = [side.sum() for side in sides]
     overall, evidence = sum(holding) / sum(totals), 0.0
     for count, total in zip(holding, totals):
@@ -90,22 +99,27 @@ def fit_logistic(presence: Presence, dense: np.ndarray, labels: np.ndarray, pena
     positive, known = labels == 1, ~np.isnan(labels)
     ratios = _log_ratios(presence, positive, known & ~positive)
     telling = np.flatnonzero(ratios)
-    used = (ratios != 0)[presence.words]
-    rows, words = presence.rows[used].astype(np.intp), np.searchsorted(telling, presence.words[used])
+    is_telling, number_of = ratios != 0, np.cumsum(ratios != 0, dtype=np.int32) - 1
+    pieces = [(rows[is_telling[words]], number_of[words[is_telling[words]]]) for rows, words in presence.pieces()]
     scales = ratios[telling]
+
+    def per_word(of_rows: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(words, of_rows[rows], len(telling)) for rows, words in pieces)
+
     # The search runs in units in which the loss curves alike along every axis, which saves most of its steps.
-    squares = np.concatenate([scales**2 * np.bincount(words, known[rows], len(telling)), known @ dense**2])
+    squares = np.concatenate([scales**2 * per_word(known), known @ dense**2])
     units = (squares / 4 + penalty) ** -0.5
 
     def margins(weights: np.ndarray) -> np.ndarray:
         of_words, of_dense = np.split(weights, [len(telling)])
-        return np.bincount(rows, (scales * of_words)[words], presence.row_count) + dense @ of_dense
+        by_piece = (np.bincount(rows, (scales * of_words)[words], presence.row_count) for rows, words in pieces)
+        return sum(by_piece) + dense @ of_dense
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = units * point
         margin = margins(weights)
         error = known * (sigmoid(margin) - positive)
-        slope = np.concatenate([scales * np.bincount(words, error[rows], len(telling)), error @ dense])
+        slope = np.concatenate([scales * per_word(error), error @ dense])
         loss = known @ np.logaddexp(0, np.where(positive, -margin, margin)) + penalty * (weights @ weights) / 2
         return loss, units * (slope + penalty * weights)
 

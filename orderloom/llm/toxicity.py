@@ -40,7 +40,7 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int, seed: int) -> pa.Table:
-    """At most `rows` distinct labelled texts as `lot`, `words` and `label_<i>`, in the order of their lots."""
+    """At most `rows` distinct labelled texts as `lot`, `words` and `label_<i>`."""
     names = [f"label_{link}" for link in range(len(categories))]
     any_positive = [F.max(name).alias(name) for name in names]
     flags = [(F.col(category).cast("double") > 0).cast("double") for category in categories]
@@ -50,7 +50,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[st
     # Copies count once, or a model would meet its own training texts again in another fold.
     distinct = texts.groupBy("text").agg(*any_positive)
     words = map_texts(_distinct_words, "text", "array<bigint>").alias("words")
-    return distinct.select(F.xxhash64("text", F.lit(seed)).alias("lot"), words, *names).toArrow().sort_by("lot")
+    return distinct.select(F.xxhash64("text", F.lit(seed)).alias("lot"), words, *names).toArrow()
 
 
 def out_of_fold(presence: Presence, dense: np.ndarray, labels: np.ndarray, fold_of: np.ndarray) -> np.ndarray:
@@ -79,8 +79,13 @@ def fit_chain(
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and at least two folds")
     sample = _training_sample(docs, labels, categories, max_rows, seed)
-    coded = pc.list_flatten(sample["words"]).combine_chunks().dictionary_encode()
-    rows = np.repeat(np.arange(len(sample), dtype=np.int32), pc.list_value_length(sample["words"]).to_numpy())
+    coded = pc.list_flatten(sample["words"]).dictionary_encode()
+    lengths = pc.list_value_length(sample["words"]).to_numpy()
+    sample = sample.drop_columns("words").combine_chunks()
+    coded = coded.combine_chunks()
+    # Arrow would keep the memory of the hashes for itself, where the fit cannot use it.
+    pa.default_memory_pool().release_unused()
+    rows = np.repeat(np.arange(len(sample), dtype=np.int32), lengths)
     presence = Presence(rows, coded.indices.to_numpy(), len(sample), len(coded.dictionary))
     fold_of = sample["lot"].to_numpy() % folds
 
