@@ -62,23 +62,7 @@ def out_of_fold(presence: Presence, dense: np.ndarray, labels: np.ndarray, fold_
     return predicted
 
 
-def fit_chain(
-    docs: DataFrame,
-    labels: DataFrame,
-    categories: Sequence[str],
-    max_rows: int = MAX_TRAINING_ROWS,
-    folds: int = 3,
-    seed: int = 0,
-) -> Chain:
-    """Fit one link for each of the 0/1 columns `categories` of `labels`, in that order.
-
-    `docs` has `doc_id` and `text`. Only the `max_rows` labelled ids that draw the lowest lots are fitted on, which
-    bounds the memory of the fit. A null label leaves the document out of that link, a null id out of all, and where
-    labels of one id or one text disagree the positive one counts. A link without positive examples rejects nothing.
-    """
-    if folds < 2 or not categories:
-        raise ValueError("a chain needs a category and at least two folds")
-    sample = _training_sample(docs, labels, categories, max_rows, seed)
+def _fit_sample(sample: pa.Table, categories: Sequence[str], folds: int) -> Chain:
     coded = pc.list_flatten(sample["words"]).dictionary_encode()
     lengths = pc.list_value_length(sample["words"]).to_numpy()
     sample = sample.drop_columns("words").combine_chunks()
@@ -102,6 +86,28 @@ def fit_chain(
     return Chain(tuple(categories), coded.dictionary.to_numpy()[used], word_weights[:, used], link_weights)
 
 
+def fit_chain(
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    max_rows: int = MAX_TRAINING_ROWS,
+    folds: int = 3,
+    seed: int = 0,
+) -> Chain:
+    """Fit one link for each of the 0/1 columns `categories` of `labels`, in that order.
+
+    `docs` has `doc_id` and `text`. Only the `max_rows` labelled ids that draw the lowest lots are fitted on, which
+    bounds the memory of the fit. A null label leaves the document out of that link, a null id out of all, and where
+    labels of one id or one text disagree the positive one counts. A link without positive examples rejects nothing.
+    """
+    if folds < 2 or not categories:
+        raise ValueError("a chain needs a category and at least two folds")
+    chain = _fit_sample(_training_sample(docs, labels, categories, max_rows, seed), categories, folds)
+    # Later jobs of the application need the sample's memory more than Arrow does.
+    pa.default_memory_pool().release_unused()
+    return chain
+
+
 def probabilities(chain: Chain, text: Column | str = "text") -> Column:
     """A struct with the probability of each category. Null and empty texts get those of a text without words."""
 
