@@ -28,34 +28,35 @@ _MAX_PIECES = 2**20
 _ROW_NUMBERS = 2**33
 
 
-def draw_hypergeometric(random: np.random.Generator, good: int, total: int, drawn: int) -> int:
-    """How many of `good` among `total` items a draw of `drawn` holds. NumPy's own sampler stops at a billion items."""
-    least, most = max(0, drawn + good - total), min(drawn, good)
-    if least == most:
-        return least
-    # The mass beyond this distance from the mean is below the resolution of a double.
-    mean = drawn * good / total
-    reach = 10 * math.sqrt(mean) + 40
-    counts = np.arange(max(least, int(mean - reach)), min(most, int(mean + reach)), dtype=np.float64)
-    steps = np.log((good - counts) * (drawn - counts) / ((counts + 1) * (total - good - drawn + counts + 1)))
-    log_weights = np.concatenate([[0], np.cumsum(steps)])
-    cumulative = np.cumsum(np.exp(log_weights - log_weights.max()))
-    return int(counts[0]) + int(np.searchsorted(cumulative, random.random() * cumulative[-1]))
+def draw_hypergeometric(random: np.random.Generator, urns: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    """How many items of each kind a draw of `drawn[i]` from `urns[i]` holds. NumPy's sampler stops at a billion items.
+
+    Marking every item with the same probability gives a uniform subset of nearly the right size. One that fits is
+    taken, and one that is too large becomes the urn. The error shrinks to its square root each time.
+    """
+    taken, urns, wanted = np.zeros_like(urns), urns.copy(), drawn.copy()
+    while len(short := np.flatnonzero(wanted)):
+        marked = random.binomial(urns[short], (wanted[short] / urns[short].sum(axis=1))[:, None])
+        fits = marked.sum(axis=1) <= wanted[short]
+        taken[short[fits]] += marked[fits]
+        wanted[short[fits]] -= marked[fits].sum(axis=1)
+        urns[short] = np.where(fits[:, None], urns[short] - marked, marked)
+    return taken
 
 
 def communication_matrix(partition_rows: Sequence[int], shards: int, seed: int) -> np.ndarray:
-    """The rows that each partition sends to each shard. Column sums differ by one at most, the larger ones first."""
-    random, total = np.random.default_rng(seed), sum(partition_rows)
-    room = [total // shards + (shard < total % shards) for shard in range(shards)]
-    matrix = np.zeros((len(partition_rows), shards), np.int64)
-    for partition, unplaced in enumerate(partition_rows):
-        room_ahead = sum(room)
-        for shard in range(shards):
-            matrix[partition, shard] = sent = draw_hypergeometric(random, room[shard], room_ahead, unplaced)
-            room_ahead -= room[shard]
-            room[shard] -= sent
-            unplaced -= sent
-    return matrix
+    """The rows that each partition sends to each shard. Column sums differ by one at most, the larger ones first.
+
+    The places in the shards are divided between the two halves of the partitions, then within each half, and so on.
+    """
+    random, total, partitions = np.random.default_rng(seed), sum(partition_rows), len(partition_rows)
+    sizes = np.zeros(1 << max(partitions - 1, 0).bit_length(), np.int64)
+    sizes[:partitions] = partition_rows
+    matrix = total // shards + (np.arange(shards)[None] < total % shards)
+    while len(matrix) < len(sizes):
+        first_halves = draw_hypergeometric(random, matrix, sizes.reshape(len(matrix), 2, -1)[:, 0].sum(axis=1))
+        matrix = np.stack([first_halves, matrix - first_halves], axis=1).reshape(-1, shards)
+    return matrix[:partitions]
 
 
 def _cuts_passed(cuts: Column, rank: Column, shards: int) -> Column:

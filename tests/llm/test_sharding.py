@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -18,10 +19,10 @@ def places(rows: int, shards: int) -> list[tuple]:
 
 def test_draws_follow_the_hypergeometric_law():
     random = np.random.default_rng(0)
-    seen = Counter(draw_hypergeometric(random, 7, 12, 8) for _ in range(5_000))
+    seen = Counter(draw_hypergeometric(random, np.tile([7, 5], (5_000, 1)), np.full(5_000, 8))[:, 0].tolist())
     exact = {good: math.comb(7, good) * math.comb(5, 8 - good) / math.comb(12, 8) for good in range(3, 8)}
     assert {good: count / 5_000 for good, count in seen.items()} == pytest.approx(exact, abs=0.02)
-    huge = [draw_hypergeometric(random, 10**11, 4 * 10**11, 10**6) for _ in range(400)]
+    huge = draw_hypergeometric(random, np.tile([10**11, 3 * 10**11], (400, 1)), np.full(400, 10**6))[:, 0]
     assert np.mean(huge) == pytest.approx(250_000, abs=90) and np.std(huge) == pytest.approx(433, rel=0.15)
 
 
@@ -30,6 +31,23 @@ def test_matrix_has_exact_margins():
     assert matrix.sum(axis=1).tolist() == [5, 0, 1_000, 33] and matrix.sum(axis=0).tolist() == [260, 260, 259, 259]
 
 
+def test_each_matrix_is_as_likely_as_under_all_permutations():
+    def matrix_of(order: tuple) -> tuple:
+        return tuple(np.bincount(3 * np.array(order) + [0, 0, 1, 1, 2]).tolist() + [0, 0])[:9]
+
+    exact = Counter(map(matrix_of, permutations([0, 0, 1, 2, 2])))
+    seen = Counter(tuple(communication_matrix([2, 1, 2], 3, seed).ravel().tolist()) for seed in range(3_000))
+    assert {cells: n / 3_000 for cells, n in seen.items()} == pytest.approx(
+        {cells: n / 120 for cells, n in exact.items()}, abs=0.025
+    )
+
+
+def test_margins_are_exact_for_billions_of_rows():
+    sizes = np.random.default_rng(0).integers(10**6, size=50_001)
+    matrix = communication_matrix(sizes.tolist(), 8, seed=0)
+    assert matrix.min() >= 0 and (matrix.sum(axis=1) == sizes).all() and np.ptp(matrix.sum(axis=0)) <= 1
+
+
 def test_order_is_uniform_and_follows_the_seed(spark, monkeypatch):
     monkeypatch.setattr(sharding, "MAX_MATRIX_CELLS", 25)
     rows = spark.range(20_003, numPartitions=7)
