@@ -3,14 +3,26 @@
 Each stage takes a session, the documents that the previous stage kept, and the folder of corpus tables, which holds
 the labels and the benchmark. All but the last return the columns that they were given. The operators in
 `orderloom.llm` say what becomes of nulls, empty texts and repeated rows.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.llm import queries
-from orderloom.llm.tables import read_table
+from orderloom.llm.run_folder import RunFolder
+from orderloom.llm.staging import literal_table
+from orderloom.llm.tables import read_table, table_path
+from orderloom.llm.token_files import read_manifest
+from orderloom.session import build_session
 from orderloom.workspace import materialize
 
 STAGES = [
@@ -25,9 +37,47 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages on the folder's `documents`, and return each encoded document's place, length and checksum.
 
-    Every stage is written as Parquet to the shared workspace and read again, so none is computed twice.
+    Every stage is written as Parquet to the shared workspace and read again, so none is computed twice. Those files
+    go when the application ends; `build_corpus` keeps them.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build_corpus(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Keep each stage's documents, and at last the token files, in `<output>/<stage>`.
+
+    After a failure, call it again: finished stages are not repeated. See `RunFolder` for the folders that are refused.
+    Returns what each stage left: `step`, `stage`, `documents` and `stored_bytes`.
+    """
+    folder = RunFolder(spark, output, [table_path(data_dir, name) for name in ("documents", "labels", "benchmark")])
+    *filtering, (encoding, _) = STAGES
+
+    def write_kept(stage: Callable, docs: DataFrame, path: str) -> None:
+        stage(spark, docs, data_dir).write.parquet(path)
+
+    docs, report = read_table(spark, data_dir, "documents"), []
+    for step, (name, stage) in enumerate(filtering, 1):
+        kept = folder.finished(name, partial(write_kept, stage, docs))
+        docs = spark.read.schema(docs.schema).parquet(kept.uri)
+        report.append((step, name, docs.count(), kept.size()))
+
+    tokens = folder.finished(encoding, partial(queries.write_tokens, docs))
+    encoded = read_manifest(spark, tokens.uri).agg(F.sum("documents")).first()[0] or 0
+    report.append((len(STAGES), encoding, encoded, tokens.size()))
+    return literal_table(spark, report, "step int, stage string, documents bigint, stored_bytes bigint")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, or that of an interrupted run")
+    args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO)
+    build_corpus(build_session(), args.tables, args.output).show()
+
+
+if __name__ == "__main__":
+    main()

@@ -53,10 +53,16 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write `docs` as token files, and describe each document as read back. `TOKENIZER_DIR` holds the tokenizer."""
-    folder, tokenizer = new_folder(spark, "tokens"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def write_tokens(docs: DataFrame, folder: str) -> None:
+    """Write `docs` to `folder` as token files. `TOKENIZER_DIR` holds the tokenizer."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     token_files.write_token_files(docs, folder, tokenizer, END_OF_DOCUMENT)
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Write `docs` as token files in the shared workspace, and describe each document as read back."""
+    folder = new_folder(spark, "tokens")
+    write_tokens(docs, folder)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

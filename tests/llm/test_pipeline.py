@@ -3,8 +3,14 @@ from __future__ import annotations
 from collections import Counter
 from itertools import accumulate
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from orderloom.llm.run_folder import RunFolder
+from orderloom.llm.token_files import read_token_files
 from tests.llm.corpus import prose, table, with_clashing_columns
+from tests.support import assert_same_rows, rows_of
 
 
 def write_corpus(spark, folder, docs: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
@@ -42,6 +48,37 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert list(starts) == list(accumulate(lengths[:-1], initial=0))
 
 
+def test_an_interrupted_build_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    docs = [(doc_id, prose(doc_id % 20, 40), "a") for doc_id in range(25)]
+    folder, output = write_corpus(spark, tmp_path, docs, [], [(1, prose(3, 12))]), tmp_path / "corpus"
+    stages = corpus_pipeline.STAGES
+    failing = [(name, lambda spark, docs, folder: docs.where(F.raise_error("stopped").isNull())) for name, _ in stages]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.build_corpus(spark, folder, str(output))
+    assert {path.name for path in output.iterdir() if path.is_dir()} == {"toxicity", "near_duplicates"}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    report = corpus_pipeline.build_corpus(spark, folder, str(output))
+    monkeypatch.undo()
+    expected = rows_of(corpus_pipeline.run(spark, folder))
+    assert [row["documents"] for row in report.collect()] == [25, 20, 19, len(expected), len(expected)]
+    stored = read_token_files(spark, str(output / "token_files"))
+    assert_same_rows(stored.withColumn("ids", F.crc32("ids")), expected)
+
+
+def test_a_folder_of_other_inputs_is_refused_and_left_alone(spark, tmp_path):
+    source, output = tmp_path / "source", str(tmp_path / "output")
+    source.write_text("first")
+    RunFolder(spark, output, [str(source)]).finished("numbers", spark.range(3).write.parquet)
+    source.write_text("first and second")
+    for taken in (output, str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            RunFolder(spark, taken, [str(source)])
+    assert spark.read.parquet(f"{output}/numbers").count() == 3
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.count() == 0
