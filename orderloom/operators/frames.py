@@ -20,7 +20,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows. Unlike `createDataFrame([])`, this starts no Python worker and the optimizer can prune it."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    return spark.range(0).where("false").select(F.lit(None).cast(fields.toNullable()).alias("row")).select("row.*")
 
 
 def outcomes_frame(spark: SparkSession, outcomes: Sequence, ddl: str) -> DataFrame:

@@ -7,7 +7,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A hash table of this many 64-bit fingerprints takes roughly 16 MB.
@@ -70,6 +70,6 @@ def unseen_rows(
         known = _in_both(sifted_by_bloom_filter(stored, offered, blocks), offered)
     else:
         known = _in_both(stored, offered)
-    equals = Column.eqNullSafe if null_safe else operator.eq
-    matches = reduce(operator.and_, [equals(F.col(f"batch.{name}"), F.col(f"known.{name}")) for name in match_on])
+    equals = "<=>" if null_safe else "="
+    matches = F.expr(" AND ".join(f"batch.`{name}` {equals} known.`{name}`" for name in match_on))
     return batch.alias("batch").join(known.alias("known"), matches, "left_anti")

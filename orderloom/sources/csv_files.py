@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.functions.cells import parse_cell
 from orderloom.operators.frames import union_all
-from orderloom.schema import Table
+from orderloom.schema import TEXT, Table
 from orderloom.storage import Location
 from orderloom.workspace import scratch_folder
 
@@ -120,7 +120,8 @@ def read_text(
 
 def with_types(cells: DataFrame, table: Table) -> DataFrame:
     """Convert the table's text columns to the lake's types. A malformed cell becomes null; its row stays."""
-    return cells.withColumns({field.name: parse_cell(F.col(field.name), field.stored_type) for field in table.fields})
+    typed = [field for field in table.fields if field.stored_type != TEXT]
+    return cells.withColumns({field.name: parse_cell(F.col(field.name), field.stored_type) for field in typed})
 
 
 def read_typed(spark: SparkSession, path: str, table: Table, single_line: bool = False) -> DataFrame:

@@ -51,7 +51,10 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        # Asking the JVM for each entry's name would take several round trips per file.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        joined = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def visible_names(self) -> list[str]:
         """The `names` that Spark's readers do not pass over."""
