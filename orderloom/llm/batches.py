@@ -4,16 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Array code needs tens of bytes per byte of text, and runs fastest while those stay in the processor's cache.
 SLICE_BYTES = 2**20
 
+Built = TypeVar("Built")
+
+
+def once_per_worker(spark: SparkSession, build: Callable[..., Built], *inputs: Any) -> Callable[[], Built]:
+    """A function that gives tasks `build(*inputs)`, for something far larger than the bounded `inputs` it is made from.
+
+    Only the inputs are broadcast. A worker keeps a broadcast value from task to task, and with it what it has built.
+    """
+    shared = spark.sparkContext.broadcast({"inputs": inputs})
+
+    def built() -> Built:
+        own = shared.value
+        if "built" not in own:
+            own["built"] = build(*own["inputs"])
+        return own["built"]
+
+    return built
+
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each run of the given lengths starts, and where the last one ends."""

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import map_texts, offsets_of, readable
+from orderloom.llm.batches import map_texts, offsets_of, once_per_worker, readable
 from orderloom.llm.staging import stage
 from orderloom.operators.frames import union_all
 
@@ -91,11 +91,11 @@ def _findings(benchmark: DataFrame, fields: Sequence[str], window: int, text_byt
 
     def finding(part: int) -> Column:
         own = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(parts)) == part)
-        automaton = benchmark.sparkSession.sparkContext.broadcast(build_automaton(own.distinct().collect(), window))
+        automaton = once_per_worker(benchmark.sparkSession, build_automaton, own.distinct().collect(), window)
 
         def scan(texts: pa.Array) -> pa.Array:
             encoded = texts.cast(pa.large_binary()).to_pylist()
-            return pa.array([_scan(automaton.value, text) for text in encoded], _FINDING)
+            return pa.array([_scan(automaton(), text) for text in encoded], _FINDING)
 
         return map_texts(scan, "text", f"struct<n_words: bigint, items: array<string>, spans: {_SPANS}>")
 

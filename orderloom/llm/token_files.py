@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderloom.llm.batches import SLICE_BYTES, offsets_of, readable, stretches
+from orderloom.llm.batches import SLICE_BYTES, offsets_of, once_per_worker, readable, stretches
 from orderloom.llm.pfor import BLOCK, decode_blocks, encode_blocks
-from orderloom.llm.tokenizing import WordMemory, encode_texts, word_memory
+from orderloom.llm.tokenizing import WordMemory, encode_texts, load_encoder
 from orderloom.session import shuffle_partitions
 from orderloom.storage import Location
 
@@ -130,18 +131,13 @@ def write_token_files(
     spark, target = docs.sparkSession, Location(docs.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
+    encoder = once_per_worker(spark, load_encoder, Path(tokenizer_file).read_bytes())
     target.make_folder()
     uri = target.qualified_uri()
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    encoder = spark.sparkContext.broadcast((tokenizer, word_memory(tokenizer)))
-
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, (files, root) = TaskContext.get(), _file_system(uri)
-        runs = _runs(batches, *encoder.value, end_id)
+        runs = _runs(batches, *encoder(), end_id)
         for number, first_run in enumerate(runs):
             name = f"tokens-{task.partitionId():07d}-{number:07d}.pfor"
             draft = f"{root}/.{name}.attempt-{task.taskAttemptId()}"

@@ -78,6 +78,14 @@ def word_memory(tokenizer: Tokenizer) -> WordMemory | None:
     return {}, ends_word
 
 
+def load_encoder(definition: bytes) -> tuple[Tokenizer, WordMemory | None]:
+    """The tokenizer that a file's content defines, set never to cut or pad a text, and an empty memory for it."""
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, word_memory(tokenizer)
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All texts in pieces, and the first piece of each. "Word", "word," and "word." give the same piece.
 

@@ -103,8 +103,9 @@ def fit_chain(
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and at least two folds")
     chain = _fit_sample(_training_sample(docs, labels, categories, max_rows, seed), categories, folds)
-    # Later jobs of the application need the sample's memory more than Arrow does.
-    pa.default_memory_pool().release_unused()
+    # Later jobs need the sample's memory more than the allocators do. The system's is the one that NumPy uses.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     return chain
 
 
