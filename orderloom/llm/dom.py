@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -69,8 +70,9 @@ class _TreeBuilder(HTMLParser):
         self._pieces: list[str] = []
         self._linked = self._runs = 0
         self._in_link = False
-        # The inline or embedded element whose content is being skipped, once for each time it is open.
-        self._skipped: list[str] = []
+        # The inline or embedded element whose content is being skipped, and how often each tag is open from there on.
+        self._skipped = ""
+        self._open_in_skipped: Counter[str] = Counter()
 
     def _end_run(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -90,11 +92,11 @@ class _TreeBuilder(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         is_hidden = "hidden" in given or "style" in given and bool(_HIDING_STYLE.search(given["style"]))
         if self._skipped:
-            self._skipped += [tag] * (tag == self._skipped[0])
+            self._open_in_skipped[tag] += 1
         elif tag in _BLOCKS:
             self._open_block(tag, given, is_hidden)
         elif tag in _UNSEEN or is_hidden and tag not in _VOID and tag not in ("html", "body"):
-            self._skipped = [tag]
+            self._skipped, self._open_in_skipped = tag, Counter([tag])
         elif tag in _BREAKS:
             self._pieces.append(" ")
         elif tag == "a":
@@ -113,10 +115,19 @@ class _TreeBuilder(HTMLParser):
             self._open_tags.append(tag)
             self._open_nodes.append(node)
 
+    def _end_in_skipped(self, tag: str) -> None:
+        """Skipping ends with the element's own end tag, or else with that of a block around it."""
+        if self._open_in_skipped[tag]:
+            self._open_in_skipped[tag] -= 1
+            if not self._open_in_skipped[self._skipped]:
+                self._skipped = ""
+        elif tag in self._open_tags:
+            self._skipped = ""
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
         if self._skipped:
-            if tag == self._skipped[0]:
-                self._skipped.pop()
+            self._end_in_skipped(tag)
         elif tag in _BLOCKS:
             self._end_run()
             self._close(HEADINGS if tag in HEADINGS else {tag})

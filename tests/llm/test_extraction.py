@@ -90,6 +90,11 @@ def test_text_is_decoded_and_spaced_as_a_browser_would():
     assert extract_articles([page]) == [["A&B é<p>", "unbroken next", "one", "two and more", "tail"]]
 
 
+@pytest.mark.parametrize("unseen", ["<span hidden>no", "<button>no", "<svg><svg></svg>no", "<video><div>no</div>no"])
+def test_an_unclosed_unseen_element_hides_no_more_than_the_rest_of_its_block(unseen):
+    assert extract_articles([f"<article><div>before{unseen}</div><p>after</p></article>"]) == [["before", "after"]]
+
+
 def test_tree_matching_keeps_order_and_ancestry():
     def tree(markup: str):
         return fold([parse_page(markup)])
