@@ -47,6 +47,19 @@ def _file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
+def publish_file(files: FileSystem, draft: str, path: str) -> None:
+    """Give a finished draft its name, unless an earlier attempt of the task has put the same file there.
+
+    Some file systems, HDFS among them, refuse to move a file onto another. The hidden draft then stays where it is.
+    """
+    try:
+        files.move(draft, path)
+    except OSError:
+        drafted, published = files.get_file_info([draft, path])
+        if not published.is_file or published.size != drafted.size:
+            raise
+
+
 class TokenFile:
     """One open file. Only its tables are held in memory; blocks are read as they are asked for."""
 
@@ -143,7 +156,7 @@ def write_token_files(
             draft = f"{root}/.{name}.attempt-{task.taskAttemptId()}"
             with files.open_output_stream(draft, compression=None) as sink:
                 counts = _write_file(sink, chain([first_run], runs), tokens_per_file, percentile)
-            files.move(draft, f"{root}/{name}")
+            publish_file(files, draft, f"{root}/{name}")
             yield pa.RecordBatch.from_pylist([{"file": name, **counts}])
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]

@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 from tokenizers import Tokenizer
 
 from orderloom.llm import queries
 from orderloom.llm.batches import offsets_of
 from orderloom.llm.pfor import BLOCK, decode_blocks, encode_blocks
-from orderloom.llm.token_files import TokenFile, read_manifest, read_token_files, write_token_files
+from orderloom.llm.token_files import TokenFile, publish_file, read_manifest, read_token_files, write_token_files
 from orderloom.llm.tokenizing import encode_texts, encodes_words_alone, word_memory
 from tests.llm.corpus import corpus_sql_rows, prose, table, with_clashing_columns
 from tests.support import assert_same_rows
@@ -102,3 +103,22 @@ def test_query_equals_plain_encoding(spark, sample_dir):
     docs = corpus_sql_rows(sample_dir, "SELECT doc_id, text FROM documents ORDER BY doc_id")
     expected = [(*place, zlib.crc32(ids)) for *place, ids in plainly_encoded(docs, WORD_TOKENIZER)]
     assert_same_rows(queries.document_tokens(spark, sample_dir), expected)
+
+
+def test_a_task_can_run_again_where_a_move_does_not_replace(tmp_path):
+    class NeverReplacing(LocalFileSystem):
+        def move(self, source: str, target: str) -> None:
+            if self.get_file_info(target).is_file:
+                raise OSError("the target exists")
+            super().move(source, target)
+
+    def attempt(number: int, content: bytes) -> None:
+        draft = tmp_path / f".attempt-{number}"
+        draft.write_bytes(content)
+        publish_file(NeverReplacing(), str(draft), str(tmp_path / "tokens"))
+
+    attempt(0, b"same")
+    attempt(1, b"same")
+    with pytest.raises(OSError, match="the target exists"):
+        attempt(2, b"something else")
+    assert (tmp_path / "tokens").read_bytes() == b"same"
