@@ -46,7 +46,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[st
     flags = [(F.col(category).cast("double") > 0).cast("double") for category in categories]
     usable = labels.select("doc_id", *flags).toDF("doc_id", *names).dropna(subset="doc_id").dropna("all", subset=names)
     drawn = usable.groupBy("doc_id").agg(*any_positive).orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    # One text stands for each id, so the bound holds however many rows share an id.
+    texts = labelled.groupBy("doc_id", *names).agg(F.max("text").alias("text"))
     # Copies count once, or a model would meet its own training texts again in another fold.
     distinct = texts.groupBy("text").agg(*any_positive)
     words = map_texts(_distinct_words, "text", "array<bigint>").alias("words")
@@ -97,8 +99,9 @@ def fit_chain(
     """Fit one link for each of the 0/1 columns `categories` of `labels`, in that order.
 
     `docs` has `doc_id` and `text`. Only the `max_rows` labelled ids that draw the lowest lots are fitted on, which
-    bounds the memory of the fit. A null label leaves the document out of that link, a null id out of all, and where
-    labels of one id or one text disagree the positive one counts. A link without positive examples rejects nothing.
+    bounds the memory of the fit. Of rows that share an id, the text that sorts last is the example. A null label
+    leaves the document out of that link, a null id out of all, and where labels of one id or one text disagree the
+    positive one counts. A link without positive examples rejects nothing.
     """
     if folds < 2 or not categories:
         raise ValueError("a chain needs a category and at least two folds")

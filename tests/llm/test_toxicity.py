@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from orderloom.llm import toxicity
 from orderloom.llm.logistic import Presence
 from orderloom.llm.tables import read_table
 from orderloom.llm.toxicity import drop_toxic, fit_chain, out_of_fold, score_toxicity
@@ -72,3 +73,11 @@ def test_without_positive_examples_nothing_is_rejected(spark):
     docs, labels = labelled_corpus(spark)
     for examples in (labels.where("insult = 0"), labels.limit(0)):
         assert drop_toxic(docs, fit_chain(docs, examples, ["threat", "insult"]), ["insult"]).count() == 600
+
+
+def test_the_sample_keeps_its_bound_when_many_texts_share_an_id(spark, monkeypatch):
+    sizes, fit = [], toxicity._fit_sample
+    monkeypatch.setattr(toxicity, "_fit_sample", lambda sample, *how: sizes.append(len(sample)) or fit(sample, *how))
+    docs = spark.range(3_000).selectExpr("id % 10 AS doc_id", "'text ' || id AS text")
+    fit_chain(docs, spark.range(10).selectExpr("id AS doc_id", "id % 2 AS toxic"), ["toxic"], max_rows=6)
+    assert sizes == [6]
