@@ -45,6 +45,10 @@ class Recipe:
     block_tokens: int = 2048
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.budget < math.inf or min(self.max_epochs, self.shards, self.block_tokens) < 1:
+            raise ValueError("a mix needs a finite budget of 0 or more, and at least one epoch, shard and block token")
+
 
 def named_weights(weights: Mapping[Source, float]) -> Callable[[Sequence[Source]], list[float]]:
     """Weights by source name. A source that is not named is left out of the mix."""

@@ -83,3 +83,9 @@ def test_query_meets_every_target_within_half_a_document(spark, sample_dir):
     sources = by_source.agg(taken=("taken", "sum"), longest=("size", "max"))
     assert sources["target"].sum() == pytest.approx(1.5 * rows["size"].sum())
     assert ((sources["taken"] - sources["target"]).abs() <= sources["longest"] / 2 + sources["target"] / 200).all()
+
+
+@pytest.mark.parametrize("setting", [{"budget": -1}, {"max_epochs": 0}, {"shards": 0}, {"block_tokens": 0}])
+def test_an_impossible_recipe_is_refused_before_any_text_is_read(setting):
+    with pytest.raises(ValueError, match="a mix needs"):
+        replace(queries.MIX, **setting)
