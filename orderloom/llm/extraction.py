@@ -1,8 +1,9 @@
 """Extracting the main text of web pages by wrapper induction, host by host.
 
-A host's pages are dealt at random into cohorts of bounded size, and each cohort induces its own wrapper from all of
-its pages (see `wrappers`). So every page both teaches and is read, the HTML is shuffled and parsed once, and a host
-with a third of the web is simply many cohorts.
+A host's pages are dealt at random into cohorts of bounded size, and each cohort aligns its own pages (see `wrappers`),
+so a host with a third of the web is simply many cohorts. What is template is counted over the whole host. Where that
+is several cohorts, the pages are first outlined where they lie and only hashes are summed, so their HTML is parsed
+twice but still shuffled once.
 """
 
 from __future__ import annotations
@@ -11,19 +12,94 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import readable
+from orderloom.llm.batches import map_texts, readable
+from orderloom.llm.dom import parse_page
 from orderloom.llm.staging import join_skewed, stage
 from orderloom.llm.urls import host_of
-from orderloom.llm.wrappers import extract_articles
+from orderloom.llm.wrappers import (
+    ARTICLE_VOTES,
+    RECURRING_ARTICLES,
+    TEMPLATE_SHARE,
+    Repeats,
+    extract_articles,
+    fold,
+    outline,
+)
 
 COHORT_PAGES = 32
 
+_OUTLINE_FIELDS = ("layouts", "blocks", "marks", "places", "sizes")
 
-def _extract_cohort(pages: pa.Table) -> pa.Table:
+
+def _outlines(documents: pa.Array) -> pa.Array:
+    shape = pa.struct([(name, pa.list_(pa.int64())) for name in _OUTLINE_FIELDS])
+    return pa.array([vars(outline(fold([parse_page(html)]))) for html in documents.to_pylist()], shape)
+
+
+def _with_votes(outlines: DataFrame) -> DataFrame:
+    """Add each page's `votes`: those of one article, divided by the most pages that share one of its marks."""
+    marks = outlines.withColumn("mark", F.explode("marks")).select("lot", F.xxhash64("host", "mark").alias("mark"))
+    shared = stage(marks.groupBy("mark").count().where(F.col("count") > 1))
+    copies = stage(join_skewed(marks, shared, "mark").groupBy("lot").agg(F.max("count").alias("copies")))
+    votes = F.ceil(ARTICLE_VOTES / F.coalesce("copies", F.lit(1)))
+    return join_skewed(outlines, copies, "lot", "left").withColumn("votes", votes)
+
+
+def _host_repeats(pages: DataFrame) -> DataFrame:
+    """`wrappers.find_repeats` for hosts of any size: each page's `recurring` and `template` blocks, and `sizes`."""
+    page_key = ["host", "cohort", "lot"]
+
+    def per_layout(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("layout", F.explode("layouts")).withColumn("layout", F.xxhash64("host", "layout"))
+
+    def per_block(rows: DataFrame) -> DataFrame:
+        return per_layout(rows).withColumn("block", F.explode("blocks"))
+
+    def per_place(rows: DataFrame) -> DataFrame:
+        leaves = rows.select("*", F.inline(F.arrays_zip("places", "sizes")).alias("place", "size"))
+        return leaves.withColumn("key", F.xxhash64("host", "place"))
+
+    def frequent(rows: DataFrame, *keys: str) -> DataFrame:
+        summed = rows.groupBy(*keys).agg(F.sum("votes").alias("votes"))
+        return summed.where(F.col("votes") >= RECURRING_ARTICLES * ARTICLE_VOTES)
+
+    shape = ", ".join(f"{name} array<bigint>" for name in _OUTLINE_FIELDS)
+    outlined = pages.select(*page_key, map_texts(_outlines, "html", shape).alias("outline"))
+    outlines = stage(outlined.select(*page_key, "outline.*")).rows
+    voters = _with_votes(outlines)
+    totals = stage(frequent(per_layout(voters), "layout").withColumnRenamed("votes", "total"))
+    key = F.xxhash64("layout", "block").alias("key")
+    is_template = (F.col("votes") >= TEMPLATE_SHARE * F.col("total")).alias("is_template")
+    recurring = join_skewed(frequent(per_block(voters), "layout", "block"), totals, "layout").select(key, is_template)
+    mean_size = F.sum((F.col("size") * F.col("votes")).cast("decimal(20)")) / F.sum("votes")
+    sizes = per_place(voters).groupBy("key").agg(mean_size.cast("double").alias("size"))
+    counts = stage(recurring.unionByName(sizes, allowMissingColumns=True))
+
+    blocks = per_block(outlines).select(*page_key, "block", key)
+    places = per_place(outlines).select(*page_key, "place", "key")
+    held = join_skewed(blocks.unionByName(places, allowMissingColumns=True), counts, "key")
+    return held.groupBy(*page_key).agg(
+        F.collect_set("block").alias("recurring"),
+        F.collect_set(F.when(F.col("is_template"), F.col("block"))).alias("template"),
+        F.collect_set(F.when(F.col("place").isNotNull(), F.struct("place", "size"))).alias("sizes"),
+    )
+
+
+def _as_repeats(row: dict) -> Repeats:
+    sizes = {leaf["place"]: leaf["size"] for leaf in row["sizes"]}
+    return Repeats(frozenset(row["recurring"]), frozenset(row["template"]), sizes)
+
+
+def _extract_cohort(pages: pa.Table, repeats: pa.Table) -> pa.Table:
     pages = pages.sort_by("lot")
     documents = pages["html"].to_pylist()
-    sharing_a_template = [documents] if pages["host"][0].as_py() else [[html] for html in documents]
-    blocks = [article for group in sharing_a_template for article in extract_articles(group)]
+    if not pages["host"][0].as_py():
+        blocks = [extract_articles([html])[0] for html in documents]
+    elif pages["is_split"][0].as_py():
+        found = {row["lot"]: _as_repeats(row) for row in repeats.to_pylist()}
+        blocks = extract_articles(documents, [found.get(lot, Repeats()) for lot in pages["lot"].to_pylist()])
+    else:
+        blocks = extract_articles(documents)
     return pages.select(["page_id", "url", "rows"]).append_column("blocks", pa.array(blocks, pa.list_(pa.string())))
 
 
@@ -40,11 +116,16 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     per_host = located.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
     lot = F.xxhash64("page_id", "url", "html")
     dealt = join_skewed(located, stage(per_host.where(F.col("cohorts") > 1)), "host", "left").select(
-        *located.columns, lot.alias("lot"), F.pmod(lot, F.coalesce("cohorts", F.lit(1))).alias("cohort")
+        *located.columns,
+        lot.alias("lot"),
+        F.pmod(lot, F.coalesce("cohorts", F.lit(1))).alias("cohort"),
+        F.col("cohorts").isNotNull().alias("is_split"),
     )
+    repeats = _host_repeats(dealt.where(F.col("is_split") & (F.col("host") != "")))
     # Repeats of a row share its cohort, so they are counted there instead of being handed to Python.
     distinct = dealt.repartition("host", "cohort").groupBy(*dealt.columns).agg(F.count("*").alias("rows"))
     shape = f"{pages.select('page_id', 'url').schema.toNullable().toDDL()}, rows bigint, blocks array<string>"
-    extracted = distinct.groupBy("host", "cohort").applyInArrow(_extract_cohort, shape)
+    cohorts = distinct.groupBy("host", "cohort").cogroup(repeats.groupBy("host", "cohort"))
+    extracted = cohorts.applyInArrow(_extract_cohort, shape)
     every_row = extracted.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     return every_row.select("page_id", "url", "blocks", F.array_join("blocks", " ").alias("text"))

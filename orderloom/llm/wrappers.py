@@ -2,16 +2,22 @@
 
 Each page's tree is first folded, so that a run of paragraphs or list items is one repeating slot. The folded trees
 are aligned one after another with a growing wrapper by simple tree matching (Yang, 1991), and each slot of the
-wrapper remembers the texts that it held. Slots that always hold the same are template. Of the varying slots, those in
-the region with the most prose are the article; adverts and comments vary too, but lie outside it.
+wrapper remembers the texts that it held. The region with the most varying prose is the article; adverts and comments
+vary too, but lie outside it.
+
+What is template is decided from the outlines of all the host's pages, whichever of them are aligned together: it is
+the blocks that nearly all articles of a layout have at the same path.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import product, zip_longest
+
+from xxhash import xxh3_64_intdigest
 
 from orderloom.llm.dom import HEADINGS, PROSE, TEXT, Node, parse_page
 
@@ -29,8 +35,11 @@ _RUNNING_TEXT = PROSE | {TEXT}
 _MAX_PLACED_SIBLINGS = 8
 # A parent with more kinds of children is folded by tag alone, which bounds the cost of matching it.
 _MAX_SLOTS = 64
-# A block inside a varying slot is template if this share of the pages, and this many at least, have it there.
-_CONSTANT_SHARE, _CONSTANT_PAGES = 0.9, 3
+# A block recurs if this many articles of a layout have it at one path, and is template if they are this share of all.
+RECURRING_ARTICLES, TEMPLATE_SHARE = 3, 0.9
+# The copies of an article divide its votes. Whole numbers add up to the same in any order.
+ARTICLE_VOTES = 2**30
+_RECURRING_WEIGHT = 0.01
 _MAX_LINKED_SHARE = 0.5
 # Neighbouring regions that weigh this share of the heaviest belong to the same article.
 _PEER_SHARE = 0.6
@@ -47,6 +56,7 @@ class Slot:
     blocks: Counter = field(default_factory=Counter)
     characters: int = 0
     linked_characters: int = 0
+    prose: float = 0
 
     @property
     def is_links(self) -> bool:
@@ -60,6 +70,8 @@ class Part:
     label: tuple[str, str]
     nodes: list[Node]
     children: list[Part]
+    # The hash of the labels from the root to here, which is the same in every wrapper.
+    path: int
     slot: Slot | None = None
 
     @property
@@ -75,6 +87,32 @@ class Part:
                 yield from child.find(tag)
 
 
+@dataclass(frozen=True)
+class Outline:
+    """A page in hashes: the `layouts` it belongs to, its `blocks` with their paths, and `marks` that copies share.
+
+    `places` are those of its leaves in the layout, and `sizes` their unlinked characters.
+    """
+
+    layouts: list[int]
+    blocks: list[int]
+    marks: list[int]
+    places: list[int]
+    sizes: list[int]
+
+
+@dataclass(frozen=True)
+class Repeats:
+    """The blocks of a page's outline that recur on its host, and those of them that are template.
+
+    If the page is aligned with only some of the host's pages, `sizes` has the mean at each of its places over all.
+    """
+
+    recurring: frozenset[int] = frozenset()
+    template: frozenset[int] = frozenset()
+    sizes: Mapping[int, float] = field(default_factory=dict)
+
+
 def _holds(node: Node, tags: tuple[str, ...]) -> bool:
     return node.tag in tags or any(_holds(child, tags) for child in node.children)
 
@@ -92,8 +130,13 @@ def _label(node: Node) -> tuple[str, str]:
     return node.tag, "".join(_NAME_WORD.findall(node.names.split()[0])) if node.names else ""
 
 
-def fold(nodes: list[Node], label: tuple[str, str] = ("body", ""), in_article: bool = False) -> Part:
-    """Sibling `nodes` as one part, without their furniture."""
+def _hash(text: str, seed: int = 0) -> int:
+    return xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
+
+
+def fold(nodes: list[Node], label: tuple[str, str] = ("body", ""), in_article: bool = False, above: int = 0) -> Part:
+    """Sibling `nodes` as one part, without their furniture. `above` is the path of their parent."""
+    path = _hash(" ".join(label), above)
     in_article = in_article or label[0] in ("article", "main")
     kinds = defaultdict(list)
     for node in nodes:
@@ -107,7 +150,7 @@ def fold(nodes: list[Node], label: tuple[str, str] = ("body", ""), in_article: b
         named, kinds = kinds, defaultdict(list)
         for ((tag, _), _), members in named.items():
             kinds[(tag, ""), 0] += members
-    return Part(label, nodes, [fold(members, kind, in_article) for (kind, _), members in kinds.items()])
+    return Part(label, nodes, [fold(members, kind, in_article, path) for (kind, _), members in kinds.items()], path)
 
 
 def simple_tree_matching(part: Part, slot: Slot) -> tuple[int, list[tuple[Part, Slot]]]:
@@ -149,14 +192,99 @@ def _filling(leaf: Part) -> tuple[str, ...]:
     return tuple(node.text for node in leaf.nodes)
 
 
-def induce_wrapper(pages: Sequence[Part]) -> Slot:
-    """Align all pages, which sets the `slot` of each part. Copies of a page count once."""
+def _characters(region: Part) -> int:
+    return sum(len(node.text) - node.linked_characters for leaf in region.find(TEXT) for node in leaf.nodes)
+
+
+def _ways(part: Part, tag: str) -> Iterator[list[Part]]:
+    """The parts from this one down to each outermost part with this tag."""
+    if part.tag == tag:
+        yield [part]
+    else:
+        yield from ([part, *way] for child in part.children for way in _ways(child, tag))
+
+
+def _spine(page: Part) -> list[Part]:
+    """The way down to the page's headline, or failing that to its landmark."""
+
+    def merit(way: list[Part]) -> tuple[int, int]:
+        return len({"main", "article"} & {part.tag for part in way}), _characters(way[-1])
+
+    ways = (max(_ways(page, tag), key=merit, default=None) for tag in ("h1", "article", "main"))
+    return next(filter(None, ways), [page])
+
+
+def _story_depth(spine: list[Part]) -> int:
+    """Where on the spine the story's box is: the article element, or the nearest that is mostly not the headline."""
+    tags = [part.tag for part in spine]
+    if "article" in tags:
+        return tags.index("article")
+    headline = _characters(spine[-1]) if tags[-1] == "h1" else 0
+    return max((depth for depth, part in enumerate(spine) if _characters(part) > 3 * headline), default=0)
+
+
+def _layouts(page: Part) -> tuple[int, int]:
+    """The page's wide and its narrow layout.
+
+    The wide one is the path of the headline, which optional boxes do not change. The narrow one also has the boxes
+    around the story, which tells apart templates that put the headline at the same path.
+    """
+    spine = _spine(page)
+    around = spine[: max(_story_depth(spine), 1)]
+    frame = [[_label(box) for box in part.nodes[0].children if box.tag not in _RUNNING_TEXT] for part in around]
+    return spine[-1].path, _hash(repr(frame), spine[-1].path)
+
+
+def _places(part: Part, place: int) -> Iterator[tuple[Part, int]]:
+    """Each leaf below the part at `place`, with its own. Unlike a path, a place tells unnamed siblings apart."""
+    if part.tag == TEXT:
+        yield part, place
+    earlier = Counter()
+    for child in part.children:
+        earlier[child.path] += 1
+        yield from _places(child, _hash(f"{child.path} {earlier[child.path]}", place))
+
+
+def outline(page: Part) -> Outline:
+    """What a page adds to its host's counts, which depends on no other page."""
+    wide, narrow = _layouts(page)
+    places = dict(_places(page, narrow))
+    blocks = sorted({_hash(node.text, leaf.path) for leaf in places for node in leaf.nodes})
+    return Outline([wide, narrow], blocks, [_hash(repr(blocks))], [*places.values()], [*map(_characters, places)])
+
+
+def _typical_prose(leaf: Part, place: int, repeats: Repeats) -> float:
+    """The characters that a leaf usually has, less the share of them that recurs on this page."""
+    own = _characters(leaf)
+    recurring = [node for node in leaf.nodes if _hash(node.text, leaf.path) in repeats.recurring]
+    discount = (1 - _RECURRING_WEIGHT) * sum(len(node.text) - node.linked_characters for node in recurring)
+    return repeats.sizes.get(place, own) * (1 - discount / own) if own else 0
+
+
+def find_repeats(outlines: Sequence[Outline]) -> list[Repeats]:
+    """The repeats of each page, given the outlines of a whole host."""
+    holders = Counter(mark for page in outlines for mark in page.marks)
+    totals, votes = Counter(), Counter()
+    for page in outlines:
+        own = -(-ARTICLE_VOTES // max(holders[mark] for mark in page.marks))
+        totals.update(dict.fromkeys(page.layouts, own))
+        votes.update(dict.fromkeys(product(page.layouts, page.blocks), own))
+    found = []
+    for page in outlines:
+        often = [key for key in product(page.layouts, page.blocks) if votes[key] >= RECURRING_ARTICLES * ARTICLE_VOTES]
+        template = (block for layout, block in often if votes[layout, block] >= TEMPLATE_SHARE * totals[layout])
+        found.append(Repeats(frozenset(block for _, block in often), frozenset(template)))
+    return found
+
+
+def induce_wrapper(pages: Sequence[Part], repeats: Sequence[Repeats] = ()) -> Slot:
+    """Align all pages, which sets the `slot` of each part. Copies of a page count once, recurring blocks hardly."""
     wrapper, seen = Slot(("body", "")), set()
-    for page in pages:
+    for page, repeated in zip_longest(pages, repeats, fillvalue=Repeats()):
         for part, slot in simple_tree_matching(page, wrapper)[1]:
             part.slot = slot
         _grow(page)
-        leaves = list(page.find(TEXT))
+        leaves = dict(_places(page, _layouts(page)[1]))
         if (content := tuple(map(_filling, leaves))) not in seen:
             seen.add(content)
             for leaf, filling in zip(leaves, content):
@@ -164,6 +292,7 @@ def induce_wrapper(pages: Sequence[Part]) -> Slot:
                 leaf.slot.blocks.update(set(filling))
                 leaf.slot.characters += sum(map(len, filling))
                 leaf.slot.linked_characters += sum(node.linked_characters for node in leaf.nodes)
+                leaf.slot.prose += _typical_prose(leaf, leaves[leaf], repeated)
     return wrapper
 
 
@@ -172,7 +301,7 @@ def _weight(part: Part) -> float:
     if part.tag == TEXT:
         slot, pages = part.slot, part.slot.fillings.total()
         variety = (len(slot.fillings) - 0.99) / (pages - 0.99)
-        return 0 if slot.is_links or not pages else variety * (slot.characters - slot.linked_characters) / pages
+        return 0 if slot.is_links or not pages else variety * slot.prose / pages
     return sum(map(_weight, part.children))
 
 
@@ -208,27 +337,32 @@ def _article(region: Part) -> Iterator[Part]:
         yield from (title for box in boxes if box not in chosen for title in box.find("h1") if _weight(title))
 
 
-def _content(leaf: Part, is_essential: bool) -> list[Node]:
+def _content(leaf: Part, template: frozenset[int], is_essential: bool) -> list[Node]:
     """The blocks of a leaf that are not template. A body or headline stays, even if near copies repeat it."""
     slot, pages = leaf.slot, leaf.slot.fillings.total()
-    least = max(_CONSTANT_PAGES, _CONSTANT_SHARE * pages)
-    varying = [node for node in leaf.nodes if slot.blocks[node.text] < least]
+    varying = [node for node in leaf.nodes if _hash(node.text, leaf.path) not in template]
     if is_essential:
         return varying or leaf.nodes
     is_constant = slot.fillings[_filling(leaf)] > 1 and 2 * len(slot.fillings) <= pages
     return [] if is_constant or slot.is_links else varying
 
 
-def extract_articles(documents: Sequence[str]) -> list[list[str]]:
-    """The blocks of each page's article in page order, given the HTML of pages that may share a template."""
+def extract_articles(documents: Sequence[str], repeats: Sequence[Repeats] | None = None) -> list[list[str]]:
+    """The blocks of each page's article in page order, given the HTML of pages that may share a template.
+
+    If they are only some of their host's pages, `repeats` has for each what was found among all of them.
+    """
     pages = [fold([parse_page(html)]) for html in documents]
-    induce_wrapper(pages)
+    if repeats is None:
+        repeats = find_repeats([outline(page) for page in pages])
+    induce_wrapper(pages, repeats)
     articles = []
-    for page in pages:
+    for page, repeated in zip(pages, repeats):
         parts = list(_article(page))
         leaves = [leaf for part in parts for leaf in part.find(TEXT)]
         titles = [leaf for part in parts for title in part.find("h1") for leaf in title.find(TEXT)]
         essential = [max(titles, key=_weight, default=None), max(filter(_weight, leaves), key=_weight, default=None)]
-        blocks = {node.order: node.text for leaf in leaves for node in _content(leaf, leaf in essential)}
+        template = repeated.template
+        blocks = {node.order: node.text for leaf in leaves for node in _content(leaf, template, leaf in essential)}
         articles.append([blocks[order] for order in sorted(blocks)])
     return articles

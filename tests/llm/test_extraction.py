@@ -130,6 +130,20 @@ def test_a_large_host_is_read_in_cohorts(spark):
     assert_same_rows(result, [(page, article(page)) for page in range(200)])
 
 
+def plain_layout(page: int) -> str:
+    """The article lies at the same paths as in `unmarked_layout`, but the template differs."""
+    title, *body = article(page)
+    return f"<div>Courier</div><div><h1>{title}</h1><div><p>{'<p>'.join(body)}</div></div>"
+
+
+@pytest.mark.parametrize("usual_layout", [marked_layout, plain_layout])
+def test_a_rare_layout_of_a_large_host_loses_its_template(spark, usual_layout):
+    layouts = [unmarked_layout] * 12 + [usual_layout] * 600
+    rows = [(page, f"https://big.test/{page}", layout(page)) for page, layout in enumerate(layouts)]
+    result = extract_main_text(table(spark, rows, PAGES)).select("page_id", "blocks")
+    assert_same_rows(result, [(page, article(page)) for page in range(len(rows))])
+
+
 def test_query_returns_each_article_element(spark, large_dir):
     def expected(page_id: int, url: str, page: str) -> tuple:
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
