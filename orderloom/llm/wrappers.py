@@ -6,7 +6,7 @@ wrapper remembers the texts that it held. The region with the most varying prose
 vary too, but lie outside it.
 
 What is template is decided from the outlines of all the host's pages, whichever of them are aligned together: it is
-the blocks that nearly all articles of a layout have at the same path.
+the blocks that nearly all articles of a layout have at the same path. Near copies count as one article.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product, zip_longest
+from zlib import crc32
 
+import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from orderloom.llm.dom import HEADINGS, PROSE, TEXT, Node, parse_page
@@ -40,6 +42,10 @@ RECURRING_ARTICLES, TEMPLATE_SHARE = 3, 0.9
 # The copies of an article divide its votes. Whole numbers add up to the same in any order.
 ARTICLE_VOTES = 2**30
 _RECURRING_WEIGHT = 0.01
+# Near copies share a MinHash band of their word pairs: a short one under the same headline, or else a long one.
+_BANDS, _SHORT_BAND, _LONG_BAND = 8, 2, 6
+_PERMUTATIONS = np.array([xxh3_64_intdigest(b"", row) | 1 for row in range(_BANDS * _LONG_BAND)], np.uint64)[:, None]
+_PAIRS_AT_ONCE = 4_096
 _MAX_LINKED_SHARE = 0.5
 # Neighbouring regions that weigh this share of the heaviest belong to the same article.
 _PEER_SHARE = 0.6
@@ -89,7 +95,7 @@ class Part:
 
 @dataclass(frozen=True)
 class Outline:
-    """A page in hashes: the `layouts` it belongs to, its `blocks` with their paths, and `marks` that copies share.
+    """A page in hashes: the `layouts` it belongs to, its `blocks` with their paths, and `marks` of its story.
 
     `places` are those of its leaves in the layout, and `sizes` their unlinked characters.
     """
@@ -245,12 +251,28 @@ def _places(part: Part, place: int) -> Iterator[tuple[Part, int]]:
         yield from _places(child, _hash(f"{child.path} {earlier[child.path]}", place))
 
 
+def _marks(page: Part) -> list[int]:
+    """Hashes of the page's story, of which a near copy very likely shares one, and another article none."""
+
+    def text(region: Part) -> str:
+        return " ".join(node.text for leaf in region.find(TEXT) for node in leaf.nodes)
+
+    spine = _spine(page)
+    headline = _hash(text(spine[-1])) if spine[-1].tag == "h1" else 0
+    words = np.array([0, *map(crc32, text(spine[_story_depth(spine)]).encode(errors="replace").split()), 0], np.uint64)
+    pairs = words[:-1] << np.uint64(32) | words[1:]
+    pieces = (pairs[start : start + _PAIRS_AT_ONCE] for start in range(0, len(pairs), _PAIRS_AT_ONCE))
+    bands = np.min([(_PERMUTATIONS * piece).min(axis=1) for piece in pieces], axis=0).reshape(_BANDS, _LONG_BAND)
+    seeded = [(band[:_SHORT_BAND], headline) for band in bands] + [(band, 0) for band in bands]
+    return [xxh3_64_intdigest(band.tobytes(), seed) >> 1 for band, seed in seeded]
+
+
 def outline(page: Part) -> Outline:
     """What a page adds to its host's counts, which depends on no other page."""
     wide, narrow = _layouts(page)
     places = dict(_places(page, narrow))
     blocks = sorted({_hash(node.text, leaf.path) for leaf in places for node in leaf.nodes})
-    return Outline([wide, narrow], blocks, [_hash(repr(blocks))], [*places.values()], [*map(_characters, places)])
+    return Outline([wide, narrow], blocks, _marks(page), [*places.values()], [*map(_characters, places)])
 
 
 def _typical_prose(leaf: Part, place: int, repeats: Repeats) -> float:
@@ -339,12 +361,15 @@ def _article(region: Part) -> Iterator[Part]:
 
 def _content(leaf: Part, template: frozenset[int], is_essential: bool) -> list[Node]:
     """The blocks of a leaf that are not template. A body or headline stays, even if near copies repeat it."""
-    slot, pages = leaf.slot, leaf.slot.fillings.total()
     varying = [node for node in leaf.nodes if _hash(node.text, leaf.path) not in template]
     if is_essential:
         return varying or leaf.nodes
-    is_constant = slot.fillings[_filling(leaf)] > 1 and 2 * len(slot.fillings) <= pages
-    return [] if is_constant or slot.is_links else varying
+    return [] if leaf.slot.is_links else varying
+
+
+def _is_mostly(leaves: list[Part], template: frozenset[int]) -> bool:
+    sizes = [(len(node.text), _hash(node.text, leaf.path) in template) for leaf in leaves for node in leaf.nodes]
+    return sum(size if is_template else -size for size, is_template in sizes) > 0
 
 
 def extract_articles(documents: Sequence[str], repeats: Sequence[Repeats] | None = None) -> list[list[str]]:
@@ -362,7 +387,9 @@ def extract_articles(documents: Sequence[str], repeats: Sequence[Repeats] | None
         leaves = [leaf for part in parts for leaf in part.find(TEXT)]
         titles = [leaf for part in parts for title in part.find("h1") for leaf in title.find(TEXT)]
         essential = [max(titles, key=_weight, default=None), max(filter(_weight, leaves), key=_weight, default=None)]
-        template = repeated.template
+        # If the headline and most of the text seem template, the layout's pages are all revisions of this article.
+        is_revision = _is_mostly(titles, repeated.template) and _is_mostly(leaves, repeated.template)
+        template = frozenset() if is_revision else repeated.template
         blocks = {node.order: node.text for leaf in leaves for node in _content(leaf, template, leaf in essential)}
         articles.append([blocks[order] for order in sorted(blocks)])
     return articles

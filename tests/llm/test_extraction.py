@@ -144,6 +144,32 @@ def test_a_rare_layout_of_a_large_host_loses_its_template(spark, usual_layout):
     assert_same_rows(result, [(page, article(page)) for page in range(len(rows))])
 
 
+def near_copy(edit: int, headline: str = prose(-2, 6)) -> tuple[str, list[str]]:
+    """A page and its blocks. Only its last paragraph depends on `edit`."""
+    body = [prose(-3, 60), prose(-4, 60), f"{prose(-5, 20)} edit{edit} {prose(-6, 20)}"]
+    heading, items = prose(-7, 4), [prose(-8, 7), prose(-9, 7)]
+    content = f"<h1>{headline}</h1><p>{'<p>'.join(body)}<h2>{heading}</h2><ul><li>{'<li>'.join(items)}</ul>"
+    return f"<article>{content}</article>", [headline, *body, heading, *items]
+
+
+@pytest.mark.parametrize("copies", [2, 3, 300])
+@pytest.mark.parametrize("edited_headline", [False, True])
+def test_a_host_of_near_copies_keeps_them_whole(copies, edited_headline):
+    pages = [near_copy(edit, f"{prose(-2, 6)} {edit * edited_headline}") for edit in range(copies)]
+    assert extract_articles([page for page, _ in pages]) == [blocks for _, blocks in pages]
+
+
+@pytest.mark.parametrize("copies, others", [(2, 30), (40, 80), (115, 5)])
+def test_near_copies_keep_their_list_and_sub_heading_but_not_the_template(spark, copies, others):
+    pages = [near_copy(edit) for edit in range(copies)]
+    for title, *body in map(article, range(others)):
+        pages.append((f"<article><h1>{title}</h1><p>{'<p>'.join(body)}</article>", [title, *body]))
+    signed = [page.replace("</article>", "<p>Thank you for reading.</article>") for page, _ in pages]
+    rows = [(number, f"https://big.test/{number}", page) for number, page in enumerate(signed)]
+    result = extract_main_text(table(spark, rows, PAGES)).select("page_id", "blocks")
+    assert_same_rows(result, [(number, blocks) for number, (_, blocks) in enumerate(pages)])
+
+
 def test_query_returns_each_article_element(spark, large_dir):
     def expected(page_id: int, url: str, page: str) -> tuple:
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
