@@ -15,7 +15,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.license_notices import NOTICES
@@ -26,6 +26,8 @@ SHINGLE_WORDS = 3
 # Templates, their shingles and their bands are broadcast.
 MAX_TEMPLATES = 5_000
 MAX_TEMPLATE_CHARACTERS = 5_000_000
+# Where a window repeats a notice, one occurrence reaches over at most this many words for each shingle that it gains.
+_REACH = 4
 
 
 @dataclass(frozen=True)
@@ -75,26 +77,27 @@ def _band_keys(settings: ScanSettings) -> Column:
 def _index(
     spark: SparkSession, notices: Mapping[str, Sequence[str]], settings: ScanSettings
 ) -> tuple[DataFrame, DataFrame]:
-    """The templates with their shingle sets, and each scale's distinct shingles with its window and band settings."""
+    """The templates with their distinct shingles in order, and each scale's with its window and band settings."""
     named = [(name, text) for name, texts in notices.items() for text in texts]
     if len(named) > MAX_TEMPLATES or sum(len(text) for _, text in named) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError("too many templates for one scan; scan for them in parts")
     texts = literal_table(spark, enumerate(text for _, text in named), "template int, text string")
-    by_scale = defaultdict(dict)
-    for template, shingles in _shingles(texts, "template").groupBy("template").agg(F.collect_list("shingle")).collect():
-        by_scale[1 << (len(shingles) - 1).bit_length()][template] = sorted(set(shingles))
+    by_scale, lengths = defaultdict(dict), {}
+    in_order = F.sort_array(F.collect_list(F.struct("position", "shingle")))["shingle"]
+    for template, shingles in _shingles(texts, "template").groupBy("template").agg(in_order).collect():
+        by_scale[1 << (len(shingles) - 1).bit_length()][template] = list(dict.fromkeys(shingles))
+        lengths[template] = len(shingles)
 
     templates, scales = [], []
     for scale, members in by_scale.items():
         known, sizes = sorted(set().union(*members.values())), [len(shingles) for shingles in members.values()]
         bands = max(settings.bands_for(size, min(2 * _stride(scale), len(known))) for size in sizes)
         scales.append((scale, _stride(scale), bands, settings.least_shared(min(sizes)), known))
-        templates += [(template, named[template][0], scale, bands, shingles) for template, shingles in members.items()]
+        for template, shingles in members.items():
+            templates.append((template, named[template][0], scale, bands, lengths[template], shingles))
     vocabulary = literal_table(spark, scales, "scale int, stride int, bands int, least int, shingle array<bigint>")
-    return (
-        literal_table(spark, templates, "template int, license string, scale int, bands int, shingles array<bigint>"),
-        vocabulary.withColumn("shingle", F.explode("shingle")),
-    )
+    shape = "template int, license string, scale int, bands int, length int, shingles array<bigint>"
+    return literal_table(spark, templates, shape), vocabulary.withColumn("shingle", F.explode("shingle"))
 
 
 def _windows(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -114,7 +117,7 @@ def _windows(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _verified(windows: DataFrame, templates: DataFrame, settings: ScanSettings) -> DataFrame:
-    """For each text and template that it contains, the `match` in its best window."""
+    """For each window and template that it contains, the places of their `shared` shingles in order."""
     bands = templates.select("template", F.explode(_band_keys(settings)).alias("band"))
     retrieved = (
         windows.select("text_key", "places", F.explode_outer(_band_keys(settings)).alias("band"))
@@ -123,22 +126,62 @@ def _verified(windows: DataFrame, templates: DataFrame, settings: ScanSettings)
         .distinct()
     )
     containment = F.size(F.array_distinct("shared.shingle")) / F.size("shingles")
+    shared = F.filter("places", lambda place: F.array_contains("shingles", place["shingle"]))
+    return (
+        retrieved.join(F.broadcast(templates), "template")
+        .withColumn("shared", F.sort_array(shared))
+        .where(containment >= settings.containment)
+    )
+
+
+def _once(value: Column) -> Column:
+    """`value` behind a generator, from where the optimizer cannot copy it into a loop that uses it."""
+    return F.explode_outer(F.array(value))
+
+
+def _occurrences(verified: DataFrame, settings: ScanSettings) -> DataFrame:
+    """Every stretch of a verified window that may be one notice: its `match`, and how closely that `fits`.
+
+    A window that repeats more shingles than its template does may hold several. There, each run of shared shingles
+    starts a stretch, which ends where it fits best. A stretch that goes on to an earlier part of the template than it
+    began with fits worst, since it probably joins the end of one notice to the start of the next.
+    """
+    positions, start, size = F.col("shared.position"), F.col("start"), F.size("shingles")
+    is_crowded = F.size("shared") - F.size(F.array_distinct("shared.shingle")) > F.col("length") - size
+    run_starts = F.array_except(positions, F.transform(positions, lambda position: position + 1))
+    starts = F.when(is_crowded, run_starts).otherwise(F.slice(positions, 1, 1))
+    fresh = F.filter("rest", lambda place, index: F.array_position("rest.shingle", place["shingle"]) == index + 1)
+    earlier = F.slice("shingles", 1, F.array_position("shingles", F.get("rest.shingle", 0)).cast("int") - 1)
+    wraps_at = F.array_min(F.filter(fresh, lambda place: F.array_contains(earlier, place["shingle"]))["position"])
+
+    def ending(place: Column, index: Column) -> Column:
+        fits = _REACH * (index + 1) - (place["position"] - start - index)
+        fits -= F.when(place["position"] >= F.col("wraps_at"), _REACH * size).otherwise(0)
+        return F.struct(fits.alias("fits"), ((index + 1) / size).alias("containment"), place["position"].alias("last"))
+
+    endings = F.filter(F.transform(fresh, ending), lambda end: end["containment"] >= settings.containment)
+    whole = F.try_element_at(endings, F.lit(-1)).withField("last", F.array_max(positions))
     match = F.struct(
         "license",
-        containment.alias("containment"),
-        F.size("shingles").alias("template_shingles"),
-        F.array_min("shared.position").alias("first_word"),
-        (F.array_max("shared.position") + SHINGLE_WORDS).alias("end_word"),
+        F.col("end.containment").alias("containment"),
+        size.alias("template_shingles"),
+        start.alias("first_word"),
+        (F.col("end.last") + SHINGLE_WORDS).alias("end_word"),
     )
     return (
-        retrieved.join(F.broadcast(templates), "template")
-        .withColumn("shared", F.filter("places", lambda place: F.array_contains("shingles", place["shingle"])))
-        .where(containment >= settings.containment)
-        .groupBy("text_key", "template")
-        .agg(F.min_by(match, F.struct(-containment, match["first_word"], match["end_word"])).alias("match"))
+        verified.withColumn("start", F.explode(starts))
+        .withColumn("rest", F.filter("shared", lambda place: place["position"] >= start))
+        .where(F.size(F.array_distinct("rest.shingle")) / size >= settings.containment)
+        .withColumn("wraps_at", _once(wraps_at))
+        .withColumn("end", _once(F.when(is_crowded, F.array_max(endings)).otherwise(whole)))
+        .select("text_key", "template", "end.fits", match.alias("match"))
     )
 
 
+def _overlap(one: Column, other: Column) -> Column:
+    return (one["first_word"] < other["end_word"]) & (other["first_word"] < one["end_word"])
+
+
 def _unrivalled(matches: Column) -> Column:
     """The matches whose words no better match claims. Notices of related licenses differ by a word or two."""
 
@@ -147,12 +190,43 @@ def _unrivalled(matches: Column) -> Column:
         return F.round((2 * match["containment"] - 1) * match["template_shingles"])
 
     def beats(rival: Column, match: Column) -> Column:
-        overlaps = (rival["first_word"] < match["end_word"]) & (match["first_word"] < rival["end_word"])
-        return overlaps & (merit(rival) > merit(match))
+        return _overlap(rival, match) & (merit(rival) > merit(match))
 
     return F.filter(matches, lambda match: ~F.exists(matches, lambda rival: beats(rival, match)))
 
 
+def _resolved(occurrences: DataFrame) -> DataFrame:
+    """One `match` for each text and template, and whether any of the template's occurrences `is_unrivalled`."""
+    # Only occurrences in one passage of overlapping words are compared, however many notices a text has.
+    in_order = Window.partitionBy("text_key").orderBy("match.first_word")
+    reached = F.max("match.end_word").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.coalesce(reached, F.lit(0)) <= F.col("match.first_word"), F.col("match.first_word"))
+    closest_first = F.sort_array(F.collect_set(F.struct((-F.col("fits")).alias("slack"), "template", "match")))
+    passages = (
+        occurrences.withColumn("opening", opening)
+        .withColumn("passage", F.max("opening").over(in_order))
+        .groupBy("text_key", "passage")
+        .agg(closest_first.alias("found"))
+    )
+
+    def has_notice(kept: Column, one: Column) -> Column:
+        return F.exists(kept, lambda own: (own["template"] == one["template"]) & _overlap(own["match"], one["match"]))
+
+    def add_if_new(kept: Column, one: Column) -> Column:
+        return F.when(has_notice(kept, one), kept).otherwise(F.concat(kept, F.array(one)))
+
+    match, is_unrivalled = F.col("one.match"), has_notice(F.col("winners"), F.col("one"))
+    rank = F.struct(~is_unrivalled, -match["containment"], "one.slack", match["first_word"], match["end_word"])
+    return (
+        passages.withColumn("notices", F.aggregate("found", F.slice("found", 1, 1), add_if_new))
+        .withColumn("unrivalled", _once(_unrivalled(F.col("notices.match"))))
+        .withColumn("winners", F.filter("notices", lambda one: F.array_contains("unrivalled", one["match"])))
+        .select("text_key", "winners", F.explode("found").alias("one"))
+        .groupBy("text_key", "one.template")
+        .agg(F.min_by(match, rank).alias("match"), F.max(is_unrivalled).alias("is_unrivalled"))
+    )
+
+
 def scan_licenses(
     docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, settings: ScanSettings = ScanSettings()
 ) -> DataFrame:
@@ -160,7 +234,8 @@ def scan_licenses(
 
     `notices` gives each license's template texts; one of fewer than `SHINGLE_WORDS` words matches nothing. A match has
     `license`, `containment`, `template_shingles`, `first_word` and `end_word`, for the template's best and then first
-    occurrence in the whole text. Where matches overlap, only the best of them names a license, or all that tie.
+    occurrence in the whole text, preferring those that name a license. Where occurrences overlap, only the best of
+    them names a license, or all that tie.
 
     Null and empty texts have no matches. Repeated rows and null ids each keep their row, and other columns are
     ignored. Only known shingles and ids are shuffled, never texts.
@@ -168,8 +243,14 @@ def scan_licenses(
     templates, vocabulary = _index(docs.sparkSession, notices, settings)
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("text_key"), "text")
     verified = _verified(_windows(texts, vocabulary), templates, settings)
-    found = verified.groupBy("text_key").agg(F.array_sort(F.collect_list("match")).alias("matches"))
-    matches = F.coalesce("matches", F.array())
-    licenses = F.array_distinct(_unrivalled(matches)["license"])
+    found = (
+        _resolved(_occurrences(verified, settings))
+        .groupBy("text_key")
+        .agg(
+            F.array_sort(F.collect_set(F.when(F.col("is_unrivalled"), F.col("match.license")))).alias("licenses"),
+            F.array_sort(F.collect_list("match")).alias("matches"),
+        )
+    )
+    licenses, matches = F.coalesce("licenses", F.array()), F.coalesce("matches", F.array())
     every_row = texts.select("text_key").join(found, "text_key", "left")
     return every_row.select("text_key.doc_id", licenses.alias("licenses"), matches.alias("matches"))

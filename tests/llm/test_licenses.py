@@ -18,6 +18,24 @@ def test_every_notice_names_its_own_license_and_no_relative(spark):
     assert_same_rows(result, [(n, [name]) for n, (name, _) in enumerate(notices)])
 
 
+def test_a_notice_inside_a_longer_one_counts_where_it_also_stands_alone(spark):
+    two, three = NOTICES["BSD-2-Clause"][1], NOTICES["BSD-3-Clause"][1]
+    edited = three.replace("the copyright holder", "Example").replace(" 1.", " *")
+    both = ["BSD-2-Clause", "BSD-3-Clause"]
+    pairs = [(three, two, both), (two, three, both), (edited, two, both), (two, edited, both)]
+    pairs += [(three, three, both[1:]), (three, edited, both[1:]), (edited, three, both[1:]), (two, two, both[:1])]
+    cases = [
+        (f"{prose(0, lead)} {first} {prose(1, gap)} {second}", names)
+        for first, second, names in pairs
+        for lead in range(0, 192, 24)
+        for gap in (0, 10, 150, 1_000)
+    ]
+    result = scan_licenses(table(spark, [(n, text) for n, (text, _) in enumerate(cases)])).orderBy("doc_id").collect()
+    assert [row["licenses"] for row in result] == [names for _, names in cases]
+    alone, longer = result[0]["matches"]
+    assert (longer["first_word"], longer["end_word"]) == (0, alone["first_word"])
+
+
 def test_matches_equal_brute_force_containment_of_edited_notices(spark):
     def shingles(text: list[str]) -> set[tuple]:
         return set(zip(text, text[1:], text[2:]))
