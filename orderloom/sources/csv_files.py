@@ -79,12 +79,12 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def _by_line_end(spark: SparkSession, paths: Sequence[str]) -> dict[bool, list[str]]:
-    """Paths by whether their records end in CRLF. A folder is looked at part by part only if its first one does."""
+    """Paths by whether their records end in CRLF. A folder whose parts differ in that is given part by part."""
     grouped = defaultdict(list)
     for path in paths:
-        endings = ((part.uri, _opening(part)[1]) for part in parts_of(spark, path))
-        first, is_crlf = next(endings, (path, False))
-        for uri, crlf in [(first, True), *endings] if is_crlf else [(path, False)]:
+        endings = {part.uri: _opening(part)[1] for part in parts_of(spark, path)}
+        is_mixed = len(set(endings.values())) > 1
+        for uri, crlf in endings.items() if is_mixed else [(path, any(endings.values()))]:
             grouped[crlf].append(uri)
     return grouped
 

@@ -175,3 +175,12 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize("crlf_part", range(3))
+def test_each_part_of_a_folder_is_read_with_its_own_line_end(spark, tmp_path, crlf_part):
+    ends = ["\r\n" if part == crlf_part else "\n" for part in range(3)]
+    for part, end in enumerate(ends):
+        (tmp_path / f"part-{part}.csv").write_bytes(f'id,text{end}{part},"one{end}two"{end}'.encode())
+    expected = [(str(part), f"one{end}two") for part, end in enumerate(ends)]
+    assert_same_rows(read_text(spark, str(tmp_path), ["id", "text"]), expected)
