@@ -26,11 +26,11 @@ def _sifted_by_fingerprint(stored: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def sifted_by_bloom_filter(stored: DataFrame, offered: DataFrame, blocks: int) -> DataFrame:
-    """All stored rows that equal an offered one, and a few others. `stored` is not shuffled.
+    """All stored rows that equal an offered one in its columns, and a few others. `stored` is not shuffled.
 
     The filter is a broadcast table of `blocks` rows. A row of data picks one of them, and one bit in each of its words.
     """
-    fingerprint = F.xxhash64(*stored.columns)
+    fingerprint = F.xxhash64(*offered.columns)
     lots = {"block": F.pmod(fingerprint, F.lit(blocks)), "bits": F.xxhash64(fingerprint)}
     bit_in = {
         f"word_{n}": F.expr(f"shiftleft(1L, int(shiftright(bits, {6 * n}) & 63))") for n in range(_WORDS_PER_BLOCK)
@@ -42,6 +42,17 @@ def sifted_by_bloom_filter(stored: DataFrame, offered: DataFrame, blocks: int) -
     return stored.withColumns(lots).join(F.broadcast(bloom_filter), passes, "left_semi").select(*stored.columns)
 
 
+def sifted_by_keys(rows: DataFrame, keys: DataFrame, key_rows: float | None = None) -> DataFrame:
+    """`sifted_by_bloom_filter` with a filter sized for `keys`, or all rows if those are too many for any filter.
+
+    The keys are counted unless `key_rows` gives an upper bound.
+    """
+    key_rows = keys.count() if key_rows is None else key_rows
+    if key_rows > MAX_FILTER_BLOCKS * _MOST_ROWS_PER_BLOCK:
+        return rows
+    return sifted_by_bloom_filter(rows, keys, min(math.ceil(key_rows / _ROWS_PER_BLOCK) or 1, MAX_FILTER_BLOCKS))
+
+
 def _in_both(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The distinct rows that both sides hold. Unlike `intersect`, this merges copies before its one shuffle."""
     tagged = stored.withColumn("is_stored", F.lit(True)).union(offered.withColumn("is_stored", F.lit(False)))
@@ -65,11 +76,8 @@ def unseen_rows(
     batch_rows = math.inf if batch_rows is None else batch_rows
     if batch_rows <= MAX_BROADCAST_FINGERPRINTS:
         known = _sifted_by_fingerprint(stored, offered)
-    elif batch_rows <= MAX_FILTER_BLOCKS * _MOST_ROWS_PER_BLOCK:
-        blocks = min(math.ceil(batch_rows / _ROWS_PER_BLOCK), MAX_FILTER_BLOCKS)
-        known = _in_both(sifted_by_bloom_filter(stored, offered, blocks), offered)
     else:
-        known = _in_both(stored, offered)
+        known = _in_both(sifted_by_keys(stored, offered, batch_rows), offered)
     equals = "<=>" if null_safe else "="
     matches = F.expr(" AND ".join(f"batch.`{name}` {equals} known.`{name}`" for name in match_on))
     return batch.alias("batch").join(known.alias("known"), matches, "left_anti")

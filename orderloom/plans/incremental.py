@@ -33,13 +33,15 @@ from orderloom.schema import (
 from orderloom.session import run_concurrently
 from orderloom.sources.batches import DatedFiles
 from orderloom.sources.csv_files import csv_path, input_path, read_text, read_typed, text_schema, write_csv
-from orderloom.sources.plain_table import Period, PlainTable
-from orderloom.sources.stored_table import REPLACE
+from orderloom.sources.plain_table import Period, PlainTable, Write
+from orderloom.sources.stored_table import APPEND, REPLACE
 from orderloom.sources.tables import no_rows
 from orderloom.storage import Location
 
 log = logging.getLogger(__name__)
 
+_SHOWS = "_shows-"
+
 
 @dataclass(frozen=True)
 class LoadRule:
@@ -92,6 +94,12 @@ class LoadOutcome:
     rows_after: int
 
 
+def _appends_after(changes: Sequence[Write], draft: str) -> Sequence[Write]:
+    """The changes after the one with this draft; none if that one is unknown or any of them is not an append."""
+    later = next((changes[place + 1 :] for place, write in enumerate(changes) if write.draft == draft), [])
+    return later if all(write.kind == APPEND for write in later) else []
+
+
 class IncrementalZone:
     """The stored tables `<root>/<table>` and their CSV snapshots `<root>/<table>.csv`."""
 
@@ -121,7 +129,7 @@ class IncrementalZone:
         """Start a table from the history before the first batch: its typed rows, then those of its companions."""
         if self.target(table).exists():
             raise ValueError(f"{table.name} has been loaded already")
-        self.target(table).append(RULES[table].prepare(*sources), date.min)
+        self.target(table).append(RULES[table].prepare(*sources), date.min, regroup=False)
 
     def load(self, files: DatedFiles, table: Table, load_date: date, null_safe: bool = True) -> LoadOutcome:
         """Apply one date's file to one table. See `unseen_rows` for `null_safe`."""
@@ -151,23 +159,34 @@ class IncrementalZone:
             batch.unpersist()
 
     def export_snapshot(self, table: Table) -> None:
-        """Write the whole table as headed CSV, unless the snapshot already shows its latest change.
+        """Make the headed CSV snapshot show the whole table, unless it already shows its latest change.
 
-        The earlier snapshot is moved aside only when the new one is complete.
+        If rows have only been appended since, they become further parts; otherwise all parts are written anew.
+        The earlier snapshot is moved only when the new parts are complete, and no reader finds it half extended.
         """
         target = self.target(table)
         if not target.exists():
             return
-        changes = [write.draft for write in target.history() if write.rows or write.kind == REPLACE]
+        changes = [write for write in target.history() if write.rows or write.kind == REPLACE]
         # A folder without a log has no other sign of change than its size.
-        marker = f"_shows-{changes[-1] if changes else Location(self.spark, target.path).size()}"
+        marker = f"{_SHOWS}{changes[-1].draft if changes else Location(self.spark, target.path).size()}"
         snapshot = Location(self.spark, csv_path(self.root, table.name))
-        if not (snapshot / marker).exists():
-            draft = target.new_side_folder()
-            write_csv(target.read().select(*self._no_rows(table).columns), draft.uri)
+        if (snapshot / marker).exists():
+            return
+        shown = next((name for name in snapshot.names() if name.startswith(_SHOWS)), "")
+        appends = _appends_after(changes, shown.removeprefix(_SHOWS))
+        rows = target.read_appended(appends) if appends else target.read()
+        draft, earlier = target.new_side_folder(), target.new_side_folder()
+        write_csv(rows.select(*self._no_rows(table).columns), draft.uri)
+        if snapshot.exists():
+            snapshot.move_to(earlier)
+        if appends:
+            for name in draft.visible_names():
+                (draft / name).move_to(earlier / name)
+            (earlier / shown).move_to(earlier / marker)
+            earlier.move_to(snapshot)
+        else:
             (draft / marker).create_marker()
-            if snapshot.exists():
-                snapshot.move_to(target.new_side_folder())
             draft.move_to(snapshot)
 
     def read_snapshot(self, table: Table) -> DataFrame:

@@ -107,17 +107,33 @@ def leaders_by_month(
 
     Lines are cut down to the leading products first, so only those meet their orders.
     """
-    recent = _purchase_months(orders, since)
+    sums = monthly_sums(orders, lines, leading_listings(catalogue, totals, k, repeated_keys), since, repeated_keys)
+    return sums.select("category", "year_month", "total_sales")
+
+
+def leading_listings(catalogue: DataFrame, totals: DataFrame, k: int = 5, repeated_keys: bool = False) -> DataFrame:
+    """`product_id`, `category` and the number of `listings` of the products in the `k` leaders of `totals`."""
     leaders = F.broadcast(top_k(totals, "total_sales", "category", k))
-    leading_products = _listings(catalogue, repeated_keys).join(leaders, "category", "left_semi")
+    return _listings(catalogue, repeated_keys).join(leaders, "category", "left_semi")
 
+
+def monthly_sums(
+    orders: DataFrame, lines: DataFrame, listings: DataFrame, since: str, repeated_keys: bool
+) -> DataFrame:
+    """`total_sales`, `line_count` and `priced_lines` per category and month. Negative `listings` subtract."""
+    recent = _purchase_months(orders, since)
     hot = hot_keys_by_column(lines, ["product_id", "order_id"])
     sold = lines.select("order_id", "product_id", "total_price")
-    kept = salted_join(sold, leading_products, "product_id", hot=hot["product_id"])
+    kept = salted_join(sold, listings, "product_id", hot=hot["product_id"])
+    times = F.col("copies") * F.col("listings")
     return (
         salted_join(kept, with_copies(recent, "copies", repeated_keys), "order_id", hot=hot["order_id"])
         .groupBy("category", "year_month")
-        .agg(total(F.col("total_price") * (F.col("copies") * F.col("listings"))).alias("total_sales"))
+        .agg(
+            total(F.col("total_price") * times).alias("total_sales"),
+            F.sum(times).alias("line_count"),
+            F.sum(F.when(F.isnotnull("total_price"), times)).alias("priced_lines"),
+        )
     )
 
 

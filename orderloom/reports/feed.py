@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.frames import union_all
 from orderloom.operators.ordering import in_report_order
 from orderloom.reports.kpis import exact_kpis
+from orderloom.reports.ledger import ReportLedger
 from orderloom.reports.orders import APPROVAL_STAGES, CARRIER_STAGES
 from orderloom.schema import CUSTOMERS, PRODUCTS, REVIEWS, Table
 from orderloom.session import run_concurrently
@@ -88,9 +89,10 @@ def publish_feed(spark: SparkSession, presentation_root: str, feed_root: str, na
     return union_all(run_concurrently(spark, publish, names))
 
 
-def publish_kpis(read: Callable[[Table], DataFrame], feed_root: str) -> None:
+def publish_kpis(read: Callable[[Table], DataFrame], feed_root: str, ledger: ReportLedger | None = None) -> None:
     """Write the four headline counts to `<feed_root>/kpis.json`. `read` gives a zone's tables, or their snapshots."""
-    write_single_file(exact_kpis(*map(read, (PRODUCTS, CUSTOMERS, REVIEWS))), f"{feed_root}/{KPIS}.json", "json")
+    count = ledger.exact_kpis if ledger else exact_kpis
+    write_single_file(count(*map(read, (PRODUCTS, CUSTOMERS, REVIEWS))), f"{feed_root}/{KPIS}.json", "json")
 
 
 def published_records(spark: SparkSession, feed_root: str, names: Sequence[str]) -> DataFrame:

@@ -49,18 +49,24 @@ def city_totals(
     Each mean skips the orders that lack one of its dates. Orders are summed per customer in the shuffle that
     the join needs anyway. Set `repeated_keys` if `customers` may hold many copies of a row.
     """
+    return city_means(city_sums(orders, customers, stages, repeated_keys), stages)
+
+
+def city_sums(orders: DataFrame, customers: DataFrame, stages: Stages, repeated_keys: bool) -> DataFrame:
+    """The sums and counts behind `city_totals`. Those of several parts of a table add up."""
     parts = {"order_count": F.count("order_id")}
     for name, times in stages.items():
         parts |= {f"{name}_sum": F.sum(days_between(*times)), f"{name}_count": F.count(days_between(*times))}
     per_customer = orders.groupBy("customer_id").agg(*[part.alias(name) for name, part in parts.items()])
     cities = with_copies(customers.select("customer_id", "customer_city"), "copies", repeated_keys)
-    summed = {name: F.sum(F.col(name) * F.col("copies")) for name in parts}
-    means = [F.try_divide(summed[f"{name}_sum"], summed[f"{name}_count"]).alias(name) for name in stages]
-    return (
-        per_customer.join(cities, "customer_id")
-        .groupBy("customer_city")
-        .agg(summed["order_count"].alias("order_count"), *means)
-    )
+    summed = [F.sum(F.col(name) * F.col("copies")).alias(name) for name in parts]
+    return per_customer.join(cities, "customer_id").groupBy("customer_city").agg(*summed)
+
+
+def city_means(sums: DataFrame, stages: Stages) -> DataFrame:
+    """Turn `city_sums` into `city_totals`."""
+    means = [F.try_divide(f"{name}_sum", f"{name}_count").alias(name) for name in stages]
+    return sums.select("customer_city", "order_count", *means)
 
 
 def busiest_cities(totals: DataFrame, k: int = 10) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from orderloom.plans.incremental import IncrementalZone
 from orderloom.reports import categories, orders
+from orderloom.reports.ledger import ReportLedger
 from orderloom.schema import CUSTOMERS, LINES, ORDERS, PROCESSED_TABLES, PRODUCTS, Table
 from orderloom.session import run_concurrently
 from orderloom.sources.csv_files import csv_path, write_single_file
@@ -63,11 +65,12 @@ def publish(
     edition: Edition = DASHBOARD,
     settings: ShopSettings = ShopSettings(),
     exposed: Sequence[Table] = REPORTED_TABLES,
+    ledger: ReportLedger | None = None,
 ) -> list[str]:
     """Replace `<presentation_root>/<report>.csv` for the five reports, and return their names.
 
     The two city reports share one aggregation, and so do the two category reports. The `exposed` tables stay
-    open to the session's SQL by name.
+    open to the session's SQL by name. A `ledger` spares adding up again what an earlier call has seen.
     """
     tables, since = register_views(zone, exposed), settings.first_day
     delivered, lines = tables[ORDERS], tables[LINES]
@@ -77,12 +80,18 @@ def publish(
     catalogue = tables[PRODUCTS].withColumnRenamed("product_category_name_english", "category")
     stages = orders.APPROVAL_STAGES if edition.from_approval else orders.CARRIER_STAGES
 
-    per_city = orders.city_totals(delivered, tables[CUSTOMERS], stages, repeated_keys).persist()
-    per_category = categories.category_totals(lines, catalogue, repeated_keys).persist()
+    if ledger:
+        per_city = ledger.city_totals(delivered, tables[CUSTOMERS], stages)
+        per_category = ledger.category_totals(lines, catalogue)
+        leaders_by_month = ledger.leaders_by_month
+    else:
+        per_city = orders.city_totals(delivered, tables[CUSTOMERS], stages, repeated_keys)
+        per_category = categories.category_totals(lines, catalogue, repeated_keys)
+        leaders_by_month = partial(categories.leaders_by_month, repeated_keys=repeated_keys)
+    per_city.persist()
+    per_category.persist()
     try:
-        monthly = categories.leaders_by_month(
-            recent, lines, catalogue, per_category, since=str(since), repeated_keys=repeated_keys
-        )
+        monthly = leaders_by_month(recent, lines, catalogue, per_category, since=str(since))
         if settings.by_leader:
             monthly = categories.pivot_by_leader(monthly, per_category)
         else:
@@ -111,7 +120,11 @@ def publish_reports(
 
 
 def publish_incremental_reports(
-    spark: SparkSession, processed_root: str, presentation_root: str, settings: ShopSettings = ShopSettings()
+    spark: SparkSession,
+    processed_root: str,
+    presentation_root: str,
+    settings: ShopSettings = ShopSettings(),
+    ledger: ReportLedger | None = None,
 ) -> list[str]:
     """Publish the dashboard's reports from the incremental zone, where every stored version of a row counts.
 
@@ -119,7 +132,7 @@ def publish_incremental_reports(
     """
     if not Location(spark, processed_root).exists():
         raise FileNotFoundError(f"there is no incremental zone at {processed_root}")
-    return publish(IncrementalZone(spark, processed_root), presentation_root, DASHBOARD, settings)
+    return publish(IncrementalZone(spark, processed_root), presentation_root, DASHBOARD, settings, ledger=ledger)
 
 
 def publish_analysis_reports(

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from orderloom.plans.incremental import IncrementalZone, incremental_load
 from orderloom.reports import feed
+from orderloom.reports.ledger import ReportLedger
 from orderloom.reports.publishing import REPORTED_TABLES, ShopSettings, publish_incremental_reports
 from orderloom.schema import REVIEWS
 from orderloom.session import run_concurrently
@@ -27,15 +28,17 @@ def refresh_dashboard(
 ) -> list[str]:
     """Load the date's files, renew the CSV snapshots, and replace the reports and documents. Returns their names.
 
-    Every step can be repeated, so after a failure the same date is simply run again.
+    Every step can be repeated, so after a failure the same date is simply run again. The sums behind the
+    documents are kept in `<processed_root>/_ledger` for the next date.
     """
     incremental_load(spark, raw_root, processed_root, load_date, DASHBOARD_TABLES)
+    ledger = ReportLedger(spark, f"{processed_root}/_ledger")
 
     def publish_reports() -> list[str]:
-        names = publish_incremental_reports(spark, processed_root, presentation_root, settings)
+        names = publish_incremental_reports(spark, processed_root, presentation_root, settings, ledger)
         feed.publish_feed(spark, presentation_root, feed_root, names)
         return names
 
-    publish_kpis = partial(feed.publish_kpis, IncrementalZone(spark, processed_root).read_snapshot, feed_root)
+    publish_kpis = partial(feed.publish_kpis, IncrementalZone(spark, processed_root).read_snapshot, feed_root, ledger)
     names, _ = run_concurrently(spark, lambda step: step(), [publish_reports, publish_kpis])
     return [*names, feed.KPIS]

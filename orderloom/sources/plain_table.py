@@ -34,6 +34,8 @@ MONTH = "year_month"
 SMALL_FILE_BYTES = 32 * 2**20
 
 _ROWS_PER_WRITER = 1_000_000
+# Random ids make up much of these tables, and Snappy cannot shrink those.
+_COMPRESSION = "zstd"
 _UNDATED = f"{MONTH}=__HIVE_DEFAULT_PARTITION__"
 
 
@@ -189,8 +191,13 @@ class PlainTable:
             expired += [f"{drafts}/{name}" for name in (self._log / drafts).names() if name != write.draft]
         return [f"{self._log.uri}/{name}" for name in expired]
 
-    def stage(self, rows: DataFrame, kind: str, label: str | date, max_rows: int | None = None) -> Write:
-        """Draft the next write. Readers see it only after `commit`. A known `max_rows` only steers the plan."""
+    def stage(
+        self, rows: DataFrame, kind: str, label: str | date, max_rows: int | None = None, regroup: bool = True
+    ) -> Write:
+        """Draft the next write. Readers see it only after `commit`. A known `max_rows` only steers the plan.
+
+        Without `regroup` the rows are not shuffled by month: each task writes a file for every month that it holds.
+        """
         entries, rows_before = self._entries(), self.row_count()
         kind = kind if entries else REPLACE
         if kind != REPLACE and dict(rows.dtypes) != dict(self._scan([]).dtypes):
@@ -199,13 +206,14 @@ class PlainTable:
         number, draft = len(self._known) + 1, uuid.uuid4().hex
         folder = f"{self._log.uri}/drafts/{number}/{draft}/rows"
         if self.dated_by and (kind == REPLACE or _monthly(entries)):
-            by_month = _dealt_to_writers(rows.withColumn(MONTH, month_of(self.dated_by)), max_rows)
-            count = write_counted(by_month, folder, MONTH, sort_by=[MONTH, self.dated_by])
+            dated = rows.withColumn(MONTH, month_of(self.dated_by))
+            by_month = _dealt_to_writers(dated, max_rows) if regroup else dated
+            count = write_counted(by_month, folder, MONTH, sort_by=[MONTH, self.dated_by], compression=_COMPRESSION)
             if not count and kind == REPLACE:
                 # Readers need one file to learn the columns from.
                 empty_frame(self.spark, rows.schema).write.parquet(f"{folder}/{_UNDATED}")
         else:
-            count = write_counted(rows, folder)
+            count = write_counted(rows, folder, compression=_COMPRESSION)
         rows_after = {REPLACE: count, APPEND: rows_before + count, COMPACT: rows_before}[kind]
         return Write(number, kind, count, rows_after, draft, str(label))
 
@@ -235,14 +243,16 @@ class PlainTable:
                 (new / name).move_to(self._root / f"{month}{slash}{write.number}-{file}")
         (draft / "moved").create_marker()
 
-    def _write(self, rows: DataFrame, kind: str, label: str | date, max_rows: int | None = None) -> Write:
-        written = self.commit(self.stage(rows, kind, label, max_rows))
+    def _write(
+        self, rows: DataFrame, kind: str, label: str | date, max_rows: int | None = None, regroup: bool = True
+    ) -> Write:
+        written = self.commit(self.stage(rows, kind, label, max_rows, regroup))
         self._schema = rows.schema
         return written
 
-    def append(self, rows: DataFrame, label: str | date, max_rows: int | None = None) -> Write:
-        """Add rows, all or none of them. They may be computed from this table."""
-        return self._write(rows, APPEND, label, max_rows)
+    def append(self, rows: DataFrame, label: str | date, max_rows: int | None = None, regroup: bool = True) -> Write:
+        """Add rows, all or none of them. They may be computed from this table. See `stage` for the settings."""
+        return self._write(rows, APPEND, label, max_rows, regroup)
 
     def replace(self, rows: DataFrame, label: str | date) -> Write:
         """Make `rows` the whole table. They may be computed from it."""

@@ -299,6 +299,35 @@ def test_a_stale_snapshot_is_renewed_before_it_is_read(lake):
     assert lake.zone.read_snapshot(PAYMENTS).count() == 2
 
 
+def test_a_snapshot_keeps_its_parts_and_gains_the_appended_rows(lake):
+    lake.load(0, ORDERS, f"o1,c,delivered,{NOON}")
+    snapshot = Path(lake.zone.root, f"{ORDERS.name}.csv")
+    first_parts = set(snapshot.glob("part-*"))
+    lake.load(1, ORDERS, f"o1,c,delivered,{NOON}", f"o2,c,delivered,{NOON}", snapshots=False)
+    lake.load(2, ORDERS, "o3,c,delivered,")
+    assert first_parts < set(snapshot.glob("part-*"))
+    assert_same_rows(lake.zone.read_snapshot(ORDERS).select("order_id"), [("o1",), ("o2",), ("o3",)])
+    lake.zone.target(ORDERS).compact()
+    assert_same_rows(lake.zone.read_snapshot(ORDERS).select("order_id"), [("o1",), ("o2",), ("o3",)])
+
+
+@pytest.mark.parametrize("moves_done", [2, 3])
+def test_a_snapshot_whose_extension_stopped_holds_each_row_once(lake, monkeypatch, moves_done):
+    lake.load(0, PAYMENTS, "o1,1,card,1,5.00")
+    lake.load(1, PAYMENTS, "o2,1,card,1,5.00", snapshots=False)
+    moves, move_to = [], Location.move_to
+
+    def only_some_moves(source, target):
+        if len(moves) == moves_done:
+            raise OSError("stopped on purpose")
+        moves.append(move_to(source, target))
+
+    with monkeypatch.context() as failing, pytest.raises(OSError, match="on purpose"):
+        failing.setattr(Location, "move_to", only_some_moves)
+        lake.zone.export_snapshot(PAYMENTS)
+    assert_same_rows(lake.zone.read_snapshot(PAYMENTS).select("order_id"), [("o1",), ("o2",)])
+
+
 def test_a_review_sent_with_either_line_end_is_stored_once(lake):
     for day, line_end in enumerate(["", "\r"]):
         lake.load(day, REVIEWS, f'r1,o1,5,"x\r\ny\nz",,{NOON},{NOON}{line_end}')
