@@ -3,6 +3,9 @@
 A product's score for a person is the highest chance that it shares an order with one of their products, or else its
 share of all orders. People are never compared with the whole catalogue: each product keeps a ranked list, and for
 someone who owns n products only the first n + k entries of any list can reach their best k. That shortcut is exact.
+
+Most histories are short. For those, the start of each list travels as one array, and a person's arrays are merged in
+one row. Longer histories read their lists page by page, in any number of tasks. Both routes give the same result.
 """
 
 from __future__ import annotations
@@ -14,14 +17,20 @@ from orderloom.analytics.baskets import basket_contents
 from orderloom.analytics.customers import purchases
 from orderloom.operators.cooccurrence import repeated_pairs
 from orderloom.operators.ordering import running_totals
-from orderloom.operators.skew import HotKeys, hot_keys_by_column, salted_join
+from orderloom.operators.skew import HotKeys, hot_keys, hot_keys_by_column, salted_join
+from orderloom.operators.unseen import sifted_by_keys
+from orderloom.session import shuffle_partitions
 from orderloom.workspace import materialize, materialize_counted
 
 # Added to a product's orders, so that a few chance purchases of a rare product do not look like a rule.
 PRIOR_ORDERS = 25
+# The most order lines of a person whose lists are merged in one row.
+SHORT_HISTORY = 32
 
 _BEST_SELLERS = "best-sellers"
+_COMPANIONS = "with "
 _PAGE_LENGTH = 16
+_LINES_PER_MERGING_TASK = 250_000
 
 
 def purchase_history(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -32,7 +41,7 @@ def purchase_history(orders: DataFrame, customers: DataFrame, lines: DataFrame)
 
 
 def _list_of(product: str) -> Column:
-    return F.concat(F.lit("with "), product).alias("list")
+    return F.concat(F.lit(_COMPANIONS), product).alias("list")
 
 
 def _page_of(number: str) -> Column:
@@ -47,11 +56,14 @@ def _ranked_lists(history: DataFrame) -> DataFrame:
             _list_of(f"item_{own}"),
             F.col(f"item_{other}").alias("product_id"),
             (F.col("shared") / (F.col(f"baskets_{own}") + PRIOR_ORDERS)).alias("score"),
+            F.col(f"baskets_{other}").alias("count"),
         )
         for own, other in ("ab", "ba")
     ]
+    share = F.col("count") / (contents.agg(F.count_distinct("basket")).first()[0] or 1)
+    # An entry that does not beat its product's share of all orders adds nothing to the list of best-sellers.
     companions = repeated_pairs(contents).select(F.inline(F.array(*directions)))
-    share = F.col("count") / contents.agg(F.count_distinct("basket")).scalar()
+    companions = companions.where(F.col("score") > share).drop("count")
     best_sellers = contents.groupBy("item").count().select(F.lit(_BEST_SELLERS), "item", share)
     entries = materialize(companions.union(best_sellers), "entries")
     # One list can be as long as the catalogue, so all entries are numbered together instead of list by list.
@@ -66,12 +78,66 @@ def _hot_lists(owned: DataFrame, row_count: int) -> tuple[HotKeys, HotKeys]:
     return hot["customer_unique_id"], hot["list"] | hot["common_list"]
 
 
-def suggest(history: DataFrame, k: int = 10) -> DataFrame:
+def suggest(history: DataFrame, k: int = 10, short_history: int = SHORT_HISTORY) -> DataFrame:
     """For each person in `purchase_history`, the best `k` products that others own and they do not, by `position`."""
     person = "customer_unique_id"
-    history = materialize(history, "purchase-history")
-    entries = _ranked_lists(history)
-    owned, owned_rows = materialize_counted(history.select(person, "product_id").distinct(), "owned")
+    history, line_count = materialize_counted(history, "purchase-history")
+    entries, bought = _ranked_lists(history), history.select(person, "product_id")
+    is_paged = (F.col("count") > short_history) | F.isnull(person)
+    paged, paged_count = materialize_counted(bought.groupBy(person).count().where(is_paged).select(person), "people")
+
+    short = bought.dropna(subset=person).join(paged, person, "left_anti")
+    hot_products = hot_keys(bought, "product_id", line_count)
+    suggestions = _merged_in_rows(short, entries, k, short_history, line_count, hot_products)
+    if not paged_count:
+        return suggestions
+    long = sifted_by_keys(bought, paged, paged_count).distinct()
+    long = long.join(paged.toDF("paged"), F.col(person).eqNullSafe(F.col("paged")), "left_semi")
+    return suggestions.unionByName(_read_by_pages(long, entries, k))
+
+
+def _merged_in_rows(
+    bought: DataFrame, entries: DataFrame, k: int, most_owned: int, line_count: int, hot_products: HotKeys
+) -> DataFrame:
+    """The suggestions for people who own at most `most_owned` products. The best-sellers are never shuffled."""
+    person, depth = "customer_unique_id", F.col("depth")
+    # Offers sort best first.
+    offer = F.struct((-F.col("score")).alias("sort_key"), "product_id")
+    heads = (
+        entries.where(F.col("list") != _BEST_SELLERS)
+        .withColumn("place", F.row_number().over(Window.partitionBy("list").orderBy("number")))
+        .where(F.col("place") <= most_owned + k)
+        .groupBy("list")
+        .agg(F.sort_array(F.collect_list(offer)).alias("head"))
+        .select(F.substr("list", F.lit(len(_COMPANIONS) + 1)).alias("product_id"), "head")
+    )
+    leaders = entries.where(F.col("list") == _BEST_SELLERS).orderBy("number").take(most_owned + k)
+    sort_keys = F.lit([-row["score"] for row in leaders]).cast("array<double>")
+    products = F.lit([row["product_id"] for row in leaders])
+    best_sellers = F.arrays_zip(sort_keys, products).cast("array<struct<sort_key: double, product_id: string>>")
+
+    owned = bought.groupBy(person).agg(F.collect_set("product_id").alias("owned"))
+    readers = owned.select(person, (F.size("owned") + k).alias("depth"), F.explode("owned").alias("product_id"))
+    # The first `depth` best-sellers fill all positions, so nothing that scores below them is needed.
+    worst = F.coalesce(F.get(sort_keys, depth - 1), F.lit(0.0))
+    offers = F.filter(F.slice("head", 1, depth), lambda entry: entry["sort_key"] <= worst).alias("offers")
+    ranking = F.sort_array(F.concat("offers", F.slice(best_sellers, 1, F.size("owned") + k)))["product_id"]
+    return (
+        salted_join(readers, heads, "product_id", "left", hot_products)
+        .select(person, "product_id", offers)
+        # Grouping ahead of this shuffle would sort the rows where the join has just made them wide.
+        .repartition(max(shuffle_partitions(bought.sparkSession), line_count // _LINES_PER_MERGING_TASK), person)
+        .groupBy(person)
+        .agg(F.collect_list("product_id").alias("owned"), F.flatten(F.collect_list("offers")).alias("offers"))
+        .select(person, F.posexplode(F.slice(F.array_except(ranking, "owned"), 1, k)))
+        .select(person, (F.col("pos") + 1).alias("position"), F.col("col").alias("product_id"))
+    )
+
+
+def _read_by_pages(owned: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+    """The suggestions for people with any number of distinct `owned` products."""
+    person = "customer_unique_id"
+    owned, owned_rows = materialize_counted(owned, "owned")
     hot_people, hot_lists = _hot_lists(owned, owned_rows)
 
     people = owned.groupBy(person).agg((F.count("*") + k).alias("depth"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import hot_keys, salted_join
+from orderloom.operators.unseen import sifted_by_keys
 from orderloom.workspace import materialize
 
 SMALL_BASKET = 128
@@ -98,7 +99,8 @@ def _rare_occurrences(candidates: DataFrame, rare: DataFrame) -> DataFrame:
     )
     partners = rare.select("basket", F.col("item").alias("partner"))
     return (
-        probes.join(partners.select("partner"), "partner", "left_semi")
+        sifted_by_keys(probes, partners.select("partner"))
+        .join(partners.select("partner"), "partner", "left_semi")
         .distinct()
         .join(rare.select("basket", "item"), "item")
         .join(partners, ["basket", "partner"], "left_semi")

@@ -17,7 +17,7 @@ from orderloom.models.reviews import score_sentiment, sentiment_examples, topics
 from orderloom.schema import CUSTOMERS, LINES, ORDERS, PRODUCTS, REVIEWS
 from orderloom.session import run_concurrently
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, frame, rows_of, sql_rows, write_tables
+from tests.support import assert_same_rows, frame, plan_of, rows_of, sql_rows, write_tables
 
 DELIVERIES = """
 SELECT order_id,
@@ -244,6 +244,17 @@ def test_suggestions_equal_scoring_every_product(spark, as_at_scale):
     assert_same_rows(recommendations.suggest(spark.createDataFrame(lines)), expected)
 
 
+def test_short_histories_skip_the_pages_and_get_the_same_suggestions(spark, as_at_scale):
+    chance = random.Random(4)
+    products = [f"p{number}" for number in range(40)]
+    baskets = [chance.choices(products, range(40, 0, -1), k=3) for _ in range(300)]
+    rows = [(f"u{n % 200}", f"o{n}", product) for n, basket in enumerate(baskets) for product in basket]
+    history = spark.createDataFrame(pd.DataFrame(rows, columns=["customer_unique_id", "order_id", "product_id"]))
+    merged = recommendations.suggest(history, 3)
+    assert "page#" not in plan_of(merged)
+    assert_same_rows(merged, rows_of(recommendations.suggest(history, 3, short_history=0)))
+
+
 def test_topics_separate_planted_themes(spark):
     # Made-up messages: each category's reviews draw on a vocabulary of their own.
     chance = random.Random(2)
