@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators import skew
+from orderloom.operators import frames, skew
 from orderloom.operators.cooccurrence import repeated_pairs
 from orderloom.operators.graphs import connected_components, page_rank
 from orderloom.operators.ordering import running_totals
@@ -59,6 +59,22 @@ def test_bloom_filter_keeps_every_match_and_little_else_out_of_the_shuffle(spark
     assert plan_of(sifted).count("hashpartitioning") == 1
 
 
+def test_content_totals_compare_only_the_rows_that_may_have_copies(spark, monkeypatch):
+    # Hashing skips nulls, so ("x", None) and (None, "x") differ and yet share a fingerprint.
+    alike = [("x", None), (None, "x"), (None, None), (None, None), *[("x", "y")] * 3]
+    rows = table(spark, "a string, b string", [*alike, *[(f"a{number}", "b") for number in range(1_000)]])
+    compared, with_copies = [], frames.with_copies
+
+    def counting(rows, *settings):
+        compared.append(rows.count())
+        return with_copies(rows, *settings)
+
+    monkeypatch.setattr(frames, "with_copies", counting)
+    assert rows_of(frames.content_totals(rows)) == [(1_007, 1_004, 6)]
+    assert sum(compared) < 20
+    assert rows_of(frames.content_totals(rows.where("a = 'absent'"))) == [(0, 0, 0)]
+
+
 def test_running_totals_carry_over_from_range_to_range(spark):
     amounts = random.Random(0).choices(range(-5, 50), k=500)
     in_order = sorted(enumerate(amounts), key=lambda row: (-row[1], row[0]))
